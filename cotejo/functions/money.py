@@ -13,6 +13,7 @@ from pyspark.sql.types import DecimalType
 
 MONEY = DecimalType(26, 2)
 TOTAL = DecimalType(38, 6)
+TOTAL_IN_CENTS = DecimalType(38, 2)
 CENT = Decimal("0.01")
 
 

@@ -28,13 +28,18 @@ def with_group_size(rows: DataFrame, keys: Sequence[str], name: str) -> DataFram
     return hot.without(rows).withColumn(name, size).unionByName(counted)
 
 
-def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Per key, the whole row that is greatest in `order`, nulls lowest.
+def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """Per key, the whole row that comes first in `order`.
 
     Spark applies a rank limit before the shuffle too, so a hot key sends one row per task.
     """
-    greatest_first = Window.partitionBy(*keys).orderBy(*map(F.desc_nulls_last, order))
-    return rows.withColumn(_RANK, F.row_number().over(greatest_first)).where(F.col(_RANK) == 1).drop(_RANK)
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn(_RANK, rank).where(F.col(_RANK) == 1).drop(_RANK)
+
+
+def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Per key, the whole row that is greatest in the columns `order`, nulls lowest."""
+    return first_per_key(rows, keys, [F.desc_nulls_last(name) for name in order])
 
 
 def explode_range(rows: DataFrame, name: str, first: Column, last: Column) -> DataFrame:

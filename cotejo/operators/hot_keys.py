@@ -59,7 +59,7 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], limit: int | None = None
     spark = rows.sparkSession
     limit = limit or settings.hot_key_rows(spark)
     fraction = min(1.0, SAMPLED_PER_HOT_KEY / limit)
-    slices = F.least(F.ceil(F.col("count") / (limit * fraction)), F.lit(settings.max_slices(spark)))
+    slices = F.least(F.ceil(F.col("count") / (limit * fraction)), F.lit(settings.shuffle_tasks(spark)))
     found = (
         rows.select(*keys)
         .sample(fraction, seed=0)

@@ -25,19 +25,24 @@ _CARRY = "_carry"
 class OrderedGroups:
     """Adds columns to `rows`, going through each group of `keys` in `order`. Pass rows that are stored.
 
-    Null keys form groups like any other. Rows that tie in `order` are visited in no particular order.
+    Null keys form groups like any other, and without keys the whole table is one hot group. Rows that
+    tie in `order` are visited in no particular order.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]):
+        tasks = settings.shuffle_tasks(rows.sparkSession)
+        if not keys:
+            rows = _cut_into_segments(rows, order, tasks)
+        elif hot := find_hot_keys(rows, keys):
+            uncut = hot.without(rows).withColumns({_SEGMENT: F.lit(-1), _POSITION: F.lit(0)})
+            rows = uncut.unionByName(_cut_into_segments(hot.only(rows), [*keys, *order], min(hot.total_slices, tasks)))
+        self._rows = rows
         self._keys = list(keys)
-        hot = find_hot_keys(rows, keys)
-        self._segmented = hot is not None
-        if hot is None:
-            self._rows = rows
-            self._window = Window.partitionBy(*keys).orderBy(*order)
-        else:
-            self._rows = _cut_into_segments(rows, hot, order)
+        self._segmented = _SEGMENT in rows.columns
+        if self._segmented:
             self._window = Window.partitionBy(*keys, _SEGMENT).orderBy(*order, _POSITION)
+        else:
+            self._window = Window.partitionBy(*keys).orderBy(*order)
 
     def running_sum(self, name: str, value: Column) -> Self:
         """Add the sum of `value` up to and including each row."""
@@ -83,20 +88,16 @@ def _last_known(value: Column) -> Column:
     return F.last(value, ignorenulls=True)
 
 
-def _cut_into_segments(rows: DataFrame, hot: HotKeys, order: Sequence[Column | str]) -> DataFrame:
-    """Number the segments of hot groups from 0 up; every other group is a single segment, -1.
+def _cut_into_segments(rows: DataFrame, order: Sequence[Column | str], segments: int) -> DataFrame:
+    """Number consecutive ranges of `rows` from 0 up, and the rows within them in order.
 
     Range bounds come from a sample, so the cut is stored: all readers must see the same one. The
     partition of origin is the last range key so that even a run of tied rows is divided.
     """
-    segments = min(hot.total_slices, settings.max_slices(rows.sparkSession))
-    cut = (
-        hot.only(rows)
-        .withColumn(_ORIGIN, F.spark_partition_id())
-        .repartitionByRange(segments, *hot.keys, *order, _ORIGIN)
-        .sortWithinPartitions(*hot.keys, *order)
+    return materialize(
+        rows.withColumn(_ORIGIN, F.spark_partition_id())
+        .repartitionByRange(segments, *order, _ORIGIN)
+        .sortWithinPartitions(*order)
         .withColumns({_SEGMENT: F.spark_partition_id(), _POSITION: F.monotonically_increasing_id()})
         .drop(_ORIGIN)
     )
-    uncut = hot.without(rows).withColumns({_SEGMENT: F.lit(-1), _POSITION: F.lit(0)})
-    return uncut.unionByName(materialize(cut))

@@ -56,7 +56,7 @@ def unique(group_size: str) -> Column:
 
 def fired_names(rules: Mapping[str, Column]) -> Column:
     """The array of the names of the rules that fire, in the order given."""
-    return F.array_compact(F.array([F.when(fires, name) for name, fires in rules.items()]))
+    return F.array_compact(F.array([F.when(fires, name) for name, fires in rules.items()]).cast("array<string>"))
 
 
 def fired_list(rules: Mapping[str, Column]) -> Column:

@@ -38,6 +38,9 @@ ROSTER_FIELDS = (
 ADJUSTMENT_TYPES = ("AJE_POS", "AJE_NEG", "RET", "AJE_INC")
 CHARGE, CREDIT = "AJE_POS", "AJE_NEG"
 
+# The form of the two place codes: department and city within it.
+PLACE_FORMATS = {"ser_dpto": "[0-9]{2}", "ser_ciudad": "[0-9]{3}"}
+
 # The status of a line or load that is in force, and the two verdicts.
 ACTIVE = 1
 OK, NO_OK = "OK", "NO OK"

@@ -21,8 +21,9 @@ from cotejo.plans.layout import (
     USER,
     columns_of,
 )
+from cotejo.plans.loads import active_loads, of_loads
 from cotejo.sources.scratch import materialize, materialize_with_ids
-from cotejo.sources.tables import scan_staged_lines
+from cotejo.sources.tables import scan_load_catalog, scan_staged_lines
 
 UNREADABLE = "UNREADABLE"
 
@@ -94,6 +95,12 @@ def typed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_lines(scan_staged_lines(spark, data_dir))
 
 
+def typed_lines_of_active_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed lines of loads that the catalog calls active; parsed first, so no payload is shuffled."""
+    staged = scan_staged_lines(spark, data_dir)
+    return of_loads(parse_lines(staged), active_loads(scan_load_catalog(spark, data_dir)), like=staged)
+
+
 def unreadable_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every number or date cell that would make the audit of its load fail, with its raw text."""
     return find_unreadable_cells(scan_staged_lines(spark, data_dir))

@@ -30,6 +30,16 @@ def roster_loads(loads: DataFrame) -> DataFrame:
     return load_ids(loads.where(is_active() & is_roster_file()))
 
 
+def id_range(rows: DataFrame) -> tuple[int | None, int | None]:
+    return tuple(rows.agg(F.min("load_id"), F.max("load_id")).first())
+
+
+def middle_load_id(rows: DataFrame) -> int:
+    """An id that parts the loads into an older and a newer instalment."""
+    lowest, highest = id_range(rows)
+    return 0 if lowest is None else (lowest + highest) // 2
+
+
 def of_loads(rows: DataFrame, ids: DataFrame, like: DataFrame | None = None) -> DataFrame:
     """The rows that belong to one of the distinct loads `ids`."""
     return lookup(rows, ids, ["load_id"], "left_semi", like)
@@ -37,5 +47,5 @@ def of_loads(rows: DataFrame, ids: DataFrame, like: DataFrame | None = None) ->
 
 def staged_loads(staged: DataFrame, ids: DataFrame) -> DataFrame:
     """The staged rows of some loads. Their id range is pushed to the scan, so recent loads skip old files."""
-    lowest, highest = ids.agg(F.min("load_id"), F.max("load_id")).first()
+    lowest, highest = id_range(ids)
     return of_loads(staged.where(F.col("load_id").between(F.lit(lowest), F.lit(highest))), ids)

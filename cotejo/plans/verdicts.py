@@ -8,11 +8,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cotejo.operators.groups import with_group_size
-from cotejo.operators.rules import fired_list, lower_bound, matches, one_of, ordered, required, unique
-from cotejo.plans.layout import ADJUSTMENT_TYPES, BILLING_PERIOD, BUSINESS_KEY, LINE_ID, NO_OK, OK, PERIOD, VERDICT
-from cotejo.plans.lines import parse_lines
+from cotejo.operators.rules import any_of, fired_list, lower_bound, matches, one_of, ordered, required, unique
+from cotejo.plans.layout import (
+    ADJUSTMENT_TYPES,
+    BILLING_PERIOD,
+    BUSINESS_KEY,
+    LINE_ID,
+    NO_OK,
+    OK,
+    PERIOD,
+    PLACE_FORMATS,
+    VERDICT,
+)
+from cotejo.plans.lines import typed_lines
 from cotejo.sources.scratch import materialize
-from cotejo.sources.tables import scan_staged_lines
 
 DUPLICATE_KEY = ("load_id", *BUSINESS_KEY)
 DUPLICATE_RULE = "R12"
@@ -21,8 +30,7 @@ VERDICT_COLUMNS = ("cnt_duplicados", "failed_rules", VERDICT)
 
 
 def malformed_place() -> Column:
-    """A department code has two digits and a city code three; a missing code passes."""
-    return matches("ser_dpto", "[0-9]{2}") | matches("ser_ciudad", "[0-9]{3}")
+    return any_of(matches(code, form) for code, form in PLACE_FORMATS.items())
 
 
 def line_rules() -> dict[str, Column]:
@@ -73,18 +81,18 @@ def with_verdict(lines: DataFrame) -> DataFrame:
     return conclude(with_own_failures(lines))
 
 
-def judged_lines(staged: DataFrame, *columns: str) -> DataFrame:
-    """Some columns of the typed lines with their verdicts, storing and shuffling no more than that needs."""
+def judged_lines(lines: DataFrame, *columns: str) -> DataFrame:
+    """Some columns of typed lines with their verdicts. Reads `lines` once and stores only what it needs."""
     needed = dict.fromkeys([*columns, *DUPLICATE_KEY, "failed_rules"])
-    checked = materialize(with_own_failures(parse_lines(staged)).select(*needed))
+    checked = materialize(with_own_failures(lines).select(*needed))
     return conclude(checked).select(*columns, *VERDICT_COLUMNS)
 
 
-def accepted_lines(staged: DataFrame, *columns: str) -> DataFrame:
+def accepted_lines(lines: DataFrame, *columns: str) -> DataFrame:
     """Some columns of the lines that break no rule."""
-    return judged_lines(staged, *columns).where(is_ok()).select(*columns)
+    return judged_lines(lines, *columns).where(is_ok()).select(*columns)
 
 
 def line_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict on every typed line, with its duplicate count and the codes of the rules it breaks."""
-    return judged_lines(scan_staged_lines(spark, data_dir), *LINE_ID)
+    return judged_lines(typed_lines(spark, data_dir), *LINE_ID)

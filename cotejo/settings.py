@@ -16,7 +16,6 @@ def table_buckets(spark: SparkSession) -> int:
     return int(spark.conf.get(TABLE_BUCKETS, None) or spark.sparkContext.defaultParallelism)
 
 
-def max_slices(spark: SparkSession) -> int:
-    """The most slices worth cutting one key into: a few for every task of a shuffle."""
-    shuffle_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return 4 * max(shuffle_tasks, spark.sparkContext.defaultParallelism)
+def shuffle_tasks(spark: SparkSession) -> int:
+    """How many tasks a shuffle has, which is also the most slices worth cutting one key into."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 
 from cotejo import settings
 from cotejo.operators.joins import lookup
+from cotejo.operators.rules import all_of
 from cotejo.sources import files
 
 PARTITION = "part"
@@ -91,6 +92,13 @@ class StoredTable:
         folders = [self._folder(write_id, name) for name in names for write_id in commit.writes.get(name, ())]
         return self._scan(StructType.fromJson(commit.schema), folders)
 
+    def read_where(self, **values: object) -> DataFrame:
+        """The rows with given values in the layout's columns, such as one load or one month."""
+        schema = self.read(()).schema
+        wanted = {name: F.lit(value).cast(schema[name].dataType) for name, value in values.items()}
+        rows = self.read(self.partitions_of(self.spark.range(1).withColumns(wanted)))
+        return rows.where(all_of(F.col(name) == value for name, value in wanted.items()))
+
     def read_matching(self, keys: DataFrame) -> DataFrame:
         """The rows that agree with one of the distinct `keys`, reading only their partitions."""
         stored = self.read(self.partitions_of(keys))

@@ -1,0 +1 @@
+SELECT * EXCLUDE (valor, estado) FROM candidate_cells
