@@ -74,9 +74,12 @@ def _commonest(texts: DataFrame, choice: Column, min_lines: float) -> dict[str,
 
 
 def _pattern(shapes: list[Row]) -> str:
+    """A shape that is a single run also gets the lengths seen, as in `[0-9]{8,12}`."""
+
     def spelled(shape: Row) -> str:
-        runs = (f"{CHARACTER_CLASSES[c]}+" if c in CHARACTER_CLASSES else re.escape(c) for c in shape.choice)
-        return f"(?=.{{{shape.shortest},{shape.longest}}}$){''.join(runs)}"
+        repeat = f"{{{shape.shortest},{shape.longest}}}" if len(shape.choice) == 1 else "+"
+        runs = {letter: characters + repeat for letter, characters in CHARACTER_CLASSES.items()}
+        return "".join(runs.get(letter, re.escape(letter)) for letter in shape.choice)
 
     return "|".join(map(spelled, shapes))
 

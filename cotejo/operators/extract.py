@@ -3,12 +3,14 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 from enum import StrEnum
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StringType, StructField, StructType
 
 from cotejo.functions.cells import clean, parse_json_values, sole_object, to_date, to_number
+from cotejo.operators.rules import all_of
 
 READABLE = "readable"
 
@@ -66,24 +68,29 @@ def may_have_key(payload: Column, key: str) -> Column:
     return found
 
 
-def with_values(cells: DataFrame, fields: Sequence[Field]) -> DataFrame:
-    """Replace raw cells by cleaned, typed values, and add whether all numbers and dates were `readable`.
+def with_values(cells: DataFrame, fields: tuple[Field, ...]) -> DataFrame:
+    """Replace raw cells by cleaned, typed values, and add whether all numbers and dates were `readable`."""
+    cleaned, arrays, typed = _reading_steps(fields)
+    replaced = {field.column for field in fields if field.kind in READERS}
+    untouched = [name for name in cells.columns if name not in replaced]
+    return cells.withColumns(cleaned).withColumns(arrays).select(*untouched, typed)
+
+
+@cache
+def _reading_steps(fields: tuple[Field, ...]) -> tuple[dict[str, Column], dict[str, Column], Column]:
+    """The three projections of `with_values`, built once because that takes hundreds of calls to the JVM.
 
     Each reader is mapped over an array of its cells. Written out per field, the generated method
     outgrows what the JVM will compile and runs much slower.
     """
-    cleaned = cells.withColumns({field.column: clean(field.column) for field in fields})
     arrays, values = {}, {}
     for kind, reader in READERS.items():
-        names = [field.column for field in fields if field.kind == kind]
-        if names:
+        if names := [field.column for field in fields if field.kind == kind]:
             arrays[f"_{kind}s"] = F.transform(F.array(names), reader)
-            values |= {name: f"_{kind}s[{index}]" for index, name in enumerate(names)}
-    readable = " AND ".join(["true", *(f"({name} IS NULL OR {value} IS NOT NULL)" for name, value in values.items())])
-    record = F.struct(*map(F.expr, [*values.values(), readable]))
-    untouched = [name for name in cells.columns if name not in values]
-    typed = cleaned.withColumns(arrays).select(*untouched, once(record, [*values, READABLE]))
-    return typed.select(*cells.columns, READABLE)
+            values |= {name: F.get(f"_{kind}s", index) for index, name in enumerate(names)}
+    readable = all_of([F.lit(True), *(F.isnull(name) | value.isNotNull() for name, value in values.items())])
+    cleaned = {field.column: clean(field.column) for field in fields}
+    return cleaned, arrays, once(F.struct(*values.values(), readable), [*values, READABLE])
 
 
 def is_unreadable(text: Column, kind: Column) -> Column:

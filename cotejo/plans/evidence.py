@@ -39,9 +39,9 @@ def _roster_agrees() -> list[Column]:
 
 def _confirming_documents() -> Column:
     """The update documents that would confirm a line, among the shapes its user has: usually one."""
-    documents = []
+    documents, roster_agrees = [], _roster_agrees()
     for shape in _SHAPES:
-        parts = list(zip(shape, OWN_DOCUMENT, _roster_agrees()))
+        parts = list(zip(shape, OWN_DOCUMENT, roster_agrees))
         possible = all_of(F.isnotnull(own) if given else agrees for given, own, agrees in parts)
         values = (F.col(own) if given else F.lit("") for given, own, _ in parts)
         document = F.struct([value.alias(name) for value, name in zip(values, UPDATE_DOCUMENT)])

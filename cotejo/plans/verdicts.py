@@ -4,6 +4,9 @@ The verdict rests on the line and its load alone. Declared amounts and lookups a
 but never change it; `cotejo.finance.strict` offers a verdict that does take them in.
 """
 
+from collections.abc import Mapping
+from functools import cache
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,7 +36,8 @@ def malformed_place() -> Column:
     return any_of(matches(code, form) for code, form in PLACE_FORMATS.items())
 
 
-def line_rules() -> dict[str, Column]:
+@cache
+def line_rules() -> Mapping[str, Column]:
     """The eleven rules that a line breaks on its own, by code."""
     return {
         "R01": required("tit_tipo_id", "tit_id"),

@@ -27,9 +27,9 @@ class Expected:
     def rows(self, name: str) -> list[dict]:
         return self.table(name).to_pylist()
 
-    def check(self, name: str, result: DataFrame) -> None:
+    def check(self, name: str, actual: pa.Table) -> None:
         """Assert equal columns, types and rows, in any order."""
-        actual, expected = result.toArrow(), self.table(name)
+        expected = self.table(name)
         assert _columns(actual) == _columns(expected), set(_columns(actual)) ^ set(_columns(expected))
         assert_same_rows(actual, expected)
 
