@@ -21,7 +21,7 @@ from cotejo.plans.amounts import (
     reconciled_matches,
 )
 from cotejo.plans.layout import LINE_ID, USER
-from cotejo.plans.lines import stored_lines
+from cotejo.plans.lines import stored_lines, typed_lines
 from cotejo.plans.members import normalize_updates
 from cotejo.plans.verdicts import is_ok, with_verdict
 from cotejo.sources.scratch import ROW_ID
@@ -98,8 +98,7 @@ def try_tolerances(rated: DataFrame, tolerances: tuple[Decimal, ...] = TRIAL_TOL
 
 def discrepancy_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each amount mismatch, the first stage at which the declared amounts go wrong and the likely cause."""
-    rows = reconciled_matches(scan_staged_lines(spark, data_dir), normalize_updates(spark, data_dir))
-    return explain_mismatches(rows)
+    return explain_mismatches(reconciled_matches(typed_lines(spark, data_dir), normalize_updates(spark, data_dir)))
 
 
 def top_discrepancies(spark: SparkSession, data_dir: str, per_month: int = WORK_LIST_SIZE) -> DataFrame:
@@ -110,5 +109,5 @@ def top_discrepancies(spark: SparkSession, data_dir: str, per_month: int = WORK_
 
 def tolerance_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many report rows each amount check would pass at other tolerances, and how much error with them."""
-    lines = stored_lines(scan_staged_lines(spark, data_dir), USER, *AMOUNT_INPUTS)
+    lines = typed_lines(spark, data_dir).select(USER, *AMOUNT_INPUTS)
     return try_tolerances(at_each_rate(lines, normalize_updates(spark, data_dir)))

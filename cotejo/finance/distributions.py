@@ -43,7 +43,7 @@ def amount_quantiles(lines: DataFrame, updates: DataFrame, percents: tuple[int,
     kind = F.col("nov_tipo")
     lines = lines.withColumn("nov_tipo", F.when(kind.isin(*ADJUSTMENT_TYPES), kind).otherwise("OTHER"))
     declared = lines.select(F.lit("declared_net"), kind, F.col(NET.declared).cast(TOTAL), F.lit(1))
-    wrong = at_each_rate(lines, updates).where(~F.col(NET.flag))
+    wrong = at_each_rate(lines, updates, like=lines).where(~F.col(NET.flag))
     errors = wrong.select(F.lit("net_error"), kind, NET.gap().cast(TOTAL), "weight")
     keys = ["measure_name", "nov_tipo"]
     amounts = declared.dropna().union(errors).toDF(*keys, "amount", "weight")

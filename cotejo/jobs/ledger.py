@@ -43,19 +43,12 @@ class ScheduledAudit:
 
     def _entries(self, pending: DataFrame) -> DataFrame:
         """Ledger rows, counted from what was really stored."""
-        ids = pending.select("load_id")
-        reported = self.tables.report.read_matching(ids).groupBy("load_id")
-        quarantined = self.tables.quarantine.read_matching(ids).groupBy("load_id")
-        return (
-            pending.join(
-                reported.agg(F.count("*").alias("report_rows"), F.count_if(is_ok()).alias("ok_rows")),
-                "load_id",
-                "left",
-            )
-            .join(quarantined.agg(F.count("*").alias("quarantined_lines")), "load_id", "left")
-            .fillna(0)
-            .withColumn("run_number", F.lit(self._last_run() + 1))
-        )
+        reported = self.tables.report.read_around(pending).groupBy("load_id")
+        reported = reported.agg(F.count("*").alias("report_rows"), F.count_if(is_ok()).alias("ok_rows"))
+        quarantined = self.tables.quarantine.read_around(pending).groupBy("load_id")
+        quarantined = quarantined.agg(F.count("*").alias("quarantined_lines"))
+        counted = pending.join(reported, "load_id", "left").join(quarantined, "load_id", "left").fillna(0)
+        return counted.withColumn("run_number", F.lit(self._last_run() + 1))
 
     def _last_run(self) -> int:
         return (self.ledger.exists() and self.ledger.read().agg(F.max("run_number")).first()[0]) or 0

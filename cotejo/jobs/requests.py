@@ -45,7 +45,7 @@ def serve_requests(requests: DataFrame, staged: DataFrame, members: Members, rep
     rows = with_flags(rows, F.col("tolerance_used")).select("request_id", *REPORT_COLUMNS)
     ids = asked.select("request_id")
     reports.replace(ids, rows)
-    return _outcomes(asked, reports.read(reports.partitions_of(ids)))
+    return _outcomes(asked, reports.read_around(ids))
 
 
 def _outcomes(asked: DataFrame, report_rows: DataFrame) -> DataFrame:

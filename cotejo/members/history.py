@@ -3,10 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cotejo.operators.asof import asof_join
 from cotejo.operators.ordered import OrderedGroups
-from cotejo.plans.layout import USER
+from cotejo.operators.rules import all_of
+from cotejo.plans.layout import LINE_ID, USER
+from cotejo.plans.lines import stored_lines
+from cotejo.plans.members import OWN_DOCUMENT, roster_agrees
 from cotejo.plans.roster import ROSTER_DOCUMENT, scan_roster_lines
 from cotejo.sources.scratch import materialize
+from cotejo.sources.tables import scan_staged_lines
 
 
 def documents_per_load(roster_lines: DataFrame) -> DataFrame:
@@ -38,6 +43,19 @@ def document_versions(roster_lines: DataFrame) -> DataFrame:
     return versions.select(USER, "from_load_id", "to_load_id", "document.*", "load_count", "ambiguous")
 
 
+def check_against_past_rosters(lines: DataFrame, roster_lines: DataFrame) -> DataFrame:
+    rosters = documents_per_load(roster_lines).select(USER, F.col("load_id").alias("roster_load_id"), "document.*")
+    checked = asof_join(lines, materialize(rosters), [USER], "load_id", "roster_load_id")
+    agrees = F.when(F.isnotnull("roster_load_id"), all_of(roster_agrees()))
+    return checked.select(*LINE_ID, USER, "roster_load_id", *ROSTER_DOCUMENT, agrees.alias("document_ok"))
+
+
 def roster_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The successive documents of every user, with the roster loads from and until which each one held."""
     return document_versions(scan_roster_lines(spark, data_dir))
+
+
+def asof_roster_crosscheck(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each line's document checked against the roster as it stood at its upload, rather than the newest one."""
+    lines = stored_lines(scan_staged_lines(spark, data_dir), *LINE_ID, USER, *OWN_DOCUMENT)
+    return check_against_past_rosters(lines, scan_roster_lines(spark, data_dir))

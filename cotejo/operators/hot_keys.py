@@ -18,6 +18,9 @@ from cotejo import settings
 MAX_HOT_KEYS = 10_000
 SAMPLED_PER_HOT_KEY = 50
 
+# Slices are hashed to tasks and some will meet, so they are cut well below the limit.
+MIN_SLICES = 4
+
 _KEY = "_hot_key"
 _SLICES = "_slices"
 
@@ -59,13 +62,14 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], limit: int | None = None
     spark = rows.sparkSession
     limit = limit or settings.hot_key_rows(spark)
     fraction = min(1.0, SAMPLED_PER_HOT_KEY / limit)
-    slices = F.least(F.ceil(F.col("count") / (limit * fraction)), F.lit(settings.shuffle_tasks(spark)))
+    excess = F.col("count") / (limit * fraction)
+    slices = F.least(F.ceil(MIN_SLICES * excess), F.lit(settings.shuffle_tasks(spark)))
     found = (
         rows.select(*keys)
         .sample(fraction, seed=0)
         .groupBy(*keys)
         .count()
-        .where(F.col("count") > limit * fraction)
+        .where(excess > 1)
         .orderBy(F.desc("count"))
         .select(F.struct(*keys).alias(_KEY), slices.cast("int").alias(_SLICES))
         .limit(MAX_HOT_KEYS)

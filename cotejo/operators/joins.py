@@ -6,7 +6,6 @@ join whose other side comes straight from an aggregation, nor the right side of
 """
 
 from collections.abc import Sequence
-from functools import cached_property
 from typing import Self
 
 from pyspark.sql import DataFrame
@@ -14,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cotejo import settings
 from cotejo.operators.hot_keys import HotKeys, find_hot_keys
+from cotejo.sources.scratch import materialize
 
 # Partners multiply the rows they meet, so their keys count as hot at a fraction of the usual size.
 PARTNER_SHARE = 25
@@ -32,62 +32,74 @@ def fits_broadcast(table: DataFrame) -> bool:
 class KeyJoins:
     """A chain of joins of `rows` on the same keys, which shuffles and salts `rows` at most once.
 
-    Hot keys are sampled from `like`, a stored table with the same spread of keys, when computing
-    `rows` a second time would be costly. Null keys match nothing.
+    A shuffled join first samples the keys, which reads `rows` a second time. Where that is costly,
+    either name a stored table that is `like` them in its keys, or ask to `store` them at that point.
+    Null keys match nothing.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], like: DataFrame | None = None):
+    def __init__(self, rows: DataFrame, keys: Sequence[str], like: DataFrame | None = None, store: bool = False):
         self._rows = rows
         self._keys = list(keys)
         self._like = rows if like is None else like
+        self._store = store
+        self._sampled = False
+        self._hot: HotKeys | None = None
 
     def lookup(self, table: DataFrame, how: str = "left") -> Self:
         """Left, inner, semi or anti join to a table with few rows per key."""
-        self._join(table, [], how)
+        if not self._broadcast(table, how):
+            table, keys = self._salted(table)
+            self._rows = self._rows.join(table, keys, how)
         return self
 
     def fan_out(self, partners: DataFrame, how: str = "left") -> Self:
-        """Left or inner join to a table in which a key can have any number of rows."""
+        """Left or inner join to a stored table in which a key can have any number of rows.
+
+        A key that is hot on both sides becomes a grid: each slice of its rows meets each slice of its
+        partners in a task of their own.
+        """
+        if self._broadcast(partners, how):
+            return self
         limit = max(1, settings.hot_key_rows(partners.sparkSession) // PARTNER_SHARE)
         hot = find_hot_keys(partners.dropna(subset=self._keys), self._keys, limit)
         if hot is None:
             return self.lookup(partners, how)
-        self._rows = hot.copy(self._rows, _PARTNER_SLICE)
-        self._join(hot.split(partners, _PARTNER_SLICE).withColumn(_MATCHED, F.lit(True)), [_PARTNER_SLICE], how)
+        partners, keys = self._salted(hot.split(partners, _PARTNER_SLICE).withColumn(_MATCHED, F.lit(True)))
+        joined = hot.copy(self._rows, _PARTNER_SLICE).join(partners, [*keys, _PARTNER_SLICE], how)
         # A hot key has partners, so a copy that met an empty slice is not an unmatched row.
-        genuine = F.col(_MATCHED) | (F.col(_PARTNER_SLICE) == 0)
-        self._rows = self._rows.where(genuine).drop(_MATCHED, _PARTNER_SLICE)
+        self._rows = joined.where(F.col(_MATCHED) | (F.col(_PARTNER_SLICE) == 0)).drop(_MATCHED, _PARTNER_SLICE)
         return self
 
     def rows(self) -> DataFrame:
         return self._rows.drop(_ROW_SLICE)
 
-    @cached_property
-    def _hot(self) -> HotKeys | None:
-        return find_hot_keys(self._like, self._keys)
-
-    def _join(self, table: DataFrame, slices: list[str], how: str) -> None:
-        if fits_broadcast(table):
-            table = F.broadcast(table)
-        elif self._hot:
-            if _ROW_SLICE not in self._rows.columns:
+    def _broadcast(self, table: DataFrame, how: str) -> bool:
+        """Join by broadcast if the table is small enough, and say whether it was."""
+        if fits := fits_broadcast(table):
+            self._rows = self._rows.join(F.broadcast(table), self._keys, how)
+        return fits
+
+    def _salted(self, table: DataFrame) -> tuple[DataFrame, list[str]]:
+        """The table and the keys for a shuffled join. The first call also splits the hot rows."""
+        if not self._sampled:
+            if self._store:
+                self._rows = self._like = materialize(self._rows)
+            self._hot, self._sampled = find_hot_keys(self._like, self._keys), True
+            if self._hot:
                 self._rows = self._hot.split(self._rows, _ROW_SLICE)
-            table, slices = self._hot.copy(table, _ROW_SLICE), [*slices, _ROW_SLICE]
-        self._rows = self._rows.join(table, [*self._keys, *slices], how)
+        if self._hot is None:
+            return table, self._keys
+        return self._hot.copy(table, _ROW_SLICE), [*self._keys, _ROW_SLICE]
 
 
-def lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", like: DataFrame | None = None
-) -> DataFrame:
-    """A single `KeyJoins.lookup`."""
-    return KeyJoins(rows, keys, like).lookup(table, how).rows()
+def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", **sampling) -> DataFrame:
+    """A single `KeyJoins.lookup`; `sampling` is its `like` or `store`."""
+    return KeyJoins(rows, keys, **sampling).lookup(table, how).rows()
 
 
-def fan_out(
-    rows: DataFrame, partners: DataFrame, keys: Sequence[str], how: str = "left", like: DataFrame | None = None
-) -> DataFrame:
-    """A single `KeyJoins.fan_out`."""
-    return KeyJoins(rows, keys, like).fan_out(partners, how).rows()
+def fan_out(rows: DataFrame, partners: DataFrame, keys: Sequence[str], how: str = "left", **sampling) -> DataFrame:
+    """A single `KeyJoins.fan_out`; `sampling` is its `like` or `store`."""
+    return KeyJoins(rows, keys, **sampling).fan_out(partners, how).rows()
 
 
 def prefilter(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -11,9 +11,8 @@ from cotejo.operators.extract import Kind
 from cotejo.operators.joins import lookup
 from cotejo.operators.rules import all_of
 from cotejo.plans.layout import LINE_ID, USER, columns_of
-from cotejo.plans.lines import stored_lines
+from cotejo.plans.lines import typed_lines
 from cotejo.plans.members import normalize_updates, with_updates
-from cotejo.sources.tables import scan_staged_lines
 
 DEFAULT_TOLERANCE = money.CENT
 RATE = "mv_iva_pct"
@@ -80,17 +79,16 @@ def user_rates(updates: DataFrame, *measures: Column) -> DataFrame:
 
 def at_each_rate(lines: DataFrame, updates: DataFrame, like: DataFrame | None = None) -> DataFrame:
     """Lines reconciled at each rate of their user; `weight` is the number of report rows a row stands for."""
-    rated = lookup(lines, user_rates(updates), [USER], like=like)
+    rated = lookup(lines, user_rates(updates), [USER], like=like, store=like is None)
     return reconcile(rated.withColumn("weight", F.coalesce("update_count", F.lit(1))))
 
 
-def reconciled_matches(staged: DataFrame, updates: DataFrame) -> DataFrame:
+def reconciled_matches(lines: DataFrame, updates: DataFrame) -> DataFrame:
     """One row per typed line and matching update, with declared amounts, recomputed amounts and flags."""
-    lines = stored_lines(staged, *LINE_ID, USER, *AMOUNT_INPUTS)
-    return reconcile(with_updates(lines, updates.select(USER, RATE)))
+    return reconcile(with_updates(lines.select(*LINE_ID, USER, *AMOUNT_INPUTS), updates.select(USER, RATE)))
 
 
 def amount_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gross, discounted, tax and net recomputed per line and update, and whether the declared ones agree."""
-    rows = reconciled_matches(scan_staged_lines(spark, data_dir), normalize_updates(spark, data_dir))
+    rows = reconciled_matches(typed_lines(spark, data_dir), normalize_updates(spark, data_dir))
     return rows.select(*LINE_ID, USER, *RECONCILED_COLUMNS)

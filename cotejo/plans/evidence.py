@@ -11,13 +11,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cotejo.functions.money import effective_rate
-from cotejo.operators.joins import KeyJoins, fits_broadcast, lookup
+from cotejo.operators.joins import KeyJoins, lookup
 from cotejo.operators.rules import all_of
 from cotejo.plans.amounts import RATE, is_reconciled, reconcile, user_rates
 from cotejo.plans.layout import USER
-from cotejo.plans.members import OWN_DOCUMENT, UPDATE_DOCUMENT, Members
-from cotejo.plans.roster import ROSTER_DOCUMENT
-from cotejo.sources.scratch import ROW_ID, materialize
+from cotejo.plans.members import OWN_DOCUMENT, UPDATE_DOCUMENT, Members, roster_agrees
+from cotejo.sources.scratch import ROW_ID
 
 # Whether an update gives the document's type and its number. A part left out is written as '',
 # which cleaned text never is.
@@ -32,16 +31,11 @@ def _has_shape(shape: tuple[bool, bool]) -> Column:
     return all_of(F.isnotnull(part) == given for part, given in zip(UPDATE_DOCUMENT, shape))
 
 
-def _roster_agrees() -> list[Column]:
-    """Per document part, whether the line's own value stands when no update gives that part."""
-    return [F.coalesce(base, own).eqNullSafe(F.col(own)) for base, own in zip(ROSTER_DOCUMENT, OWN_DOCUMENT)]
-
-
 def _confirming_documents() -> Column:
     """The update documents that would confirm a line, among the shapes its user has: usually one."""
-    documents, roster_agrees = [], _roster_agrees()
+    documents, agreements = [], roster_agrees()
     for shape in _SHAPES:
-        parts = list(zip(shape, OWN_DOCUMENT, roster_agrees))
+        parts = list(zip(shape, OWN_DOCUMENT, agreements))
         possible = all_of(F.isnotnull(own) if given else agrees for given, own, agrees in parts)
         values = (F.col(own) if given else F.lit("") for given, own, _ in parts)
         document = F.struct([value.alias(name) for value, name in zip(values, UPDATE_DOCUMENT)])
@@ -62,7 +56,7 @@ def line_evidence(lines: DataFrame, members: Members, *keep: str, like: DataFram
     probes = reconcile(rated.rows()).select(
         *dict.fromkeys([ROW_ID, *keep, USER, RATE, "update_count"]),
         is_reconciled().alias("amounts_ok"),
-        (F.isnull("update_count") & all_of(_roster_agrees())).alias("stands_unmatched"),
+        (F.isnull("update_count") & all_of(roster_agrees())).alias("stands_unmatched"),
         F.posexplode_outer(_confirming_documents()).alias("probe", "document"),
     )
     documents = members.updates.select(
@@ -71,13 +65,11 @@ def line_evidence(lines: DataFrame, members: Members, *keep: str, like: DataFram
         F.struct([F.coalesce(part, F.lit("")).alias(part) for part in UPDATE_DOCUMENT]).alias("document"),
         F.lit(True).alias("reported"),
     ).distinct()
-    if not fits_broadcast(documents):
-        probes = materialize(probes)
 
     identity_ok = F.coalesce("reported", "stands_unmatched")
     first_probe = F.coalesce("probe", F.lit(0)) == 0
     return (
-        lookup(probes, documents, [USER, RATE, "document"])
+        lookup(probes, documents, [USER, RATE, "document"], store=True)
         .groupBy(ROW_ID, *keep)
         .agg(
             F.coalesce(F.sum(F.when(first_probe, F.col("update_count"))), F.lit(0)).alias("update_count"),

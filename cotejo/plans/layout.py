@@ -36,7 +36,7 @@ ROSTER_FIELDS = (
 
 # The adjustment types that may be billed; a credit reverses a charge.
 ADJUSTMENT_TYPES = ("AJE_POS", "AJE_NEG", "RET", "AJE_INC")
-CHARGE, CREDIT = "AJE_POS", "AJE_NEG"
+CHARGE, CREDIT, INCLUSION = "AJE_POS", "AJE_NEG", "AJE_INC"
 
 # The form of the two place codes: department and city within it.
 PLACE_FORMATS = {"ser_dpto": "[0-9]{2}", "ser_ciudad": "[0-9]{3}"}

@@ -30,6 +30,12 @@ def roster_loads(loads: DataFrame) -> DataFrame:
     return load_ids(loads.where(is_active() & is_roster_file()))
 
 
+def load_origins(loads: DataFrame) -> DataFrame:
+    """One sender and upload time per load, the lowest that the catalog gives; loads lacking either are left out."""
+    lowest = (F.min(name).alias(name) for name in ("remitente_id", "fecha_carga"))
+    return loads.groupBy("load_id").agg(*lowest).dropna()
+
+
 def id_range(rows: DataFrame) -> tuple[int | None, int | None]:
     return tuple(rows.agg(F.min("load_id"), F.max("load_id")).first())
 
@@ -42,7 +48,7 @@ def middle_load_id(rows: DataFrame) -> int:
 
 def of_loads(rows: DataFrame, ids: DataFrame, like: DataFrame | None = None) -> DataFrame:
     """The rows that belong to one of the distinct loads `ids`."""
-    return lookup(rows, ids, ["load_id"], "left_semi", like)
+    return lookup(rows, ids, ["load_id"], "left_semi", like=like)
 
 
 def staged_loads(staged: DataFrame, ids: DataFrame) -> DataFrame:

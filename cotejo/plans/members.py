@@ -3,14 +3,14 @@
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cotejo.functions.cells import clean
 from cotejo.operators.joins import KeyJoins, fan_out, prefilter
 from cotejo.operators.rules import all_of
 from cotejo.plans.layout import LINE_ID, USER
-from cotejo.plans.lines import stored_lines
+from cotejo.plans.lines import typed_lines
 from cotejo.plans.roster import ROSTER_DOCUMENT, newest_per_user, roster_lines
 from cotejo.sources.scratch import materialize
 from cotejo.sources.tables import scan_load_catalog, scan_staged_lines, scan_updates
@@ -71,13 +71,21 @@ class Members:
         return type(self)(self.updates, materialize(newest_per_user(self.roster_lines)))
 
 
+def roster_agrees() -> list[Column]:
+    """For the document's type and its number: whether the roster gives the line's own value, or none."""
+    return [F.coalesce(base, own).eqNullSafe(F.col(own)) for base, own in zip(ROSTER_DOCUMENT, OWN_DOCUMENT)]
+
+
 def _marked(updates: DataFrame) -> DataFrame:
     return updates.withColumn(MATCHED, F.lit(1))
 
 
 def with_updates(lines: DataFrame, updates: DataFrame, like: DataFrame | None = None) -> DataFrame:
-    """One row per line and update of its user, whatever its date, or one unmatched row if there is none."""
-    return fan_out(lines, _marked(updates), [USER], like=like).fillna({MATCHED: 0})
+    """One row per line and update of its user, whatever its date, or one unmatched row if there is none.
+
+    `lines` are read once. Name the stored table that they come from as `like`, if there is one.
+    """
+    return fan_out(lines, _marked(updates), [USER], like=like, store=like is None).fillna({MATCHED: 0})
 
 
 def with_members(lines: DataFrame, members: Members, like: DataFrame | None = None) -> DataFrame:
@@ -86,7 +94,7 @@ def with_members(lines: DataFrame, members: Members, like: DataFrame | None = No
     An update is trusted over the roster, and the roster over the line. Type and number are resolved
     separately, and a line that neither source knows is compared with itself and passes.
     """
-    joins = KeyJoins(lines, [USER], like).lookup(members.roster()).fan_out(_marked(members.updates))
+    joins = KeyJoins(lines, [USER], like, store=like is None).lookup(members.roster()).fan_out(_marked(members.updates))
     trusted = [F.coalesce(*sources) for sources in zip(UPDATE_DOCUMENT, ROSTER_DOCUMENT, OWN_DOCUMENT)]
     agrees = all_of(F.col(own).eqNullSafe(value) for own, value in zip(OWN_DOCUMENT, trusted))
     resolved = dict(zip(TRUSTED_DOCUMENT, trusted)) | {IDENTITY_FLAG: agrees}
@@ -95,13 +103,13 @@ def with_members(lines: DataFrame, members: Members, like: DataFrame | None = No
 
 def update_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every typed line beside each update of its user; lines without one are kept and flagged."""
-    lines = stored_lines(scan_staged_lines(spark, data_dir), *LINE_ID, USER)
+    lines = typed_lines(spark, data_dir).select(*LINE_ID, USER)
     matched = with_updates(lines, normalize_updates(spark, data_dir))
     return matched.select(*LINE_ID, USER, MATCHED, *UPDATE_COLUMNS, *UPDATE_DOCUMENT)
 
 
 def identity_crosscheck(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line's beneficiary document checked against every update of its user and the roster."""
-    lines = stored_lines(scan_staged_lines(spark, data_dir), *LINE_ID, USER, *OWN_DOCUMENT)
+    lines = typed_lines(spark, data_dir).select(*LINE_ID, USER, *OWN_DOCUMENT)
     checked = with_members(lines, Members.scan(spark, data_dir))
     return checked.select(*LINE_ID, USER, *OWN_DOCUMENT, *TRUSTED_DOCUMENT, IDENTITY_FLAG)

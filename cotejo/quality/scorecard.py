@@ -8,6 +8,7 @@ from cotejo.operators.extract import READABLE
 from cotejo.plans.evidence import line_evidence
 from cotejo.plans.layout import LINE_COLUMNS, VERDICT
 from cotejo.plans.lines import candidate_lines, is_in_force, typed_lines
+from cotejo.plans.loads import load_origins
 from cotejo.plans.members import Members
 from cotejo.plans.verdicts import is_ok, judged_lines, with_verdict
 from cotejo.sources.scratch import materialize_with_ids
@@ -48,13 +49,9 @@ def sender_trends(lines: DataFrame, loads: DataFrame, prior_months: int = PRIOR_
     """Lines are totalled per load before the catalog is joined; the window holds one row per month."""
     per_load = judged_lines(lines, "load_id").groupBy("load_id")
     per_load = per_load.agg(F.count("*").alias("lines"), F.count_if(~is_ok()).alias("failing"))
-    uploads = loads.groupBy("load_id").agg(
-        F.min("remitente_id").alias("remitente_id"),
-        F.trunc(F.to_date(F.min("fecha_carga")), "month").alias("upload_month"),
-    )
     monthly = (
-        per_load.join(uploads.dropna(), "load_id")
-        .groupBy("remitente_id", "upload_month")
+        per_load.join(load_origins(loads), "load_id")
+        .groupBy("remitente_id", F.trunc(F.to_date("fecha_carga"), "month").alias("upload_month"))
         .agg(
             F.count("*").alias("load_count"),
             F.sum("lines").alias("line_count"),

@@ -1,13 +1,7 @@
 WITH monthly AS (
-    SELECT remitente_id, upload_month, count(DISTINCT load_id) AS load_count, count(*) AS line_count,
-        count(*) FILTER (NOT accepted) AS no_ok_lines
-    FROM judged_lines
-    JOIN (
-        SELECT load_id, min(remitente_id) AS remitente_id, date_trunc('month', min(fecha_carga))::DATE AS upload_month
-        FROM loads
-        GROUP BY ALL
-    ) USING (load_id)
-    WHERE remitente_id IS NOT NULL AND upload_month IS NOT NULL
+    SELECT remitente_id, date_trunc('month', upload_day)::DATE AS upload_month,
+        count(DISTINCT load_id) AS load_count, count(*) AS line_count, count(*) FILTER (NOT accepted) AS no_ok_lines
+    FROM sent_lines
     GROUP BY ALL
 )
 SELECT *, no_ok_lines / line_count AS fail_rate,

@@ -2,6 +2,9 @@
 
 from pyspark.sql import SparkSession
 
+# The streams never forget a key, so their state belongs on disk rather than on the heap.
+ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def session_builder() -> SparkSession.Builder:
     """The settings the jobs are written for; master and sizing are left to `spark-submit`."""
@@ -11,6 +14,8 @@ def session_builder() -> SparkSession.Builder:
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE)
+        .config("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
     )
 

@@ -35,14 +35,14 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def _application_folder(spark: SparkSession) -> str:
-    application = spark.sparkContext.applicationId
-    if application not in _application_folders:
-        folder = f"{shared_folder(spark)}/cotejo-{uuid4().hex}"
+    shared = shared_folder(spark)
+    if shared not in _application_folders:
+        folder = f"{shared}/cotejo-{uuid4().hex}"
         file_system, located = locate(spark, folder)
         file_system.mkdirs(located)
         file_system.deleteOnExit(located)
-        _application_folders[application] = folder
-    return _application_folders[application]
+        _application_folders[shared] = folder
+    return _application_folders[shared]
 
 
 def scratch_folder(spark: SparkSession) -> str:

@@ -26,6 +26,11 @@ from cotejo.sources import files
 PARTITION = "part"
 IDS_PER_RANGE = 32_768
 
+# A partition starts out shared among this many writing tasks. Rebalancing then merges small shares
+# and splits large ones, so files are neither countless nor written by one task.
+WRITERS_PER_PARTITION = 4
+_WRITER = "_writer"
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -96,12 +101,16 @@ class StoredTable:
         """The rows with given values in the layout's columns, such as one load or one month."""
         schema = self.read(()).schema
         wanted = {name: F.lit(value).cast(schema[name].dataType) for name, value in values.items()}
-        rows = self.read(self.partitions_of(self.spark.range(1).withColumns(wanted)))
+        rows = self.read_around(self.spark.range(1).withColumns(wanted))
         return rows.where(all_of(F.col(name) == value for name, value in wanted.items()))
 
+    def read_around(self, rows: DataFrame) -> DataFrame:
+        """All stored rows of the partitions that `rows` belong in."""
+        return self.read(self.partitions_of(rows))
+
     def read_matching(self, keys: DataFrame) -> DataFrame:
         """The rows that agree with one of the distinct `keys`, reading only their partitions."""
-        stored = self.read(self.partitions_of(keys))
+        stored = self.read_around(keys)
         return lookup(stored, keys, keys.columns, "left_semi").select(stored.columns)
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
@@ -112,8 +121,9 @@ class StoredTable:
         """Write rows without showing them to readers, so that they can be checked first."""
         write_id = uuid4().hex
         folder = f"{self.path}/data/{write_id}"
-        # Rebalancing gathers small partitions into one file each and splits large ones over many tasks.
-        placed = rows.withColumn(PARTITION, self._partition()).hint("rebalance", PARTITION)
+        writer = F.spark_partition_id() % WRITERS_PER_PARTITION
+        placed = rows.withColumns({PARTITION: self._partition(), _WRITER: writer})
+        placed = placed.hint("rebalance", PARTITION, _WRITER).drop(_WRITER)
         placed.sortWithinPartitions(PARTITION, *self.layout.sort_by).write.parquet(folder, partitionBy=PARTITION)
         names = [name.removeprefix(f"{PARTITION}=") for name in files.list_names(self.spark, folder)]
         return Draft(write_id, names, self._scan(rows.schema, [self._folder(write_id, name) for name in names]))

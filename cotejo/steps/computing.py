@@ -21,12 +21,11 @@ from cotejo.plans.amounts import (
 from cotejo.plans.layout import LINE_ID
 from cotejo.plans.lines import typed_lines
 from cotejo.plans.members import normalize_updates
-from cotejo.sources.tables import scan_staged_lines
 from cotejo.steps.selecting import run_parameters
 
 
 def _reconciled(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reconciled_matches(scan_staged_lines(spark, data_dir), normalize_updates(spark, data_dir))
+    return reconciled_matches(typed_lines(spark, data_dir), normalize_updates(spark, data_dir))
 
 
 def _compared(spark: SparkSession, data_dir: str, stage: Stage) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cotejo.operators.joins import lookup
 from cotejo.plans.layout import LINE_ID, USER
-from cotejo.plans.lines import stored_lines
+from cotejo.plans.lines import typed_lines
 from cotejo.plans.members import (
     IDENTITY_FLAG,
     MATCHED,
@@ -19,11 +19,10 @@ from cotejo.plans.members import (
     with_members,
 )
 from cotejo.plans.roster import ROSTER_DOCUMENT
-from cotejo.sources.tables import scan_staged_lines
 
 
 def _billed_users(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    return stored_lines(scan_staged_lines(spark, data_dir), *LINE_ID, USER, *columns)
+    return typed_lines(spark, data_dir).select(*LINE_ID, USER, *columns)
 
 
 def extract_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +37,7 @@ def latest_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lookup_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line with the roster document of its user, if there is one."""
-    listed = lookup(_billed_users(spark, data_dir), latest_per_key(spark, data_dir), [USER])
+    listed = lookup(_billed_users(spark, data_dir), latest_per_key(spark, data_dir), [USER], store=True)
     return listed.select(*LINE_ID, USER, *ROSTER_DOCUMENT)
 
 
@@ -50,7 +49,7 @@ def lookup_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 def flag_update_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line once, with 1 if its user has an update and otherwise 0; the roster does not count."""
     updated = normalize_updates(spark, data_dir).select(USER, F.lit(1).alias(MATCHED)).distinct()
-    flagged = lookup(_billed_users(spark, data_dir), updated, [USER]).fillna({MATCHED: 0})
+    flagged = lookup(_billed_users(spark, data_dir), updated, [USER], store=True).fillna({MATCHED: 0})
     return flagged.select(*LINE_ID, USER, MATCHED)
 
 

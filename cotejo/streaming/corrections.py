@@ -6,9 +6,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from cotejo.jobs.corrections import is_usable
 from cotejo.plans.layout import LINE_ID
-from cotejo.sources.scratch import scratch_folder
 from cotejo.sources.stored import StoredTable, by_id_range
-from cotejo.streaming.feeds import drain, for_each_batch, replay
+from cotejo.streaming.feeds import arrivals, drain, first_arrivals, for_each_batch
 
 # The first two decide which correction wins.
 _STATE = ("fecha_correccion", "correction_id", "accion", "valor", "estado")
@@ -32,15 +31,16 @@ class LiveCorrections:
         self._out_dir = out_dir
 
     def writer(self, corrections: DataFrame) -> DataStreamWriter:
-        fresh = corrections.where(is_usable()).dropDuplicates(["correction_id"])
+        fresh = first_arrivals(corrections.where(is_usable()), ["correction_id"])
         return for_each_batch(fresh, self._apply, self._out_dir)
 
     def _apply(self, fresh: DataFrame, batch_id: int) -> None:
         self.states.merge(fresh.withColumn("correction_count", F.lit(1)), _latest_with_count, batch_id)
 
 
-def stream_line_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the correction feed, keeping each line's winning correction and how many it has had."""
-    live = LiveCorrections(spark, scratch_folder(spark))
-    drain(live.writer(replay(spark, data_dir, "line_corrections")))
+def stream_line_corrections(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Stream the correction feed, keeping each line's winning correction and how many it has had."""
+    corrections, out_dir = arrivals(spark, data_dir, "line_corrections", out_dir)
+    live = LiveCorrections(spark, out_dir)
+    drain(live.writer(corrections))
     return live.states.read().drop("fecha_correccion")

@@ -9,10 +9,10 @@ from cotejo.plans.layout import NO_OK, OK, VERDICT
 from cotejo.plans.lines import UNREADABLE, readable, stored_candidates, unreadable
 from cotejo.plans.loads import is_active, staged_loads
 from cotejo.plans.verdicts import with_verdict
-from cotejo.sources.scratch import materialize, scratch_folder
+from cotejo.sources.scratch import materialize
 from cotejo.sources.stored import Layout, StoredTable, by_id_range
 from cotejo.sources.tables import scan_staged_lines
-from cotejo.streaming.feeds import drain, for_each_batch, replay
+from cotejo.streaming.feeds import arrivals, drain, for_each_batch
 
 _COUNTS = ("load_count", "ok_lines", "no_ok_lines", "unreadable_lines")
 _MEASURES = (*_COUNTS, "rejected_net")
@@ -73,15 +73,16 @@ class DailyQuality:
         on_entry_day = ["load_id", F.col("entry_day").alias("upload_day"), *_MEASURES]
         if not self.loads.exists():
             return entries.join(load_totals(self._staged, ids), "load_id").select(on_entry_day)
-        known = self.loads.read(self.loads.partitions_of(ids))
+        known = self.loads.read_around(ids)
         new = entries.join(load_totals(self._staged, ids.join(known, "load_id", "left_anti")), "load_id")
         moved = entries.join(known, "load_id").where(F.col("entry_day") < F.col("upload_day"))
         taken = moved.select("load_id", "upload_day", *((-F.col(name)).alias(name) for name in _MEASURES))
         return new.select(on_entry_day).unionByName(moved.select(on_entry_day)).unionByName(taken)
 
 
-def stream_daily_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the load catalog, auditing each load on arrival and totalling the results per upload day."""
-    quality = DailyQuality(spark, scratch_folder(spark), scan_staged_lines(spark, data_dir))
-    drain(quality.writer(replay(spark, data_dir, "loads")))
+def stream_daily_quality(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Stream the load catalog, auditing each load on arrival and totalling the results per upload day."""
+    catalog, out_dir = arrivals(spark, data_dir, "loads", out_dir)
+    quality = DailyQuality(spark, out_dir, scan_staged_lines(spark, data_dir))
+    drain(quality.writer(catalog))
     return quality.days.read()

@@ -1,21 +1,26 @@
 """Reading the input tables as streams, and running a job over the batches of one."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from cotejo.sources.files import locate
 from cotejo.sources.scratch import materialize, scratch_folder, scratch_scope
-from cotejo.sources.tables import SCHEMAS, read_table
+from cotejo.sources.tables import SCHEMAS, read_table, table_path
 
 REPLAY_BATCHES = 3
 MIN_ROWS_PER_FILE = 5_000
 
 
-def watch(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1000) -> DataFrame:
-    """The rows of an input table as its Parquet files land in `folder`."""
-    return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+def watch(spark: SparkSession, path: str, table: str, files_per_batch: int = 1000) -> DataFrame:
+    """The rows of an input table as its Parquet files land in the folder `path`."""
+    file_system, located = locate(spark, path)
+    # The file source takes a single file only in the form of a pattern.
+    source = f"{path[:-1]}[{path[-1]}]" if file_system.getFileStatus(located).isFile() else path
+    return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(source)
 
 
 def replay(spark: SparkSession, data_dir: str, table: str, batches: int = REPLAY_BATCHES) -> DataFrame:
@@ -32,6 +37,27 @@ def replay(spark: SparkSession, data_dir: str, table: str, batches: int = REPLAY
     return watch(spark, landing, table, files_per_batch)
 
 
+def arrivals(spark: SparkSession, data_dir: str, table: str, out_dir: str | None) -> tuple[DataFrame, str]:
+    """The stream that a job reads and the folder that it keeps its tables in.
+
+    A job with an `out_dir` follows the input table itself, and each run takes up the files that are new
+    since the last. Without one it is a rehearsal: the table is replayed into scratch space.
+    """
+    if out_dir is None:
+        return replay(spark, data_dir, table), scratch_folder(spark)
+    return watch(spark, table_path(data_dir, table), table), out_dir
+
+
+def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Drop rows whose `keys` have come before, however long ago.
+
+    Deduplication in a stream has no partial step. Doing it first per partition of origin keeps a flood
+    of copies from landing on one task, at the price of holding each key twice in the state.
+    """
+    thinned = stream.withColumn("origin", F.spark_partition_id()).dropDuplicates([*keys, "origin"])
+    return thinned.drop("origin").dropDuplicates(list(keys))
+
+
 def for_each_batch(stream: DataFrame, apply: Callable[[DataFrame, int], None], out_dir: str) -> DataStreamWriter:
     """A writer that hands each batch to `apply` as a stored table, with its id.
 

@@ -9,9 +9,8 @@ from cotejo.plans.amounts import AMOUNT_INPUTS, RATE, RECONCILED_COLUMNS, reconc
 from cotejo.plans.layout import LINE_ID, USER
 from cotejo.plans.lines import typed_lines
 from cotejo.plans.members import MATCHED, clean_updates
-from cotejo.sources.scratch import scratch_folder
 from cotejo.sources.stored import Layout, StoredTable, by_hash
-from cotejo.streaming.feeds import drain, for_each_batch, replay
+from cotejo.streaming.feeds import arrivals, drain, for_each_batch
 
 BY_USER = by_hash(USER)
 
@@ -49,15 +48,16 @@ class LiveReconciliation:
         if table.has_batch(batch_id):
             return
         users = updates.select(USER).distinct()
-        matched = fan_out(self.lines.read(self.lines.partitions_of(users)), updates, [USER], "inner")
-        outdated = table.partitions_of(users.withColumn(MATCHED, F.lit(0)))
+        matched = fan_out(self.lines.read_around(updates), updates, [USER], "inner")
+        outdated = table.partitions_of(updates.withColumn(MATCHED, F.lit(0)))
         waiting = lookup(table.read(outdated), users, [USER], "left_anti")
         table.commit(table.draft(_reconciled(matched, matched=1).unionByName(waiting)), outdated, batch_id)
 
 
-def stream_update_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the member updates against the typed lines, turning unmatched rows into matched ones."""
-    live = LiveReconciliation(spark, scratch_folder(spark))
+def stream_update_reconciliation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Stream the member updates against the typed lines, turning unmatched rows into matched ones."""
+    updates, out_dir = arrivals(spark, data_dir, "affiliate_updates", out_dir)
+    live = LiveReconciliation(spark, out_dir)
     live.start_from(typed_lines(spark, data_dir))
-    drain(live.writer(replay(spark, data_dir, "affiliate_updates")))
+    drain(live.writer(updates))
     return live.reconciliation.read()

@@ -11,8 +11,8 @@ from cotejo.plans.lines import candidate_lines, readable, unreadable, without_re
 from cotejo.plans.members import Members
 from cotejo.plans.report import REPORT_COLUMNS, audited_rows
 from cotejo.plans.verdicts import DUPLICATE_KEY
-from cotejo.sources.scratch import materialize, scratch_folder
-from cotejo.streaming.feeds import drain, for_each_batch, replay
+from cotejo.sources.scratch import materialize
+from cotejo.streaming.feeds import arrivals, drain, for_each_batch
 
 
 class LiveReport:
@@ -48,7 +48,7 @@ class LiveReport:
         """The keys that have both stored and new lines, with their new `group_size`."""
         report = self.tables.report
         arrived = lines.dropna(subset=list(DUPLICATE_KEY)).groupBy(*DUPLICATE_KEY).count()
-        stored = prefilter(report.read(report.partitions_of(lines)), lines, ["load_id"])
+        stored = prefilter(report.read_around(lines), lines, ["load_id"])
         known = stored.groupBy(*DUPLICATE_KEY).agg(F.max("cnt_duplicados").alias("known"))
         grown = arrived.join(known, list(DUPLICATE_KEY))
         return grown.select(*DUPLICATE_KEY, (F.col("known") + F.col("count")).alias("group_size"))
@@ -60,8 +60,9 @@ def _recount(rows: DataFrame) -> DataFrame:
     return revised.select(*REPORT_COLUMNS)
 
 
-def stream_audit_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the staged lines into a live report, where a late duplicate revises earlier verdicts."""
-    live = LiveReport(spark, scratch_folder(spark), Members.scan(spark, data_dir))
-    drain(live.writer(replay(spark, data_dir, "load_fields")))
+def stream_audit_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Stream the staged lines into a live report, where a late duplicate revises earlier verdicts."""
+    staged, out_dir = arrivals(spark, data_dir, "load_fields", out_dir)
+    live = LiveReport(spark, out_dir, Members.scan(spark, data_dir))
+    drain(live.writer(staged))
     return live.tables.report.read()

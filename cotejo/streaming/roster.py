@@ -6,10 +6,10 @@ from pyspark.sql.streaming import DataStreamWriter
 from cotejo.plans.layout import USER
 from cotejo.plans.loads import of_loads, roster_loads
 from cotejo.plans.roster import ROSTER_COLUMNS, newest_per_user, roster_entries
-from cotejo.sources.scratch import materialize, scratch_folder
+from cotejo.sources.scratch import materialize
 from cotejo.sources.stored import StoredTable, by_hash
 from cotejo.sources.tables import scan_load_catalog
-from cotejo.streaming.feeds import drain, for_each_batch, replay
+from cotejo.streaming.feeds import arrivals, drain, for_each_batch
 
 
 class LiveRoster:
@@ -28,8 +28,9 @@ class LiveRoster:
         self.roster.merge(lines, newest_per_user, batch_id)
 
 
-def stream_baseline_roster(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the staged lines into a live roster that holds each user's newest document."""
-    live = LiveRoster(spark, scratch_folder(spark), scan_load_catalog(spark, data_dir))
-    drain(live.writer(replay(spark, data_dir, "load_fields")))
+def stream_baseline_roster(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Stream the staged lines into a live roster that holds each user's newest document."""
+    staged, out_dir = arrivals(spark, data_dir, "load_fields", out_dir)
+    live = LiveRoster(spark, out_dir, scan_load_catalog(spark, data_dir))
+    drain(live.writer(staged))
     return live.roster.read()

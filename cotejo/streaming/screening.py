@@ -9,8 +9,7 @@ from cotejo.operators.rules import fired_list
 from cotejo.plans.layout import LINE_ID
 from cotejo.plans.lines import UNREADABLE, candidate_lines
 from cotejo.plans.verdicts import line_rules
-from cotejo.sources.scratch import scratch_folder
-from cotejo.streaming.feeds import drain, replay
+from cotejo.streaming.feeds import arrivals, drain, first_arrivals
 
 ALERT_SCHEMA = "load_id bigint, linea bigint, problem string"
 
@@ -22,13 +21,10 @@ def alerts(staged: DataFrame) -> DataFrame:
     faulty lines enter it, each as a digest of its payload.
     """
     problems = F.when(F.col(READABLE), fired_list(line_rules())).otherwise(UNREADABLE)
-    return (
-        candidate_lines(staged)
-        .select(*LINE_ID, "estado", F.unhex(F.sha2("valor", 256)).alias("digest"), problems.alias("problems"))
-        .where(F.col("problems") != "")
-        .dropDuplicates([*LINE_ID, "estado", "digest"])
-        .select(*LINE_ID, F.explode(F.split("problems", ",")).alias("problem"))
-    )
+    digest = F.unhex(F.sha2("valor", 256))
+    screened = candidate_lines(staged).select(*LINE_ID, "estado", digest.alias("digest"), problems.alias("problems"))
+    faulty = first_arrivals(screened.where(F.col("problems") != ""), [*LINE_ID, "estado", "digest"])
+    return faulty.select(*LINE_ID, F.explode(F.split("problems", ",")).alias("problem"))
 
 
 class LineScreening:
@@ -46,8 +42,9 @@ class LineScreening:
         return self._spark.read.schema(ALERT_SCHEMA).parquet(f"{self._out_dir}/alerts")
 
 
-def stream_line_screening(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the staged lines, alerting once on each that is unreadable or breaks a rule on its own."""
-    screening = LineScreening(spark, scratch_folder(spark))
-    drain(screening.writer(replay(spark, data_dir, "load_fields")))
+def stream_line_screening(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Stream the staged lines, alerting once on each that is unreadable or breaks a rule on its own."""
+    staged, out_dir = arrivals(spark, data_dir, "load_fields", out_dir)
+    screening = LineScreening(spark, out_dir)
+    drain(screening.writer(staged))
     return screening.read()

@@ -111,7 +111,7 @@ def _updates(rng: random.Random) -> list[tuple]:
                 rng.choice([_document(rng, user)] * 3 + [" ", None]),
                 rng.choice([5, 10, None]),
                 rate and Decimal(rate),
-                "INGRESO",
+                rng.choice(["INGRESO", "RET", "RET", None]),
                 rng.choice([date(2024, 1, 1), date(2024, 3, 4), date(2024, 3, 5), date(2024, 3, 10), None]),
                 rng.choice([" made up ", None]),
             )

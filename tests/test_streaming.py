@@ -16,8 +16,8 @@ from cotejo.streaming.corrections import LiveCorrections
 from cotejo.streaming.daily_quality import DailyQuality
 from cotejo.streaming.feeds import drain, for_each_batch, replay, watch
 from cotejo.streaming.reconciliation import LiveReconciliation
-from cotejo.streaming.report import LiveReport
-from cotejo.streaming.roster import LiveRoster
+from cotejo.streaming.report import LiveReport, stream_audit_report
+from cotejo.streaming.roster import LiveRoster, stream_baseline_roster
 from cotejo.streaming.screening import LineScreening
 from tests.builders import arrow_table, frame, payload, tuples
 from tests.expected import assert_same_rows, bag
@@ -106,3 +106,19 @@ def test_replay_delivers_every_row_once_in_several_batches(spark, awkward, out_d
     drain(for_each_batch(replay(spark, awkward.data_dir, "loads"), lambda rows, _: batches.append(bag(rows)), out_dir))
     assert len(batches) >= 3
     assert sum(batches, Counter()) == bag(read_table(spark, awkward.data_dir, "loads"))
+
+
+def test_a_job_with_its_own_folder_takes_up_only_new_files(spark, tmp_path, out_dir):
+    table = tmp_path / "load_fields.parquet"
+    table.mkdir()
+    for name in ("loads", "affiliate_updates"):
+        pq.write_table(arrow_table(name, []), tmp_path / f"{name}.parquet")
+    for number in (1, 2):
+        pq.write_table(arrow_table("load_fields", [(1, number, payload(), 1)]), table / f"{number}.parquet")
+        report = stream_audit_report(spark, str(tmp_path), out_dir)
+        assert tuples(report, "linea", "cnt_duplicados") == [(line + 1, number) for line in range(number)]
+
+
+def test_a_table_that_is_one_file_can_be_followed(spark, awkward, out_dir):
+    for _ in range(2):
+        assert_same_rows(stream_baseline_roster(spark, awkward.data_dir, out_dir), awkward.table("baseline_roster"))
