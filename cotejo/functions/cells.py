@@ -7,13 +7,12 @@ that no cell content can make a job fail.
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DecimalType, MapType, StructType
+from pyspark.sql.types import DecimalType
 
 NUMBER = DecimalType(18, 6)
 
-_DIGITS = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
-PLAIN_NUMBER = _DIGITS
-SCIENTIFIC_NUMBER = _DIGITS + r"[eE][+-]?[0-9]++"
+PLAIN_NUMBER = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
+SCIENTIFIC_NUMBER = PLAIN_NUMBER + r"[eE][+-]?[0-9]++"
 
 _YEAR = r"(?!0000)[0-9]{4}"
 _TIME = r"(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
@@ -21,8 +20,6 @@ DASHED_DATE = _YEAR + r"-[0-9]{1,2}-[0-9]{1,2}(?: " + _TIME + ")?"
 SLASHED_DATE = _YEAR + r"/[0-9]{1,2}/[0-9]{1,2}"
 COMPACT_DATE = _YEAR + r"[0-9]{4}"
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-
 
 def wholly_matches(text: Column, pattern: str) -> Column:
     """Whether all of `text` matches; unlike `$`, the anchor used here does not skip a final newline."""
@@ -61,17 +58,3 @@ def to_date(text: Column) -> Column:
         .when(wholly_matches(text, COMPACT_DATE), F.regexp_replace(text, "(....)(..)(..)", "$1-$2-$3"))
     )
     return dashed.try_cast("date")
-
-
-def parse_json_values(payload: Column, schema: StructType | MapType) -> Column:
-    """Parse a payload for `sole_object`.
-
-    `from_json` stops after the first value and would overlook whatever follows it. Parsing the
-    payload as the start of a list that ends in null makes the parser account for all of its text.
-    """
-    return F.from_json(F.concat(F.lit("["), payload, F.lit(",null]")), ArrayType(schema), _STRICT_JSON)
-
-
-def sole_object(values: Column) -> Column:
-    """The object that `parse_json_values` found; null unless the payload was exactly one object."""
-    return F.when((F.size(values) == 2) & F.get(values, 1).isNull(), F.get(values, 0))

@@ -13,7 +13,7 @@ from cotejo.sources.scratch import materialize, scratch_folder, scratch_scope
 from cotejo.sources.stored import StoredTable, by_id_range
 from cotejo.sources.tables import read_table
 
-BYTE_ORDER_MARK = "﻿"
+BYTE_ORDER_MARK = "\ufeff"
 
 
 def _cells(text: Column) -> Column:

@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StringType, StructField, StructType
 
-from cotejo.functions.cells import clean, parse_json_values, sole_object, to_date, to_number
-from cotejo.operators.rules import all_of
+from cotejo.functions.cells import NUMBER, clean, to_date, to_number
+from cotejo.functions.payloads import parse_json_values, parse_json_verbatim, sole_object
+from cotejo.operators.rules import all_of, any_of
 
 READABLE = "readable"
 
@@ -44,11 +45,31 @@ def once(record: Column, names: Sequence[str]) -> Column:
     return F.inline_outer(F.array(record)).alias(*names)
 
 
-def with_cells(rows: DataFrame, payload: str, fields: Sequence[Field]) -> DataFrame:
+def with_cells(rows: DataFrame, payload: str, fields: tuple[Field, ...]) -> DataFrame:
     """Add each field's raw text. The last of a repeated key counts; what is no JSON object has only nulls."""
+    parsed, cells = _parsing_steps(payload, fields)
+    objects = rows.withColumn(_PARSED, parsed).withColumn(_PARSED, sole_object(F.col(_PARSED)))
+    return objects.select(*rows.columns, cells)
+
+
+@cache
+def _parsing_steps(payload: str, fields: tuple[Field, ...]) -> tuple[Column, Column]:
     schema = StructType([StructField(field.key, StringType()) for field in fields])
-    parsed = rows.withColumn(_PARSED, parse_json_values(F.col(payload), schema))
-    return parsed.select(*rows.columns, once(sole_object(F.col(_PARSED)), [field.column for field in fields]))
+    exact = F.when(_may_be_respelled(F.col(_PARSED), fields), parse_json_verbatim(F.col(payload), schema))
+    cells = once(exact.otherwise(F.col(_PARSED)), [field.column for field in fields])
+    return parse_json_values(F.col(payload), schema), cells
+
+
+def _may_be_respelled(record: Column, fields: Sequence[Field]) -> Column:
+    """Whether a record is one of the few that must be parsed again.
+
+    The parser takes unquoted fractions through a double. That shows in text that looks like a
+    fraction, and can change a number that comes out with an exponent or more places than are kept.
+    """
+    numbers = F.concat_ws(" ", *(record[field.key] for field in fields if field.kind == Kind.NUMBER))
+    texts = F.concat_ws(" ", *(record[field.key] for field in fields if field.kind != Kind.NUMBER))
+    like_fraction = texts.contains(".") & texts.rlike(r"(?<!\S)-?[0-9]+\.[0-9E-]+(?!\S)")
+    return like_fraction | numbers.contains("E") | numbers.rlike(rf"\.[0-9]{{{NUMBER.scale + 1}}}")
 
 
 def with_entries(rows: DataFrame, payload: str, name: str) -> DataFrame:
@@ -57,17 +78,6 @@ def with_entries(rows: DataFrame, payload: str, name: str) -> DataFrame:
     return parsed.select(*rows.columns, once(F.struct(sole_object(F.col(_PARSED))), [name]))
 
 
-def may_have_key(payload: Column, key: str) -> Column:
-    """A cheap test that spares parsing: false only if the key occurs neither plainly nor with escapes.
-
-    The key must consist of ASCII letters, digits and underscores.
-    """
-    found = payload.contains(key)
-    for escape_start in sorted({f"\\u{ord(letter):04x}"[:-1] for letter in key}):
-        found = found | payload.contains(escape_start)
-    return found
-
-
 def with_values(cells: DataFrame, fields: tuple[Field, ...]) -> DataFrame:
     """Replace raw cells by cleaned, typed values, and add whether all numbers and dates were `readable`."""
     cleaned, arrays, typed = _reading_steps(fields)

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cotejo.functions.cells import clean
-from cotejo.operators.extract import may_have_key, with_cells
+from cotejo.functions.payloads import may_have_key
+from cotejo.operators.extract import with_cells
 from cotejo.operators.groups import greatest_per_key
 from cotejo.plans.layout import LINE_ID, ROSTER_FIELDS, USER
 from cotejo.plans.loads import of_loads, roster_loads

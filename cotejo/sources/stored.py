@@ -31,6 +31,9 @@ IDS_PER_RANGE = 32_768
 WRITERS_PER_PARTITION = 4
 _WRITER = "_writer"
 
+# A partition appended to more often than this is rewritten, so a long-lived stream leaves no trail of small files.
+MAX_APPENDS = 64
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -72,6 +75,10 @@ class _Commit:
     writes: dict[str, list[str]] = field(default_factory=dict)
 
 
+def _commit_name(number: int) -> str:
+    return f"{number:012}.json"
+
+
 class StoredTable:
     """A table at `path`. Passing a stream's `batch_id` to a change makes a replay of it do nothing."""
 
@@ -79,6 +86,7 @@ class StoredTable:
         self.spark = spark
         self.path = path
         self.layout = layout
+        self._commits = f"{path}/commits"
         self._known = _Commit(settings.table_buckets(spark))
 
     def exists(self) -> bool:
@@ -137,8 +145,10 @@ class StoredTable:
             writes[name] = [*writes.get(name, ()), draft.write_id]
         batch_id = before.batch_id if batch_id is None else batch_id
         after = _Commit(before.buckets, before.number + 1, batch_id, draft.rows.schema.jsonValue(), writes)
-        files.publish_text(self.spark, f"{self.path}/commits", f"{after.number:012}.json", json.dumps(asdict(after)))
+        files.publish_text(self.spark, self._commits, _commit_name(after.number), json.dumps(asdict(after)))
         self._known = after
+        if fragmented := [name for name, write_ids in writes.items() if len(write_ids) > MAX_APPENDS]:
+            self.commit(self.draft(self.read(fragmented)), fragmented)
 
     def overwrite(self, rows: DataFrame) -> None:
         self.commit(self.draft(rows))
@@ -178,9 +188,10 @@ class StoredTable:
         return [folder for folder in folders if folder not in used]
 
     def _latest(self) -> _Commit:
-        names = files.list_names(self.spark, f"{self.path}/commits")
-        if names and int(names[-1].removesuffix(".json")) != self._known.number:
-            self._known = _Commit(**json.loads(files.read_text(self.spark, f"{self.path}/commits/{names[-1]}")))
+        """Commits are numbered without gaps, so the folder is listed only if the known one has a successor."""
+        if files.exists(self.spark, f"{self._commits}/{_commit_name(self._known.number + 1)}"):
+            newest = files.list_names(self.spark, self._commits)[-1]
+            self._known = _Commit(**json.loads(files.read_text(self.spark, f"{self._commits}/{newest}")))
         return self._known
 
     def _partition(self) -> Column:

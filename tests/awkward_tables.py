@@ -131,11 +131,11 @@ def _corrections(rng: random.Random, staged: list[tuple]) -> list[tuple]:
 
 def _uploads() -> list[tuple]:
     files = {
-        1: ['﻿a;"b;c";a;A', *["1;2;3;4"] * 20, '"x ""y""";, ;;""', "1;2;3", '1;2;"3;4', '1;2;3";4', "", None],
+        1: ['\ufeffa;"b;c";a;A', *["1;2;3;4"] * 20, '"x ""y""";, ;;""', "1;2;3", '1;2;"3;4', '1;2;3";4', "", None],
         2: ['"only"', "one;cell", " ", '"two\nlines"', "a,b", '"a"b'],
         3: ['broken,"header', "1,2"],
-        4: ["﻿", "x"],
-        40_000: [",ñ", ",", "\\,é😀", "﻿,ñ"],
+        4: ["\ufeff", "x"],
+        40_000: [",ñ", ",", "\\,é😀", "\ufeff,ñ"],
     }
     rows = [(load, number, text) for load, lines in files.items() for number, text in enumerate(lines, start=5)]
     return rows + rows[::3]

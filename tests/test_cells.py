@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from cotejo.functions.cells import clean, to_date, to_number
 from cotejo.functions.delimited import split_cells
 from cotejo.functions.keys import text_key
+from cotejo.functions.payloads import may_have_key
 from cotejo.functions.shapes import magnitude, text_shape
-from cotejo.operators.extract import Field, may_have_key, with_cells
+from cotejo.operators.extract import Field, Kind, with_cells
 from tests.builders import frame
 
 
@@ -76,7 +77,19 @@ def test_cells_come_only_from_whole_json_objects(spark):
     not_cells += ['{"a": "1"} more', '{"a": "1"},{"a": "2"}]', '{"a": "1", "b": "', '{"a": "1", "b": NaN}', "null"]
     cases |= dict.fromkeys(not_cells)
     rows = frame(spark, "payload string", [(text,) for text in cases])
-    assert dict(with_cells(rows, "payload", [Field("cell", "a")]).collect()) == cases
+    assert dict(with_cells(rows, "payload", (Field("cell", "a"),)).collect()) == cases
+
+
+def test_unquoted_fractions_keep_their_digits(spark):
+    cases = {
+        '{"id": 95857275687.0, "n": 1}': ("95857275687.0", "1"),
+        '{"x": "a \\" 1.0 \\\\", "y": null, "id":-1.50, "n": "2e-3"}': ("-1.50", "2e-3"),
+        '{"id": "1.0, 2", "n": 123456789012.123456}': ("1.0, 2", "123456789012.123456"),
+        '{"n": 1234.00000049999999}': (None, "1234.00000049999999"),
+    }
+    rows = frame(spark, "payload string", zip(cases)).repartition(2)
+    cells = with_cells(rows, "payload", (Field("id", "id"), Field("n", "n", Kind.NUMBER)))
+    assert {row[0]: row[1:] for row in cells.collect()} == cases
 
 
 def test_key_prefilter_sees_through_escapes(spark):

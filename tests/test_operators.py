@@ -77,6 +77,14 @@ def test_exact_copies_are_spread_over_tasks(strained):
     assert tuples(numbered, "place") == [(place,) for place in range(1, 4001)]
 
 
+def test_a_repeated_task_salts_its_rows_the_same_way(strained, lopsided):
+    """After the loss of an executor a task gets the same rows again, but in any order."""
+    rows = frame(strained, "key string, n int", lopsided).repartition(4, "n")
+    hot = find_hot_keys(rows, ["key"])
+    first, again = (hot.split(rows.sortWithinPartitions(order), "slice") for order in (F.asc("n"), F.desc("n")))
+    assert_same_rows(first, again)
+
+
 def test_group_sizes(either, lopsided):
     sizes = Counter(key for key, _ in lopsided)
     sized = with_group_size(frame(either, "key string, n int", lopsided), ["key"], "size")
@@ -97,11 +105,11 @@ def test_ordered_groups(either, lopsided, keys):
         members = sorted((row for row in lopsided if not keys or row[0] == group), key=lambda row: -row[1])
         numbers = [n for _, n in members]
         for place, (row, reached) in enumerate(zip(members, accumulate(numbers))):
-            round_before = min((n for n in numbers[:place] if n % 50 == 0), default=None)
-            expected[*row, place + 1, reached, round_before] += 1
+            last_marked = min((n for n in numbers[:place] if n % 50 == 0), default=None)
+            expected[*row, place + 1, reached, last_marked] += 1
     n = F.col("n")
     walked = OrderedGroups(frame(either, "key string, n int", lopsided), keys, [n.desc()]).row_number("place")
-    assert bag(walked.running_sum("reached", n).previous("round_before", F.when(n % 50 == 0, n)).rows()) == expected
+    assert bag(walked.running_sum("reached", n).previous("last_marked", F.when(n % 50 == 0, n)).rows()) == expected
 
 
 @pytest.mark.parametrize("forward", [False, True])

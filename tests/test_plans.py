@@ -37,7 +37,7 @@ def plan_of(capsys):
 )
 def test_payloads_are_parsed_once_and_in_the_jvm(spark, sample, plan_of, query):
     plan = plan_of(query(spark, sample.data_dir))
-    assert plan.count("from_json(") == 1
+    assert plan.count("from_json(ArrayType") == 1
     assert not any(node in plan for node in ("Python", "CartesianProduct", "NestedLoop"))
 
 

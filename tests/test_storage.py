@@ -58,6 +58,15 @@ def test_readers_see_neither_drafts_nor_later_changes(table):
     assert (before.count(), table.read().count(), len(table.unused_folders())) == (4, 1, 3)
 
 
+def test_a_fragmented_partition_is_rewritten(table, monkeypatch):
+    monkeypatch.setattr("cotejo.sources.stored.MAX_APPENDS", 2)
+    for batch_id in (0, 1, 1):
+        table.append(frame(table.spark, SCHEMA, [(FAR, batch_id)]), batch_id)
+    rows = table.read_where(id=FAR)
+    assert tuples(rows) == [(FAR, 0), (FAR, 1), (FAR, 30)]
+    assert len({Path(name).parent for name in rows.inputFiles()}) == 1
+
+
 def test_a_table_keeps_the_bucket_count_it_was_made_with(table, spark):
     wrapped = 3 * IDS_PER_RANGE
     table.append(frame(table.spark, SCHEMA, [(wrapped, 1)]))
