@@ -17,7 +17,7 @@ from cotejo.sources.tables import scan_staged_lines
 # A sketch of 2^14 registers takes at most 16 KiB and has a standard error of 0.8%.
 SKETCH_LOG_SIZE = 14
 
-BY_YEAR = Layout(lambda _: F.col("anio"), ("mes",))
+BY_YEAR = Layout(lambda _: F.col("anio"), "mes")
 
 
 def _total_level(*finest_first: str) -> Column:

@@ -21,7 +21,7 @@ def may_have_key(payload: Column, key: str) -> Column:
 
 
 def parse_json_values(payload: Column, schema: StructType | MapType) -> Column:
-    """Parse a payload for `sole_object`.
+    """An array whose first element is the payload's object, provided that `is_one_value` holds for it.
 
     `from_json` stops after the first value and would overlook whatever follows it. Parsing the
     payload as the start of a list that ends in null makes the parser account for all of its text.
@@ -29,9 +29,9 @@ def parse_json_values(payload: Column, schema: StructType | MapType) -> Column:
     return F.from_json(F.concat(F.lit("["), payload, F.lit(",null]")), ArrayType(schema), _STRICT_JSON)
 
 
-def sole_object(values: Column) -> Column:
-    """The object that `parse_json_values` found; null unless the payload was exactly one object."""
-    return F.when((F.size(values) == 2) & F.get(values, 1).isNull(), F.get(values, 0))
+def is_one_value(values: Column) -> Column:
+    """Whether the payload behind `parse_json_values` was exactly one JSON value."""
+    return (F.size(values) == 2) & F.get(values, 1).isNull()
 
 
 def parse_json_verbatim(payload: Column, schema: StructType) -> Column:

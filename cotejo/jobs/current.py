@@ -15,7 +15,7 @@ from cotejo.sources.tables import scan_load_catalog, scan_staged_lines
 
 def current_adjustments(spark: SparkSession, out_dir: str) -> StoredTable:
     """The billing month is part of the key, so a merge rewrites only the months that it bills."""
-    return StoredTable(spark, f"{out_dir}/current_adjustments", by_month("anio", "mes"))
+    return StoredTable(spark, f"{out_dir}/current_adjustments", by_month("anio", "mes", sort_by="tit_id"))
 
 
 def merge_loads(current: StoredTable, staged: DataFrame) -> None:

@@ -18,7 +18,7 @@ class Publication:
     """The three tables of the gate; `accepted.read_where(anio=..., mes=...)` reads one billing month."""
 
     def __init__(self, spark: SparkSession, out_dir: str):
-        self.accepted = StoredTable(spark, f"{out_dir}/accepted", by_month("anio", "mes"))
+        self.accepted = StoredTable(spark, f"{out_dir}/accepted", by_month("anio", "mes", sort_by="tit_id"))
         self.rejected = StoredTable(spark, f"{out_dir}/rejected", by_id_range("load_id"))
         self.quarantine = StoredTable(spark, f"{out_dir}/quarantine", by_id_range("load_id"))
 

@@ -3,15 +3,15 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 from enum import StrEnum
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StringType, StructField, StructType
 
+from cotejo.functions.caching import per_application
 from cotejo.functions.cells import NUMBER, clean, to_date, to_number
-from cotejo.functions.payloads import parse_json_values, parse_json_verbatim, sole_object
-from cotejo.operators.rules import all_of, any_of
+from cotejo.functions.payloads import is_one_value, parse_json_values, parse_json_verbatim
+from cotejo.operators.rules import all_of
 
 READABLE = "readable"
 
@@ -47,35 +47,38 @@ def once(record: Column, names: Sequence[str]) -> Column:
 
 def with_cells(rows: DataFrame, payload: str, fields: tuple[Field, ...]) -> DataFrame:
     """Add each field's raw text. The last of a repeated key counts; what is no JSON object has only nulls."""
-    parsed, cells = _parsing_steps(payload, fields)
-    objects = rows.withColumn(_PARSED, parsed).withColumn(_PARSED, sole_object(F.col(_PARSED)))
-    return objects.select(*rows.columns, cells)
+    values, record = _parsing_steps(payload, fields)
+    parsed = rows.withColumn(_PARSED, values).withColumn(_PARSED, record)
+    return parsed.select(*rows.columns, once(F.col(_PARSED), [field.column for field in fields]))
 
 
-@cache
+@per_application
 def _parsing_steps(payload: str, fields: tuple[Field, ...]) -> tuple[Column, Column]:
     schema = StructType([StructField(field.key, StringType()) for field in fields])
-    exact = F.when(_may_be_respelled(F.col(_PARSED), fields), parse_json_verbatim(F.col(payload), schema))
-    cells = once(exact.otherwise(F.col(_PARSED)), [field.column for field in fields])
-    return parse_json_values(F.col(payload), schema), cells
+    values = F.col(_PARSED)
+    record = F.get(values, 0)
+    exact = F.when(_may_be_respelled(record, fields), parse_json_verbatim(F.col(payload), schema)).otherwise(record)
+    return parse_json_values(F.col(payload), schema), F.when(is_one_value(values), exact)
 
 
 def _may_be_respelled(record: Column, fields: Sequence[Field]) -> Column:
     """Whether a record is one of the few that must be parsed again.
 
-    The parser takes unquoted fractions through a double. That shows in text that looks like a
-    fraction, and can change a number that comes out with an exponent or more places than are kept.
+    The parser takes unquoted fractions through a double. That shows in text that looks like a fraction,
+    and can change a number that comes out with an exponent or with a last digit that decides its rounding.
     """
-    numbers = F.concat_ws(" ", *(record[field.key] for field in fields if field.kind == Kind.NUMBER))
+    numbers = [record[field.key] for field in fields if field.kind == Kind.NUMBER]
     texts = F.concat_ws(" ", *(record[field.key] for field in fields if field.kind != Kind.NUMBER))
     like_fraction = texts.contains(".") & texts.rlike(r"(?<!\S)-?[0-9]+\.[0-9E-]+(?!\S)")
-    return like_fraction | numbers.contains("E") | numbers.rlike(rf"\.[0-9]{{{NUMBER.scale + 1}}}")
+    one_place_too_many = F.lit(".").isin([F.substring(cell, -NUMBER.scale - 2, 1) for cell in numbers])
+    return like_fraction | F.concat_ws("", *numbers).contains("E") | one_place_too_many
 
 
 def with_entries(rows: DataFrame, payload: str, name: str) -> DataFrame:
     """Add all top-level entries of the payload as a map of raw texts; null if it is no JSON object."""
     parsed = rows.withColumn(_PARSED, parse_json_values(F.col(payload), MapType(StringType(), StringType())))
-    return parsed.select(*rows.columns, once(F.struct(sole_object(F.col(_PARSED))), [name]))
+    entries = F.when(is_one_value(F.col(_PARSED)), F.get(_PARSED, 0))
+    return parsed.select(*rows.columns, once(F.struct(entries), [name]))
 
 
 def with_values(cells: DataFrame, fields: tuple[Field, ...]) -> DataFrame:
@@ -86,9 +89,9 @@ def with_values(cells: DataFrame, fields: tuple[Field, ...]) -> DataFrame:
     return cells.withColumns(cleaned).withColumns(arrays).select(*untouched, typed)
 
 
-@cache
+@per_application
 def _reading_steps(fields: tuple[Field, ...]) -> tuple[dict[str, Column], dict[str, Column], Column]:
-    """The three projections of `with_values`, built once because that takes hundreds of calls to the JVM.
+    """The three projections of `with_values`.
 
     Each reader is mapped over an array of its cells. Written out per field, the generated method
     outgrows what the JVM will compile and runs much slower.

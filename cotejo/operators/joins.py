@@ -16,7 +16,7 @@ from cotejo.operators.hot_keys import HotKeys, find_hot_keys
 from cotejo.sources.scratch import materialize
 
 # Partners multiply the rows they meet, so their keys count as hot at a fraction of the usual size.
-PARTNER_SHARE = 25
+PARTNER_SHARE = 15
 
 _ROW_SLICE = "_row_slice"
 _PARTNER_SLICE = "_partner_slice"
@@ -30,7 +30,7 @@ def fits_broadcast(table: DataFrame) -> bool:
 
 
 class KeyJoins:
-    """A chain of joins of `rows` on the same keys, which shuffles and salts `rows` at most once.
+    """A chain of joins of `rows` on the same keys, in which they share one salting and one shuffle.
 
     A shuffled join first samples the keys, which reads `rows` a second time. Where that is costly,
     either name a stored table that is `like` them in its keys, or ask to `store` them at that point.
@@ -56,7 +56,7 @@ class KeyJoins:
         """Left or inner join to a stored table in which a key can have any number of rows.
 
         A key that is hot on both sides becomes a grid: each slice of its rows meets each slice of its
-        partners in a task of their own.
+        partners in a task of their own. Hot partners therefore cost a shuffle of their own.
         """
         if self._broadcast(partners, how):
             return self

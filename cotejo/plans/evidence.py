@@ -10,6 +10,7 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cotejo.functions.caching import per_application
 from cotejo.functions.money import effective_rate
 from cotejo.operators.joins import KeyJoins, lookup
 from cotejo.operators.rules import all_of
@@ -31,6 +32,7 @@ def _has_shape(shape: tuple[bool, bool]) -> Column:
     return all_of(F.isnotnull(part) == given for part, given in zip(UPDATE_DOCUMENT, shape))
 
 
+@per_application
 def _confirming_documents() -> Column:
     """The update documents that would confirm a line, among the shapes its user has: usually one."""
     documents, agreements = [], roster_agrees()

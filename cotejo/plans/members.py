@@ -13,7 +13,7 @@ from cotejo.plans.layout import LINE_ID, USER
 from cotejo.plans.lines import typed_lines
 from cotejo.plans.roster import ROSTER_DOCUMENT, newest_per_user, roster_lines
 from cotejo.sources.scratch import materialize
-from cotejo.sources.tables import scan_load_catalog, scan_staged_lines, scan_updates
+from cotejo.sources.tables import conform, scan_load_catalog, scan_staged_lines, scan_updates
 
 OWN_DOCUMENT = ("ben_tipo_id", "ben_id")
 UPDATE_DOCUMENT = ("ben_tipo_id_mv", "ben_id_mv")
@@ -51,7 +51,7 @@ class Members:
 
     @classmethod
     def from_tables(cls, staged: DataFrame, loads: DataFrame, updates: DataFrame) -> Self:
-        return cls(clean_updates(updates), roster_lines(staged, loads))
+        return cls(clean_updates(conform(updates, "affiliate_updates")), roster_lines(staged, loads))
 
     @classmethod
     def scan(cls, spark: SparkSession, data_dir: str) -> Self:

@@ -5,11 +5,11 @@ but never change it; `cotejo.finance.strict` offers a verdict that does take the
 """
 
 from collections.abc import Mapping
-from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cotejo.functions.caching import per_application
 from cotejo.operators.groups import with_group_size
 from cotejo.operators.rules import any_of, fired_list, lower_bound, matches, one_of, ordered, required, unique
 from cotejo.plans.layout import (
@@ -36,7 +36,7 @@ def malformed_place() -> Column:
     return any_of(matches(code, form) for code, form in PLACE_FORMATS.items())
 
 
-@cache
+@per_application
 def line_rules() -> Mapping[str, Column]:
     """The eleven rules that a line breaks on its own, by code."""
     return {

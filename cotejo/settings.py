@@ -8,7 +8,7 @@ TABLE_BUCKETS = "spark.cotejo.tableBuckets"
 
 def hot_key_rows(spark: SparkSession) -> int:
     """How many rows one key may hold before joins and windows split it over several tasks."""
-    return int(spark.conf.get(HOT_KEY_ROWS, "25000"))
+    return int(spark.conf.get(HOT_KEY_ROWS, "15000"))
 
 
 def table_buckets(spark: SparkSession) -> int:

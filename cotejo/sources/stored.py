@@ -37,37 +37,30 @@ MAX_APPENDS = 64
 
 @dataclass(frozen=True)
 class Layout:
-    """The partition of a row, given the table's bucket count, and the order of rows within files."""
+    """The partition of a row, given the table's bucket count, and the column that files are sorted by."""
 
     partition: Callable[[int], Column]
-    sort_by: tuple[str, ...]
+    sort_by: str
 
 
 def by_id_range(column: str) -> Layout:
     """Neighbouring ids share a bucket, so a run of new loads touches few buckets however many exist."""
-    return Layout(lambda buckets: F.expr(f"pmod({column} div {IDS_PER_RANGE}, {buckets})"), (column,))
+    return Layout(lambda buckets: F.expr(f"pmod({column} div {IDS_PER_RANGE}, {buckets})"), column)
 
 
-def by_hash(*columns: str) -> Layout:
-    return Layout(lambda buckets: F.pmod(F.xxhash64(*columns), F.lit(buckets)), columns)
+def by_hash(column: str) -> Layout:
+    return Layout(lambda buckets: F.pmod(F.xxhash64(column), F.lit(buckets)), column)
 
 
-def by_month(year: str, month: str) -> Layout:
+def by_month(year: str, month: str, sort_by: str) -> Layout:
     """One partition per calendar month, named like 202403."""
-    return Layout(lambda _: F.expr(f"{year} * 100 + {month}"), ())
-
-
-@dataclass(frozen=True)
-class Draft:
-    """Rows that are written but not yet part of the table."""
-
-    write_id: str
-    partitions: list[str]
-    rows: DataFrame
+    return Layout(lambda _: F.col(year) * 100 + F.col(month), sort_by)
 
 
 @dataclass(frozen=True)
 class _Commit:
+    """One state of a table: per partition, the writes whose files make it up."""
+
     buckets: int
     number: int = 0
     batch_id: int | None = None
@@ -75,6 +68,16 @@ class _Commit:
     writes: dict[str, list[str]] = field(default_factory=dict)
 
 
+@dataclass(frozen=True)
+class Draft:
+    """Rows that are written but not yet part of the table."""
+
+    based_on: _Commit
+    write_id: str
+    partitions: list[str]
+    rows: DataFrame
+
+
 def _commit_name(number: int) -> str:
     return f"{number:012}.json"
 
@@ -109,12 +112,14 @@ class StoredTable:
         """The rows with given values in the layout's columns, such as one load or one month."""
         schema = self.read(()).schema
         wanted = {name: F.lit(value).cast(schema[name].dataType) for name, value in values.items()}
-        rows = self.read_around(self.spark.range(1).withColumns(wanted))
+        rows = self.read(self.partitions_of(self.spark.range(1).withColumns(wanted)))
         return rows.where(all_of(F.col(name) == value for name, value in wanted.items()))
 
     def read_around(self, rows: DataFrame) -> DataFrame:
-        """All stored rows of the partitions that `rows` belong in."""
-        return self.read(self.partitions_of(rows))
+        """The stored rows that `rows` could match: those in their partitions and their range of the sort column."""
+        key = F.col(self.layout.sort_by)
+        partitions, lowest, highest = rows.agg(F.collect_set(self._partition()), F.min(key), F.max(key)).first()
+        return self.read(partitions).where(key.between(F.lit(lowest), F.lit(highest)))
 
     def read_matching(self, keys: DataFrame) -> DataFrame:
         """The rows that agree with one of the distinct `keys`, reading only their partitions."""
@@ -127,18 +132,22 @@ class StoredTable:
 
     def draft(self, rows: DataFrame) -> Draft:
         """Write rows without showing them to readers, so that they can be checked first."""
-        write_id = uuid4().hex
+        based_on, write_id = self._latest(), uuid4().hex
         folder = f"{self.path}/data/{write_id}"
         writer = F.spark_partition_id() % WRITERS_PER_PARTITION
         placed = rows.withColumns({PARTITION: self._partition(), _WRITER: writer})
         placed = placed.hint("rebalance", PARTITION, _WRITER).drop(_WRITER)
-        placed.sortWithinPartitions(PARTITION, *self.layout.sort_by).write.parquet(folder, partitionBy=PARTITION)
+        placed.sortWithinPartitions(PARTITION, self.layout.sort_by).write.parquet(folder, partitionBy=PARTITION)
         names = [name.removeprefix(f"{PARTITION}=") for name in files.list_names(self.spark, folder)]
-        return Draft(write_id, names, self._scan(rows.schema, [self._folder(write_id, name) for name in names]))
+        written = self._scan(rows.schema, [self._folder(write_id, name) for name in names])
+        return Draft(based_on, write_id, names, written)
 
     def commit(self, draft: Draft, replacing: Iterable[str] | None = None, batch_id: int | None = None) -> None:
-        """Show a draft in place of the partitions `replacing`, by default in place of the whole table."""
-        before = self._latest()
+        """Show a draft in place of the partitions `replacing`, by default in place of the whole table.
+
+        Raises `FileExistsError` if another run has changed the table since the draft was begun.
+        """
+        before = draft.based_on
         replaced = set(before.writes if replacing is None else replacing)
         writes = {name: write_ids for name, write_ids in before.writes.items() if name not in replaced}
         for name in draft.partitions:

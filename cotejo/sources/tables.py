@@ -5,6 +5,7 @@ keys: any column may be null and any row may repeat.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 SCHEMAS = {
     "load_fields": "load_id bigint, linea bigint, valor string, estado int",
@@ -35,6 +36,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def conform(rows: DataFrame, name: str) -> DataFrame:
+    """Give an input table from elsewhere, such as a database, the stated types of the columns it has.
+
+    Amounts are exact only at these types: a tax rate left as a double or a wider decimal can be a cent out.
+    """
+    fields = [field for field in StructType.fromDDL(SCHEMAS[name]) if field.name in rows.columns]
+    return rows.select([rows[field.name].cast(field.dataType) for field in fields])
+
+
 def scan_staged_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staging table: one JSON payload per line of every uploaded file."""
     return read_table(spark, data_dir, "load_fields")

@@ -32,7 +32,7 @@ def _compared(spark: SparkSession, data_dir: str, stage: Stage) -> DataFrame:
     return _reconciled(spark, data_dir).select(*LINE_ID, stage.declared, stage.recomputed, stage.flag)
 
 
-def coalesce_default(spark: SparkSession, data_dir: str) -> DataFrame:
+def numbers_with_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line's seven numbers as the arithmetic sees them, with missing ones as zero."""
     return typed_lines(spark, data_dir).select(*LINE_ID, *(or_zero(name).alias(name) for name in AMOUNT_INPUTS))
 
@@ -43,7 +43,7 @@ def round_money(spark: SparkSession, data_dir: str) -> DataFrame:
     return typed_lines(spark, data_dir).select(*LINE_ID, *rounded)
 
 
-def decimal_arithmetic(spark: SparkSession, data_dir: str) -> DataFrame:
+def unrounded_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact gross, discounted and tax amounts of every report row, before they are rounded."""
     return _reconciled(spark, data_dir).select(
         *LINE_ID,
@@ -53,7 +53,7 @@ def decimal_arithmetic(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def abs_negate(spark: SparkSession, data_dir: str) -> DataFrame:
+def signs_applied(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where signs are dropped or turned: the rate applied, the discount as a reduction and the net's error."""
     return _reconciled(spark, data_dir).select(
         *LINE_ID,
@@ -63,7 +63,7 @@ def abs_negate(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def scalar_parameter(spark: SparkSession, data_dir: str) -> DataFrame:
+def flags_at_strictest_tolerance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four flags of every report row at the strictest tolerance that any request asks for."""
     strictest = run_parameters(spark, data_dir).agg(F.min("tolerance_used")).scalar()
     rows = _reconciled(spark, data_dir).withColumn("tolerance_used", F.coalesce(strictest, F.lit(DEFAULT_TOLERANCE)))

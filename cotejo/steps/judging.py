@@ -30,7 +30,7 @@ def attach_duplicate_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged_lines(typed_lines(spark, data_dir), *LINE_ID, *BUSINESS_KEY).drop("failed_rules", VERDICT)
 
 
-def compare_three_valued(spark: SparkSession, data_dir: str) -> DataFrame:
+def bare_comparisons(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bare comparisons behind the bound and order rules, which are null where a value is missing."""
     return typed_lines(spark, data_dir).select(
         *LINE_ID,
@@ -41,12 +41,12 @@ def compare_three_valued(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def not_in_list(spark: SparkSession, data_dir: str) -> DataFrame:
+def types_in_use(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every adjustment type in use, its lines, and whether it is off the list; null for a missing type."""
     return _line_counts(spark, data_dir, "nov_tipo").withColumn("unlisted", ~F.col("nov_tipo").isin(*ADJUSTMENT_TYPES))
 
 
-def regex_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+def place_codes_in_use(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pair of place codes in use, its lines, and which code is malformed; null for a missing code."""
     malformed = {f"{code}_malformed": ~wholly_matches(F.col(code), form) for code, form in PLACE_FORMATS.items()}
     return _line_counts(spark, data_dir, *PLACE_FORMATS).withColumns(malformed)
@@ -113,7 +113,7 @@ def rule_not_duplicated(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.where(F.col("failed_rules").contains(DUPLICATE_RULE)).drop("failed_rules", VERDICT)
 
 
-def case_when(spark: SparkSession, data_dir: str) -> DataFrame:
+def deciding_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every line, the first rule that it breaks, which alone settles its verdict; null if it is accepted."""
     deciding = F.when(~is_ok(), F.substring_index("failed_rules", ",", 1))
     return line_verdicts(spark, data_dir).select(*LINE_ID, deciding.alias("deciding_rule"))

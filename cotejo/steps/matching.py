@@ -30,14 +30,14 @@ def extract_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     return Members.scan(spark, data_dir).roster_lines
 
 
-def latest_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
+def current_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one roster document per user that lines are checked against."""
     return Members.scan(spark, data_dir).roster()
 
 
 def lookup_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line with the roster document of its user, if there is one."""
-    listed = lookup(_billed_users(spark, data_dir), latest_per_key(spark, data_dir), [USER], store=True)
+    listed = lookup(_billed_users(spark, data_dir), current_documents(spark, data_dir), [USER], store=True)
     return listed.select(*LINE_ID, USER, *ROSTER_DOCUMENT)
 
 

@@ -13,21 +13,21 @@ from cotejo.sources.tables import scan_staged_lines
 
 
 def _raw_cells(spark: SparkSession, data_dir: str, columns: Sequence[str] = FIELD_COLUMNS) -> DataFrame:
-    return json_field_text(spark, data_dir).unpivot(list(LINE_ID), list(columns), "field_name", "raw_text")
+    return payload_cells(spark, data_dir).unpivot(list(LINE_ID), list(columns), "field_name", "raw_text")
 
 
 def _read_cells(spark: SparkSession, data_dir: str, kind: Kind) -> DataFrame:
     return _raw_cells(spark, data_dir, columns_of(kind)).withColumn("typed_value", READERS[kind](clean("raw_text")))
 
 
-def json_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+def payload_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every staged row, whether its payload is a JSON object and how many different keys it has."""
     parsed = with_entries(scan_staged_lines(spark, data_dir), "valor", "entries")
     key_count = F.array_size(F.array_distinct(F.map_keys("entries")))
     return parsed.select(*LINE_ID, F.isnotnull("entries").alias("is_object"), key_count.alias("key_count"))
 
 
-def json_field_text(spark: SparkSession, data_dir: str) -> DataFrame:
+def payload_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 cells of every candidate line, exactly as they were written."""
     return candidate_cells(scan_staged_lines(spark, data_dir)).select(*LINE_ID, *FIELD_COLUMNS)
 
@@ -53,7 +53,7 @@ def cast_date(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read_cells(spark, data_dir, Kind.DATE)
 
 
-def cast_scalar(spark: SparkSession, data_dir: str) -> DataFrame:
+def converted_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line's number as text, and its days and place codes as the integers that other systems keep."""
     return typed_lines(spark, data_dir).select(
         "load_id",
@@ -76,6 +76,6 @@ def derive_billing_period(spark: SparkSession, data_dir: str) -> DataFrame:
     return typed_lines(spark, data_dir).select(*LINE_ID, "nov_fec_ini_facturacion", "anio", "mes")
 
 
-def extract_year_month(spark: SparkSession, data_dir: str) -> DataFrame:
+def lines_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many lines fall in each billing year and month, and in none."""
     return typed_lines(spark, data_dir).groupBy("anio", "mes").agg(F.count("*").alias("line_count"))

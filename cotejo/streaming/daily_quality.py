@@ -50,7 +50,7 @@ class DailyQuality:
     """
 
     def __init__(self, spark: SparkSession, out_dir: str, staged: DataFrame):
-        self.days = StoredTable(spark, f"{out_dir}/days", Layout(lambda _: F.year("upload_day"), ("upload_day",)))
+        self.days = StoredTable(spark, f"{out_dir}/days", Layout(lambda _: F.year("upload_day"), "upload_day"))
         self.loads = StoredTable(spark, f"{out_dir}/loads", by_id_range("load_id"))
         self._out_dir = out_dir
         self._staged = staged

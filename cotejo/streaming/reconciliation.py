@@ -14,11 +14,9 @@ from cotejo.streaming.feeds import arrivals, drain, for_each_batch
 
 BY_USER = by_hash(USER)
 
-# Matched rows never change again, so they all go to one partition that is only appended to. Unmatched
-# rows are bucketed by user and rewritten as they dwindle.
-UNMATCHED_BY_USER = Layout(
-    lambda buckets: F.when(F.col(MATCHED) == 0, BY_USER.partition(buckets)).otherwise(buckets), (USER,)
-)
+# Matched rows never change again, so they get partitions of their own, which are only appended to.
+# A batch rewrites nothing but unmatched rows, and those dwindle.
+BY_USER_AND_MATCH = Layout(lambda buckets: 2 * BY_USER.partition(buckets) + F.col(MATCHED), USER)
 
 
 def _reconciled(rows: DataFrame, matched: int) -> DataFrame:
@@ -30,7 +28,7 @@ class LiveReconciliation:
 
     def __init__(self, spark: SparkSession, out_dir: str):
         self.lines = StoredTable(spark, f"{out_dir}/lines", BY_USER)
-        self.reconciliation = StoredTable(spark, f"{out_dir}/reconciliation", UNMATCHED_BY_USER)
+        self.reconciliation = StoredTable(spark, f"{out_dir}/reconciliation", BY_USER_AND_MATCH)
         self._out_dir = out_dir
 
     def start_from(self, lines: DataFrame) -> None:

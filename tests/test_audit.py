@@ -5,12 +5,13 @@ from decimal import Decimal
 
 import pytest
 from pyspark.errors import SparkRuntimeException
+from pyspark.sql import functions as F
 
 from cotejo.plans.amounts import FLAG_COLUMNS
 from cotejo.plans.layout import HEADERS, NO_OK, OK, ROSTER_FILE_NAME, VERDICT
 from cotejo.plans.lines import stored_lines, unreadable_cells
 from cotejo.plans.members import IDENTITY_FLAG, MATCHED, Members
-from cotejo.plans.report import audit_report, audited_rows
+from cotejo.plans.report import audit_load, audit_report, audited_rows
 from tests.builders import ABSENT, VALID_CELLS, frame, payload, roster_payload, tuples, update, write_tables
 
 
@@ -137,6 +138,14 @@ def test_load_and_tolerance_are_parameters(spark, tmp_path):
     assert tuples(audit_report(spark, data_dir, 2, Decimal(1)), "load_id", "aud_arch_ok_13") == [(2, True)]
 
 
+def test_tables_from_elsewhere_are_given_the_stated_types(spark):
+    staged = frame(spark, "load_id int, linea int, valor string, estado smallint", [(1, 1, payload(), 1)])
+    loads = frame(spark, "load_id int, nombre_archivo string, estado smallint", [])
+    updates = frame(spark, "affiliate_updates", [update()]).withColumn("iva", F.lit(4.995))
+    report = audit_load(staged, Members.from_tables(staged, loads, updates), load_id=1)
+    assert tuples(report, "mv_iva_pct", "calc_nov_iva") == [(Decimal("4.995"), Decimal("44.96"))]
+
+
 def test_only_an_audited_unreadable_line_fails_the_run(spark, tmp_path):
     unreadable = payload(nov_dias_cobrados="1,5")
     padded_header = payload(**HEADERS | {"cod_usuario": "Código de usuario "})

@@ -10,7 +10,8 @@ from cotejo.plans.lines import parse_lines, typed_lines, unreadable_cells
 from cotejo.plans.roster import baseline_roster
 from cotejo.quality.drift import monthly_mix_drift
 from cotejo.quality.profile import field_profile
-from cotejo.sources.tables import scan_staged_lines
+from cotejo.sources.tables import scan_load_catalog, scan_staged_lines
+from tests.expected import assert_same_rows
 
 
 @pytest.fixture
@@ -46,6 +47,14 @@ def test_a_load_filter_reaches_the_scan(spark, sample, plan_of):
     assert "EqualTo(load_id,1)" in plan_of(lines)
 
 
+def test_the_roster_skips_other_loads_of_a_partitioned_table(spark, awkward, plan_of, tmp_path):
+    scan_staged_lines(spark, awkward.data_dir).write.parquet(f"{tmp_path}/load_fields.parquet", partitionBy="load_id")
+    scan_load_catalog(spark, awkward.data_dir).write.parquet(f"{tmp_path}/loads.parquet")
+    roster = baseline_roster(spark, str(tmp_path))
+    assert "dynamicpruning" in plan_of(roster)
+    assert_same_rows(roster, awkward.table("baseline_roster"))
+
+
 @pytest.mark.parametrize("query", [baseline_roster, top_discrepancies])
 def test_rank_limits_apply_before_the_shuffle(spark, sample, plan_of, query):
     lines = plan_of(query(spark, sample.data_dir), "simple").splitlines()

@@ -58,6 +58,14 @@ def test_readers_see_neither_drafts_nor_later_changes(table):
     assert (before.count(), table.read().count(), len(table.unused_folders())) == (4, 1, 3)
 
 
+def test_the_slower_of_two_overlapping_runs_is_refused(table):
+    draft = table.draft(table.read())
+    StoredTable(table.spark, table.path, table.layout).append(frame(table.spark, SCHEMA, [(3, 1)]))
+    with pytest.raises(FileExistsError):
+        table.commit(draft)
+    assert table.read().count() == 5
+
+
 def test_a_fragmented_partition_is_rewritten(table, monkeypatch):
     monkeypatch.setattr("cotejo.sources.stored.MAX_APPENDS", 2)
     for batch_id in (0, 1, 1):
