@@ -14,6 +14,7 @@ BENEFICIARY_KEY = ("ben_tipo_id", "ben_id", "nov_tipo", *PERIOD)
 
 
 def group_into_cases(lines: DataFrame) -> DataFrame:
+    """Connect numbered lines that agree in either key; lines that are alone make no case."""
     links = [
         F.when(~required(*key), text_key(F.lit(kind), *key)) for kind, key in enumerate((BUSINESS_KEY, BENEFICIARY_KEY))
     ]

@@ -56,16 +56,24 @@ def diff_loads(staged: DataFrame, pairs: DataFrame) -> DataFrame:
 
 
 def similar_loads(lines: DataFrame, threshold: Fraction = MIN_SIMILARITY) -> DataFrame:
+    """The pairs of loads whose distinct items have at least `threshold` Jaccard similarity."""
     items = lines.select(F.col("load_id").alias("set_id"), text_key(*CONTENT_ITEM).alias("item"))
     pairs = similar_sets(items, threshold, MIN_ITEMS)
     return pairs.toDF("load_id_a", "load_id_b", "items_a", "items_b", "similarity")
 
 
 def resubmission_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What was added, removed or changed in every file that was sent again under the same name."""
+    """What was added, removed or changed in every file that was sent again under the same name.
+
+    Lines are compared by their typed values per user, type and period start, so renumbering lines or
+    respelling a number is no change.
+    """
     return diff_loads(scan_staged_lines(spark, data_dir), resubmissions(scan_load_catalog(spark, data_dir)))
 
 
 def near_duplicate_loads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All pairs of loads that share at least four fifths of their items, whatever their names or senders."""
+    """All pairs of loads that share at least four fifths of their items, whatever their names or senders.
+
+    An item is a distinct user, type, period and net amount. Loads with fewer than five are left out.
+    """
     return similar_loads(typed_lines(spark, data_dir))

@@ -10,6 +10,7 @@ from cotejo.plans.verdicts import DUPLICATE_KEY
 
 
 def repeated_within_loads(lines: DataFrame) -> DataFrame:
+    """One row per load and complete business key with two or more lines."""
     return (
         lines.dropna(subset=list(BUSINESS_KEY))
         .groupBy(*DUPLICATE_KEY)
@@ -24,6 +25,7 @@ def repeated_within_loads(lines: DataFrame) -> DataFrame:
 
 
 def repeated_across_loads(lines: DataFrame) -> DataFrame:
+    """One row per complete business key found in two or more loads."""
     return (
         lines.dropna(subset=list(BUSINESS_KEY))
         .groupBy(*DUPLICATE_KEY)

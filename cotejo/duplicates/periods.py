@@ -12,5 +12,8 @@ def doubly_billed_days(lines: DataFrame) -> DataFrame:
 
 
 def overlapping_periods(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The runs of days that two or more lines of active loads cover for one user and adjustment type."""
+    """The runs of days that two or more lines of active loads cover for one user and adjustment type.
+
+    `peak_lines` is the most lines on any day of the run, and `excess_days` the days billed beyond once.
+    """
     return doubly_billed_days(typed_lines_of_active_loads(spark, data_dir))

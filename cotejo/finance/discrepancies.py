@@ -42,6 +42,7 @@ def _if_wrong(stage: Stage) -> Column:
 
 
 def explain_mismatches(reconciled: DataFrame) -> DataFrame:
+    """Try the common slips, in order, on the first wrong stage of each reconciled row."""
     wrong = reconciled.select("*", F.inline(F.coalesce(*map(_if_wrong, STAGES))))
     stage, declared, recomputed = F.col("first_stage"), F.col("declared_amount"), F.col("recomputed_amount")
     gross = F.col(GROSS.recomputed)
@@ -58,7 +59,10 @@ def explain_mismatches(reconciled: DataFrame) -> DataFrame:
 
 
 def largest_net_gaps(lines: DataFrame, updates: DataFrame, per_month: int = WORK_LIST_SIZE) -> DataFrame:
-    """Spark applies the rank limit before the shuffle, so each task sends only its own top rows."""
+    """The `per_month` accepted lines of each month with the largest gap to their nearest recomputed net.
+
+    Spark applies the rank limit before the shuffle, so each task sends only its own top rows.
+    """
     by_gap = Window.partitionBy("anio", "mes").orderBy(F.desc("net_gap"), *map(F.asc_nulls_last, (*LINE_ID, USER)))
     return (
         at_each_rate(with_verdict(lines).where(is_ok()), updates, like=lines)
@@ -71,7 +75,10 @@ def largest_net_gaps(lines: DataFrame, updates: DataFrame, per_month: int = WORK
 
 
 def try_tolerances(rated: DataFrame, tolerances: tuple[Decimal, ...] = TRIAL_TOLERANCES) -> DataFrame:
-    """Weighted rows are totalled by the tightest tolerance they pass, and the few totals are accumulated."""
+    """What each check, and all four together, would pass among rows of `at_each_rate`.
+
+    Weighted rows are totalled by the tightest tolerance they pass, and the few totals are accumulated.
+    """
     gaps = {stage.name: stage.gap() for stage in STAGES}
     gaps["all"] = F.greatest(*gaps.values())
     difference, weight = F.col("difference"), F.col("weight")
@@ -97,7 +104,11 @@ def try_tolerances(rated: DataFrame, tolerances: tuple[Decimal, ...] = TRIAL_TOL
 
 
 def discrepancy_causes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each amount mismatch, the first stage at which the declared amounts go wrong and the likely cause."""
+    """For each amount mismatch, the first stage at which the declared amounts go wrong and the likely cause.
+
+    Causes are a missing amount, rounding to whole units, a wrong sign, a discount subtracted instead of
+    added, tax without a known rate, tax taken on the gross amount, and other.
+    """
     return explain_mismatches(reconciled_matches(typed_lines(spark, data_dir), normalize_updates(spark, data_dir)))
 
 

@@ -40,6 +40,7 @@ def find_premium_outliers(lines: DataFrame) -> DataFrame:
 
 
 def amount_quantiles(lines: DataFrame, updates: DataFrame, percents: tuple[int, ...] = PERCENT_POINTS) -> DataFrame:
+    """Quantiles of stored lines; an error counts once per report row, by weight rather than by repetition."""
     kind = F.col("nov_tipo")
     lines = lines.withColumn("nov_tipo", F.when(kind.isin(*ADJUSTMENT_TYPES), kind).otherwise("OTHER"))
     declared = lines.select(F.lit("declared_net"), kind, F.col(NET.declared).cast(TOTAL), F.lit(1))
@@ -52,11 +53,17 @@ def amount_quantiles(lines: DataFrame, updates: DataFrame, percents: tuple[int,
 
 
 def premium_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Positive daily premiums more than six median deviations from the median of their age band and year."""
+    """Positive daily premiums more than six median deviations from the median of their age band and year.
+
+    Groups of fewer than 20 lines are too small to judge and are skipped.
+    """
     return find_premium_outliers(stored_lines(scan_staged_lines(spark, data_dir), *LINE_ID, *PEERS, PREMIUM))
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quantiles of declared net amounts and of net reconciliation errors, per adjustment type."""
+    """Quantiles of declared net amounts and of net reconciliation errors, per adjustment type.
+
+    Each `estimate` is in fact the exact quantile. Types that may not be billed are pooled as OTHER.
+    """
     lines = stored_lines(scan_staged_lines(spark, data_dir), USER, "nov_tipo", *AMOUNT_INPUTS)
     return amount_quantiles(lines, normalize_updates(spark, data_dir))

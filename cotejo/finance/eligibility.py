@@ -14,7 +14,10 @@ ENROLMENT, WITHDRAWAL = "INGRESO", "RET"
 
 
 def charges_after_withdrawal(lines: DataFrame, updates: DataFrame) -> DataFrame:
-    """A member who enrols and leaves on the same day gets the benefit of the doubt."""
+    """Charges whose member's last move before the period was to leave.
+
+    A member who enrols and leaves on the same day gets the benefit of the doubt.
+    """
     kind, start = F.col("tipo_novedad_diaria"), "nov_fec_ini_periodo"
     moves = updates.where(kind.isin(ENROLMENT, WITHDRAWAL)).groupBy(USER, "fecha_novedad")
     moves = moves.agg(F.bool_and(kind == WITHDRAWAL).alias("has_left"))

@@ -31,5 +31,8 @@ def draw_by_amount(lines: DataFrame, draws: int = DRAWS) -> DataFrame:
 
 
 def monetary_unit_sample(spark: SparkSession, data_dir: str, draws: int = DRAWS) -> DataFrame:
-    """A repeatable sample of accepted lines for manual review, weighted by their declared net amounts."""
+    """A repeatable sample of accepted lines for manual review, weighted by their declared net amounts.
+
+    A line worth at least the total divided by `draws` is always drawn, and may be drawn several times.
+    """
     return draw_by_amount(accepted_lines(typed_lines(spark, data_dir), *LINE_ID, "nov_valor_neto"), draws)

@@ -20,7 +20,10 @@ def _age_band(days: Column) -> Column:
 
 
 def age_billing(lines: DataFrame, loads: DataFrame) -> DataFrame:
-    """Lines are totalled per load and day before the catalog is joined, so the calendar bounds a load's rows."""
+    """Totals per sender and band of days between the end of a line's period and its upload.
+
+    Lines are totalled per load and day before the catalog is joined, so the calendar bounds a load's rows.
+    """
     age = F.datediff(F.to_date("fecha_carga"), "nov_fec_fin_periodo")
     return (
         lines.groupBy("load_id", "nov_fec_fin_periodo")
@@ -57,5 +60,9 @@ def billing_age(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def leading_digit_screen(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per sender with at least 50 amounts, how far the first digits of its nets are from Benford's law."""
+    """Per sender with at least 50 amounts, how far the first digits of its nets are from Benford's law.
+
+    `mean_deviation` averages the gaps in share over the nine digits; it is larger by chance for small
+    senders.
+    """
     return compare_leading_digits(typed_lines(spark, data_dir), scan_load_catalog(spark, data_dir))

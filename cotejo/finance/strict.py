@@ -15,6 +15,7 @@ from cotejo.sources.tables import scan_staged_lines
 
 
 def judge_strictly(lines: DataFrame, members: Members) -> DataFrame:
+    """Name the first demand that each of the stored lines fails."""
     status = (
         F.when(~is_ok(), "rules")
         .when(F.col("update_count") == 0, "unmatched")
@@ -27,7 +28,10 @@ def judge_strictly(lines: DataFrame, members: Members) -> DataFrame:
 
 
 def reconcile_as_of(lines: DataFrame, updates: DataFrame) -> DataFrame:
-    """Of several updates on one day, the highest signed rate counts."""
+    """Reconcile stored lines with the latest update dated no later than the end of their period.
+
+    Of several updates on one day, the highest signed rate counts.
+    """
     rates = updates.groupBy(USER, "fecha_novedad").agg(F.max(RATE).alias(RATE))
     rated = asof_join(lines, rates, [USER], "nov_fec_fin_periodo", "fecha_novedad")
     return reconcile(rated).select(*LINE_ID, USER, "fecha_novedad", *RECONCILED_COLUMNS)
@@ -48,17 +52,26 @@ def reconcile_days(lines: DataFrame, updates: DataFrame, day_tolerance: int = 0)
 
 
 def strict_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One status per line, which also demands an update that confirms both its amounts and its identity."""
+    """One status per line, which also demands an update that confirms both its amounts and its identity.
+
+    The status is the first of rules, unmatched, amounts and identity that the line fails on, or else pass.
+    """
     return judge_strictly(stored_lines(scan_staged_lines(spark, data_dir)), Members.scan(spark, data_dir))
 
 
 def asof_amount_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each line reconciled once, at the tax rate in force when its adjusted period ended."""
+    """Each line reconciled once, at the tax rate in force when its adjusted period ended.
+
+    A line with no update by then is reconciled without tax.
+    """
     lines = stored_lines(scan_staged_lines(spark, data_dir), *LINE_ID, USER, *AMOUNT_INPUTS, "nov_fec_fin_periodo")
     return reconcile_as_of(lines, normalize_updates(spark, data_dir))
 
 
 def day_count_reconciliation(spark: SparkSession, data_dir: str, day_tolerance: int = 0) -> DataFrame:
-    """The days billed on each line, compared with the length of its period and with the days worked."""
+    """The days billed on each line, compared with the length of its period and with the days worked.
+
+    A check is null when either of its two numbers is unknown.
+    """
     lines = stored_lines(scan_staged_lines(spark, data_dir), *LINE_ID, USER, "nov_dias_cobrados", *PERIOD)
     return reconcile_days(lines, normalize_updates(spark, data_dir), day_tolerance)

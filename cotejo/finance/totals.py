@@ -26,7 +26,10 @@ def _total_level(*finest_first: str) -> Column:
 
 
 def control_totals(lines: DataFrame, updates: DataFrame) -> DataFrame:
-    """A line's net moves one way with the rate, so its user's lowest and highest rate bound all its rows."""
+    """Roll up stored lines, each counted once however many updates it matches.
+
+    A line's net moves one way with the rate, so its user's lowest and highest rate bound all its rows.
+    """
     rate = money.effective_rate(RATE)
     rate_range = updates.groupBy(USER).agg(F.min(rate).alias("lowest_rate"), F.max(rate).alias("highest_rate"))
     gross = money.gross_amount("nov_dias_cobrados", "nov_valor_prima_dia")
@@ -69,6 +72,7 @@ def monthly_member_sketches(judged: DataFrame) -> DataFrame:
 
 
 def estimate_members(sketches: DataFrame) -> DataFrame:
+    """Months, years and the grand total from `monthly_member_sketches`, without going back to the lines."""
     estimates = {
         f"{name}_estimate": F.hll_sketch_estimate(F.hll_union_agg(name)) for name in ("users", "rejected_users")
     }
@@ -85,7 +89,11 @@ def estimate_members(sketches: DataFrame) -> DataFrame:
 
 
 def billing_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Declared, accepted and recomputed net by billing year, month and adjustment type, with subtotals."""
+    """Declared, accepted and recomputed net by billing year, month and adjustment type, with subtotals.
+
+    Updates can give a line several nets, so the recomputed total has a low and a high end. `total_level`
+    tells subtotals from groups whose month or type is missing.
+    """
     return control_totals(stored_lines(scan_staged_lines(spark, data_dir)), normalize_updates(spark, data_dir))
 
 

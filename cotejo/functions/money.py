@@ -22,8 +22,8 @@ def or_zero(amount: Column | str) -> Column:
 
 
 def to_cents(amount: Column) -> Column:
-    """Round to two places, ties away from zero."""
-    return F.round(amount, 2).cast(MONEY)
+    """Round to two places, ties away from zero. Beyond 24 digits this is null, so one absurd line stops no job."""
+    return F.round(amount, 2).try_cast(MONEY)
 
 
 def effective_rate(percent: Column | str) -> Column:
@@ -60,7 +60,8 @@ def gap(declared: Column | str, expected: Column) -> Column:
 
 
 def within(declared: Column | str, expected: Column, tolerance: Column | Decimal = CENT) -> Column:
-    return gap(declared, expected) <= F.lit(tolerance)
+    """Whether the gap is at most `tolerance`; never null."""
+    return (gap(declared, expected) <= F.lit(tolerance)).eqNullSafe(True)
 
 
 def total(amount: Column | str, dtype: DecimalType = TOTAL) -> Column:

@@ -55,6 +55,7 @@ class CorrectedStaging:
             self.lines.overwrite(staged.withColumn("correction_id", F.lit(None).cast("bigint")))
 
     def merge(self, corrections: DataFrame) -> None:
+        """Apply a part of the feed, setting aside corrections whose action is unknown."""
         usable, unusable = corrections.where(is_usable()), corrections.where(~is_usable()).distinct()
         self.set_aside.replace(unusable.select("correction_id"), unusable)
         self.winners.merge(usable, latest_corrections)
@@ -92,7 +93,11 @@ def _changed_states(before: DataFrame, after: DataFrame, winners: DataFrame) ->
 
 
 def merge_line_corrections(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Apply replacements, additions and deletions to a stored copy of the staged lines, and return it."""
+    """Apply replacements, additions and deletions to a stored copy of the staged lines, and return it.
+
+    The latest correction of a line wins, and replaces or removes every staged row with that line number.
+    `correction_id` names the winner and is null on untouched rows.
+    """
     staging = CorrectedStaging(spark, out_dir or scratch_folder(spark))
     staging.start_from(scan_staged_lines(spark, data_dir))
     staging.merge(read_table(spark, data_dir, "line_corrections"))
@@ -100,7 +105,11 @@ def merge_line_corrections(spark: SparkSession, data_dir: str, out_dir: str | No
 
 
 def reaudit_after_corrections(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Judge corrected loads again and list the lines whose verdict differs from the stored one."""
+    """Judge corrected loads again and list the lines whose verdict differs from the stored one.
+
+    A line's state is its verdict, or ABSENT if it has none. A line that was not `corrected` changes when it
+    gains or loses a duplicate.
+    """
     staged = scan_staged_lines(spark, data_dir)
     verdicts = StoredTable(spark, f"{out_dir or scratch_folder(spark)}/verdicts", by_id_range("load_id"))
     if not verdicts.exists():

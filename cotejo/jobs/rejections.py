@@ -49,7 +49,10 @@ def read_rejection_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def export_rejection_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the lines that senders must fix as CSV files in the new folder `out_dir`, and read them back."""
+    """Write the lines that senders must fix as CSV files in the new folder `out_dir`, and read them back.
+
+    `reasons` lists the broken rules or says UNREADABLE, and `valor` is the payload exactly as staged.
+    """
     folder = out_dir or scratch_folder(spark)
     write_rejection_files(rejections(scan_staged_lines(spark, data_dir)), folder)
     return read_rejection_files(spark, folder)

@@ -66,7 +66,10 @@ def _outcomes(asked: DataFrame, report_rows: DataFrame) -> DataFrame:
 
 
 def audit_requested_loads(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Serve all audit requests in one run. A load with an unreadable line fails only its own requests."""
+    """Serve all audit requests in one run. A load with an unreadable line fails only its own requests.
+
+    Returns one row per request, whose `outcome` is done, empty or failed, with counts of its report rows.
+    """
     return serve_requests(
         read_table(spark, data_dir, "audit_requests"),
         scan_staged_lines(spark, data_dir),

@@ -62,7 +62,11 @@ class UploadStaging:
 
 
 def stage_uploaded_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Stage uploaded CSV lines under their own file's header, and list the staged cells."""
+    """Stage uploaded CSV lines under their own file's header, and list the staged cells.
+
+    A file is split at semicolons if its header has one, and otherwise at commas. A line with broken quoting
+    or another number of cells goes to quarantine, and a bad header takes its whole file there.
+    """
     tables = UploadStaging(spark, out_dir or scratch_folder(spark))
     tables.stage(read_table(spark, data_dir, "upload_lines"))
     staged = with_entries(tables.staging.read(), "valor", "entries")

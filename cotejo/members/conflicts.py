@@ -15,6 +15,7 @@ STABLE_FIELDS = ("tit_id", "ben_id", "nov_grupo_etario", "ser_dpto")
 
 
 def repeated_updates(lines: DataFrame, updates: DataFrame) -> DataFrame:
+    """Updates and lines are each counted per user before they meet."""
     whole_document = F.when(~required(*UPDATE_DOCUMENT), F.struct(*UPDATE_DOCUMENT))
     users = updates.groupBy(USER).agg(
         F.count("*").alias("update_count"),
@@ -30,7 +31,10 @@ def repeated_updates(lines: DataFrame, updates: DataFrame) -> DataFrame:
 
 
 def user_coverage(lines: DataFrame, members: Members) -> DataFrame:
-    """The three sources are stacked and grouped, which takes one shuffle and cannot multiply rows."""
+    """One row per user code known to any source.
+
+    The three sources are stacked and grouped, which takes one shuffle and cannot multiply rows.
+    """
     mentions = (
         lines.select(USER, F.lit("line").alias("source"), "nov_valor_neto")
         .unionByName(members.updates.select(USER, F.lit("update").alias("source")), allowMissingColumns=True)
@@ -58,6 +62,7 @@ def user_coverage(lines: DataFrame, members: Members) -> DataFrame:
 
 
 def contradicting_values(lines: DataFrame, fields: tuple[str, ...] = STABLE_FIELDS) -> DataFrame:
+    """One row per user, billing year and field with several values, nulls aside."""
     majority = F.min(F.struct((-F.col("count")).alias("rarity"), "value"))
     return (
         lines.unpivot([USER, "anio"], list(fields), "field_name", "value")
@@ -76,7 +81,10 @@ def contradicting_values(lines: DataFrame, fields: tuple[str, ...] = STABLE_FIEL
 
 
 def update_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Users with several updates, which multiply report rows and may disagree on tax rate or document."""
+    """Users with several updates, which multiply report rows and may disagree on tax rate or document.
+
+    `extra_report_rows` is how many more rows than lines the user has in the reports.
+    """
     return repeated_updates(typed_lines(spark, data_dir), normalize_updates(spark, data_dir))
 
 
@@ -86,5 +94,8 @@ def source_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def member_attribute_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Users whose lines disagree within a billing year on policyholder, document, age band or department."""
+    """Users whose lines disagree within a billing year on policyholder, document, age band or department.
+
+    `majority_value` is the value on most lines, the smallest one if several tie.
+    """
     return contradicting_values(typed_lines(spark, data_dir))

@@ -24,7 +24,10 @@ def documents_per_load(roster_lines: DataFrame) -> DataFrame:
 
 
 def document_versions(roster_lines: DataFrame) -> DataFrame:
-    """Walks each user's loads from the newest back, and names every version by its last load."""
+    """One row per user and run of roster loads with the same document.
+
+    Walks each user's loads from the newest back, and names every version by its last load.
+    """
     load, document = F.col("load_id"), F.col("document")
     version_end = F.when(~document.eqNullSafe(F.col("next_document")), load)
     walked = (
@@ -44,6 +47,7 @@ def document_versions(roster_lines: DataFrame) -> DataFrame:
 
 
 def check_against_past_rosters(lines: DataFrame, roster_lines: DataFrame) -> DataFrame:
+    """Join each stored line to its user's entry in the newest roster load that is not newer than its own."""
     rosters = documents_per_load(roster_lines).select(USER, F.col("load_id").alias("roster_load_id"), "document.*")
     checked = asof_join(lines, materialize(rosters), [USER], "load_id", "roster_load_id")
     agrees = F.when(F.isnotnull("roster_load_id"), all_of(roster_agrees()))
@@ -51,11 +55,18 @@ def check_against_past_rosters(lines: DataFrame, roster_lines: DataFrame) -> Dat
 
 
 def roster_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The successive documents of every user, with the roster loads from and until which each one held."""
+    """The successive documents of every user, with the roster loads from and until which each one held.
+
+    `to_load_id` is null for the current document. A version is `ambiguous` if one of its loads listed the
+    user with different documents.
+    """
     return document_versions(scan_roster_lines(spark, data_dir))
 
 
 def asof_roster_crosscheck(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each line's document checked against the roster as it stood at its upload, rather than the newest one."""
+    """Each line's document checked against the roster as it stood at its upload, rather than the newest one.
+
+    `document_ok` is null for a user who was in no roster yet.
+    """
     lines = stored_lines(scan_staged_lines(spark, data_dir), *LINE_ID, USER, *OWN_DOCUMENT)
     return check_against_past_rosters(lines, scan_roster_lines(spark, data_dir))

@@ -15,6 +15,7 @@ from cotejo.sources.scratch import materialize, materialize_with_ids
 
 
 def mistyped_documents(lines: DataFrame, roster: DataFrame) -> DataFrame:
+    """Pair each distinct unknown number with the roster numbers one edit away, whoever they belong to."""
     billed = materialize(lines.where(F.isnotnull("ben_id")).groupBy("ben_id", USER).count())
     listed = materialize(roster.select(USER, "ben_id_base").dropna())
     known = materialize_with_ids(listed.groupBy("ben_id_base").agg(F.count("*").alias("roster_users")))
@@ -36,6 +37,7 @@ def _observations(rows: DataFrame, document: tuple[str, str]) -> DataFrame:
 
 
 def cluster_user_codes(lines: DataFrame, members: Members) -> DataFrame:
+    """Connect codes seen with the same document type and number; a code linked to none is its own cluster."""
     observed = materialize(
         _observations(lines, OWN_DOCUMENT)
         .union(_observations(members.updates, UPDATE_DOCUMENT))
@@ -56,7 +58,10 @@ def cluster_user_codes(lines: DataFrame, members: Members) -> DataFrame:
 
 
 def identity_near_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For billed beneficiary numbers that the roster lacks, the roster numbers one typing slip away."""
+    """For billed beneficiary numbers that the roster lacks, the roster numbers one typing slip away.
+
+    `same_user` marks the likeliest slips, where the line and the roster entry have the same user code.
+    """
     return mistyped_documents(typed_lines(spark, data_dir), Members.scan(spark, data_dir).roster())
 
 

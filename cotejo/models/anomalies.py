@@ -68,6 +68,7 @@ def _aspects(lines: DataFrame, updates: DataFrame) -> DataFrame:
 
 
 def score_anomalies(lines: DataFrame, updates: DataFrame) -> DataFrame:
+    """Score and rank the accepted ones among the stored lines."""
     aspects = _aspects(lines, updates)
     counts = aspects.groupBy(*_CELL).count()
     contexts = counts.groupBy("aspect", "context").agg(F.sum("count").alias("peers"))
@@ -86,5 +87,8 @@ def score_anomalies(lines: DataFrame, updates: DataFrame) -> DataFrame:
 
 
 def line_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All accepted lines, ranked by how unusually they combine days, premium, discount, tax and dates."""
+    """All accepted lines, ranked by how unusually they combine days, premium, discount, tax and dates.
+
+    `oddest_aspect` and `oddest_value` say what contributed most to a line's score.
+    """
     return score_anomalies(stored_lines(scan_staged_lines(spark, data_dir)), normalize_updates(spark, data_dir))

@@ -29,6 +29,7 @@ def _tariff_traits() -> Column:
 
 
 def train_premium_model(lines: DataFrame) -> PipelineModel:
+    """Fit to the lines that have a positive premium: once plainly, and again with stray medians discounted."""
     medians = materialize(
         lines.where(F.col(PREMIUM) > 0)
         .groupBy(*INPUTS)
@@ -57,7 +58,10 @@ def premium_error(scored: DataFrame) -> dict[str, object]:
 
 
 def expected_premium_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Learn and store the usual daily premium, and propose it for every line."""
+    """Learn and store the usual daily premium, and propose it for every line.
+
+    Every fifth line is `held_out` of training; the error on those is stored beside the model.
+    """
     lines = stored_lines(scan_staged_lines(spark, data_dir), *LINE_ID, *INPUTS, PREMIUM)
     lines = lines.select(*LINE_ID, *INPUTS, PREMIUM, is_held_out().alias("held_out"))
     model = train_premium_model(lines.where(~F.col("held_out")))

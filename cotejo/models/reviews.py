@@ -61,6 +61,7 @@ def labelled_examples(reviews: DataFrame, lines: DataFrame, members: Members) ->
 
 
 def train_rejection_model(examples: DataFrame) -> PipelineModel:
+    """A ridge logistic regression on traits, or a constant if the examples are all of one kind."""
     merged = materialize(examples.groupBy(TRAITS, LABEL).count())
     labels = [row[LABEL] for row in merged.select(LABEL).distinct().collect()]
     if len(labels) < 2:
@@ -70,6 +71,7 @@ def train_rejection_model(examples: DataFrame) -> PipelineModel:
 
 
 def with_reject_score(described: DataFrame, model: PipelineModel) -> DataFrame:
+    """Add the chance of rejection to rows of `describe_lines`."""
     scored = model.transform(described)
     score = vector_to_array(F.col("probability"))[1] if "probability" in scored.columns else F.col("prediction")
     return scored.select(*described.columns, score.alias("reject_score"))
@@ -89,7 +91,10 @@ def area_under_roc(scored: DataFrame, score: Column) -> float | None:
 
 
 def review_rejection_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Learn and store the chance that a line is rejected in review, and score every past decision."""
+    """Learn and store the chance that a line is rejected in review, and score every past decision.
+
+    Every fifth line is `held_out` of training; how well those are ranked is stored beside the model.
+    """
     lines, reviews = stored_lines(scan_staged_lines(spark, data_dir)), read_table(spark, data_dir, "line_reviews")
     examples = labelled_examples(reviews, lines, Members.scan(spark, data_dir))
     examples = materialize(examples.withColumn("held_out", is_held_out()))

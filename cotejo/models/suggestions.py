@@ -128,6 +128,10 @@ def suggest_rules(lines: DataFrame, catalog: Sequence[CatalogRule]) -> DataFrame
 
 
 def suggested_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Required fields, bounds, orders, values, formats and keys that accepted lines keep and the catalog lacks."""
+    """Required fields, bounds, orders, values, formats and keys that accepted lines keep and the catalog lacks.
+
+    The first four columns can be added to the catalog as they are. `support` is the share of accepted lines
+    that keep the rule, at least 97%.
+    """
     catalog, _ = read_rules(read_table(spark, data_dir, "rule_catalog"))
     return suggest_rules(materialize(accepted_lines(typed_lines(spark, data_dir), *LINE_COLUMNS)), catalog)

@@ -8,6 +8,7 @@ input and the result only, even when all texts start alike.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cotejo.operators.joins import lookup
 from cotejo.sources.scratch import ROW_ID
 
 
@@ -27,8 +28,12 @@ def _whole_form(text: Column) -> Column:
     return F.xxhash64(F.lit(-1), text)
 
 
-def _positions(rows: DataFrame, text: Column) -> DataFrame:
-    return rows.withColumn("at", F.explode(F.sequence(F.lit(1), F.length(text) + 1)))
+def _positions(rows: DataFrame, text: Column, others: DataFrame, other_text: Column) -> DataFrame:
+    """One row per position of each text. Texts of a length that nothing on the other side is near are spared."""
+    near = F.explode(F.sequence(F.length(other_text) - 1, F.length(other_text) + 1))
+    lengths = others.select(near.alias("length")).distinct()
+    comparable = lookup(rows.withColumn("length", F.length(text)), lengths, ["length"], "left_semi")
+    return comparable.withColumn("at", F.explode(F.sequence(F.lit(1), F.col("length") + 1)))
 
 
 def one_edit_pairs(left: DataFrame, left_text: str, right: DataFrame, right_text: str) -> DataFrame:
@@ -46,11 +51,12 @@ def one_edit_pairs(left: DataFrame, left_text: str, right: DataFrame, right_text
         _whole_form(F.concat(head, after)),
         _whole_form(_swapped(typed, at)),
     )
-    right_form = F.when(at <= F.length(known), _open_form(_before(known, at), F.substr(known, at + 1)))
+    opened = _open_form(_before(known, at), F.substr(known, at + 1))
+    right_form = F.when(at <= F.length(known), opened).otherwise(_whole_form(known))
 
     left, right = left.withColumnRenamed(ROW_ID, "left_id"), right.withColumnRenamed(ROW_ID, "right_id")
-    probes = _positions(left, typed).select("left_id", "at", F.explode(left_forms).alias("form"))
-    index = _positions(right, known).select("right_id", right_form.otherwise(_whole_form(known)).alias("form"))
+    probes = _positions(left, typed, right, known).select("left_id", "at", F.explode(left_forms).alias("form"))
+    index = _positions(right, known, left, typed).select("right_id", right_form.alias("form"))
     found = probes.join(index, "form").groupBy("left_id", "right_id").agg(F.min("at").alias("at"))
     confirmed = (typed != known) & ((F.levenshtein(typed, known, 1) == 1) | (_swapped(typed, at) == known))
     return found.join(left, "left_id").join(right, "right_id").where(confirmed).drop("left_id", "right_id", "at")

@@ -56,7 +56,8 @@ def with_recomputed(rows: DataFrame) -> DataFrame:
 
 def with_flags(rows: DataFrame, tolerance: Column | Decimal = DEFAULT_TOLERANCE) -> DataFrame:
     """Add whether each declared amount lies within `tolerance` of the recomputed one."""
-    return rows.withColumns({stage.flag: stage.gap() <= F.lit(tolerance) for stage in STAGES})
+    flags = {stage.flag: money.within(stage.declared, F.col(stage.recomputed), tolerance) for stage in STAGES}
+    return rows.withColumns(flags)
 
 
 def reconcile(rows: DataFrame, tolerance: Column | Decimal = DEFAULT_TOLERANCE) -> DataFrame:

@@ -84,6 +84,7 @@ def stored_candidates(staged: DataFrame) -> DataFrame:
 
 
 def find_unreadable_cells(staged: DataFrame) -> DataFrame:
+    """One row per candidate and number or date cell that has text but no readable value."""
     checked = [*columns_of(Kind.NUMBER), *columns_of(Kind.DATE)]
     cells = candidate_cells(staged).unpivot(list(LINE_ID), checked, "field_name", "raw_text")
     cells = cells.withColumn("expected_type", kind_of(F.col("field_name"), ADJUSTMENT_FIELDS))
@@ -91,7 +92,10 @@ def find_unreadable_cells(staged: DataFrame) -> DataFrame:
 
 
 def typed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The readable adjustment lines of all loads, as cleaned and typed columns."""
+    """The readable adjustment lines of all loads, as cleaned and typed columns.
+
+    Repeated lines are kept and the load catalog is not consulted. `anio` and `mes` are the billing month.
+    """
     return parse_lines(scan_staged_lines(spark, data_dir))
 
 

@@ -88,11 +88,19 @@ def number_report_rows(lines: DataFrame, updates: DataFrame) -> DataFrame:
 def audit_report(
     spark: SparkSession, data_dir: str, load_id: int = 1, tolerance: Decimal = DEFAULT_TOLERANCE
 ) -> DataFrame:
-    """Audit one uploaded load: the ordered 43-column report with a verdict on every row."""
+    """Audit one uploaded load: the ordered 43-column report with a verdict on every row.
+
+    A line has one row per update of its user, or a single unmatched row, and failing lines are kept.
+    Accepted rows come first. An unreadable line in the load fails the run; `unreadable_cells` finds them
+    all.
+    """
     return audit_load(scan_staged_lines(spark, data_dir), Members.scan(spark, data_dir), load_id, tolerance)
 
 
 def report_positions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows of every load's report, numbered in report order so that people can page through it."""
+    """The rows of every load's report, numbered in report order so that people can page through it.
+
+    Positions run from 1 within each load, without gaps.
+    """
     lines = stored_lines(scan_staged_lines(spark, data_dir))
     return number_report_rows(lines, normalize_updates(spark, data_dir))

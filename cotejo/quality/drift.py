@@ -18,7 +18,10 @@ ROUNDING_NOISE = 1e-14
 
 
 def key_findings(staged: DataFrame, loads: DataFrame) -> DataFrame:
-    """A load's objects mostly share one list of keys, so lists are counted before they are taken apart."""
+    """Set the top-level keys in each load's payloads against those that its kind of file should have.
+
+    A load's objects mostly share one list of keys, so lists are counted before they are taken apart.
+    """
     key_lists = materialize(
         with_entries(staged.where(F.isnotnull("load_id")), "valor", "entries")
         .where(F.isnotnull("entries"))
@@ -88,5 +91,8 @@ def payload_key_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_mix_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How the mix of types, age bands, document types and departments shifts between billing months."""
+    """How the mix of types, age bands, document types and departments shifts between billing months.
+
+    `psi` is the population stability index: 0 for the same mix, and by custom worth a look above 0.1.
+    """
     return mix_drift(typed_lines(spark, data_dir))

@@ -20,6 +20,7 @@ def _lines_where(condition: Column) -> Column:
 
 
 def summarize_failures(judged: DataFrame) -> DataFrame:
+    """Lines are reduced to their patterns of failures first, and only those are set against the twelve rules."""
     failed, code = F.col("failed_rules"), F.col("rule_code")
     return (
         judged.groupBy("load_id", "failed_rules")
@@ -36,6 +37,7 @@ def summarize_failures(judged: DataFrame) -> DataFrame:
 
 
 def cooccurring_failures(judged: DataFrame) -> DataFrame:
+    """There are at most 4,096 patterns of failures, and only those are set against the pairs of rules."""
     rule_pairs = F.lit([",".join(pair) for pair in combinations(RULE_CODES, 2)])
     rule_a, rule_b = F.substring_index("pair", ",", 1), F.substring_index("pair", ",", -1)
     fires_a, fires_b = F.contains("failed_rules", rule_a), F.contains("failed_rules", rule_b)
@@ -56,7 +58,10 @@ def cooccurring_failures(judged: DataFrame) -> DataFrame:
 
 
 def main_failing_holders(judged: DataFrame, min_share: Decimal = MIN_HOLDER_SHARE) -> DataFrame:
-    """Counts are exact: aggregation already reduces a hot policyholder to one row per task."""
+    """The policyholders with at least `min_share` of the rejected lines that name one.
+
+    Counts are exact: aggregation already reduces a hot policyholder to one row per task.
+    """
     failing = judged.where(~is_ok()).select(*HOLDER).dropna()
     counts = materialize(failing.groupBy(*HOLDER).agg(F.count("*").alias("lines_estimate")))
     with_total = counts.withColumn("total_lines", counts.agg(F.sum("lines_estimate")).scalar())
@@ -64,12 +69,18 @@ def main_failing_holders(judged: DataFrame, min_share: Decimal = MIN_HOLDER_SHAR
 
 
 def rule_failure_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per load and rule: how often it fails, how many lines fixing it alone frees, and the money held up."""
+    """Per load and rule: how often it fails, how many lines fixing it alone frees, and the money held up.
+
+    `first_failing_lines` counts each rejected line under its lowest rule, so it adds up to the rejections.
+    """
     return summarize_failures(judged_lines(typed_lines(spark, data_dir), "load_id", "nov_valor_neto"))
 
 
 def rule_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of rules that fail on the same lines; a high lift points to one cause behind both."""
+    """Pairs of rules that fail on the same lines; a high lift points to one cause behind both.
+
+    The lift is how many times more often the two fail together than independent rules would.
+    """
     return cooccurring_failures(judged_lines(typed_lines(spark, data_dir)))
 
 

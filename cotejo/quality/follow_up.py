@@ -11,7 +11,10 @@ from cotejo.sources.tables import read_table
 
 
 def agreement_per_rule(judged: DataFrame, reviews: DataFrame) -> DataFrame:
-    """Decisions on a line number that several lines share are left out, as it is unknown which they mean."""
+    """Count decisions under each rule that their line breaks, or under `OK`.
+
+    Decisions on a line number that several lines share are left out, as it is unknown which they mean.
+    """
     single = judged.groupBy(*LINE_ID).agg(F.count("*").alias("lines"), F.min("failed_rules").alias("failed_rules"))
     decided = reviews.groupBy(*LINE_ID).agg(F.count("*").alias("decisions"), F.sum("rechazada").alias("rejections"))
     codes = F.split(F.when(F.col("failed_rules") == "", OK).otherwise(F.col("failed_rules")), ",")
@@ -26,7 +29,10 @@ def agreement_per_rule(judged: DataFrame, reviews: DataFrame) -> DataFrame:
 
 
 def open_rejections(judged: DataFrame) -> DataFrame:
-    """All lines of a key in one load share their verdict, so the key's newest load decides."""
+    """The complete business keys whose last submission was rejected.
+
+    All lines of a key in one load share their verdict, so the key's newest load decides.
+    """
     return (
         judged.dropna(subset=list(BUSINESS_KEY))
         .groupBy(*DUPLICATE_KEY)
@@ -49,6 +55,9 @@ def review_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rejection_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Business keys whose newest submission in an active load is still rejected, and the money waiting on them."""
+    """Business keys whose newest submission in an active load is still rejected, and the money waiting on them.
+
+    `accepted_load_id` is the last load that had the key accepted, if any did before.
+    """
     lines = typed_lines_of_active_loads(spark, data_dir)
     return open_rejections(judged_lines(lines, *DUPLICATE_KEY, "nov_valor_neto"))

@@ -41,6 +41,7 @@ def _number_blocks(numbers: DataFrame) -> DataFrame:
 
 
 def check_staging(staged: DataFrame, loads: DataFrame) -> DataFrame:
+    """One row per load id of either table; rows without an id count together as one load."""
     entries = loads.select("load_id", F.lit(1).alias("catalog_rows"))
     span = F.max("highest").cast("decimal(20,0)") - F.min("lowest") + 1
     totals = {name: F.sum(name) for name in ("catalog_rows", *_ROW_COUNTS)}
@@ -54,5 +55,9 @@ def check_staging(staged: DataFrame, loads: DataFrame) -> DataFrame:
 
 
 def staging_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per load: catalog and staged rows, repeated rows, and reused or missing line numbers."""
+    """Per load: catalog and staged rows, repeated rows, and reused or missing line numbers.
+
+    No catalog rows marks an orphaned load and no staged rows an empty one. A number is conflicting if
+    different rows hold it, and a gap is a run of unused numbers between a load's lowest and highest.
+    """
     return check_staging(scan_staged_lines(spark, data_dir), scan_load_catalog(spark, data_dir))

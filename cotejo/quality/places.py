@@ -13,6 +13,7 @@ PLACE = ("ser_dpto", "ser_ciudad")
 
 
 def check_places(judged: DataFrame, places: DataFrame) -> DataFrame:
+    """Classify the pairs of place codes; lines are counted per pair before anything is joined."""
     used = judged.groupBy(*PLACE).agg(F.count("*").alias("line_count"), F.count_if(is_ok()).alias("ok_lines"))
     departments = places.select("ser_dpto", F.lit(True).alias("department_exists")).distinct()
     status = (

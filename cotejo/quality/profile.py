@@ -15,7 +15,10 @@ def _cells_where(condition: Column, cells: str = "cells") -> Column:
 
 
 def profile_fields(staged: DataFrame) -> DataFrame:
-    """Cells are reduced to distinct trimmed texts in one shuffle, and each text is then read just once."""
+    """One row for each of the 20 fields, over all candidates.
+
+    Cells are reduced to distinct trimmed texts in one shuffle, and each text is then read just once.
+    """
     is_padded = F.col("cell").startswith(" ") | F.col("cell").endswith(" ")
     texts = (
         candidate_cells(staged)
@@ -46,5 +49,8 @@ def profile_fields(staged: DataFrame) -> DataFrame:
 
 
 def field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per payload field: its missing, blank, padded and unreadable cells, and its most frequent value."""
+    """Per payload field: its missing, blank, padded and unreadable cells, and its most frequent value.
+
+    Values are cleaned texts, so 1.0 and 1.00 differ; of equally frequent ones the smallest is shown.
+    """
     return profile_fields(scan_staged_lines(spark, data_dir))

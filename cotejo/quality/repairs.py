@@ -33,6 +33,7 @@ def repaired_values() -> dict[str, Column]:
 
 
 def try_repairs(lines: DataFrame, roster: DataFrame) -> DataFrame:
+    """Judge stored lines, repair them and judge them again, counting duplicates afresh."""
     repairs = repaired_values()
     changed = any_of(~value.eqNullSafe(F.col(name)) for name, value in repairs.items())
     before = lookup(with_verdict(lines), roster, [USER], like=lines).withColumnRenamed(VERDICT, "verdict_before")
@@ -44,5 +45,8 @@ def try_repairs(lines: DataFrame, roster: DataFrame) -> DataFrame:
 
 
 def repairable_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lines whose values or verdict safe repairs would change, with the verdict before and after."""
+    """The lines whose values or verdict safe repairs would change, with the verdict before and after.
+
+    A line that was not itself `repaired` is listed when another line's repair makes it a duplicate.
+    """
     return try_repairs(stored_lines(scan_staged_lines(spark, data_dir)), Members.scan(spark, data_dir).roster())

@@ -18,6 +18,7 @@ PRIOR_MONTHS = 6
 
 
 def score_loads(staged: DataFrame, members: Members) -> DataFrame:
+    """Score every load of `staged` from one parse of its payloads and one narrow scan of its statuses."""
     candidates = materialize_with_ids(candidate_lines(staged).select(*LINE_COLUMNS, READABLE))
     evidence = line_evidence(with_verdict(candidates.where(READABLE)), members, "load_id", VERDICT, like=candidates)
     checks = evidence.groupBy("load_id").agg(
@@ -46,7 +47,10 @@ def score_loads(staged: DataFrame, members: Members) -> DataFrame:
 
 
 def sender_trends(lines: DataFrame, loads: DataFrame, prior_months: int = PRIOR_MONTHS) -> DataFrame:
-    """Lines are totalled per load before the catalog is joined; the window holds one row per month."""
+    """Rejection rates per sender and upload month.
+
+    Lines are totalled per load before the catalog is joined; the window holds one row per month.
+    """
     per_load = judged_lines(lines, "load_id").groupBy("load_id")
     per_load = per_load.agg(F.count("*").alias("lines"), F.count_if(~is_ok()).alias("failing"))
     monthly = (
@@ -68,7 +72,11 @@ def sender_trends(lines: DataFrame, loads: DataFrame, prior_months: int = PRIOR_
 
 
 def load_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per load: where its staged rows went, and how many lines failed each kind of check."""
+    """Per load: where its staged rows went, and how many lines failed each kind of check.
+
+    Every staged row is withdrawn, skipped (headers, roster lines and the like), unreadable, OK or NO OK. A
+    line is an amount or identity mismatch only if none of its report rows passes that check.
+    """
     return score_loads(scan_staged_lines(spark, data_dir), Members.scan(spark, data_dir))
 
 

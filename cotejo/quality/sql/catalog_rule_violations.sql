@@ -1,9 +1,12 @@
 -- States the rules that are sound or that name a field which does not exist; other defects are not covered.
-WITH facts AS (
+WITH documents AS (
+    SELECT line_no, load_id::BIGINT AS load_id, linea::BIGINT AS linea, to_json(l) AS doc
+    FROM (SELECT COLUMNS(* EXCLUDE (valor))::VARCHAR FROM candidate_lines WHERE readable) l
+), facts AS (
     SELECT line_no, load_id, linea, rule_name, rule_kind, args,
-        [to_json(l) ->> name FOR name IN field_names] AS vals, list_count(vals) = len(vals) AS complete
-    FROM (SELECT * EXCLUDE (valor) FROM candidate_lines WHERE readable) l
-    JOIN rule_catalog ON list_has_all(json_keys(to_json(l)), field_names) AND args IS NOT NULL
+        [doc ->> name FOR name IN field_names] AS vals, list_count(vals) = len(vals) AS complete
+    FROM documents
+    JOIN rule_catalog ON list_has_all(json_keys(doc), field_names) AND args IS NOT NULL
 )
 SELECT load_id, linea, rule_name
 FROM facts

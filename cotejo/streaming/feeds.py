@@ -31,9 +31,8 @@ def replay(spark: SparkSession, data_dir: str, table: str, batches: int = REPLAY
     landing = scratch_folder(spark)
     rows.write.option("maxRecordsPerFile", file_rows).parquet(landing)
     files = len(spark.read.schema(rows.schema).parquet(landing).inputFiles())
-    files_per_batch = ceil(files / batches)
-    if ceil(files / files_per_batch) < batches:
-        files_per_batch = max(1, files // batches)
+    # An even share of the files, but few enough to leave some for the last batch.
+    files_per_batch = max(1, min(ceil(files / batches), (files - 1) // max(1, batches - 1)))
     return watch(spark, landing, table, files_per_batch)
 
 

@@ -4,6 +4,7 @@ from collections import Counter
 
 import duckdb
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from cotejo import sql_specs
@@ -38,13 +39,23 @@ def _columns(table: pa.Table) -> list[tuple[str, pa.DataType]]:
     return list(zip(table.schema.names, table.schema.types))
 
 
-def bag(rows: DataFrame | pa.Table) -> Counter:
+def _comparable(rows: DataFrame | pa.Table) -> pa.Table:
+    """The rows sorted, under positional column names, with doubles rounded to nine places."""
     table = rows.toArrow() if isinstance(rows, DataFrame) else rows
-    values = zip(*(column.to_pylist() for column in table.columns))
-    return Counter(tuple(round(value, 9) if isinstance(value, float) else value for value in row) for row in values)
+    columns = [pc.round(column, 9) if pa.types.is_floating(column.type) else column for column in table.columns]
+    names = [str(position) for position in range(len(columns))]
+    return pa.table(columns, names).sort_by([(name, "ascending") for name in names])
+
+
+def bag(rows: DataFrame | pa.Table) -> Counter:
+    return Counter(zip(*(column.to_pylist() for column in _comparable(rows).columns)))
 
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
-    got, wanted = bag(actual), bag(expected)
+    got, wanted = _comparable(actual), _comparable(expected)
+    assert got.equals(wanted), _difference(bag(got), bag(wanted))
+
+
+def _difference(got: Counter, wanted: Counter) -> str:
     surplus, missing = list(got - wanted), list(wanted - got)
-    assert not (surplus or missing), f"{len(surplus)} surplus: {surplus[:2]}; {len(missing)} missing: {missing[:2]}"
+    return f"{len(surplus)} surplus: {surplus[:2]}; {len(missing)} missing: {missing[:2]}"
