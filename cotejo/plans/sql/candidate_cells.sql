@@ -2,6 +2,7 @@
 SELECT *
 FROM (
     SELECT load_id, linea, valor, estado,
+        -- The header texts of an adjustment file, in file order.
         doc ->> '$."Tipo de documento de identificación del titular"' AS tit_tipo_id,
         doc ->> '$."Número de documento de identificación del titular"' AS tit_id,
         doc ->> '$."Tipo de documento de identificación del Beneficiario"' AS ben_tipo_id,

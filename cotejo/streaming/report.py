@@ -18,7 +18,8 @@ from cotejo.streaming.feeds import arrivals, drain, for_each_batch
 class LiveReport:
     """Appends each batch's report rows, and rewrites only partitions where an earlier row gains a duplicate.
 
-    The stored counts are the job's only state, so no line is ever too late.
+    The stored counts are the job's only state, so no line is ever too late. Lines are checked against
+    the members as they were when the job started.
     """
 
     def __init__(self, spark: SparkSession, out_dir: str, members: Members):
