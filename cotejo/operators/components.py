@@ -37,19 +37,18 @@ def _simplified(edges: DataFrame) -> DataFrame:
 
 def _labels(edges: DataFrame, seed: int) -> DataFrame:
     """A stored table that gives the nodes of one component the same `label`, which is one of them."""
-    if edges.count() <= settings.hot_key_rows(edges.sparkSession):
-        return materialize(_label_remainder(edges))
-
-    reach = edges.select(F.explode(F.array("node", "peer")).alias("end"), F.array("node", "peer").alias("ends"))
-    reach = reach.select(F.col("end").alias("node"), F.explode("ends").alias("target"))
+    ends = edges.select(F.array("node", "peer").alias("ends"))
+    reach = ends.withColumn("node", F.explode("ends")).withColumn("target", F.explode("ends"))
     lowest_hash = F.min(F.struct(F.xxhash64(F.lit(seed), "target"), "target"))
     moves = materialize(reach.groupBy("node").agg(lowest_hash["target"].alias("target")))
 
     half_moved = lookup(edges, moves, ["node"]).select(F.col("peer").alias("node"), F.col("target").alias("peer"))
     moved = lookup(half_moved, moves, ["node"], like=edges.select(F.col("peer").alias("node")))
-    contracted = materialize(_simplified(moved.select(F.col("target").alias("node"), "peer")))
+    remaining = materialize(_simplified(moved.select(F.col("target").alias("node"), "peer")))
 
-    inherited = lookup(moves, _labels(contracted, seed + 1).withColumnRenamed("node", "target"), ["target"])
+    are_few = remaining.count() <= settings.hot_key_rows(edges.sparkSession)
+    target_labels = materialize(_label_remainder(remaining)) if are_few else _labels(remaining, seed + 1)
+    inherited = lookup(moves, target_labels.withColumnRenamed("node", "target"), ["target"])
     return materialize(inherited.select("node", F.coalesce("label", "target").alias("label")))
 
 
