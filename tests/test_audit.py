@@ -11,7 +11,8 @@ from cotejo.plans.amounts import FLAG_COLUMNS
 from cotejo.plans.layout import HEADERS, NO_OK, OK, ROSTER_FILE_NAME, VERDICT
 from cotejo.plans.lines import stored_lines, unreadable_cells
 from cotejo.plans.members import IDENTITY_FLAG, MATCHED, Members
-from cotejo.plans.report import audit_load, audit_report, audited_rows
+from cotejo.plans.report import ORDER_COLUMNS, audit_load, audit_report, audited_rows
+from cotejo.steps.judging import order_report
 from tests.builders import ABSENT, VALID_CELLS, frame, payload, roster_payload, tuples, update, write_tables
 
 
@@ -136,6 +137,12 @@ def test_report_order(either, tmp_path):
     assert [row.tit_id for row in report.collect()] == ["z", "10", "9", "Z", "a", "0", "8", None]
 
 
+def test_the_reports_of_all_loads_come_in_order(strained, awkward):
+    columns = ["load_id", *ORDER_COLUMNS]
+    ordered = order_report(strained, awkward.data_dir).toArrow().select(columns)
+    assert ordered.to_pylist() == awkward.table("order_report").select(columns).to_pylist()
+
+
 def test_load_and_tolerance_are_parameters(spark, tmp_path):
     staged = [(1, 1, payload(), 1), (2, 1, payload(nov_valor_neto="1072"), 1)]
     data_dir = write_tables(tmp_path, load_fields=staged, affiliate_updates=[update()])

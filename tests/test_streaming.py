@@ -10,7 +10,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from cotejo.plans.lines import typed_lines
-from cotejo.plans.members import Members
+from cotejo.plans.members import Members, normalize_updates
+from cotejo.plans.report import audit_load
 from cotejo.sources.tables import read_table, scan_load_catalog, scan_staged_lines
 from cotejo.streaming.corrections import LiveCorrections
 from cotejo.streaming.daily_quality import DailyQuality
@@ -18,7 +19,7 @@ from cotejo.streaming.feeds import drain, for_each_batch, replay, watch
 from cotejo.streaming.reconciliation import LiveReconciliation
 from cotejo.streaming.report import LiveReport, stream_audit_report
 from cotejo.streaming.roster import LiveRoster, stream_baseline_roster
-from cotejo.streaming.screening import LineScreening
+from cotejo.streaming.screening import LineScreening, stream_line_screening
 from tests.builders import arrow_table, frame, payload, tuples
 from tests.expected import assert_same_rows, bag
 from tests.stops import stopping_before_commit
@@ -122,3 +123,16 @@ def test_a_job_with_its_own_folder_takes_up_only_new_files(spark, tmp_path, out_
 def test_a_table_that_is_one_file_can_be_followed(spark, awkward, out_dir):
     for _ in range(2):
         assert_same_rows(stream_baseline_roster(spark, awkward.data_dir, out_dir), awkward.table("baseline_roster"))
+
+
+def test_the_live_roster_can_stand_in_for_the_roster_loads(spark, sample):
+    members = Members(normalize_updates(spark, sample.data_dir), stream_baseline_roster(spark, sample.data_dir))
+    assert_same_rows(audit_load(scan_staged_lines(spark, sample.data_dir), members, 1), sample.table("audit_report"))
+
+
+def test_alerts_are_not_repeated_when_a_finished_batch_is_run_again(spark, awkward, out_dir):
+    """A stop after the alerts were written but before the batch was marked done leaves no commit for it."""
+    stream_line_screening(spark, awkward.data_dir, out_dir)
+    for mark in Path(out_dir, "checkpoint", "commits").iterdir():
+        mark.unlink()
+    assert_same_rows(stream_line_screening(spark, awkward.data_dir, out_dir), awkward.table("stream_line_screening"))
