@@ -1,20 +1,20 @@
 """Connected components, by randomised contraction (Bögeholz, Brand and Todor, 2020).
 
-In every pass each node moves to the neighbour, or itself, with the lowest hash. Whatever the shape of
-the graph, a constant share of the nodes is expected to disappear, so long chains take only
-logarithmically many passes. Every pass is stored, which also cuts the lineage.
+In every pass each node moves to the neighbour, or itself, that comes first in some order, until no edge
+is left. Under a fresh random order a constant share of the nodes is expected to disappear whatever the
+shape of the graph, so long chains take only logarithmically many passes. An order is kept for a few
+passes, because the first of them leaves stars around its early nodes and the next collapses those whole.
+Every pass is stored, which also cuts the lineage.
 """
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cotejo import settings
 from cotejo.operators.joins import lookup
 from cotejo.sources.scratch import materialize
 
+PASSES_PER_ORDER = 3
+
 
 def link_edges(memberships: DataFrame) -> DataFrame:
     """Edges that connect the stored `node`s sharing a `link`: a star around the lowest, never all pairs."""
@@ -25,52 +25,39 @@ def link_edges(memberships: DataFrame) -> DataFrame:
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For each node on an edge (`node`, `peer`): the lowest node of its `component`, and the `size` of that."""
-    labels = _labels(materialize(edges), seed=0)
+    labels = component_labels(edges)
     components = labels.groupBy("label").agg(F.min("node").alias("component"), F.count("*").alias("size"))
     return lookup(labels, components, ["label"]).drop("label")
 
 
+def component_labels(edges: DataFrame) -> DataFrame:
+    """A stored table that gives the `node`s of one component the same `label`, which is one of them."""
+    edges = materialize(edges)
+    passes = [_moves(edges, 0)]
+    while not (edges := _contracted(edges, passes[-1])).isEmpty():
+        passes.append(_moves(edges, len(passes) // PASSES_PER_ORDER))
+
+    labels = passes.pop().withColumnRenamed("target", "label")
+    for moves in reversed(passes):
+        inherited = lookup(moves, labels.withColumnRenamed("node", "target"), ["target"])
+        labels = materialize(inherited.select("node", F.coalesce("label", "target").alias("label")))
+    return labels
+
+
 def _simplified(edges: DataFrame) -> DataFrame:
     ends = [F.least("node", "peer").alias("node"), F.greatest("node", "peer").alias("peer")]
     return edges.where(F.col("node") != F.col("peer")).select(ends).distinct()
 
 
-def _labels(edges: DataFrame, seed: int) -> DataFrame:
-    """A stored table that gives the nodes of one component the same `label`, which is one of them."""
+def _moves(edges: DataFrame, order: int) -> DataFrame:
+    """The `target` of every node. Order 0 is the nodes' own, as edges often come as stars around the lowest."""
     ends = edges.select(F.array("node", "peer").alias("ends"))
     reach = ends.withColumn("node", F.explode("ends")).withColumn("target", F.explode("ends"))
-    lowest_hash = F.min(F.struct(F.xxhash64(F.lit(seed), "target"), "target"))
-    moves = materialize(reach.groupBy("node").agg(lowest_hash["target"].alias("target")))
+    first = F.min(F.struct(F.xxhash64(F.lit(order), "target"), "target"))["target"] if order else F.min("target")
+    return materialize(reach.groupBy("node").agg(first.alias("target")))
+
 
+def _contracted(edges: DataFrame, moves: DataFrame) -> DataFrame:
     half_moved = lookup(edges, moves, ["node"]).select(F.col("peer").alias("node"), F.col("target").alias("peer"))
     moved = lookup(half_moved, moves, ["node"], like=edges.select(F.col("peer").alias("node")))
-    remaining = materialize(_simplified(moved.select(F.col("target").alias("node"), "peer")))
-
-    are_few = remaining.count() <= settings.hot_key_rows(edges.sparkSession)
-    target_labels = materialize(_label_remainder(remaining)) if are_few else _labels(remaining, seed + 1)
-    inherited = lookup(moves, target_labels.withColumnRenamed("node", "target"), ["target"])
-    return materialize(inherited.select("node", F.coalesce("label", "target").alias("label")))
-
-
-def _label_remainder(edges: DataFrame) -> DataFrame:
-    """Finish edges counted to be few with union-find, which saves the many passes over almost no data."""
-
-    def union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        nodes, parents, node_type = {}, {}, None
-
-        def root(name: str) -> str:
-            while parents.setdefault(name, name) != name:
-                parents[name] = parents[parents[name]]
-                name = parents[name]
-            return name
-
-        for batch in batches:
-            node_type = batch.schema.field("node").type
-            for node, peer in zip(batch["node"].to_pylist(), batch["peer"].to_pylist()):
-                nodes[repr(node)], nodes[repr(peer)] = node, peer
-                parents[root(repr(peer))] = root(repr(node))
-        if nodes:
-            columns = {"node": list(nodes.values()), "label": [nodes[root(name)] for name in nodes]}
-            yield pa.record_batch({name: pa.array(values, node_type) for name, values in columns.items()})
-
-    return edges.coalesce(1).mapInArrow(union_find, edges.withColumnRenamed("peer", "label").schema)
+    return materialize(_simplified(moved.select(F.col("target").alias("node"), "peer")))
