@@ -4,14 +4,19 @@ import argparse
 import inspect
 import logging
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from importlib import import_module
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
 import cotejo
 from cotejo.session import session_builder
 
+COMMAND_PACKAGES = "duplicates finance jobs members models plans quality sources steps streaming".split()
+
+Commands = dict[str, Callable[..., DataFrame]]
+
 
 def _is_command(function: Callable) -> bool:
     parameters = inspect.signature(function).parameters.values()
@@ -19,17 +24,23 @@ def _is_command(function: Callable) -> bool:
     return needed == ["spark", "data_dir"] and bool(function.__doc__) and not function.__name__.startswith("_")
 
 
-def commands() -> dict[str, Callable[..., DataFrame]]:
+def commands_of(modules: Iterable[ModuleType]) -> Commands:
     """Every documented public function that needs only a session and the folder of the input tables."""
-    modules = (import_module(found.name) for found in pkgutil.walk_packages(cotejo.__path__, "cotejo."))
     functions = (member for module in modules for member in inspect.getmembers(module, inspect.isfunction))
     return {name: function for name, function in sorted(dict(functions).items()) if _is_command(function)}
 
 
-def build_parser() -> argparse.ArgumentParser:
+def commands() -> Commands:
+    """The commands of the audit."""
+    packages = [import_module(f"cotejo.{name}") for name in COMMAND_PACKAGES]
+    found = (module for package in packages for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."))
+    return commands_of(import_module(module.name) for module in found)
+
+
+def build_parser(offered: Commands) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="cotejo", description=cotejo.__doc__)
     choices = parser.add_subparsers(required=True, metavar="COMMAND")
-    for name, function in commands().items():
+    for name, function in offered.items():
         description = inspect.getdoc(function)
         command = choices.add_parser(name, help=description.splitlines()[0].replace("%", "%%"), description=description)
         command.set_defaults(function=function)
@@ -46,8 +57,8 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    arguments = vars(build_parser().parse_args(argv))
+def main(argv: Sequence[str] | None = None, offered: Commands | None = None) -> None:
+    arguments = vars(build_parser(offered or commands()).parse_args(argv))
     function, save = arguments.pop("function"), arguments.pop("save")
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("cotejo").setLevel(logging.INFO)

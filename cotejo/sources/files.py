@@ -34,14 +34,18 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def publish_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
+def publish_file(spark: SparkSession, folder: str, name: str, content: bytes) -> None:
     """Create a file that readers see either whole or not at all. An existing file is never replaced."""
     file_system, target = locate(spark, f"{folder}/{name}")
     _, draft = locate(spark, f"{folder}/_{uuid4().hex}")
     stream = file_system.create(draft, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     if file_system.exists(target) or not file_system.rename(draft, target):
         raise FileExistsError(f"{folder}/{name} was written by another run")
+
+
+def publish_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
+    publish_file(spark, folder, name, text.encode())

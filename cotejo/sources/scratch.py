@@ -34,7 +34,8 @@ def shared_folder(spark: SparkSession) -> str:
     return tempfile.gettempdir()
 
 
-def _application_folder(spark: SparkSession) -> str:
+def application_folder(spark: SparkSession) -> str:
+    """This application's own part of the shared folder, made on first use and removed on exit."""
     shared = shared_folder(spark)
     if shared not in _application_folders:
         folder = f"{shared}/cotejo-{uuid4().hex}"
@@ -47,7 +48,7 @@ def _application_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """The path of a new folder that lasts until the application, or the enclosing scope, ends."""
-    return f"{_scope_folder.get() or _application_folder(spark)}/{uuid4().hex}"
+    return f"{_scope_folder.get() or application_folder(spark)}/{uuid4().hex}"
 
 
 @contextmanager
@@ -63,11 +64,11 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         file_system.delete(located, True)
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+def materialize(rows: DataFrame, spark: SparkSession | None = None, **parquet_options: str) -> DataFrame:
     """Compute `rows` now and return them as a table of `spark`, by default their own session."""
     spark = spark or rows.sparkSession
     folder = scratch_folder(spark)
-    rows.write.parquet(folder)
+    rows.write.options(**parquet_options).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
