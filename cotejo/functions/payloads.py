@@ -1,12 +1,30 @@
-"""Strict parsing of JSON payloads."""
+"""Strict and exact parsing of JSON payloads.
+
+Spark's parser stops after the first value, takes unquoted fractions through a double and refuses very long
+keys. So a payload is parsed as the start of a list that ends in a mark, and the few payloads with such numbers
+or keys have them wrapped in marked strings first. Marks are drawn afresh for each run, so no payload has one.
+"""
+
+import json
+from uuid import uuid4
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StructType
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType
+
+_NO_LIMITS = dict.fromkeys(["maxNumLen", "maxStringLen", "maxNestingDepth"], str(2**31 - 1))
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", **_NO_LIMITS}
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
-_NEXT_JSON_NUMBER = rf'\G((?:{_JSON_STRING}|[^"0-9-]++)*+)([0-9-][0-9.eE+-]*+)'
+_END, _NUMBER_OPENS, _NUMBER_CLOSES, _MOVED_KEY, _MOVED_VALUE = (uuid4().hex for _ in range(5))
+
+# Well below the parser's limit of 50,000 characters in a key.
+_LONG_KEY = 20_000
+_STRING_PART = r'(?:[^"\\]|\\.)'
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
+_NEXT_NUMBER = rf'\G((?:{_STRING}|[^"0-9-]++)*+)({_NUMBER})(?!\s*+:)'
+_NEXT_LONG_KEY = rf'\G((?:"{_STRING_PART}{{0,{_LONG_KEY}}}+"|{_STRING}(?!\s*+:)|[^"]++)*+)({_STRING})'
+_MAY_BE_RESPELLED = r":\s*+(?:[\[{]|-0|-?[0-9]++[.eE]|-?[0-9]{19})"
 
 
 def may_have_key(payload: Column, key: str) -> Column:
@@ -20,20 +38,44 @@ def may_have_key(payload: Column, key: str) -> Column:
     return found
 
 
-def parse_json_values(payload: Column, schema: StructType | MapType) -> Column:
-    """An array whose first element is the payload's object, provided that `is_one_value` holds for it.
+def needs_marks(payload: Column) -> Column:
+    """A cheap test on the raw text: false only if the parser would give back every key and value as written."""
+    return (F.octet_length(payload) > _LONG_KEY) | payload.rlike(_MAY_BE_RESPELLED)
 
-    `from_json` stops after the first value and would overlook whatever follows it. Parsing the
-    payload as the start of a list that ends in null makes the parser account for all of its text.
-    """
-    return F.from_json(F.concat(F.lit("["), payload, F.lit(",null]")), ArrayType(schema), _STRICT_JSON)
+
+def parse_json_values(payload: Column, marked: Column, schema: StructType | MapType) -> Column:
+    """The parsed payload followed by the end mark, for `sole_object`. `marked` is its `needs_marks`."""
+    wrapped = F.regexp_replace(payload, _NEXT_NUMBER, f'$1"{_NUMBER_OPENS}$2\\{_NUMBER_CLOSES}"')
+    wrapped = F.regexp_replace(wrapped, _NEXT_LONG_KEY, f'$1"{_MOVED_KEY}":$2,"{_MOVED_VALUE}"')
+    ending = json.dumps({_end_key(schema): _END})
+    listed = F.concat(F.lit("["), F.when(marked, wrapped).otherwise(payload), F.lit(f",{ending}]"))
+    return F.from_json(listed, ArrayType(schema), _STRICT_JSON)
+
+
+def sole_object(values: Column, schema: StructType | MapType) -> Column:
+    """The payload's object from `parse_json_values`; null unless the payload was exactly one JSON object."""
+    return F.when((F.size(values) == 2) & (F.get(values, 1)[_end_key(schema)] == _END), F.get(values, 0))
+
+
+def entries_of(parsed: Column, marked: Column) -> Column:
+    """The (key, value) pairs of an object that was parsed as a map, in their order and with repeats."""
+    entries = F.map_entries(parsed)
+
+    def restored(entry: Column, at: Column) -> Column:
+        key = F.when(entry["key"] == _MOVED_VALUE, F.get(entries, at - 1)["value"]).otherwise(entry["key"])
+        return F.struct(key.alias("key"), entry["value"].alias("value"))
+
+    moved_back = F.filter(F.transform(entries, restored), lambda entry: entry["key"] != _MOVED_KEY)
+    return F.when(marked, without_marks(moved_back, "array<struct<key: string, value: string>>")).otherwise(entries)
 
 
-def is_one_value(values: Column) -> Column:
-    """Whether the payload behind `parse_json_values` was exactly one JSON value."""
-    return (F.size(values) == 2) & F.get(values, 1).isNull()
+def without_marks(parsed: Column, schema: DataType | str) -> Column:
+    """Take the marks out of all texts at once, and with them the quotes that they brought into nested values."""
+    quote = r'\\"'
+    numbers = f"(?:{quote})?{_NUMBER_OPENS}|{_NUMBER_CLOSES}(?:{quote})?"
+    keys = f"{quote}{_MOVED_KEY}{quote}:|,{quote}{_MOVED_VALUE}{quote}"
+    return F.from_json(F.regexp_replace(F.to_json(parsed), f"{numbers}|{keys}", ""), schema, _STRICT_JSON)
 
 
-def parse_json_verbatim(payload: Column, schema: StructType) -> Column:
-    """Parse a valid object so that unquoted numbers keep their spelling. The extra scan makes this the slow way."""
-    return F.from_json(F.regexp_replace(payload, _NEXT_JSON_NUMBER, '$1"$2"'), schema, _STRICT_JSON)
+def _end_key(schema: StructType | MapType) -> str:
+    return min(schema.names, key=len) if isinstance(schema, StructType) else _END

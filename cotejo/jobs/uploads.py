@@ -70,4 +70,4 @@ def stage_uploaded_files(spark: SparkSession, data_dir: str, out_dir: str | None
     tables = UploadStaging(spark, out_dir or scratch_folder(spark))
     tables.stage(read_table(spark, data_dir, "upload_lines"))
     staged = with_entries(tables.staging.read(), "valor", "entries")
-    return staged.select(*LINE_ID, F.explode("entries").alias("json_key", "json_value"))
+    return staged.select(*LINE_ID, F.inline("entries").alias("json_key", "json_value"))

@@ -10,11 +10,12 @@ from pyspark.sql.types import MapType, StringType, StructField, StructType
 
 from cotejo.functions.caching import per_application
 from cotejo.functions.cells import NUMBER, clean, to_date, to_number
-from cotejo.functions.payloads import is_one_value, parse_json_values, parse_json_verbatim
+from cotejo.functions.payloads import entries_of, needs_marks, parse_json_values, sole_object, without_marks
 from cotejo.operators.rules import all_of
 
 READABLE = "readable"
 
+_MARKED = "_marked"
 _PARSED = "_parsed"
 
 
@@ -47,38 +48,25 @@ def once(record: Column, names: Sequence[str]) -> Column:
 
 def with_cells(rows: DataFrame, payload: str, fields: tuple[Field, ...]) -> DataFrame:
     """Add each field's raw text. The last of a repeated key counts; what is no JSON object has only nulls."""
-    values, record = _parsing_steps(payload, fields)
-    parsed = rows.withColumn(_PARSED, values).withColumn(_PARSED, record)
+    marked, values, record = _parsing_steps(payload, fields)
+    parsed = rows.withColumn(_MARKED, marked).withColumn(_PARSED, values).withColumn(_PARSED, record)
     return parsed.select(*rows.columns, once(F.col(_PARSED), [field.column for field in fields]))
 
 
 @per_application
-def _parsing_steps(payload: str, fields: tuple[Field, ...]) -> tuple[Column, Column]:
+def _parsing_steps(payload: str, fields: tuple[Field, ...]) -> tuple[Column, Column, Column]:
     schema = StructType([StructField(field.key, StringType()) for field in fields])
-    values = F.col(_PARSED)
-    record = F.get(values, 0)
-    exact = F.when(_may_be_respelled(record, fields), parse_json_verbatim(F.col(payload), schema)).otherwise(record)
-    return parse_json_values(F.col(payload), schema), F.when(is_one_value(values), exact)
-
-
-def _may_be_respelled(record: Column, fields: Sequence[Field]) -> Column:
-    """Whether a record is one of the few that must be parsed again.
-
-    The parser takes unquoted fractions through a double. That shows in text that looks like a fraction,
-    and can change a number that comes out with an exponent or with a last digit that decides its rounding.
-    """
-    numbers = [record[field.key] for field in fields if field.kind == Kind.NUMBER]
-    texts = F.concat_ws(" ", *(record[field.key] for field in fields if field.kind != Kind.NUMBER))
-    like_fraction = texts.contains(".") & texts.rlike(r"(?<!\S)-?[0-9]+\.[0-9E-]+(?!\S)")
-    one_place_too_many = F.lit(".").isin([F.substring(cell, -NUMBER.scale - 2, 1) for cell in numbers])
-    return like_fraction | F.concat_ws("", *numbers).contains("E") | one_place_too_many
+    marked, record = F.col(_MARKED), sole_object(F.col(_PARSED), schema)
+    exact = F.when(marked, without_marks(record, schema)).otherwise(record)
+    return needs_marks(F.col(payload)), parse_json_values(F.col(payload), marked, schema), exact
 
 
 def with_entries(rows: DataFrame, payload: str, name: str) -> DataFrame:
-    """Add all top-level entries of the payload as a map of raw texts; null if it is no JSON object."""
-    parsed = rows.withColumn(_PARSED, parse_json_values(F.col(payload), MapType(StringType(), StringType())))
-    entries = F.when(is_one_value(F.col(_PARSED)), F.get(_PARSED, 0))
-    return parsed.select(*rows.columns, once(F.struct(entries), [name]))
+    """Add all top-level entries of the payload as (`key`, `value`) raw texts; null if it is no JSON object."""
+    schema, marked = MapType(StringType(), StringType()), F.col(_MARKED)
+    tested = rows.withColumn(_MARKED, needs_marks(F.col(payload)))
+    parsed = tested.withColumn(_PARSED, parse_json_values(F.col(payload), marked, schema))
+    return parsed.select(*rows.columns, once(F.struct(entries_of(sole_object(F.col(_PARSED), schema), marked)), [name]))
 
 
 def with_values(cells: DataFrame, fields: tuple[Field, ...]) -> DataFrame:

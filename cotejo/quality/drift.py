@@ -25,7 +25,7 @@ def key_findings(staged: DataFrame, loads: DataFrame) -> DataFrame:
     key_lists = materialize(
         with_entries(staged.where(F.isnotnull("load_id")), "valor", "entries")
         .where(F.isnotnull("entries"))
-        .groupBy("load_id", F.map_keys("entries").alias("keys"))
+        .groupBy("load_id", F.col("entries.key").alias("keys"))
         .agg(F.count("*").alias("objects"))
     )
     rosters = load_ids(loads.where(is_roster_file())).withColumn("is_roster", F.lit(True))

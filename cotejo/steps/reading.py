@@ -23,7 +23,7 @@ def _read_cells(spark: SparkSession, data_dir: str, kind: Kind) -> DataFrame:
 def payload_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every staged row, whether its payload is a JSON object and how many different keys it has."""
     parsed = with_entries(scan_staged_lines(spark, data_dir), "valor", "entries")
-    key_count = F.array_size(F.array_distinct(F.map_keys("entries")))
+    key_count = F.array_size(F.array_distinct("entries.key"))
     return parsed.select(*LINE_ID, F.isnotnull("entries").alias("is_object"), key_count.alias("key_count"))
 
 

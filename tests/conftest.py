@@ -47,6 +47,8 @@ def either(request: pytest.FixtureRequest) -> SparkSession:
 
 @pytest.fixture(scope="session")
 def data_root() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds the samples sf0.001, sf0.01 and sf0.1", returncode=4)
     return os.environ["TEST_DATA_DIR"]
 
 

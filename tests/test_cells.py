@@ -13,7 +13,7 @@ from cotejo.functions.delimited import split_cells
 from cotejo.functions.keys import text_key
 from cotejo.functions.payloads import may_have_key
 from cotejo.functions.shapes import magnitude, text_shape
-from cotejo.operators.extract import Field, Kind, with_cells
+from cotejo.operators.extract import Field, Kind, with_cells, with_entries
 from tests.builders import frame
 
 
@@ -92,6 +92,27 @@ def test_unquoted_fractions_keep_their_digits(spark):
     assert {row[0]: row[1:] for row in cells.collect()} == cases
 
 
+def test_a_payload_cannot_forge_its_end_or_hide_behind_a_number(spark):
+    texts = ['{"a": "1"},null] junk', '{"a": "1"},{"a": "end"}] junk', '{"a": 1.0},null]', '{"a": "1", 2.5: 1.5}']
+    texts += [f'{{"a": "1", "b": 0.5, "c": {number}}}' for number in ("01", "1.", ".5", "1e", "+1", "1.2.3", "--1", "1-2")]
+    rows = frame(spark, "payload string", zip(texts)).repartition(2)
+    assert dict(with_cells(rows, "payload", (Field("cell", "a"),)).collect()) == dict.fromkeys(texts)
+    assert dict(with_entries(rows, "payload", "entries").collect()) == dict.fromkeys(texts)
+
+
+def test_values_and_keys_of_any_length_come_back_as_written(spark):
+    long_key = "k\\n" * 30_000
+    values = ["1.0", "1.00", "1e999", "-0", "1E2", "9" * 1200, '[1.50,{"x":"2.0","y":-0.0}]', f'{{"{long_key}":1.10}}']
+    cases = {f'{{"a": {value}}}': [("a", value)] for value in values}
+    cases[f'{{"PLAN": {"7" * 1200}, "a": "x"}}'] = [("PLAN", "7" * 1200), ("a", "x")]
+    cases[f'{{"{long_key}" : 2.50, "b": null, "a": "\\""}}'] = [("k\n" * 30_000, "2.50"), ("b", None), ("a", '"')]
+    rows = frame(spark, "payload string", zip(cases)).repartition(2)
+    assert dict(with_entries(rows, "payload", "entries").collect()) == cases
+    deep = '{"b": ' + "[" * 2000 + "]" * 2000 + ', "a": "x"}'
+    cells = with_cells(rows.union(frame(spark, "payload string", [(deep,)])), "payload", (Field("cell", "a"),))
+    assert dict(cells.collect()) == {text: entries[-1][1] for text, entries in cases.items()} | {deep: "x"}
+
+
 def test_key_prefilter_sees_through_escapes(spark):
     cases = {'{"CODIGO": 1}': True, '{"C\\u004FDIGO": 1}': True, '{"C\\u00f3digo": 1}': False}
     assert applied(spark, lambda text: may_have_key(text, "CODIGO"), cases) == cases
