@@ -44,6 +44,8 @@ def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
 
 def explode_range(rows: DataFrame, name: str, first: Column, last: Column) -> DataFrame:
     """Repeat each row for every whole number from `first` to `last`. A long range is shared out in blocks."""
-    blocks = rows.withColumn(_BLOCK, F.explode(F.sequence(first, last, F.lit(_BLOCK_SIZE))))
+    is_long = last - first >= _BLOCK_SIZE
+    blocks = rows.where(is_long).withColumn(_BLOCK, F.explode(F.sequence(first, last, F.lit(_BLOCK_SIZE))))
     numbers = F.sequence(_BLOCK, F.least(F.col(_BLOCK) + (_BLOCK_SIZE - 1), last))
-    return blocks.repartition(*blocks.columns).withColumn(name, F.explode(numbers)).drop(_BLOCK)
+    shared_out = blocks.repartition(*blocks.columns).withColumn(name, F.explode(numbers)).drop(_BLOCK)
+    return rows.where(~is_long).withColumn(name, F.explode(F.sequence(first, last))).unionByName(shared_out)

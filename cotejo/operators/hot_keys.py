@@ -5,6 +5,7 @@ millions of lines. Hot keys are estimated from a sample. The estimate only decid
 a wrong one costs time and never changes a result.
 """
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -12,10 +13,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cotejo import settings
+from cotejo.sources.scratch import ROW_ID
 
-# Bounds what is collected and broadcast. A key beyond it holds under a ten-thousandth of the rows
-# and takes the ordinary path.
-MAX_HOT_KEYS = 10_000
+# A key is not hot, however many rows it has, unless it fills this part of an average task. There are thus at
+# most four hot keys per shuffle task, which bounds what is collected and broadcast.
+TASK_SHARE = 0.25
 SAMPLED_PER_HOT_KEY = 50
 
 # Slices are hashed to tasks and some will meet, so they are cut well below the limit.
@@ -40,12 +42,8 @@ class HotKeys:
         return self._join(rows, "left_anti")
 
     def split(self, rows: DataFrame, slice_column: str) -> DataFrame:
-        """Put each hot row in one slice of its key, from 1 up, and all other rows in slice 0.
-
-        The slice follows the partition that a row comes from. That separates even exact copies, and
-        unlike a random salt it comes out the same when a lost task is run again.
-        """
-        chosen = F.coalesce(F.spark_partition_id() % F.col(_SLICES) + 1, F.lit(0))
+        """Put each hot row in one slice of its key, from 1 up, and all other rows in slice 0."""
+        chosen = F.coalesce(F.pmod(_repeatable_salt(rows), F.col(_SLICES)).cast("int") + 1, F.lit(0))
         return self._join(rows, "left").withColumn(slice_column, chosen).drop(_KEY, _SLICES)
 
     def copy(self, rows: DataFrame, slice_column: str) -> DataFrame:
@@ -57,24 +55,33 @@ class HotKeys:
         return rows.join(F.broadcast(self.table), F.struct(*self.keys) == F.col(_KEY), how)
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str], limit: int | None = None) -> HotKeys | None:
-    """The keys with more than about `limit` rows, or None. This runs a job, so pass rows that are stored."""
+def _repeatable_salt(rows: DataFrame) -> Column:
+    """A number that parts rows wherever they lie and, unlike a random one, is the same when a lost task is rerun.
+
+    A stored id does both. So does a row's place, until a shuffle makes the order within a partition vary; after
+    that, only its partition and its content are certain.
+    """
+    if ROW_ID in rows.columns:
+        return F.xxhash64(ROW_ID)
+    if not re.search(r"\bExchange\b", rows._jdf.queryExecution().executedPlan().toString()):
+        return F.xxhash64(F.monotonically_increasing_id())
+    plain = (rows[name] for name, kind in rows.dtypes if "<" not in kind and name.isidentifier())
+    return F.xxhash64(F.spark_partition_id(), *plain)
+
+
+def find_hot_keys(rows: DataFrame, keys: Sequence[str], weight: int = 1) -> HotKeys | None:
+    """The keys with too many rows for one task, or None. This runs a job, so pass rows that are stored.
+
+    Each row counts `weight` times, which also multiplies the bound on the number of hot keys.
+    """
     spark = rows.sparkSession
-    limit = limit or settings.hot_key_rows(spark)
+    limit, tasks = max(settings.hot_key_rows(spark) // weight, 1), settings.shuffle_tasks(spark)
     fraction = min(1.0, SAMPLED_PER_HOT_KEY / limit)
-    excess = F.col("count") / (limit * fraction)
-    slices = F.least(F.ceil(MIN_SLICES * excess), F.lit(settings.shuffle_tasks(spark)))
-    found = (
-        rows.select(*keys)
-        .sample(fraction, seed=0)
-        .groupBy(*keys)
-        .count()
-        .where(excess > 1)
-        .orderBy(F.desc("count"))
-        .select(F.struct(*keys).alias(_KEY), slices.cast("int").alias(_SLICES))
-        .limit(MAX_HOT_KEYS)
-        .toArrow()
-    )
+    counts = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).count()
+    per_task = counts.agg(F.sum("count") / tasks).scalar()
+    excess = F.col("count") / F.greatest(F.lit(limit * fraction), per_task * TASK_SHARE / weight)
+    slices = F.least(F.ceil(MIN_SLICES * excess), F.lit(tasks)).cast("int")
+    found = counts.where(excess > 1).select(F.struct(*keys).alias(_KEY), slices.alias(_SLICES)).toArrow()
     if found.num_rows == 0:
         return None
     return HotKeys(keys, spark.createDataFrame(found), sum(found[_SLICES].to_pylist()))

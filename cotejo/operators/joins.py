@@ -16,7 +16,7 @@ from cotejo.operators.hot_keys import HotKeys, find_hot_keys
 from cotejo.sources.scratch import materialize
 
 # Partners multiply the rows they meet, so their keys count as hot at a fraction of the usual size.
-PARTNER_SHARE = 15
+PARTNER_WEIGHT = 15
 
 _ROW_SLICE = "_row_slice"
 _PARTNER_SLICE = "_partner_slice"
@@ -56,16 +56,15 @@ class KeyJoins:
         """Left or inner join to a stored table in which a key can have any number of rows.
 
         A key that is hot on both sides becomes a grid: each slice of its rows meets each slice of its
-        partners in a task of their own. Hot partners therefore cost a shuffle of their own.
+        partners in a task of their own. Hot partners therefore cost a shuffle, even if they are few enough
+        to be broadcast, which would leave their whole product to the task that reads the rows.
         """
-        if self._broadcast(partners, how):
-            return self
-        limit = max(1, settings.hot_key_rows(partners.sparkSession) // PARTNER_SHARE)
-        hot = find_hot_keys(partners.dropna(subset=self._keys), self._keys, limit)
+        hot = find_hot_keys(partners.dropna(subset=self._keys), self._keys, PARTNER_WEIGHT)
         if hot is None:
             return self.lookup(partners, how)
         partners, keys = self._salted(hot.split(partners, _PARTNER_SLICE).withColumn(_MATCHED, F.lit(True)))
-        joined = hot.copy(self._rows, _PARTNER_SLICE).join(partners, [*keys, _PARTNER_SLICE], how)
+        grid, tasks = [*keys, _PARTNER_SLICE], settings.shuffle_tasks(partners.sparkSession)
+        joined = hot.copy(self._rows, _PARTNER_SLICE).repartition(tasks, *grid).join(partners, grid, how)
         # A hot key has partners, so a copy that met an empty slice is not an unmatched row.
         self._rows = joined.where(F.col(_MATCHED) | (F.col(_PARTNER_SLICE) == 0)).drop(_MATCHED, _PARTNER_SLICE)
         return self

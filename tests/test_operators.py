@@ -8,6 +8,7 @@ from itertools import accumulate, combinations, product
 import pytest
 from pyspark.sql import functions as F
 
+from cotejo import settings
 from cotejo.operators.asof import asof_join
 from cotejo.operators.components import connected_components, link_edges
 from cotejo.operators.edits import one_edit_pairs
@@ -77,6 +78,22 @@ def test_exact_copies_are_spread_over_tasks(strained):
     assert tuples(numbered, "place") == [(place,) for place in range(1, 4001)]
 
 
+@pytest.mark.parametrize("broadcast_bytes", [-1, 10**7])
+def test_a_key_that_is_hot_on_both_sides_is_spread_even_from_one_partition(spark, broadcast_bytes):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast_bytes)
+    session.conf.set(settings.HOT_KEY_ROWS, 100)
+    rows, partners = (session.range(0, size, numPartitions=1).selectExpr("id * 0 AS key") for size in (1000, 50))
+    assert max(bag(find_hot_keys(rows, ["key"]).split(rows, "slice")).values()) < 250
+    pairs = fan_out(rows, partners, ["key"], "inner")
+    assert pairs.count() == 50_000 and largest_task_share(pairs) < 0.3
+
+
+def test_the_number_of_tasks_bounds_the_hot_keys(strained):
+    rows = strained.range(20_000).selectExpr("if(id < 5000, -1, id % 500) AS key")
+    assert tuples(find_hot_keys(rows, ["key"]).only(rows).distinct()) == [(-1,)]
+
+
 def test_a_repeated_task_salts_its_rows_the_same_way(strained, lopsided):
     """After the loss of an executor a task gets the same rows again, but in any order."""
     rows = frame(strained, "key string, n int", lopsided).repartition(4, "n")
