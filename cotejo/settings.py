@@ -4,6 +4,7 @@ from pyspark.sql import SparkSession
 
 HOT_KEY_ROWS = "spark.cotejo.hotKeyRows"
 TABLE_BUCKETS = "spark.cotejo.tableBuckets"
+FILE_ROWS = "spark.cotejo.fileRows"
 
 
 def hot_key_rows(spark: SparkSession) -> int:
@@ -16,6 +17,11 @@ def table_buckets(spark: SparkSession) -> int:
     return int(spark.conf.get(TABLE_BUCKETS, None) or spark.sparkContext.defaultParallelism)
 
 
+def file_rows(spark: SparkSession) -> int:
+    """The most rows in one file of a stored table, and so about the most that a small change rewrites."""
+    return int(spark.conf.get(FILE_ROWS, "250000"))
+
+
 def shuffle_tasks(spark: SparkSession) -> int:
     """How many tasks a shuffle has, which is also the most slices worth cutting one key into."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

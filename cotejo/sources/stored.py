@@ -2,15 +2,18 @@
 
 Overwriting partitions in place loses rows if a job stops between deleting and writing. Here every
 change is written to a new folder under `data/`, and then a small file under `commits/` says which
-folders make up each partition. A stopped job leaves the table as it was, readers never see half a
-change, and only the partitions that a change touches are rewritten.
+folders make up each partition and which of their files have been replaced. A stopped job leaves the
+table as it was, and readers never see half a change. Files hold a bounded number of rows, sorted by
+key, and a change rewrites only the files that hold its keys.
 
-Nothing is deleted: `unused_folders` lists what a retention policy may remove. A table has one writer
+Nothing is deleted: `unused_files` lists what a retention policy may remove. A table has one writer
 at a time.
 """
 
 import json
-from collections.abc import Callable, Iterable
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator
+from copy import deepcopy
 from dataclasses import asdict, dataclass, field
 from uuid import uuid4
 
@@ -26,12 +29,14 @@ from cotejo.sources import files
 PARTITION = "part"
 IDS_PER_RANGE = 32_768
 
-# A partition starts out shared among this many writing tasks. Rebalancing then merges small shares
-# and splits large ones, so files are neither countless nor written by one task.
-WRITERS_PER_PARTITION = 4
+# A partition's keys are dealt to at least this many writing tasks. Rebalancing then merges small shares
+# and splits large ones, so that a small load lies in one file and a large one gets tasks of its own.
+MIN_WRITERS = 4
 _WRITER = "_writer"
+_FILE = "_file"
 
-# A partition appended to more often than this is rewritten, so a long-lived stream leaves no trail of small files.
+# A partition appended to more often than this has its smaller half of writes merged, so that a long-lived
+# stream leaves no trail of small files and yet seldom rewrites a large one.
 MAX_APPENDS = 64
 
 
@@ -59,13 +64,14 @@ def by_month(year: str, month: str, sort_by: str) -> Layout:
 
 @dataclass(frozen=True)
 class _Commit:
-    """One state of a table: per partition, the writes whose files make it up."""
+    """One state of a table: per partition the writes that make it up, and per folder the files `dropped` since."""
 
     buckets: int
     number: int = 0
     batch_id: int | None = None
     schema: dict | None = None
     writes: dict[str, list[str]] = field(default_factory=dict)
+    dropped: dict[str, list[str]] = field(default_factory=dict)
 
 
 @dataclass(frozen=True)
@@ -78,6 +84,10 @@ class Draft:
     rows: DataFrame
 
 
+def _folder(write_id: str, partition: str) -> str:
+    return f"{write_id}/{PARTITION}={partition}"
+
+
 def _commit_name(number: int) -> str:
     return f"{number:012}.json"
 
@@ -105,8 +115,19 @@ class StoredTable:
         if commit.schema is None:
             raise FileNotFoundError(f"No table has been written at {self.path}")
         names = commit.writes if partitions is None else {str(name) for name in partitions}
-        folders = [self._folder(write_id, name) for name in names for write_id in commit.writes.get(name, ())]
-        return self._scan(StructType.fromJson(commit.schema), folders)
+        folders = [_folder(write_id, name) for name in names for write_id in commit.writes.get(name, ())]
+        thinned = self._live_files(folder for folder in folders if folder in commit.dropped)
+        return self.read_files([*(folder for folder in folders if folder not in commit.dropped), *thinned])
+
+    def read_files(self, names: Iterable[str]) -> DataFrame:
+        return self._scan(StructType.fromJson(self._latest().schema), names)
+
+    def files_holding(self, keys: DataFrame) -> list[str]:
+        """The files with a row that agrees with one of the distinct `keys`. Only the key columns are read."""
+        if not self.exists() or not (stored := self.read_around(keys)).inputFiles():
+            return []
+        located = stored.select(*keys.columns, F.substring_index("_metadata.file_path", "/", -3).alias(_FILE))
+        return [row[0] for row in lookup(located, keys, keys.columns, "left_semi").select(_FILE).distinct().collect()]
 
     def read_where(self, **values: object) -> DataFrame:
         """The rows with given values in the layout's columns, such as one load or one month."""
@@ -134,30 +155,46 @@ class StoredTable:
         """Write rows without showing them to readers, so that they can be checked first."""
         based_on, write_id = self._latest(), uuid4().hex
         folder = f"{self.path}/data/{write_id}"
-        writer = F.spark_partition_id() % WRITERS_PER_PARTITION
+        writers = max(MIN_WRITERS, 2 * settings.shuffle_tasks(self.spark) // based_on.buckets)
+        writer = F.pmod(F.hash(self.layout.sort_by), F.lit(writers))
         placed = rows.withColumns({PARTITION: self._partition(), _WRITER: writer})
         placed = placed.hint("rebalance", PARTITION, _WRITER).drop(_WRITER)
-        placed.sortWithinPartitions(PARTITION, self.layout.sort_by).write.parquet(folder, partitionBy=PARTITION)
+        ordered = placed.sortWithinPartitions(PARTITION, self.layout.sort_by)
+        ordered.write.option("maxRecordsPerFile", settings.file_rows(self.spark)).parquet(folder, partitionBy=PARTITION)
         names = [name.removeprefix(f"{PARTITION}=") for name in files.list_names(self.spark, folder)]
-        written = self._scan(rows.schema, [self._folder(write_id, name) for name in names])
+        written = self._scan(rows.schema, [_folder(write_id, name) for name in names])
         return Draft(based_on, write_id, names, written)
 
-    def commit(self, draft: Draft, replacing: Iterable[str] | None = None, batch_id: int | None = None) -> None:
-        """Show a draft in place of the partitions `replacing`, by default in place of the whole table.
+    def commit(
+        self,
+        draft: Draft,
+        replacing: Iterable[str] | None = None,
+        batch_id: int | None = None,
+        dropping: Iterable[str] = (),
+    ) -> None:
+        """Show a draft in place of the files `dropping` and the partitions `replacing`, by default all of them.
 
         Raises `FileExistsError` if another run has changed the table since the draft was begun.
         """
         before = draft.based_on
         replaced = set(before.writes if replacing is None else replacing)
-        writes = {name: write_ids for name, write_ids in before.writes.items() if name not in replaced}
+        dropped = defaultdict(list, deepcopy(before.dropped))
+        for folder, name in (file.rsplit("/", 1) for file in dropping):
+            dropped[folder].append(name)
+        changed = (folder for folder in dropped if dropped[folder] != before.dropped.get(folder))
+        gone = {folder for folder in changed if set(dropped[folder]) >= set(self._names(folder))}
+        gone |= {_folder(write_id, name) for name in replaced for write_id in before.writes.get(name, ())}
+
+        writes = {name: [one for one in ids if _folder(one, name) not in gone] for name, ids in before.writes.items()}
         for name in draft.partitions:
             writes[name] = [*writes.get(name, ()), draft.write_id]
+        dropped = {folder: names for folder, names in dropped.items() if folder not in gone}
         batch_id = before.batch_id if batch_id is None else batch_id
-        after = _Commit(before.buckets, before.number + 1, batch_id, draft.rows.schema.jsonValue(), writes)
+        after = _Commit(before.buckets, before.number + 1, batch_id, draft.rows.schema.jsonValue(), writes, dropped)
         files.publish_text(self.spark, self._commits, _commit_name(after.number), json.dumps(asdict(after)))
         self._known = after
-        if fragmented := [name for name, write_ids in writes.items() if len(write_ids) > MAX_APPENDS]:
-            self.commit(self.draft(self.read(fragmented)), fragmented)
+        if small := self._live_files(self._small_folders()):
+            self.commit(self.draft(self.read_files(small)), (), dropping=small)
 
     def overwrite(self, rows: DataFrame) -> None:
         self.commit(self.draft(rows))
@@ -169,14 +206,13 @@ class StoredTable:
     def replace(self, keys: DataFrame, rows: DataFrame, batch_id: int | None = None) -> None:
         """Put `rows` in place of all rows that agree with one of the distinct `keys`.
 
-        Only partitions that already hold one of the keys are rewritten; the others are appended to.
+        Only the files that hold one of the keys are rewritten.
         """
         if self.has_batch(batch_id):
             return
-        outdated = self.partitions_of(self.read_matching(keys)) if self.exists() else []
-        if outdated:
-            rows = rows.unionByName(lookup(self.read(outdated), keys, keys.columns, "left_anti"))
-        self.commit(self.draft(rows), outdated, batch_id)
+        if outdated := self.files_holding(keys):
+            rows = rows.unionByName(lookup(self.read_files(outdated), keys, keys.columns, "left_anti"))
+        self.commit(self.draft(rows), (), batch_id, outdated)
 
     def merge(
         self, changes: DataFrame, reduce: Callable[[DataFrame], DataFrame], batch_id: int | None = None
@@ -188,13 +224,13 @@ class StoredTable:
         rows = changes.unionByName(self.read(touched)) if touched else changes
         self.commit(self.draft(reduce(rows)), touched, batch_id)
 
-    def unused_folders(self) -> list[str]:
-        """Folders of replaced partitions and abandoned drafts. Ask only while no job is writing."""
+    def unused_files(self) -> list[str]:
+        """The paths of replaced files and of abandoned drafts. Ask only while no job is writing."""
         writes = self._latest().writes
-        used = {self._folder(write_id, name) for name, write_ids in writes.items() for write_id in write_ids}
-        written = (f"{self.path}/data/{write_id}" for write_id in files.list_names(self.spark, f"{self.path}/data"))
-        folders = (f"{folder}/{name}" for folder in written for name in files.list_names(self.spark, folder))
-        return [folder for folder in folders if folder not in used]
+        used = set(self._live_files(_folder(write_id, name) for name, ids in writes.items() for write_id in ids))
+        folders = (f"{write_id}/{name}" for write_id in self._names("") for name in self._names(write_id))
+        present = (f"{folder}/{name}" for folder in folders for name in self._names(folder))
+        return [f"{self.path}/data/{file}" for file in present if file not in used]
 
     def _latest(self) -> _Commit:
         """Commits are numbered without gaps, so the folder is listed only if the known one has a successor."""
@@ -206,10 +242,37 @@ class StoredTable:
     def _partition(self) -> Column:
         return F.coalesce(self.layout.partition(self._latest().buckets), F.lit(-1))
 
-    def _folder(self, write_id: str, partition: str) -> str:
-        return f"{self.path}/data/{write_id}/{PARTITION}={partition}"
+    def _names(self, folder: str) -> list[str]:
+        return files.list_names(self.spark, f"{self.path}/data/{folder}")
+
+    def _live_files(self, folders: Iterable[str]) -> list[str]:
+        dropped = self._latest().dropped
+        live = ((folder, set(self._names(folder)).difference(dropped.get(folder, ()))) for folder in folders)
+        return [f"{folder}/{name}" for folder, names in live for name in sorted(names)]
 
-    def _scan(self, schema: StructType, folders: list[str]) -> DataFrame:
-        if not folders:
+    def _small_folders(self) -> Iterator[str]:
+        for name, write_ids in self._latest().writes.items():
+            if len(write_ids) > MAX_APPENDS:
+                folders = [_folder(write_id, name) for write_id in write_ids]
+                folders.sort(key=lambda folder: files.size(self.spark, f"{self.path}/data/{folder}"))
+                yield from folders[: MAX_APPENDS // 2 + 1]
+
+    def _scan(self, schema: StructType, names: Iterable[str]) -> DataFrame:
+        if not (paths := [f"{self.path}/data/{name}" for name in names]):
             return self.spark.range(0).select([F.lit(None).cast(f.dataType).alias(f.name) for f in schema])
-        return self.spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
+        return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
+
+
+class ResolvedTable(StoredTable):
+    """A table that is only appended to, and in which newer rows can supersede older ones.
+
+    A change thus costs its own size, wherever its keys lie. `resolve` takes superseded rows out whenever the
+    table is read, and for good when small writes are merged, so it must be right for any part of the rows.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, layout: Layout, resolve: Callable[[DataFrame], DataFrame]):
+        super().__init__(spark, path, layout)
+        self._resolve = resolve
+
+    def read_files(self, names: Iterable[str]) -> DataFrame:
+        return self._resolve(super().read_files(names))

@@ -2,8 +2,10 @@ from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 
+from cotejo import settings
 from cotejo.sources import files
 from cotejo.sources.scratch import CHECKPOINT_DIR, materialize, scratch_scope, shared_folder
 from cotejo.sources.stored import IDS_PER_RANGE, StoredTable, by_id_range
@@ -25,7 +27,7 @@ def test_one_id_is_read_from_its_partition_alone(table):
     assert len(table.read_where(id=FAR).inputFiles()) == 1 < len(table.read().inputFiles())
 
 
-def test_replacing_rewrites_only_partitions_that_hold_the_keys(table):
+def test_replacing_rewrites_only_files_that_hold_the_keys(table):
     untouched = set(table.read_where(id=FAR).inputFiles())
     rows = frame(table.spark, SCHEMA, [(1, 11), (1, 12), (FAR + 1, 40)])
     for _ in range(2):
@@ -53,9 +55,25 @@ def test_readers_see_neither_drafts_nor_later_changes(table):
     before = table.read()
     draft = table.draft(frame(table.spark, SCHEMA, [(3, 1)]))
     assert table.read().count() == 4
-    assert len(table.unused_folders()) == 1
+    assert len(table.unused_files()) == 1
     table.commit(draft)
-    assert (before.count(), table.read().count(), len(table.unused_folders())) == (4, 1, 3)
+    assert (before.count(), table.read().count(), len(table.unused_files())) == (4, 1, len(before.inputFiles()))
+
+
+@pytest.mark.parametrize("loads", [200, 2000])
+def test_one_small_load_among_its_neighbours_is_replaced_by_rewriting_one_file(spark, tmp_path, loads):
+    session = spark.newSession()
+    session.conf.set(settings.FILE_ROWS, 250)
+    table = StoredTable(session, f"{tmp_path}/a table", by_id_range("id"))
+    table.overwrite(session.range(5 * loads).selectExpr("id div 5 AS id", "1L AS amount"))
+    for load in (77, 78, 77):
+        before = set(tmp_path.rglob("*.parquet"))
+        table.replace(frame(session, "id bigint", [(load,)]), frame(session, SCHEMA, [(load, 100)]))
+        assert sum(pq.read_metadata(path).num_rows for path in set(tmp_path.rglob("*.parquet")) - before) <= 300
+    for path in table.unused_files():
+        Path(path).unlink()
+    assert sum(pq.read_metadata(path).num_rows for path in tmp_path.rglob("*.parquet")) == 5 * loads - 8
+    assert tuples(table.read().groupBy().sum("amount")) == [(5 * loads + 190,)]
 
 
 def test_the_slower_of_two_overlapping_runs_is_refused(table):
@@ -66,13 +84,16 @@ def test_the_slower_of_two_overlapping_runs_is_refused(table):
     assert table.read().count() == 5
 
 
-def test_a_fragmented_partition_is_rewritten(table, monkeypatch):
+def test_a_fragmented_partition_has_only_its_small_writes_merged(table, monkeypatch):
     monkeypatch.setattr("cotejo.sources.stored.MAX_APPENDS", 2)
+    first = set(table.read_where(id=FAR).inputFiles())
+    table.append(frame(table.spark, SCHEMA, [(FAR + 1, amount) for amount in range(1000)]))
+    large = set(table.read_where(id=FAR).inputFiles()) - first
     for batch_id in (0, 1, 1):
         table.append(frame(table.spark, SCHEMA, [(FAR, batch_id)]), batch_id)
     rows = table.read_where(id=FAR)
     assert tuples(rows) == [(FAR, 0), (FAR, 1), (FAR, 30)]
-    assert len({Path(name).parent for name in rows.inputFiles()}) == 1
+    assert large < set(rows.inputFiles()) and len(rows.inputFiles()) == len(large) + 1
 
 
 def test_a_table_keeps_the_bucket_count_it_was_made_with(table, spark):
