@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cotejo.functions.cells import NUMBER
-from cotejo.functions.money import TOTAL, or_zero, percent_of, total, within
+from cotejo.functions.money import TOTAL, or_zero, percent_of, to_reported, total, within
 from cotejo.plans.amounts import (
     AMOUNT_INPUTS,
     DEFAULT_TOLERANCE,
@@ -22,7 +22,7 @@ from cotejo.plans.amounts import (
 )
 from cotejo.plans.layout import LINE_ID, USER
 from cotejo.plans.lines import stored_lines, typed_lines
-from cotejo.plans.members import normalize_updates
+from cotejo.plans.members import named_updates
 from cotejo.plans.verdicts import is_ok, with_verdict
 from cotejo.sources.scratch import ROW_ID
 from cotejo.sources.tables import scan_staged_lines
@@ -55,7 +55,8 @@ def explain_mismatches(reconciled: DataFrame) -> DataFrame:
         .when((stage == TAX.name) & within(declared, percent_of(gross, RATE)), "tax_on_gross")
         .otherwise("other")
     )
-    return wrong.select(*LINE_ID, RATE, stage, declared, recomputed, cause.alias("cause"))
+    shown = to_reported(recomputed).alias("recomputed_amount")
+    return wrong.select(*LINE_ID, RATE, stage, declared, shown, cause.alias("cause"))
 
 
 def largest_net_gaps(lines: DataFrame, updates: DataFrame, per_month: int = WORK_LIST_SIZE) -> DataFrame:
@@ -87,7 +88,7 @@ def try_tolerances(rated: DataFrame, tolerances: tuple[Decimal, ...] = TRIAL_TOL
         rated.select(weight, *(gap.alias(name) for name, gap in gaps.items()))
         .unpivot("weight", list(gaps), "check_name", "difference")
         .groupBy("check_name", tightest.alias("tightest"))
-        .agg(F.sum(weight).alias("rows"), total(difference * weight).alias("difference"))
+        .agg(F.sum(weight).alias("rows"), total(F.when(tightest.isNotNull(), difference) * weight).alias("difference"))
     )
     every_check = rated.sparkSession.range(1).select(F.explode(F.lit(list(gaps))).alias("check_name"))
     passes = F.col("tightest") <= F.col("tol_montos")
@@ -109,16 +110,16 @@ def discrepancy_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     Causes are a missing amount, rounding to whole units, a wrong sign, a discount subtracted instead of
     added, tax without a known rate, tax taken on the gross amount, and other.
     """
-    return explain_mismatches(reconciled_matches(typed_lines(spark, data_dir), normalize_updates(spark, data_dir)))
+    return explain_mismatches(reconciled_matches(typed_lines(spark, data_dir), named_updates(spark, data_dir)))
 
 
 def top_discrepancies(spark: SparkSession, data_dir: str, per_month: int = WORK_LIST_SIZE) -> DataFrame:
     """A work list per billing month: the accepted lines whose net is furthest from any recomputed net."""
     lines = stored_lines(scan_staged_lines(spark, data_dir))
-    return largest_net_gaps(lines, normalize_updates(spark, data_dir), per_month)
+    return largest_net_gaps(lines, named_updates(spark, data_dir), per_month)
 
 
 def tolerance_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many report rows each amount check would pass at other tolerances, and how much error with them."""
     lines = typed_lines(spark, data_dir).select(USER, *AMOUNT_INPUTS)
-    return try_tolerances(at_each_rate(lines, normalize_updates(spark, data_dir)))
+    return try_tolerances(at_each_rate(lines, named_updates(spark, data_dir)))

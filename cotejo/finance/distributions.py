@@ -10,7 +10,7 @@ from cotejo.operators.quantiles import histogram, quantiles
 from cotejo.plans.amounts import AMOUNT_INPUTS, NET, at_each_rate
 from cotejo.plans.layout import ADJUSTMENT_TYPES, LINE_ID, USER
 from cotejo.plans.lines import stored_lines
-from cotejo.plans.members import normalize_updates
+from cotejo.plans.members import named_updates
 from cotejo.sources.scratch import materialize
 from cotejo.sources.tables import scan_staged_lines
 
@@ -66,4 +66,4 @@ def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     Each `estimate` is in fact the exact quantile. Types that may not be billed are pooled as OTHER.
     """
     lines = stored_lines(scan_staged_lines(spark, data_dir), USER, "nov_tipo", *AMOUNT_INPUTS)
-    return amount_quantiles(lines, normalize_updates(spark, data_dir))
+    return amount_quantiles(lines, named_updates(spark, data_dir))

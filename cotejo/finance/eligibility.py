@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cotejo.operators.asof import asof_join
 from cotejo.plans.layout import CHARGE, INCLUSION, LINE_ID, USER
 from cotejo.plans.lines import typed_lines_of_active_loads
-from cotejo.plans.members import normalize_updates
+from cotejo.plans.members import named_updates
 from cotejo.sources.scratch import materialize
 
 # The kinds of update with which a membership starts and ends.
@@ -16,19 +16,19 @@ ENROLMENT, WITHDRAWAL = "INGRESO", "RET"
 def charges_after_withdrawal(lines: DataFrame, updates: DataFrame) -> DataFrame:
     """Charges whose member's last move before the period was to leave.
 
-    A member who enrols and leaves on the same day gets the benefit of the doubt.
+    A member is still covered on the day of leaving, so a withdrawal takes effect on the next. One who enrols
+    on either of those two days gets the benefit of the doubt.
     """
-    kind, start = F.col("tipo_novedad_diaria"), "nov_fec_ini_periodo"
-    moves = updates.where(kind.isin(ENROLMENT, WITHDRAWAL)).groupBy(USER, "fecha_novedad")
-    moves = moves.agg(F.bool_and(kind == WITHDRAWAL).alias("has_left"))
+    kind, day, start = F.col("tipo_novedad_diaria"), F.col("fecha_novedad"), "nov_fec_ini_periodo"
+    days = updates.where(kind.isin(ENROLMENT, WITHDRAWAL)).groupBy(USER, day)
+    days = days.agg(F.bool_and(kind == WITHDRAWAL).alias("has_left"))
+    moves = days.groupBy(USER, F.date_add(day, F.col("has_left").cast("int")).alias("in_effect"))
+    moves = moves.agg(F.when(F.bool_and("has_left"), F.max(day)).alias("withdrawn_on"))
     charges = lines.where(F.col("nov_tipo").isin(CHARGE, INCLUSION)).select(*LINE_ID, USER, start, "nov_valor_neto")
-    return (
-        asof_join(materialize(charges), moves, [USER], start, "fecha_novedad")
-        .where(F.col("has_left") & (F.col("fecha_novedad") < F.col(start)))
-        .select(*charges.columns, F.col("fecha_novedad").alias("withdrawn_on"))
-    )
+    dated = asof_join(materialize(charges), moves, [USER], start, "in_effect")
+    return dated.where(F.isnotnull("withdrawn_on")).select(*charges.columns, "withdrawn_on")
 
 
 def billed_after_withdrawal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Charges in active loads for periods that start after the member left and before they enrolled again."""
-    return charges_after_withdrawal(typed_lines_of_active_loads(spark, data_dir), normalize_updates(spark, data_dir))
+    return charges_after_withdrawal(typed_lines_of_active_loads(spark, data_dir), named_updates(spark, data_dir))

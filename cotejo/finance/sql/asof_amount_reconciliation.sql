@@ -10,7 +10,8 @@ WITH dated AS (
     )
     FROM dated
 )
-SELECT load_id, linea, cod_usuario, fecha_novedad, mv_iva_pct, COLUMNS('^calc_'), aud_arch_ok_9, aud_arch_ok_11,
+SELECT load_id, linea, cod_usuario, fecha_novedad, mv_iva_pct,
+    TRY_CAST(COLUMNS('^calc_') AS DECIMAL(26, 2)), aud_arch_ok_9, aud_arch_ok_11,
     abs(calc_nov_iva - ifnull(nov_iva, 0)) <= 0.01 AS aud_arch_ok_12,
     abs(calc_nov_valor_neto - ifnull(nov_valor_neto, 0)) <= 0.01 AS aud_arch_ok_13
 FROM rated

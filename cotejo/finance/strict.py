@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from cotejo.functions.calendar import days_covered
 from cotejo.operators.asof import asof_join
-from cotejo.plans.amounts import AMOUNT_INPUTS, RATE, RECONCILED_COLUMNS, reconcile
+from cotejo.plans.amounts import AMOUNT_INPUTS, RATE, RECONCILED_COLUMNS, as_reported, reconcile
 from cotejo.plans.evidence import line_evidence
 from cotejo.plans.layout import LINE_ID, PERIOD, USER, VERDICT
 from cotejo.plans.lines import stored_lines
-from cotejo.plans.members import Members, normalize_updates
+from cotejo.plans.members import Members, named_updates
 from cotejo.plans.verdicts import is_ok, with_verdict
 from cotejo.sources.tables import scan_staged_lines
 
@@ -34,7 +34,7 @@ def reconcile_as_of(lines: DataFrame, updates: DataFrame) -> DataFrame:
     """
     rates = updates.groupBy(USER, "fecha_novedad").agg(F.max(RATE).alias(RATE))
     rated = asof_join(lines, rates, [USER], "nov_fec_fin_periodo", "fecha_novedad")
-    return reconcile(rated).select(*LINE_ID, USER, "fecha_novedad", *RECONCILED_COLUMNS)
+    return as_reported(reconcile(rated)).select(*LINE_ID, USER, "fecha_novedad", *RECONCILED_COLUMNS)
 
 
 def reconcile_days(lines: DataFrame, updates: DataFrame, day_tolerance: int = 0) -> DataFrame:
@@ -65,7 +65,7 @@ def asof_amount_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     A line with no update by then is reconciled without tax.
     """
     lines = stored_lines(scan_staged_lines(spark, data_dir), *LINE_ID, USER, *AMOUNT_INPUTS, "nov_fec_fin_periodo")
-    return reconcile_as_of(lines, normalize_updates(spark, data_dir))
+    return reconcile_as_of(lines, named_updates(spark, data_dir))
 
 
 def day_count_reconciliation(spark: SparkSession, data_dir: str, day_tolerance: int = 0) -> DataFrame:
@@ -74,4 +74,4 @@ def day_count_reconciliation(spark: SparkSession, data_dir: str, day_tolerance:
     A check is null when either of its two numbers is unknown.
     """
     lines = stored_lines(scan_staged_lines(spark, data_dir), *LINE_ID, USER, "nov_dias_cobrados", *PERIOD)
-    return reconcile_days(lines, normalize_updates(spark, data_dir), day_tolerance)
+    return reconcile_days(lines, named_updates(spark, data_dir), day_tolerance)

@@ -8,7 +8,7 @@ from cotejo.operators.joins import lookup
 from cotejo.plans.amounts import RATE
 from cotejo.plans.layout import USER
 from cotejo.plans.lines import stored_lines, typed_lines
-from cotejo.plans.members import normalize_updates
+from cotejo.plans.members import named_updates
 from cotejo.plans.verdicts import is_ok, judged_lines, with_verdict
 from cotejo.sources.scratch import scratch_folder
 from cotejo.sources.stored import Layout, StoredTable
@@ -94,7 +94,7 @@ def billing_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     Updates can give a line several nets, so the recomputed total has a low and a high end. `total_level`
     tells subtotals from groups whose month or type is missing.
     """
-    return control_totals(stored_lines(scan_staged_lines(spark, data_dir)), normalize_updates(spark, data_dir))
+    return control_totals(stored_lines(scan_staged_lines(spark, data_dir)), named_updates(spark, data_dir))
 
 
 def approx_distinct_members(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

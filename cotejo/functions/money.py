@@ -11,7 +11,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-MONEY = DecimalType(26, 2)
+# Holds the net of the largest readable days, premium and discount at the highest rate.
+MONEY = DecimalType(28, 2)
+# The amount columns of the published reports.
+REPORTED_MONEY = DecimalType(26, 2)
+SHARE = DecimalType(7, 6)
 TOTAL = DecimalType(38, 6)
 TOTAL_IN_CENTS = DecimalType(38, 2)
 CENT = Decimal("0.01")
@@ -22,8 +26,13 @@ def or_zero(amount: Column | str) -> Column:
 
 
 def to_cents(amount: Column) -> Column:
-    """Round to two places, ties away from zero. Beyond 24 digits this is null, so one absurd line stops no job."""
-    return F.round(amount, 2).try_cast(MONEY)
+    """Round to two places, ties away from zero."""
+    return F.round(amount, 2).cast(MONEY)
+
+
+def to_reported(amount: Column) -> Column:
+    """For a last select only: the amount as a report shows it, which is null beyond 24 integer digits."""
+    return amount.try_cast(REPORTED_MONEY)
 
 
 def effective_rate(percent: Column | str) -> Column:
@@ -33,7 +42,7 @@ def effective_rate(percent: Column | str) -> Column:
 
 def percent_of(amount: Column, percent: Column | str) -> Column:
     """The unrounded share of `amount` at the effective rate."""
-    return effective_rate(percent) * F.lit(CENT) * amount
+    return (effective_rate(percent) * F.lit(CENT)).cast(SHARE) * amount
 
 
 def gross_amount(days: Column | str, daily_premium: Column | str) -> Column:

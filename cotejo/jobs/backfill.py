@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cotejo.plans.amounts import as_reported
 from cotejo.plans.lines import readable, stored_candidates, unreadable
 from cotejo.plans.loads import load_ids
 from cotejo.plans.members import Members
@@ -34,4 +35,4 @@ def audit_all_loads(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """Audit every load into a stored report, sending unreadable lines to quarantine instead of failing."""
     tables = AuditTables(spark, out_dir or scratch_folder(spark))
     tables.audit(scan_staged_lines(spark, data_dir), Members.scan(spark, data_dir))
-    return tables.report.read()
+    return as_reported(tables.report.read())

@@ -1,5 +1,7 @@
-SELECT COLUMNS('^(tit_.*|ben_tipo_id|ben_id|nov_.*|cod_usuario|ser_.*)$'),
-    load_id, linea, anio, mes, cnt_duplicados, COLUMNS('^calc_'), COLUMNS('^aud_arch_'),
-    mv_encontrado, mv_dias_laborados, mv_iva_pct, tipo_novedad_diaria, fecha_novedad, justificacion,
-    COLUMNS('_cross$'), aud_mv_ok_doc_ben, estado_validacion_manual
-FROM audited_rows
+SELECT * REPLACE (
+    TRY_CAST(calc_nov_valor_prorrateo AS DECIMAL(26, 2)) AS calc_nov_valor_prorrateo,
+    TRY_CAST(calc_nov_valor_con_dcto AS DECIMAL(26, 2)) AS calc_nov_valor_con_dcto,
+    TRY_CAST(calc_nov_iva AS DECIMAL(26, 2)) AS calc_nov_iva,
+    TRY_CAST(calc_nov_valor_neto AS DECIMAL(26, 2)) AS calc_nov_valor_neto
+)
+FROM stored_report

@@ -8,7 +8,7 @@ from cotejo.operators.rules import required
 from cotejo.plans.amounts import RATE
 from cotejo.plans.layout import USER
 from cotejo.plans.lines import typed_lines
-from cotejo.plans.members import UPDATE_DOCUMENT, Members, normalize_updates
+from cotejo.plans.members import UPDATE_DOCUMENT, Members, named_updates
 
 # What should not change for a user within one billing year.
 STABLE_FIELDS = ("tit_id", "ben_id", "nov_grupo_etario", "ser_dpto")
@@ -85,7 +85,7 @@ def update_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
     `extra_report_rows` is how many more rows than lines the user has in the reports.
     """
-    return repeated_updates(typed_lines(spark, data_dir), normalize_updates(spark, data_dir))
+    return repeated_updates(typed_lines(spark, data_dir), named_updates(spark, data_dir))
 
 
 def source_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@ WITH RECURSIVE observed AS (
     FROM (
         SELECT cod_usuario, [ben_tipo_id, ben_id] AS document FROM typed_lines
         UNION
-        SELECT cod_usuario, [ben_tipo_id_mv, ben_id_mv] FROM normalize_updates
+        SELECT cod_usuario, [ben_tipo_id_mv, ben_id_mv] FROM named_updates
         UNION
         SELECT cod_usuario, [ben_tipo_id_base, ben_id_base] FROM roster_lines
     )

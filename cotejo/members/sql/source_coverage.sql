@@ -6,6 +6,6 @@ SELECT cod_usuario, ifnull(lines, 0) AS line_count, ifnull(updates, 0) AS update
         ELSE if(in_roster, 'roster_only', 'unknown')
     END AS coverage
 FROM (SELECT cod_usuario, count(*) AS lines, sum(nov_valor_neto) AS net FROM typed_lines GROUP BY ALL)
-FULL JOIN (SELECT cod_usuario, count(*) AS updates FROM normalize_updates GROUP BY ALL) USING (cod_usuario)
+FULL JOIN (SELECT cod_usuario, count(*) AS updates FROM named_updates GROUP BY ALL) USING (cod_usuario)
 FULL JOIN baseline_roster USING (cod_usuario)
 WHERE cod_usuario IS NOT NULL

@@ -4,7 +4,7 @@ FROM (
         count(DISTINCT [ben_tipo_id_mv, ben_id_mv]) FILTER ((ben_tipo_id_mv || ben_id_mv) IS NOT NULL)
             AS document_count,
         (SELECT count(*) FROM typed_lines l WHERE l.cod_usuario = u.cod_usuario) AS line_count
-    FROM normalize_updates u
+    FROM named_updates u
     GROUP BY cod_usuario
 )
 WHERE update_count > 1

@@ -16,7 +16,7 @@ from cotejo.operators.ordered import OrderedGroups
 from cotejo.plans.amounts import TAX, at_each_rate
 from cotejo.plans.layout import LINE_ID, PERIOD, USER
 from cotejo.plans.lines import stored_lines
-from cotejo.plans.members import normalize_updates
+from cotejo.plans.members import named_updates
 from cotejo.plans.verdicts import is_ok, with_verdict
 from cotejo.sources.scratch import ROW_ID, materialize
 from cotejo.sources.tables import scan_staged_lines
@@ -91,4 +91,4 @@ def line_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
     `oddest_aspect` and `oddest_value` say what contributed most to a line's score.
     """
-    return score_anomalies(stored_lines(scan_staged_lines(spark, data_dir)), normalize_updates(spark, data_dir))
+    return score_anomalies(stored_lines(scan_staged_lines(spark, data_dir)), named_updates(spark, data_dir))

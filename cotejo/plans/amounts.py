@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 
 from cotejo.functions import money
 from cotejo.operators.extract import Kind
-from cotejo.operators.joins import lookup
+from cotejo.operators.joins import fan_out
 from cotejo.operators.rules import all_of
 from cotejo.plans.layout import LINE_ID, USER, columns_of
 from cotejo.plans.lines import typed_lines
-from cotejo.plans.members import normalize_updates, with_updates
+from cotejo.plans.members import named_updates, with_updates
+from cotejo.sources.scratch import materialize
 
 DEFAULT_TOLERANCE = money.CENT
 RATE = "mv_iva_pct"
@@ -64,23 +65,33 @@ def reconcile(rows: DataFrame, tolerance: Column | Decimal = DEFAULT_TOLERANCE)
     return with_flags(with_recomputed(rows), tolerance)
 
 
+def reconcile_untaxed(lines: DataFrame) -> DataFrame:
+    """Lines reconciled as if their user had no update, which leaves the gross and discounted amounts as they are."""
+    return reconcile(lines.withColumn(RATE, F.lit(None).cast("decimal(7,4)")))
+
+
+def as_reported(rows: DataFrame) -> DataFrame:
+    """Fit the recomputed amounts to the columns of a report. Flags, sums and stored tables have them in full."""
+    return rows.withColumns({name: money.to_reported(F.col(name)) for name in RECOMPUTED_COLUMNS})
+
+
 def is_reconciled() -> Column:
     return all_of(F.col(flag) for flag in FLAG_COLUMNS)
 
 
 def user_rates(updates: DataFrame, *measures: Column) -> DataFrame:
-    """Each user's distinct effective tax rates, with the `update_count` that each stands for.
+    """A stored table of each user's distinct effective tax rates, with the `update_count` that each stands for.
 
-    Amounts depend on an update only through its rate, and rates are few. Summaries join these rows
-    instead of the updates, so a user with many lines and many updates does not multiply them.
+    Amounts depend on an update only through its rate, and rates are usually few. Summaries join these
+    rows instead of the updates, so a user with many lines and many updates does not multiply them.
     """
     rate = money.effective_rate(RATE).alias(RATE)
-    return updates.groupBy(USER, rate).agg(F.count("*").alias("update_count"), *measures)
+    return materialize(updates.groupBy(USER, rate).agg(F.count("*").alias("update_count"), *measures))
 
 
 def at_each_rate(lines: DataFrame, updates: DataFrame, like: DataFrame | None = None) -> DataFrame:
     """Lines reconciled at each rate of their user; `weight` is the number of report rows a row stands for."""
-    rated = lookup(lines, user_rates(updates), [USER], like=like, store=like is None)
+    rated = fan_out(lines, user_rates(updates), [USER], like=like, store=like is None)
     return reconcile(rated.withColumn("weight", F.coalesce("update_count", F.lit(1))))
 
 
@@ -91,5 +102,5 @@ def reconciled_matches(lines: DataFrame, updates: DataFrame) -> DataFrame:
 
 def amount_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gross, discounted, tax and net recomputed per line and update, and whether the declared ones agree."""
-    rows = reconciled_matches(typed_lines(spark, data_dir), normalize_updates(spark, data_dir))
+    rows = reconciled_matches(typed_lines(spark, data_dir), named_updates(spark, data_dir))
     return rows.select(*LINE_ID, USER, *RECONCILED_COLUMNS)

@@ -54,7 +54,7 @@ def line_evidence(lines: DataFrame, members: Members, *keep: str, like: DataFram
     - `both_ok`: whether a single row does both.
     """
     shapes = (F.bool_or(_has_shape(shape)).alias(_shape_column(shape)) for shape in _SHAPES)
-    rated = KeyJoins(lines, [USER], like).lookup(members.roster()).lookup(user_rates(members.updates, *shapes))
+    rated = KeyJoins(lines, [USER], like).lookup(members.roster()).fan_out(user_rates(members.updates, *shapes))
     probes = reconcile(rated.rows()).select(
         *dict.fromkeys([ROW_ID, *keep, USER, RATE, "update_count"]),
         is_reconciled().alias("amounts_ok"),

@@ -23,8 +23,7 @@ MATCHED = "mv_encontrado"
 IDENTITY_FLAG = "aud_mv_ok_doc_ben"
 
 
-def clean_updates(updates: DataFrame) -> DataFrame:
-    """Member updates under the report's column names, with the user code and the document cleaned."""
+def _normalized(updates: DataFrame) -> DataFrame:
     return updates.select(
         clean("codigo").alias(USER),
         clean("cod_tip_id_ben").alias("ben_tipo_id_mv"),
@@ -34,14 +33,23 @@ def clean_updates(updates: DataFrame) -> DataFrame:
         F.col("tipo_novedad").alias("tipo_novedad_diaria"),
         "fecha_novedad",
         "justificacion",
-    ).where(F.isnotnull(USER))
+    )
 
 
-def normalize_updates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The member updates that name a user, cleaned and renamed as the audit uses them."""
+def clean_updates(updates: DataFrame) -> DataFrame:
+    """The updates that name a user, under the report's column names, with the user code and the document cleaned."""
+    return _normalized(updates).where(F.isnotnull(USER))
+
+
+def named_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_updates(scan_updates(spark, data_dir))
 
 
+def normalize_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every member update, cleaned and renamed as the audit uses it. A blank user code is null and matches no line."""
+    return _normalized(scan_updates(spark, data_dir))
+
+
 @dataclass(frozen=True)
 class Members:
     """The two sources that lines are checked against: cleaned updates and the lines of active rosters."""
@@ -104,7 +112,7 @@ def with_members(lines: DataFrame, members: Members, like: DataFrame | None = No
 def update_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every typed line beside each update of its user; lines without one are kept and flagged."""
     lines = typed_lines(spark, data_dir).select(*LINE_ID, USER)
-    matched = with_updates(lines, normalize_updates(spark, data_dir))
+    matched = with_updates(lines, named_updates(spark, data_dir))
     return matched.select(*LINE_ID, USER, MATCHED, *UPDATE_COLUMNS, *UPDATE_DOCUMENT)
 
 

@@ -9,7 +9,7 @@ from cotejo.operators.extract import READABLE
 from cotejo.operators.groups import explode_range
 from cotejo.operators.joins import lookup
 from cotejo.operators.ordered import OrderedGroups
-from cotejo.plans.amounts import DEFAULT_TOLERANCE, FLAG_COLUMNS, RECOMPUTED_COLUMNS, reconcile
+from cotejo.plans.amounts import DEFAULT_TOLERANCE, FLAG_COLUMNS, RECOMPUTED_COLUMNS, as_reported, reconcile
 from cotejo.plans.layout import FIELD_COLUMNS, LINE_COLUMNS, LINE_ID, USER, VERDICT
 from cotejo.plans.lines import candidate_lines, stored_lines
 from cotejo.plans.members import (
@@ -18,7 +18,7 @@ from cotejo.plans.members import (
     TRUSTED_DOCUMENT,
     UPDATE_COLUMNS,
     Members,
-    normalize_updates,
+    named_updates,
     with_members,
 )
 from cotejo.plans.verdicts import with_verdict
@@ -59,7 +59,7 @@ def audited_rows(lines: DataFrame, members: Members, tolerance: Decimal = DEFAUL
 
 def in_report_order(rows: DataFrame, *leading: str) -> DataFrame:
     """Sort audited rows. The row id comes last, so that a mass of copies is still divided among tasks."""
-    return rows.orderBy(*leading, *report_order(), ROW_ID).select(*REPORT_COLUMNS)
+    return as_reported(rows.orderBy(*leading, *report_order(), ROW_ID).select(*REPORT_COLUMNS))
 
 
 def audit_load(
@@ -103,4 +103,4 @@ def report_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     Positions run from 1 within each load, without gaps.
     """
     lines = stored_lines(scan_staged_lines(spark, data_dir))
-    return number_report_rows(lines, normalize_updates(spark, data_dir))
+    return number_report_rows(lines, named_updates(spark, data_dir))

@@ -14,9 +14,11 @@ def agreement_per_rule(judged: DataFrame, reviews: DataFrame) -> DataFrame:
     """Count decisions under each rule that their line breaks, or under `OK`.
 
     Decisions on a line number that several lines share are left out, as it is unknown which they mean.
+    So are reviews whose mark is neither 0 nor 1.
     """
     single = judged.groupBy(*LINE_ID).agg(F.count("*").alias("lines"), F.min("failed_rules").alias("failed_rules"))
-    decided = reviews.groupBy(*LINE_ID).agg(F.count("*").alias("decisions"), F.sum("rechazada").alias("rejections"))
+    decided = reviews.where(F.col("rechazada").isin(0, 1)).groupBy(*LINE_ID)
+    decided = decided.agg(F.count("*").alias("decisions"), F.sum("rechazada").alias("rejections"))
     codes = F.split(F.when(F.col("failed_rules") == "", OK).otherwise(F.col("failed_rules")), ",")
     return (
         single.where(F.col("lines") == 1)

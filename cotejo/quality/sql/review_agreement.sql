@@ -3,5 +3,6 @@ FROM (
     SELECT rechazada, unnest(if(accepted, ['OK'], broken)) AS rule_code
     FROM line_reviews
     JOIN (FROM judged_lines QUALIFY count(*) OVER (PARTITION BY load_id, linea) = 1) USING (load_id, linea)
+    WHERE rechazada IN (0, 1)
 )
 GROUP BY ALL

@@ -15,21 +15,26 @@ from cotejo.plans.amounts import (
     STAGES,
     TAX,
     Stage,
+    reconcile_untaxed,
     reconciled_matches,
     with_flags,
 )
 from cotejo.plans.layout import LINE_ID
 from cotejo.plans.lines import typed_lines
-from cotejo.plans.members import normalize_updates
+from cotejo.plans.members import named_updates
 from cotejo.steps.selecting import run_parameters
 
 
 def _reconciled(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reconciled_matches(typed_lines(spark, data_dir), normalize_updates(spark, data_dir))
+    return reconciled_matches(typed_lines(spark, data_dir), named_updates(spark, data_dir))
 
 
-def _compared(spark: SparkSession, data_dir: str, stage: Stage) -> DataFrame:
-    return _reconciled(spark, data_dir).select(*LINE_ID, stage.declared, stage.recomputed, stage.flag)
+def _untaxed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reconcile_untaxed(typed_lines(spark, data_dir))
+
+
+def _compared(rows: DataFrame, stage: Stage) -> DataFrame:
+    return rows.select(*LINE_ID, stage.declared, stage.recomputed, stage.flag)
 
 
 def numbers_with_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,13 +76,13 @@ def flags_at_strictest_tolerance(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def recompute_prorated(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Days, daily premium and the gross amount they give, for every report row."""
-    return _reconciled(spark, data_dir).select(*LINE_ID, "nov_dias_cobrados", "nov_valor_prima_dia", GROSS.recomputed)
+    """Days, daily premium and the gross amount they give, for every line."""
+    return _untaxed(spark, data_dir).select(*LINE_ID, "nov_dias_cobrados", "nov_valor_prima_dia", GROSS.recomputed)
 
 
 def recompute_discounted(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recomputed gross, discount and the discounted amount they give, for every report row."""
-    return _reconciled(spark, data_dir).select(*LINE_ID, GROSS.recomputed, "nov_descuento", DISCOUNTED.recomputed)
+    """Recomputed gross, discount and the discounted amount they give, for every line."""
+    return _untaxed(spark, data_dir).select(*LINE_ID, GROSS.recomputed, "nov_descuento", DISCOUNTED.recomputed)
 
 
 def recompute_tax(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,20 +96,20 @@ def recompute_net(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reconcile_prorated(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The declared and the recomputed gross amount of every report row, and whether they agree."""
-    return _compared(spark, data_dir, GROSS)
+    """The declared and the recomputed gross amount of every line, and whether they agree."""
+    return _compared(_untaxed(spark, data_dir), GROSS)
 
 
 def reconcile_discounted(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The declared and the recomputed discounted amount of every report row, and whether they agree."""
-    return _compared(spark, data_dir, DISCOUNTED)
+    """The declared and the recomputed discounted amount of every line, and whether they agree."""
+    return _compared(_untaxed(spark, data_dir), DISCOUNTED)
 
 
 def reconcile_tax(spark: SparkSession, data_dir: str) -> DataFrame:
     """The declared and the recomputed tax of every report row, and whether they agree."""
-    return _compared(spark, data_dir, TAX)
+    return _compared(_reconciled(spark, data_dir), TAX)
 
 
 def reconcile_net(spark: SparkSession, data_dir: str) -> DataFrame:
     """The declared and the recomputed net amount of every report row, and whether they agree."""
-    return _compared(spark, data_dir, NET)
+    return _compared(_reconciled(spark, data_dir), NET)

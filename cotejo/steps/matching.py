@@ -14,7 +14,7 @@ from cotejo.plans.members import (
     UPDATE_DOCUMENT,
     Members,
     identity_crosscheck,
-    normalize_updates,
+    named_updates,
     update_matches,
     with_members,
 )
@@ -48,7 +48,7 @@ def lookup_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flag_update_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line once, with 1 if its user has an update and otherwise 0; the roster does not count."""
-    updated = normalize_updates(spark, data_dir).select(USER, F.lit(1).alias(MATCHED)).distinct()
+    updated = named_updates(spark, data_dir).select(USER, F.lit(1).alias(MATCHED)).distinct()
     flagged = lookup(_billed_users(spark, data_dir), updated, [USER], store=True).fillna({MATCHED: 0})
     return flagged.select(*LINE_ID, USER, MATCHED)
 

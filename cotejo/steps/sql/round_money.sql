@@ -1 +1 @@
-SELECT load_id, linea, round(COLUMNS('prorrateo|con_dcto|iva|neto'), 2)::DECIMAL(26, 2) FROM typed_lines
+SELECT load_id, linea, round(COLUMNS('prorrateo|con_dcto|iva|neto'), 2)::DECIMAL(28, 2) FROM typed_lines

@@ -5,37 +5,41 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from cotejo.jobs.corrections import is_usable
+from cotejo.operators.groups import first_per_key
 from cotejo.plans.layout import LINE_ID
-from cotejo.sources.stored import StoredTable, by_id_range
-from cotejo.streaming.feeds import arrivals, drain, first_arrivals, for_each_batch
+from cotejo.sources.stored import ResolvedTable, by_id_range
+from cotejo.streaming.feeds import arrivals, drain, for_each_batch
 
 # The first two decide which correction wins.
 _STATE = ("fecha_correccion", "correction_id", "accion", "valor", "estado")
 
 
-def _latest_with_count(corrections: DataFrame) -> DataFrame:
-    latest = corrections.groupBy(*LINE_ID).agg(
-        F.max(F.struct(*_STATE)).alias("state"), F.sum("correction_count").alias("correction_count")
-    )
-    return latest.select(*LINE_ID, "state.*", "correction_count")
+def _once_each(corrections: DataFrame) -> DataFrame:
+    return first_per_key(corrections, [*LINE_ID, "correction_id"], ["fecha_correccion"])
 
 
 class LiveCorrections:
-    """A deletion stays as a row, so that an older replacement arriving later cannot revive the line.
+    """Appends each batch's corrections to a table, which is the job's only state, and picks the winners on reading.
 
-    The stream's state holds only the correction ids seen; payloads live in the stored table.
+    A deletion stays as a row, so that an older replacement arriving later cannot revive the line. Superseded
+    corrections stay too, so that one delivered again is not counted twice.
     """
 
     def __init__(self, spark: SparkSession, out_dir: str):
-        self.states = StoredTable(spark, f"{out_dir}/line_states", by_id_range("load_id"))
+        self.received = ResolvedTable(spark, f"{out_dir}/received", by_id_range("load_id"), _once_each)
         self._out_dir = out_dir
 
     def writer(self, corrections: DataFrame) -> DataStreamWriter:
-        fresh = first_arrivals(corrections.where(is_usable()), ["correction_id"])
-        return for_each_batch(fresh, self._apply, self._out_dir)
+        return for_each_batch(corrections.where(is_usable()), self._apply, self._out_dir)
 
-    def _apply(self, fresh: DataFrame, batch_id: int) -> None:
-        self.states.merge(fresh.withColumn("correction_count", F.lit(1)), _latest_with_count, batch_id)
+    def line_states(self) -> DataFrame:
+        """Each corrected line's winning correction, and how many it has had."""
+        per_line = self.received.read().groupBy(*LINE_ID)
+        latest = per_line.agg(F.max(F.struct(*_STATE)).alias("state"), F.count("*").alias("correction_count"))
+        return latest.select(*LINE_ID, "state.*", "correction_count")
+
+    def _apply(self, corrections: DataFrame, batch_id: int) -> None:
+        self.received.append(_once_each(corrections), batch_id)
 
 
 def stream_line_corrections(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -43,4 +47,4 @@ def stream_line_corrections(spark: SparkSession, data_dir: str, out_dir: str | N
     corrections, out_dir = arrivals(spark, data_dir, "line_corrections", out_dir)
     live = LiveCorrections(spark, out_dir)
     drain(live.writer(corrections))
-    return live.states.read().drop("fecha_correccion")
+    return live.line_states().drop("fecha_correccion")

@@ -4,52 +4,51 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from cotejo.operators.joins import fan_out, lookup
-from cotejo.plans.amounts import AMOUNT_INPUTS, RATE, RECONCILED_COLUMNS, reconcile
+from cotejo.operators.joins import fan_out, lookup, prefilter
+from cotejo.plans.amounts import AMOUNT_INPUTS, RATE, RECONCILED_COLUMNS, as_reported, reconcile, reconcile_untaxed
 from cotejo.plans.layout import LINE_ID, USER
 from cotejo.plans.lines import typed_lines
 from cotejo.plans.members import MATCHED, clean_updates
-from cotejo.sources.stored import Layout, StoredTable, by_hash
+from cotejo.sources.stored import ResolvedTable, StoredTable, by_hash
 from cotejo.streaming.feeds import arrivals, drain, for_each_batch
 
 BY_USER = by_hash(USER)
 
-# Matched rows never change again, so they get partitions of their own, which are only appended to.
-# A batch rewrites nothing but unmatched rows, and those dwindle.
-BY_USER_AND_MATCH = Layout(lambda buckets: 2 * BY_USER.partition(buckets) + F.col(MATCHED), USER)
 
+def _marked(reconciled: DataFrame, matched: int) -> DataFrame:
+    return reconciled.select(*LINE_ID, USER, F.lit(matched).alias(MATCHED), *RECONCILED_COLUMNS)
 
-def _reconciled(rows: DataFrame, matched: int) -> DataFrame:
-    return reconcile(rows).select(*LINE_ID, USER, F.lit(matched).alias(MATCHED), *RECONCILED_COLUMNS)
+
+def _without_replaced(rows: DataFrame) -> DataFrame:
+    """An update matches all lines of its user at once, so any matched row replaces that user's unmatched ones."""
+    matched, unmatched = rows.where(F.col(MATCHED) == 1), rows.where(F.col(MATCHED) == 0)
+    return matched.unionByName(lookup(unmatched, matched.select(USER).distinct(), [USER], "left_anti"))
 
 
 class LiveReconciliation:
-    """A line's first update replaces its unmatched row, and each further one adds a row."""
+    """A line's first update replaces its unmatched row, and each further one adds a row.
+
+    A batch writes nothing but its own matched rows.
+    """
 
     def __init__(self, spark: SparkSession, out_dir: str):
         self.lines = StoredTable(spark, f"{out_dir}/lines", BY_USER)
-        self.reconciliation = StoredTable(spark, f"{out_dir}/reconciliation", BY_USER_AND_MATCH)
+        self.reconciliation = ResolvedTable(spark, f"{out_dir}/reconciliation", BY_USER, _without_replaced)
         self._out_dir = out_dir
 
     def start_from(self, lines: DataFrame) -> None:
         """Store the typed lines, all unmatched, unless an earlier start has done so."""
         if not self.reconciliation.exists():
             self.lines.overwrite(lines.select(*LINE_ID, USER, *AMOUNT_INPUTS))
-            unrated = self.lines.read().withColumn(RATE, F.lit(None).cast("decimal(7,4)"))
-            self.reconciliation.overwrite(_reconciled(unrated, matched=0))
+            self.reconciliation.overwrite(_marked(reconcile_untaxed(self.lines.read()), matched=0))
 
     def writer(self, updates: DataFrame) -> DataStreamWriter:
         return for_each_batch(clean_updates(updates).select(USER, RATE), self._apply, self._out_dir)
 
     def _apply(self, updates: DataFrame, batch_id: int) -> None:
-        table = self.reconciliation
-        if table.has_batch(batch_id):
-            return
-        users = updates.select(USER).distinct()
-        matched = fan_out(self.lines.read_around(updates), updates, [USER], "inner")
-        outdated = table.partitions_of(updates.withColumn(MATCHED, F.lit(0)))
-        waiting = lookup(table.read(outdated), users, [USER], "left_anti")
-        table.commit(table.draft(_reconciled(matched, matched=1).unionByName(waiting)), outdated, batch_id)
+        if not self.reconciliation.has_batch(batch_id):
+            matched = fan_out(prefilter(self.lines.read_around(updates), updates, [USER]), updates, [USER], "inner")
+            self.reconciliation.append(_marked(reconcile(matched), matched=1), batch_id)
 
 
 def stream_update_reconciliation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -58,4 +57,4 @@ def stream_update_reconciliation(spark: SparkSession, data_dir: str, out_dir: st
     live = LiveReconciliation(spark, out_dir)
     live.start_from(typed_lines(spark, data_dir))
     drain(live.writer(updates))
-    return live.reconciliation.read()
+    return as_reported(live.reconciliation.read())

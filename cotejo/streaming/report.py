@@ -6,6 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from cotejo.jobs.backfill import AuditTables
 from cotejo.operators.joins import lookup, prefilter
+from cotejo.plans.amounts import as_reported
 from cotejo.plans.layout import NO_OK, VERDICT
 from cotejo.plans.lines import candidate_lines, readable, unreadable, without_read_payloads
 from cotejo.plans.members import Members
@@ -16,7 +17,7 @@ from cotejo.streaming.feeds import arrivals, drain, for_each_batch
 
 
 class LiveReport:
-    """Appends each batch's report rows, and rewrites only partitions where an earlier row gains a duplicate.
+    """Appends each batch's report rows, and rewrites only the files where an earlier row gains a duplicate.
 
     The stored counts are the job's only state, so no line is ever too late. Lines are checked against
     the members as they were when the job started.
@@ -39,11 +40,11 @@ class LiveReport:
         rows, outdated = audited_rows(lines, self._members).select(*REPORT_COLUMNS), []
         if report.exists():
             grown = materialize(self._grown_groups(lines))
-            outdated = report.partitions_of(grown)
-            earlier = report.read(outdated)
+            outdated = report.files_holding(grown.select(*DUPLICATE_KEY))
+            earlier = report.read_files(outdated)
             like = lines.unionByName(earlier.select(lines.columns))
             rows = _recount(lookup(rows.unionByName(earlier), grown, DUPLICATE_KEY, like=like))
-        report.commit(report.draft(rows), outdated, batch_id)
+        report.commit(report.draft(rows), (), batch_id, outdated)
 
     def _grown_groups(self, lines: DataFrame) -> DataFrame:
         """The keys that have both stored and new lines, with their new `group_size`."""
@@ -66,4 +67,4 @@ def stream_audit_report(spark: SparkSession, data_dir: str, out_dir: str | None
     staged, out_dir = arrivals(spark, data_dir, "load_fields", out_dir)
     live = LiveReport(spark, out_dir, Members.scan(spark, data_dir))
     drain(live.writer(staged))
-    return live.tables.report.read()
+    return as_reported(live.tables.report.read())

@@ -7,16 +7,16 @@ from cotejo.plans.layout import USER
 from cotejo.plans.loads import of_loads, roster_loads
 from cotejo.plans.roster import ROSTER_COLUMNS, newest_per_user, roster_entries
 from cotejo.sources.scratch import materialize
-from cotejo.sources.stored import StoredTable, by_hash
+from cotejo.sources.stored import ResolvedTable, by_hash
 from cotejo.sources.tables import scan_load_catalog
 from cotejo.streaming.feeds import arrivals, drain, for_each_batch
 
 
 class LiveRoster:
-    """Each stored row keeps its load and line, so a late line from an older load loses to it."""
+    """Appends each batch's newest lines. A row keeps its load and line, so a late one from an older load loses."""
 
     def __init__(self, spark: SparkSession, out_dir: str, loads: DataFrame):
-        self.roster = StoredTable(spark, f"{out_dir}/roster", by_hash(USER))
+        self.roster = ResolvedTable(spark, f"{out_dir}/roster", by_hash(USER), newest_per_user)
         self._out_dir = out_dir
         self._roster_loads = materialize(roster_loads(loads))
 
@@ -25,7 +25,7 @@ class LiveRoster:
 
     def _apply(self, entries: DataFrame, batch_id: int) -> None:
         lines = of_loads(entries, self._roster_loads).select(*ROSTER_COLUMNS)
-        self.roster.merge(lines, newest_per_user, batch_id)
+        self.roster.append(newest_per_user(lines), batch_id)
 
 
 def stream_baseline_roster(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

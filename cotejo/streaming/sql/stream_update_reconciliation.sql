@@ -1,2 +1,3 @@
-SELECT load_id, linea, cod_usuario, mv_encontrado, mv_iva_pct, COLUMNS('^calc_'), COLUMNS('^aud_arch_')
+SELECT load_id, linea, cod_usuario, mv_encontrado, mv_iva_pct,
+    TRY_CAST(COLUMNS('^calc_') AS DECIMAL(26, 2)), COLUMNS('^aud_arch_')
 FROM audited_rows

@@ -49,8 +49,9 @@ def test_amounts_equal_unlimited_precision_over_the_whole_range(spark):
 
     expected = {}
     with localcontext(prec=80):
-        for _ in range(2000):
-            days, premium, discount, rate = inputs = number(16, 6), number(18, 6), number(18, 6), number(7, 4)
+        largest = numbers("999999999999.999999 " * 3 + "999.9999")
+        for inputs in [largest, *((number(18, 6), number(18, 6), number(18, 6), number(7, 4)) for _ in range(2000))]:
+            days, premium, discount, rate = inputs
             gross = cents(days * premium)
             discounted = cents(gross + discount)
             tax = cents(discounted * abs(rate) / 100)

@@ -18,6 +18,7 @@ from cotejo.jobs.publish import Publication, UnbalancedPublication
 from cotejo.jobs.rejections import export_rejection_files
 from cotejo.jobs.requests import audit_requested_loads, request_reports
 from cotejo.jobs.uploads import UploadStaging
+from cotejo.plans.amounts import as_reported
 from cotejo.plans.layout import STAGED_COLUMNS, VERDICT
 from cotejo.plans.loads import active_loads, of_loads
 from cotejo.plans.members import Members
@@ -42,7 +43,7 @@ def test_backfill_replaces_loads_instead_of_adding_to_them(spark, awkward, stage
     audit_all_loads(spark, awkward.data_dir, str(tmp_path))
     tables = AuditTables(spark, str(tmp_path))
     tables.audit(staged.where("load_id IN (1, 40000)"), members)
-    assert_same_rows(tables.report.read(), awkward.table("audit_all_loads"))
+    assert_same_rows(tables.report.read(), awkward.table("stored_report"))
     assert_same_rows(tables.quarantine.read(), awkward.table("quarantined_lines"))
 
     others = tables.report.read().where("load_id != 2")
@@ -64,7 +65,7 @@ def test_scheduled_audit_resumes_after_a_stop(spark, awkward, staged, members, t
     assert not audit.run(staged, members)
     assert set(tmp_path.rglob("*")) == written
     assert recorded_files < set(audit.tables.report.read().inputFiles())
-    assert_same_rows(audit.tables.report.read(), awkward.table("audit_all_loads"))
+    assert_same_rows(audit.tables.report.read(), awkward.table("stored_report"))
     assert_same_rows(audit.tables.quarantine.read(), awkward.table("quarantined_lines"))
     ledger = audit.ledger.read()
     assert_same_rows(ledger.drop("run_number"), awkward.table("audit_new_loads").drop_columns("run_number"))
@@ -79,7 +80,7 @@ def test_each_served_request_has_its_own_report(spark, awkward, tmp_path):
     assert {row.request_id for row in reports.read().collect()} == {row.request_id for row in done}
     request = max(done, key=lambda row: row.tolerance_used)
     assert_same_rows(
-        reports.read_where(request_id=request.request_id).drop("request_id"),
+        as_reported(reports.read_where(request_id=request.request_id).drop("request_id")),
         audit_report(spark, awkward.data_dir, request.p_load_id, request.tolerance_used),
     )
 

@@ -9,7 +9,8 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from cotejo.plans.lines import typed_lines
+from cotejo.plans.amounts import as_reported
+from cotejo.plans.lines import parse_lines, typed_lines
 from cotejo.plans.members import Members, normalize_updates
 from cotejo.plans.report import audit_load
 from cotejo.sources.tables import read_table, scan_load_catalog, scan_staged_lines
@@ -20,7 +21,7 @@ from cotejo.streaming.reconciliation import LiveReconciliation
 from cotejo.streaming.report import LiveReport, stream_audit_report
 from cotejo.streaming.roster import LiveRoster, stream_baseline_roster
 from cotejo.streaming.screening import LineScreening, stream_line_screening
-from tests.builders import arrow_table, frame, payload, tuples
+from tests.builders import arrow_table, frame, payload, roster_payload, tuples, update
 from tests.expected import assert_same_rows, bag
 from tests.stops import stopping_before_commit
 
@@ -57,7 +58,7 @@ def deliver(spark, awkward, landing) -> Callable:
 def test_live_report(spark, awkward, deliver, out_dir):
     members = Members.scan(spark, awkward.data_dir)
     live = deliver("load_fields", lambda: LiveReport(spark, out_dir, members), lambda job: job.tables.report)
-    assert_same_rows(live.tables.report.read(), awkward.table("audit_all_loads"))
+    assert_same_rows(live.tables.report.read(), awkward.table("stored_report"))
     assert_same_rows(live.tables.quarantine.read(), awkward.table("quarantined_lines"))
 
 
@@ -79,12 +80,12 @@ def test_live_reconciliation(spark, awkward, deliver, out_dir):
         return job
 
     live = deliver("affiliate_updates", start, lambda job: job.reconciliation)
-    assert_same_rows(live.reconciliation.read(), awkward.table("stream_update_reconciliation"))
+    assert_same_rows(as_reported(live.reconciliation.read()), awkward.table("stream_update_reconciliation"))
 
 
 def test_live_corrections(spark, awkward, deliver, out_dir):
-    live = deliver("line_corrections", lambda: LiveCorrections(spark, out_dir), lambda job: job.states)
-    assert_same_rows(live.states.read().drop("fecha_correccion"), awkward.table("stream_line_corrections"))
+    live = deliver("line_corrections", lambda: LiveCorrections(spark, out_dir), lambda job: job.received)
+    assert_same_rows(live.line_states().drop("fecha_correccion"), awkward.table("stream_line_corrections"))
 
 
 def test_daily_quality(spark, awkward, deliver, out_dir):
@@ -93,6 +94,27 @@ def test_daily_quality(spark, awkward, deliver, out_dir):
     assert_same_rows(quality.days.read(), awkward.table("stream_daily_quality"))
 
 
+@pytest.mark.parametrize("table", ["load_fields", "affiliate_updates", "line_corrections"])
+def test_a_small_batch_writes_no_more_than_its_own_rows(spark, landing, out_dir, table):
+    if table == "load_fields":
+        job = LiveRoster(spark, out_dir, frame(spark, "loads", [(1, "initial_base.csv", 1)]))
+        rows = [(1, n, roster_payload(f"U{n % 300}", "CC", str(n)), 1) for n in range(310)]
+    elif table == "affiliate_updates":
+        job = LiveReconciliation(spark, out_dir)
+        staged = [(1, n, payload(cod_usuario=f"U{n}"), 1) for n in range(600)]
+        job.start_from(parse_lines(frame(spark, "load_fields", staged)))
+        rows = [update(f"U{n}") for n in range(310)]
+    else:
+        job = LiveCorrections(spark, out_dir)
+        rows = [(n, n % 300, 1, "D", None, None, datetime(2024, 1, 1)) for n in range(310)]
+    written = []
+    for number, batch in enumerate([rows[:300], rows[300:]]):
+        pq.write_table(arrow_table(table, batch), landing / f"{number}.parquet")
+        drain(job.writer(watch(spark, str(landing), table)))
+        written.append(sum(pq.read_metadata(path).num_rows for path in Path(out_dir).rglob("*.parquet")))
+    assert written[1] - written[0] == 10
+
+
 def test_a_late_earlier_entry_moves_its_load_and_empties_the_day(spark, landing, out_dir):
     quality = DailyQuality(spark, out_dir, frame(spark, "load_fields", [(1, 1, payload(nov_tipo="?"), 1)]))
     for day in (20, 10):
