@@ -22,6 +22,7 @@ INPUTS = ("nov_grupo_etario", "ser_dpto", "anio", "mes")
 # A median further than this from the first fit, on the log scale, loses weight in proportion.
 USUAL_RESIDUAL = 0.1
 RIDGE = 1e-3
+MAX_ITERATIONS = 30
 
 
 def _tariff_traits() -> Column:
@@ -38,7 +39,7 @@ def train_premium_model(lines: DataFrame) -> PipelineModel:
     )
     if medians.isEmpty():
         return constant_model(None)
-    regression = LinearRegression(weightCol="weight", regParam=RIDGE, solver="normal")
+    regression = LinearRegression(weightCol="weight", regParam=RIDGE, solver="l-bfgs", maxIter=MAX_ITERATIONS)
     first = fit_on_traits(medians, regression)
     trust = USUAL_RESIDUAL / F.greatest(F.abs(F.col("label") - F.col("prediction")), F.lit(USUAL_RESIDUAL))
     reweighted = first.transform(medians).withColumn("weight", F.col("weight") * trust).drop("prediction")

@@ -11,6 +11,7 @@ from cotejo.functions.calendar import days_covered
 from cotejo.functions.shapes import magnitude, text_shape
 from cotejo.models.traits import TRAITS, constant_model, fit_on_traits, is_held_out, save_model, traits
 from cotejo.operators.joins import lookup
+from cotejo.operators.ordered import OrderedGroups
 from cotejo.plans.evidence import line_evidence
 from cotejo.plans.layout import LINE_ID, PERIOD, USER, VERDICT
 from cotejo.plans.lines import stored_lines
@@ -22,7 +23,6 @@ from cotejo.sources.tables import read_table, scan_staged_lines
 LABEL = "rechazada"
 RIDGE = 0.01
 MAX_ITERATIONS = 30
-SCORE_DIGITS = 4
 
 
 def _own_traits() -> Column:
@@ -78,16 +78,13 @@ def with_reject_score(described: DataFrame, model: PipelineModel) -> DataFrame:
 
 
 def area_under_roc(scored: DataFrame, score: Column) -> float | None:
-    """The chance that a rejected row outscores an accepted one, ties counting half.
-
-    Scores lie between 0 and 1 and are rounded, so the counts that are collected have a fixed bound.
-    """
-    steps = scored.groupBy(F.round(score, SCORE_DIGITS)).agg(F.sum(1 - F.col(LABEL)), F.sum(LABEL)).collect()
-    wins = accepted = rejected = 0
-    for _, accepted_here, rejected_here in sorted(steps):
-        wins += rejected_here * (accepted + accepted_here / 2)
-        accepted, rejected = accepted + accepted_here, rejected + rejected_here
-    return wins / (accepted * rejected) if accepted and rejected else None
+    """The chance that a rejected row outscores an accepted one, ties counting half."""
+    accepted, rejected = F.col("accepted"), F.col("rejected")
+    counts = [F.sum(1.0 - F.col(LABEL)).alias("accepted"), F.sum(F.col(LABEL).cast("double")).alias("rejected")]
+    steps = materialize(scored.groupBy(score.alias("score")).agg(*counts))
+    ranked = OrderedGroups(steps, [], ["score"]).running_sum("accepted_so_far", accepted).rows()
+    wins = F.sum(rejected * (F.col("accepted_so_far") - accepted / 2))
+    return ranked.agg(F.try_divide(wins, F.sum(accepted) * F.sum(rejected))).first()[0]
 
 
 def review_rejection_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

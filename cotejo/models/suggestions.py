@@ -9,7 +9,7 @@ import re
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from decimal import ROUND_FLOOR, Context, Decimal
-from itertools import permutations
+from itertools import chain, permutations
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 
 from cotejo.functions.shapes import CHARACTER_CLASSES, text_shape
 from cotejo.operators.extract import Kind
-from cotejo.plans.layout import FIELD_COLUMNS, LINE_COLUMNS, PERIOD, USER, columns_of
+from cotejo.operators.joins import lookup
+from cotejo.operators.ordered import OrderedGroups
+from cotejo.plans.layout import FIELD_COLUMNS, LINE_COLUMNS, columns_of
 from cotejo.plans.lines import typed_lines
 from cotejo.plans.verdicts import accepted_lines
 from cotejo.quality.catalog import CatalogRule, find_violations, read_rules
@@ -26,29 +28,49 @@ from cotejo.sources.tables import SCHEMAS, read_table
 
 MIN_SUPPORT = 0.97
 
-# A list of allowed values or formats names at most this many, each found on at least this share of lines.
-MAX_CHOICES = 12
-MIN_CHOICE_SHARE = 0.005
+# A list of allowed values or formats takes the commonest until they cover this share of a field's texts.
+CHOICE_COVERAGE = 0.995
 
-# Only amounts of money can be compared with each other, and only these combinations could identify a line.
+# Only amounts of money can be compared with each other, and no amount identifies a line.
 COMPARABLE_AMOUNTS = ("nov_valor_prorrateo", "nov_valor_con_dcto", "nov_iva", "nov_valor_neto")
-KEY_CANDIDATES = (
-    ("linea",),
-    (USER, "nov_tipo", "anio", "mes"),
-    (USER, *PERIOD),
-    ("ben_tipo_id", "ben_id", "nov_tipo", *PERIOD),
-)
+KEY_FIELDS = ("linea", *columns_of(Kind.TEXT), *columns_of(Kind.DATE))
 
+# Candidate keys are counted by sketches of 2^14 registers, and given the benefit of three standard errors.
+SKETCH_LOG_SIZE = 14
+SKETCH_ERROR = 0.024
 
-def _draft(kind: str, fields: Sequence[str], args: Sequence[str] = (), bound: Decimal | None = None) -> CatalogRule:
-    return CatalogRule("__".join([kind, *fields]), kind, list(fields), list(args), bound)
+
+def _draft(kind: str, fields: Sequence[str], args: Sequence[str] = ()) -> CatalogRule:
+    return CatalogRule("__".join([kind, *fields]), kind, list(fields), list(args))
 
 
 def _structural_drafts() -> Iterator[CatalogRule]:
     yield from (_draft("required", [name]) for name in FIELD_COLUMNS)
     for comparable in (columns_of(Kind.DATE), COMPARABLE_AMOUNTS):
         yield from (_draft("ordered", pair) for pair in permutations(comparable, 2))
-    yield from (_draft("unique", key) for key in KEY_CANDIDATES)
+
+
+def _distinct_counts(lines: DataFrame, keys: Sequence[frozenset[str]]) -> dict[frozenset[str], int]:
+    """How many different values each key has within loads, estimated for all keys in one pass."""
+    hashed = lines.select([F.xxhash64("load_id", name).alias(name) for name in KEY_FIELDS])
+    hashes = ", ".join(f"xxhash64({', '.join(sorted(key))})" for key in keys)
+    sketch = F.hll_sketch_estimate(F.hll_sketch_agg("col", SKETCH_LOG_SIZE))
+    counts = hashed.selectExpr(f"posexplode(array({hashes}))").groupBy("pos").agg(sketch)
+    return {keys[position]: count for position, count in counts.collect()}
+
+
+def _key_drafts(lines: DataFrame, line_count: int) -> Iterator[CatalogRule]:
+    """From each field, grow a key by the field that tells most lines apart, until it tells nearly all apart."""
+    growing, found = _distinct_counts(lines, [frozenset([name]) for name in KEY_FIELDS]), []
+    while growing:
+        found += [key for key, count in growing.items() if count >= (1 - SKETCH_ERROR) * line_count]
+        wider = {key: [key | {name} for name in KEY_FIELDS if name not in key] for key in growing}
+        wider = {key: [one for one in keys if not any(known <= one for known in found)] for key, keys in wider.items()}
+        candidates = list(dict.fromkeys(chain.from_iterable(wider.values())))
+        counts = _distinct_counts(lines, candidates) if candidates else {}
+        best = {key: max(keys, key=counts.get) for key, keys in wider.items() if keys}
+        growing = {one: counts[one] for key, one in best.items() if counts[one] > (1 + SKETCH_ERROR) * growing[key]}
+    return (_draft("unique", [name for name in KEY_FIELDS if name in key]) for key in found)
 
 
 def _bound_drafts(lines: DataFrame) -> Iterator[CatalogRule]:
@@ -57,18 +79,25 @@ def _bound_drafts(lines: DataFrame) -> Iterator[CatalogRule]:
     for name, low in lows.asDict().items():
         if low is not None:
             bound = f"{low.normalize(Context(prec=1, rounding=ROUND_FLOOR)):f}"
-            yield _draft("at_least", [name], [bound], Decimal(bound))
+            yield _draft("at_least", [name], [bound])
 
 
-def _commonest(texts: DataFrame, choice: Column, min_lines: float) -> dict[str, list[Row]]:
-    """Per field, its commonest choices with their `lines` and the `shortest` and `longest` of their texts."""
-    counts = texts.groupBy("field", choice.alias("choice")).agg(
-        F.count("*").alias("lines"), F.min(F.length("text")).alias("shortest"), F.max(F.length("text")).alias("longest")
-    )
-    rank = F.row_number().over(Window.partitionBy("field").orderBy(F.desc("lines"), "choice"))
-    top = counts.where(F.col("lines") >= min_lines).withColumn("rank", rank).where(F.col("rank") <= MAX_CHOICES)
+def _commonest(texts: DataFrame, choice: Column) -> dict[str, list[Row]]:
+    """Per field, the choices that cover it, with their `lines` and the `shortest` and `longest` of their texts.
+
+    A list is a rule only if it is far shorter than the data. A field that takes more choices than three times the
+    square root of its texts, or half as many as it has texts, is open-ended and gets none.
+    """
+    lengths = [F.min(F.length("text")).alias("shortest"), F.max(F.length("text")).alias("longest")]
+    counts = materialize(texts.groupBy("field", choice.alias("choice")).agg(F.count("*").alias("lines"), *lengths))
+    sizes = counts.groupBy("field").agg(F.sum("lines").alias("texts"))
+    ranked = OrderedGroups(counts, ["field"], [F.desc("lines"), "choice"]).running_sum("covered", F.col("lines"))
+    is_needed = F.col("covered") - F.col("lines") < CHOICE_COVERAGE * F.col("texts")
+    needed = materialize(lookup(ranked.rows(), sizes, ["field"], like=counts).where(is_needed))
+    lists = needed.groupBy("field", "texts").count()
+    closed = lists.where(F.col("count") <= F.least(3 * F.sqrt("texts"), F.col("texts") / 2)).select("field")
     by_field = defaultdict(list)
-    for row in sorted(top.collect()):
+    for row in sorted(lookup(needed, closed, ["field"], "left_semi").collect()):
         by_field[row.field].append(row)
     return by_field
 
@@ -84,15 +113,13 @@ def _pattern(shapes: list[Row]) -> str:
     return "|".join(map(spelled, shapes))
 
 
-def _text_drafts(lines: DataFrame, line_count: int) -> Iterator[CatalogRule]:
-    """A list of values where a few cover the field, and otherwise a format."""
+def _text_drafts(lines: DataFrame) -> Iterator[CatalogRule]:
+    """A list of values where one covers the field, and otherwise a format."""
     texts = lines.unpivot([], columns_of(Kind.TEXT), "field", "text").dropna()
-    values = _commonest(texts, F.col("text"), MIN_CHOICE_SHARE * line_count)
-    for name, shapes in _commonest(texts, text_shape(F.col("text")), MIN_CHOICE_SHARE * line_count).items():
-        if sum(row.lines for row in values[name]) >= MIN_SUPPORT * line_count:
-            yield _draft("one_of", [name], [row.choice for row in values[name]])
-        else:
-            yield _draft("matches", [name], [_pattern(shapes)])
+    listed = _commonest(texts, F.col("text"))
+    yield from (_draft("one_of", [name], [row.choice for row in values]) for name, values in listed.items())
+    shaped = _commonest(texts.where(~F.col("field").isin(list(listed))), text_shape(F.col("text")))
+    yield from (_draft("matches", [name], [_pattern(shapes)]) for name, shapes in shaped.items())
 
 
 def _is_covered(draft: CatalogRule, catalog: Sequence[CatalogRule]) -> bool:
@@ -109,7 +136,7 @@ def _is_covered(draft: CatalogRule, catalog: Sequence[CatalogRule]) -> bool:
 def suggest_rules(lines: DataFrame, catalog: Sequence[CatalogRule]) -> DataFrame:
     """New rules that hold on nearly all of the stored `lines`."""
     line_count = lines.count()
-    drafts = [*_structural_drafts(), *_bound_drafts(lines), *_text_drafts(lines, line_count)]
+    drafts = [*_structural_drafts(), *_bound_drafts(lines), *_text_drafts(lines), *_key_drafts(lines, line_count)]
     drafts = [draft for draft in drafts if not _is_covered(draft, catalog)]
     listed = {
         "rule_name": [draft.name for draft in drafts],

@@ -9,19 +9,20 @@ import logging
 from collections.abc import Mapping
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
-from pyspark.ml.feature import CountVectorizer, SQLTransformer
+from pyspark.ml.feature import HashingTF, SQLTransformer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cotejo.sources import files
+from cotejo.sources.versions import current_version, new_version
 
 log = logging.getLogger(__name__)
 
 TRAITS = "traits"
 HOLD_OUT_EVERY = 5
 
-# Only the commonest traits get a weight, which bounds a model however much stray text the cells hold.
-MAX_TRAITS = 2_000
+# Every trait is hashed to one of so many weights, which bounds a model however much stray text the cells hold.
+WEIGHTS = 1 << 18
 
 
 def is_held_out() -> Column:
@@ -35,8 +36,8 @@ def traits(values: Mapping[str, Column]) -> Column:
 
 
 def fit_on_traits(examples: DataFrame, estimator: Estimator) -> PipelineModel:
-    """Fit with one indicator per trait. Traits unseen in training add nothing to a prediction."""
-    indicators = CountVectorizer(inputCol=TRAITS, outputCol="features", vocabSize=MAX_TRAITS, binary=True)
+    """Fit with hashed indicators of all traits. One unseen in training adds nothing, unless it shares a weight."""
+    indicators = HashingTF(inputCol=TRAITS, outputCol="features", numFeatures=WEIGHTS, binary=True)
     return Pipeline(stages=[indicators, estimator]).fit(examples)
 
 
@@ -47,15 +48,16 @@ def constant_model(prediction: float | None) -> PipelineModel:
 
 
 def save_model(spark: SparkSession, model: PipelineModel, quality: Mapping[str, object], model_dir: str) -> None:
-    """Store a model in a new folder, together with its quality on the held-out rows."""
-    model.save(f"{model_dir}/model")
-    files.publish_text(spark, model_dir, "quality.json", json.dumps(quality))
-    log.info("Stored the model in %s; on held-out rows: %s", model_dir, quality)
+    """Store a model as the new version in `model_dir`, together with its quality on the held-out rows."""
+    with new_version(spark, model_dir) as version:
+        model.save(f"{version}/model")
+        files.publish_text(spark, version, "quality.json", json.dumps(quality))
+    log.info("Stored the model in %s; on held-out rows: %s", version, quality)
 
 
 def load_model(model_dir: str) -> PipelineModel:
-    return PipelineModel.load(f"{model_dir}/model")
+    return PipelineModel.load(f"{current_version(SparkSession.active(), model_dir)}/model")
 
 
 def load_quality(spark: SparkSession, model_dir: str) -> dict[str, object]:
-    return json.loads(files.read_text(spark, f"{model_dir}/quality.json"))
+    return json.loads(files.read_text(spark, f"{current_version(spark, model_dir)}/quality.json"))

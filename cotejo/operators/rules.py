@@ -5,14 +5,14 @@ The conditions are never null. Only `required` and `lower_bound` object to a mis
 """
 
 from collections.abc import Iterable, Mapping
-from decimal import Decimal
+from decimal import ROUND_CEILING, ROUND_FLOOR, Decimal
 from functools import reduce
 from operator import and_, or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cotejo.functions.cells import wholly_matches
+from cotejo.functions.cells import NUMBER, wholly_matches
 
 
 def any_of(conditions: Iterable[Column]) -> Column:
@@ -33,7 +33,10 @@ def required(*fields: str) -> Column:
 
 
 def lower_bound(field: str, bound: Decimal | int, *, inclusive: bool) -> Column:
-    value, limit = F.col(field), F.lit(Decimal(bound))
+    """Exact for any bound: it is moved only as far as no value of a number field lies in between."""
+    reach, step = Decimal(10) ** (NUMBER.precision - NUMBER.scale), Decimal(10) ** -NUMBER.scale
+    bound = min(max(Decimal(bound), -reach), reach).quantize(step, ROUND_CEILING if inclusive else ROUND_FLOOR)
+    value, limit = F.col(field), F.lit(bound)
     return ~is_true(value >= limit if inclusive else value > limit)
 
 

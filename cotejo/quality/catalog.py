@@ -1,27 +1,30 @@
 """Validation rules kept in a table, so that they can change without new code."""
 
 import logging
-from collections.abc import Sequence
+import re
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from decimal import Decimal
-from functools import reduce
+from decimal import ROUND_UP, Context, Decimal
+from itertools import islice
 
 from pyspark.errors import IllegalArgumentException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cotejo.functions.cells import clean, to_number
+from cotejo.functions.cells import PLAIN_NUMBER, SCIENTIFIC_NUMBER
+from cotejo.functions.keys import text_key
 from cotejo.operators import rules
 from cotejo.operators.extract import Kind
 from cotejo.operators.groups import with_group_size
 from cotejo.plans.layout import ADJUSTMENT_FIELDS, LINE_COLUMNS, LINE_ID
 from cotejo.plans.lines import stored_lines
+from cotejo.sources.scratch import scratch_folder
 from cotejo.sources.tables import read_table, scan_staged_lines
 
 log = logging.getLogger(__name__)
 
-# Rules become part of a query plan, so a catalog beyond this size is refused rather than read.
-MAX_RULES = 10_000
+# Rules become part of a query plan, so a large catalog is applied so many at a time.
+RULES_PER_PASS = 250
 
 _KINDS = {field.column: field.kind for field in ADJUSTMENT_FIELDS}
 
@@ -39,13 +42,20 @@ _SIGNATURES = {
 
 @dataclass(frozen=True)
 class CatalogRule:
-    """A row of the rule catalog; `bound` is its first argument read as a number."""
+    """A row of the rule catalog."""
 
     name: str
     kind: str | None
     fields: list[str] | None
     args: list[str] | None
-    bound: Decimal | None
+
+    @property
+    def bound(self) -> Decimal | None:
+        """The first argument as a number, with all its digits. An extreme one keeps its sign and stays extreme."""
+        text = self.args[0].strip(" ")
+        if not re.fullmatch(f"{PLAIN_NUMBER}|{SCIENTIFIC_NUMBER}", text):
+            return None
+        return Context(prec=len(text), rounding=ROUND_UP, traps=[]).create_decimal(text)
 
     def defect(self, spark: SparkSession) -> str | None:
         """Why the rule cannot be applied, if it cannot."""
@@ -92,32 +102,48 @@ def _is_pattern(spark: SparkSession, pattern: str) -> bool:
     return True
 
 
+def _checked_rules(catalog: DataFrame) -> Iterator[tuple[CatalogRule, str | None]]:
+    """Each rule with its defect, which is also logged. The catalog is fetched a partition at a time."""
+    for row in catalog.select("rule_name", "rule_kind", "field_names", "args").toLocalIterator():
+        rule = CatalogRule(*row)
+        if defect := rule.defect(catalog.sparkSession):
+            log.warning("Skipping rule %s: %s", rule.name, defect)
+        yield rule, defect
+
+
 def read_rules(catalog: DataFrame) -> tuple[list[CatalogRule], dict[str, str]]:
     """The sound rules of a catalog, and by name why each of the others is skipped."""
-    bound = to_number(clean(F.get("args", 0)))
-    rows = catalog.select("rule_name", "rule_kind", "field_names", "args", bound).take(MAX_RULES + 1)
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"The catalog has more than {MAX_RULES} rules; apply it in parts")
-    listed = [CatalogRule(*row) for row in rows]
-    skipped = {rule.name: defect for rule in listed if (defect := rule.defect(catalog.sparkSession))}
-    for name, defect in skipped.items():
-        log.warning("Skipping rule %s: %s", name, defect)
-    return [rule for rule in listed if rule.name not in skipped], skipped
+    checked = list(_checked_rules(catalog))
+    return [rule for rule, defect in checked if not defect], {rule.name: defect for rule, defect in checked if defect}
 
 
 def find_violations(lines: DataFrame, sound: Sequence[CatalogRule]) -> DataFrame:
-    """One pass over the stored lines checks all single-line rules; each `unique` rule reads only its fields."""
+    """One pass over the stored lines checks all single-line rules, and one shuffle all `unique` ones."""
     conditions = {rule.name: rule.fires() for rule in sound if rule.kind != "unique"}
-    found = [lines.select(*LINE_ID, F.explode(rules.fired_names(conditions)).alias("rule_name"))]
-    for rule in sound:
-        if rule.kind == "unique":
-            keys = list(dict.fromkeys(["load_id", *rule.fields]))
-            sized = with_group_size(lines.dropna(subset=keys), keys, "group_size")
-            found.append(sized.where(rules.unique("group_size")).select(*LINE_ID, F.lit(rule.name)))
-    return reduce(DataFrame.union, found)
+    found = lines.select(*LINE_ID, F.explode(rules.fired_names(conditions)).alias("rule_name"))
+    keys = [
+        F.when(~rules.required(*rule.fields), F.struct(F.lit(rule.name), text_key(*rule.fields)))
+        for rule in sound
+        if rule.kind == "unique"
+    ]
+    if not keys:
+        return found
+    keyed = lines.select(*LINE_ID, F.inline(F.array_compact(F.array(keys))).alias("rule_name", "key"))
+    sized = with_group_size(keyed, ["load_id", "rule_name", "key"], "group_size")
+    return found.union(sized.where(rules.unique("group_size")).select(*found.columns))
+
+
+def apply_catalog(lines: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The violations of a catalog of any size, among stored lines."""
+    spark = lines.sparkSession
+    sound, folder = (rule for rule, defect in _checked_rules(catalog) if not defect), scratch_folder(spark)
+    first = found = find_violations(lines, list(islice(sound, RULES_PER_PASS)))
+    while further := list(islice(sound, RULES_PER_PASS)):
+        find_violations(lines, further).write.parquet(folder, mode="append")
+        found = first.union(spark.read.schema(first.schema).parquet(folder))
+    return found
 
 
 def catalog_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line and catalog rule that it breaks. Rules that cannot be applied are logged and skipped."""
-    sound, _ = read_rules(read_table(spark, data_dir, "rule_catalog"))
-    return find_violations(stored_lines(scan_staged_lines(spark, data_dir)), sound)
+    return apply_catalog(stored_lines(scan_staged_lines(spark, data_dir)), read_table(spark, data_dir, "rule_catalog"))

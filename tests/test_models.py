@@ -8,7 +8,7 @@ import pytest
 
 from cotejo.finance.totals import approx_distinct_members
 from cotejo.models.anomalies import line_anomaly_scores
-from cotejo.models.premiums import expected_premium_model, with_expected_premium
+from cotejo.models.premiums import expected_premium_model, train_premium_model, with_expected_premium
 from cotejo.models.reviews import review_rejection_model
 from cotejo.models.suggestions import MIN_SUPPORT, suggested_rules
 from cotejo.models.traits import load_model, load_quality
@@ -42,6 +42,18 @@ def test_neither_outliers_nor_held_out_premiums_move_the_model(spark, tmp_path):
     assert predictions == [("0", pytest.approx(400, rel=0.01)), ("1", pytest.approx(100, rel=0.01))]
 
 
+def test_the_rarest_of_thousands_of_traits_moves_a_prediction(spark):
+    lines = spark.range(7501).selectExpr(
+        "if(id = 0, 'rare', string(id % 2500)) AS nov_grupo_etario",
+        "'05' AS ser_dpto",
+        "2024 AS anio",
+        "3 AS mes",
+        "if(id = 0, 900, 100) AS nov_valor_prima_dia",
+    )
+    scored = with_expected_premium(lines.where("nov_grupo_etario = 'rare'"), train_premium_model(lines))
+    assert scored.first().expected_premium == pytest.approx(900, rel=0.1)
+
+
 def test_no_premium_is_proposed_without_one_to_learn_from(spark, tmp_path):
     data_dir = write_tables(tmp_path, load_fields=[(1, 5, payload(), 1), (1, 6, payload(nov_valor_prima_dia="0"), 1)])
     assert tuples(expected_premium_model(spark, data_dir), "expected_premium") == [(None,), (None,)]
@@ -105,6 +117,15 @@ def test_suggested_rules_are_new_and_hold_as_claimed(spark, sample, tmp_path):
     assert max(violations.values()) <= (1 - MIN_SUPPORT) * len(accepted)
 
 
+def test_long_lists_of_values_and_combined_keys_are_found_in_the_data(spark, tmp_path):
+    cells = ({"tit_id": str(n), "ser_dpto": f"{n % 28:02}", "ben_id": str(n // 28)} for n in range(280))
+    data_dir = write_tables(tmp_path, load_fields=[(1, 1, payload(**changes), 1) for changes in cells])
+    rules = {rule.rule_name: rule.args for rule in suggested_rules(spark, data_dir).collect()}
+    assert rules["one_of__ser_dpto"] == [f"{code:02}" for code in range(28)]
+    assert rules["matches__tit_id"] == ["[0-9]{1,3}"] and "one_of__tit_id" not in rules
+    assert {name for name in rules if name.startswith("unique")} == {"unique__tit_id", "unique__ben_id__ser_dpto"}
+
+
 @pytest.mark.parametrize("tables", ["sample", "awkward"])
 def test_member_estimates_are_close(spark, request, tables):
     expected = request.getfixturevalue(tables)

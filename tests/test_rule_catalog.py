@@ -34,3 +34,22 @@ def test_catalog_text_is_data_not_code(spark, tmp_path):
     data_dir = write_tables(tmp_path, load_fields=[(1, 1, payload(), 1), (2, 1, payload(), 1)], rule_catalog=catalog)
     expected = [(load, 1, name) for load in (1, 2) for name in ("either", "it's, `odd`")]
     assert tuples(catalog_rule_violations(spark, data_dir)) == expected
+
+
+def test_bounds_are_exact_and_a_large_catalog_is_applied_in_passes(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("cotejo.quality.catalog.RULES_PER_PASS", 4)
+    fires_on_zero = {
+        "at_least 0.0000004": True,
+        "at_least -0.0000004": False,
+        "above -0.0000004": False,
+        "above 0": True,
+        "at_least 0e99": False,
+        "at_least 1000000000000": True,
+        "above -1e99999999999999999999": False,
+        "at_least 1e-99999999999999999999": True,
+        "at_least 1e99999999999999999999": True,
+    }
+    catalog = [(name, name.split()[0], ["nov_iva"], name.split()[1:]) for name in fires_on_zero]
+    data_dir = write_tables(tmp_path, load_fields=[(1, 1, payload(nov_iva="0"), 1)], rule_catalog=catalog)
+    fired = tuples(catalog_rule_violations(spark, data_dir), "rule_name")
+    assert fired == sorted((name,) for name, fires in fires_on_zero.items() if fires)
