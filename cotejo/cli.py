@@ -11,6 +11,7 @@ from types import ModuleType
 from pyspark.sql import DataFrame
 
 import cotejo
+from cotejo import settings
 from cotejo.session import session_builder
 
 COMMAND_PACKAGES = "duplicates finance jobs members models plans quality sources steps streaming".split()
@@ -46,10 +47,20 @@ def build_parser(offered: Commands) -> argparse.ArgumentParser:
         command.set_defaults(function=function)
         command.add_argument("data_dir", help="the folder that holds the input tables")
         command.add_argument("--save", metavar="FOLDER", help="write the whole result to a new Parquet folder")
+        command.add_argument(
+            "--table",
+            nargs=2,
+            action="append",
+            default=[],
+            metavar=("NAME", "LOCATION"),
+            help="take an input table, or the `roster`, from a path, a job's output or the catalog",
+        )
         for option in list(inspect.signature(function).parameters.values())[2:]:
+            is_list = isinstance(option.default, tuple)
             command.add_argument(
                 f"--{option.name.replace('_', '-')}",
-                type=str if option.default is None else type(option.default),
+                type=str if option.default is None or is_list else type(option.default),
+                nargs="*" if is_list else None,
                 default=option.default,
                 required=option.name == "out_dir",
                 help="where the job keeps its output" if option.name == "out_dir" else f"default: {option.default}",
@@ -59,10 +70,13 @@ def build_parser(offered: Commands) -> argparse.ArgumentParser:
 
 def main(argv: Sequence[str] | None = None, offered: Commands | None = None) -> None:
     arguments = vars(build_parser(offered or commands()).parse_args(argv))
-    function, save = arguments.pop("function"), arguments.pop("save")
+    function, save, tables = (arguments.pop(name) for name in ("function", "save", "table"))
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("cotejo").setLevel(logging.INFO)
-    result = function(session_builder().getOrCreate(), **arguments)
+    spark = session_builder().getOrCreate().newSession()
+    for name, location in tables:
+        spark.conf.set(settings.TABLE_LOCATION + name, location)
+    result = function(spark, **arguments)
     if save:
         result.write.parquet(save)
     else:

@@ -5,6 +5,9 @@ trailing tab. Every reader here checks the written form first and gives null for
 that no cell content can make a job fail.
 """
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
@@ -19,6 +22,7 @@ _TIME = r"(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
 DASHED_DATE = _YEAR + r"-[0-9]{1,2}-[0-9]{1,2}(?: " + _TIME + ")?"
 SLASHED_DATE = _YEAR + r"/[0-9]{1,2}/[0-9]{1,2}"
 COMPACT_DATE = _YEAR + r"[0-9]{4}"
+_DATE_PARTS = {"year": _YEAR, "month": "[0-9]{1,2}", "day": "[0-9]{1,2}"}
 
 
 def wholly_matches(text: Column, pattern: str) -> Column:
@@ -50,11 +54,25 @@ def _scientific_to_number(text: Column) -> Column:
     return F.when(vanishes, F.lit(0).cast(NUMBER)).when(exponent <= reach, text.try_cast(NUMBER))
 
 
-def to_date(text: Column) -> Column:
-    """Cleaned text as a date, year first; null for any other order and for days that do not exist."""
+def to_date(text: Column, further_forms: Sequence[str] = ()) -> Column:
+    """Cleaned text as a date; null for days that do not exist and for any form not asked for.
+
+    Year-first forms are always read. Of `further_forms`, such as "day/month/year", the first that gives a day counts.
+    """
     dashed = (
         F.when(wholly_matches(text, DASHED_DATE), text)
         .when(wholly_matches(text, SLASHED_DATE), F.translate(text, "/", "-"))
         .when(wholly_matches(text, COMPACT_DATE), F.regexp_replace(text, "(....)(..)(..)", "$1-$2-$3"))
     )
-    return dashed.try_cast("date")
+    reordered = (
+        F.when(wholly_matches(text, pattern), F.regexp_replace(text, pattern, "${year}-${month}-${day}"))
+        for pattern in map(_date_pattern, further_forms)
+    )
+    return F.coalesce(*(spelling.try_cast("date") for spelling in (dashed, *reordered)))
+
+
+def _date_pattern(form: str) -> str:
+    pieces = re.split("(year|month|day)", form)
+    if sorted(pieces[1::2]) != sorted(_DATE_PARTS) or not all(pieces[2:-1:2]):
+        raise ValueError(f"A date form names day, month and year once each, with separators between; got {form!r}")
+    return "".join(f"(?<{piece}>{_DATE_PARTS[piece]})" if piece in _DATE_PARTS else re.escape(piece) for piece in pieces)

@@ -70,7 +70,8 @@ def gap(declared: Column | str, expected: Column) -> Column:
 
 def within(declared: Column | str, expected: Column, tolerance: Column | Decimal = CENT) -> Column:
     """Whether the gap is at most `tolerance`; never null."""
-    return (gap(declared, expected) <= F.lit(tolerance)).eqNullSafe(True)
+    limit = tolerance if isinstance(tolerance, Column) else F.lit(Decimal(str(tolerance)))
+    return (gap(declared, expected) <= limit).eqNullSafe(True)
 
 
 def total(amount: Column | str, dtype: DecimalType = TOTAL) -> Column:

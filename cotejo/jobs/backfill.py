@@ -1,8 +1,11 @@
 """Auditing many loads at once into a stored report."""
 
+from collections.abc import Sequence
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession
 
-from cotejo.plans.amounts import as_reported
+from cotejo.plans.amounts import DEFAULT_TOLERANCE, as_reported
 from cotejo.plans.lines import readable, stored_candidates, unreadable
 from cotejo.plans.loads import load_ids
 from cotejo.plans.members import Members
@@ -13,17 +16,24 @@ from cotejo.sources.tables import scan_staged_lines
 
 
 class AuditTables:
-    """The stored report and the quarantine of unreadable lines, both laid out by load."""
+    """The stored report and the quarantine of unreadable lines, both laid out by load.
+
+    Amounts are checked within `tolerance`, and `date_forms` are read besides the year-first ones.
+    """
 
-    def __init__(self, spark: SparkSession, out_dir: str):
+    def __init__(
+        self, spark: SparkSession, out_dir: str, tolerance: Decimal = DEFAULT_TOLERANCE, date_forms: Sequence[str] = ()
+    ):
         self.report = StoredTable(spark, f"{out_dir}/report", by_id_range("load_id"))
         self.quarantine = StoredTable(spark, f"{out_dir}/quarantine", by_id_range("load_id"))
+        self.tolerance = tolerance
+        self.date_forms = date_forms
 
     def audit(self, staged: DataFrame, members: Members, ids: DataFrame | None = None) -> None:
-        """Audit the whole loads in `staged`, replacing what is stored for them. Pass their `ids` if known."""
+        """Audit the whole loads in `staged`, or those of them in `ids`, replacing what is stored for them."""
+        candidates = stored_candidates(staged, ids, self.date_forms)
         ids = load_ids(staged) if ids is None else ids
-        candidates = stored_candidates(staged)
-        self.report.replace(ids, audited_rows(readable(candidates), members).select(*REPORT_COLUMNS))
+        self.report.replace(ids, audited_rows(readable(candidates), members, self.tolerance).select(*REPORT_COLUMNS))
         self.quarantine.replace(ids, unreadable(candidates))
 
     def load_report(self, load_id: int) -> DataFrame:
@@ -31,8 +41,14 @@ class AuditTables:
         return self.report.read_where(load_id=load_id)
 
 
-def audit_all_loads(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def audit_all_loads(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    tolerance: Decimal = DEFAULT_TOLERANCE,
+    date_forms: Sequence[str] = (),
+) -> DataFrame:
     """Audit every load into a stored report, sending unreadable lines to quarantine instead of failing."""
-    tables = AuditTables(spark, out_dir or scratch_folder(spark))
+    tables = AuditTables(spark, out_dir or scratch_folder(spark), tolerance, date_forms)
     tables.audit(scan_staged_lines(spark, data_dir), Members.scan(spark, data_dir))
     return as_reported(tables.report.read())

@@ -8,8 +8,8 @@ from cotejo.operators.joins import lookup
 from cotejo.operators.rules import is_true
 from cotejo.plans.layout import LINE_ID, STAGED_COLUMNS, VERDICT
 from cotejo.plans.lines import parse_lines
-from cotejo.plans.loads import load_ids, staged_loads
-from cotejo.plans.verdicts import judged_lines
+from cotejo.plans.loads import load_ids, read_loads
+from cotejo.plans.verdicts import DUPLICATE_KEY, VERDICT_COLUMNS, conclude, judged_lines, with_own_failures
 from cotejo.sources.scratch import materialize, scratch_folder
 from cotejo.sources.stored import StoredTable, by_id_range
 from cotejo.sources.tables import read_table, scan_staged_lines
@@ -47,12 +47,31 @@ class CorrectedStaging:
 
     def __init__(self, spark: SparkSession, out_dir: str):
         self.lines = StoredTable(spark, f"{out_dir}/corrected_lines", by_id_range("load_id"))
+        self.unassigned = StoredTable(spark, f"{out_dir}/rows_without_load", by_id_range("linea"))
+        self.copied = StoredTable(spark, f"{out_dir}/copied_loads", by_id_range("load_id"))
         self.winners = StoredTable(spark, f"{out_dir}/winning_corrections", by_id_range("load_id"))
         self.set_aside = StoredTable(spark, f"{out_dir}/unusable_corrections", by_id_range("correction_id"))
 
-    def start_from(self, staged: DataFrame) -> None:
-        if not self.lines.exists():
-            self.lines.overwrite(staged.withColumn("correction_id", F.lit(None).cast("bigint")))
+    def read(self) -> DataFrame:
+        return self.lines.read().unionByName(self.unassigned.read(), allowMissingColumns=True)
+
+    def take_in(self, staged: DataFrame) -> None:
+        """Copy the loads that are new or have grown since the last call, under the corrections merged so far.
+
+        Their sizes are recorded last, so after a stop they are copied again.
+        """
+        sizes = materialize(staged.groupBy("load_id").count())
+        grown = materialize(sizes.subtract(self.copied.read())) if self.copied.exists() else sizes
+        if self.copied.exists() and grown.isEmpty():
+            return
+        ids = load_ids(grown)
+        rows = read_loads(staged, ids, lambda rows: rows) if self.copied.exists() else staged.dropna(subset="load_id")
+        rows = rows.withColumn("correction_id", F.lit(None).cast("bigint"))
+        if self.winners.exists():
+            rows = apply_corrections(rows, self.winners.read_matching(ids))
+        self.lines.replace(ids, rows)
+        self.unassigned.overwrite(staged.where(F.isnull("load_id")))
+        self.copied.overwrite(sizes)
 
     def merge(self, corrections: DataFrame) -> None:
         """Apply a part of the feed, setting aside corrections whose action is unknown."""
@@ -64,16 +83,22 @@ class CorrectedStaging:
 
 
 def reaudit(verdicts: StoredTable, staged: DataFrame, corrections: DataFrame) -> DataFrame:
-    """Replace the stored verdicts of corrected loads, and return the lines whose state changed.
+    """Replace the stored verdicts of corrected loads, and return the lines whose state the corrections change.
 
-    Whole loads are judged again, because a correction can give an untouched line a duplicate.
+    Whole loads are judged again, because a correction can give an untouched line a duplicate. The state before
+    comes from the staged lines, not from the table, so a repeated or stopped run finds the same changes.
     """
     winners = materialize(latest_corrections(corrections.where(is_usable())))
     ids = load_ids(winners)
-    before = verdicts.read_matching(ids)
-    corrected = parse_lines(apply_corrections(staged_loads(staged, ids), winners))
-    verdicts.replace(ids, judged_lines(corrected, *LINE_ID))
-    return _changed_states(before, verdicts.read_matching(ids), winners)
+    before = materialize(read_loads(staged, ids, _checked_lines))
+    untouched = lookup(before, winners.select(*LINE_ID), LINE_ID, "left_anti")
+    after = conclude(materialize(untouched.unionByName(_checked_lines(_new_rows(winners)))))
+    verdicts.replace(ids, after.select(*LINE_ID, *VERDICT_COLUMNS))
+    return _changed_states(conclude(before), verdicts.read_matching(ids), winners)
+
+
+def _checked_lines(staged: DataFrame) -> DataFrame:
+    return with_own_failures(parse_lines(staged)).select(*DUPLICATE_KEY, "linea", "failed_rules")
 
 
 def _changed_states(before: DataFrame, after: DataFrame, winners: DataFrame) -> DataFrame:
@@ -99,19 +124,21 @@ def merge_line_corrections(spark: SparkSession, data_dir: str, out_dir: str | No
     `correction_id` names the winner and is null on untouched rows.
     """
     staging = CorrectedStaging(spark, out_dir or scratch_folder(spark))
-    staging.start_from(scan_staged_lines(spark, data_dir))
+    staging.take_in(scan_staged_lines(spark, data_dir))
     staging.merge(read_table(spark, data_dir, "line_corrections"))
-    return staging.lines.read()
+    return staging.read()
 
 
 def reaudit_after_corrections(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Judge corrected loads again and list the lines whose verdict differs from the stored one.
+    """Judge corrected loads again and list the lines whose verdict the corrections change.
 
     A line's state is its verdict, or ABSENT if it has none. A line that was not `corrected` changes when it
     gains or loses a duplicate.
     """
     staged = scan_staged_lines(spark, data_dir)
     verdicts = StoredTable(spark, f"{out_dir or scratch_folder(spark)}/verdicts", by_id_range("load_id"))
-    if not verdicts.exists():
-        verdicts.overwrite(judged_lines(parse_lines(staged), *LINE_ID))
+    lines = parse_lines(staged)
+    if verdicts.exists():
+        lines = read_loads(staged, materialize(load_ids(staged).subtract(load_ids(verdicts.read()))), parse_lines)
+    verdicts.append(judged_lines(lines, *LINE_ID))
     return reaudit(verdicts, staged, read_table(spark, data_dir, "line_corrections"))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cotejo.operators.groups import greatest_per_key
 from cotejo.plans.layout import BUSINESS_KEY, LINE_COLUMNS
 from cotejo.plans.lines import parse_lines
-from cotejo.plans.loads import active_loads, middle_load_id, staged_loads
+from cotejo.plans.loads import active_loads, middle_load_id, read_loads
 from cotejo.plans.verdicts import accepted_lines
 from cotejo.sources.scratch import materialize, scratch_folder, scratch_scope
 from cotejo.sources.stored import StoredTable, by_month
@@ -18,13 +18,14 @@ def current_adjustments(spark: SparkSession, out_dir: str) -> StoredTable:
     return StoredTable(spark, f"{out_dir}/current_adjustments", by_month("anio", "mes", sort_by="tit_id"))
 
 
-def merge_loads(current: StoredTable, staged: DataFrame) -> None:
-    """Validate whole loads and merge their accepted lines.
+def merge_loads(current: StoredTable, staged: DataFrame, ids: DataFrame | None = None) -> None:
+    """Validate the whole loads in `staged`, or those of them in `ids`, and merge their accepted lines.
 
     The highest load wins each key, so loads may be merged in any order and any number of times.
     """
     with scratch_scope(staged.sparkSession):
-        accepted = materialize(accepted_lines(parse_lines(staged), *LINE_COLUMNS))
+        lines = parse_lines(staged) if ids is None else read_loads(staged, ids, parse_lines)
+        accepted = materialize(accepted_lines(lines, *LINE_COLUMNS))
         current.merge(accepted, lambda rows: greatest_per_key(rows, BUSINESS_KEY, ["load_id"]))
 
 
@@ -34,5 +35,5 @@ def upsert_current_adjustments(spark: SparkSession, data_dir: str, out_dir: str
     staged, active = scan_staged_lines(spark, data_dir), active_loads(scan_load_catalog(spark, data_dir))
     is_older = F.col("load_id") <= middle_load_id(active)
     for instalment in (active.where(is_older), active.where(~is_older)):
-        merge_loads(current, staged_loads(staged, instalment))
+        merge_loads(current, staged, instalment)
     return current.read()

@@ -1,10 +1,14 @@
 """The scheduled audit, which remembers in a ledger what it has done."""
 
+from collections.abc import Sequence
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cotejo.jobs.backfill import AuditTables
-from cotejo.plans.loads import middle_load_id, staged_loads
+from cotejo.plans.amounts import DEFAULT_TOLERANCE
+from cotejo.plans.loads import middle_load_id
 from cotejo.plans.members import Members
 from cotejo.plans.verdicts import is_ok
 from cotejo.sources.scratch import materialize, scratch_folder, scratch_scope
@@ -19,8 +23,10 @@ class ScheduledAudit:
     run replaces whatever was written for them.
     """
 
-    def __init__(self, spark: SparkSession, out_dir: str):
-        self.tables = AuditTables(spark, out_dir)
+    def __init__(
+        self, spark: SparkSession, out_dir: str, tolerance: Decimal = DEFAULT_TOLERANCE, date_forms: Sequence[str] = ()
+    ):
+        self.tables = AuditTables(spark, out_dir, tolerance, date_forms)
         self.ledger = StoredTable(spark, f"{out_dir}/ledger", by_id_range("load_id"))
 
     def run(self, staged: DataFrame, members: Members, up_to_load: int | None = None) -> bool:
@@ -32,7 +38,7 @@ class ScheduledAudit:
             if self.ledger.exists() and pending.isEmpty():
                 return False
             ids = pending.select("load_id")
-            self.tables.audit(staged_loads(staged, ids), members, ids)
+            self.tables.audit(staged, members, ids)
             self.ledger.append(self._entries(pending))
         return True
 
@@ -54,13 +60,19 @@ class ScheduledAudit:
         return (self.ledger.exists() and self.ledger.read().agg(F.max("run_number")).first()[0]) or 0
 
 
-def audit_new_loads(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def audit_new_loads(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    tolerance: Decimal = DEFAULT_TOLERANCE,
+    date_forms: Sequence[str] = (),
+) -> DataFrame:
     """Audit the loads not audited before and return the ledger.
 
     The older half of the loads is a run of its own, so that a long catch-up keeps its progress. Runs
     then follow until one finds nothing to do.
     """
-    audit = ScheduledAudit(spark, out_dir or scratch_folder(spark))
+    audit = ScheduledAudit(spark, out_dir or scratch_folder(spark), tolerance, date_forms)
     staged, members = scan_staged_lines(spark, data_dir), Members.scan(spark, data_dir).stored()
     audit.run(staged, members, up_to_load=middle_load_id(staged))
     while audit.run(staged, members):

@@ -1,14 +1,24 @@
 """CSV files that tell senders which lines to fix and why."""
 
+import shutil
+from functools import partial
+from uuid import uuid4
+
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cotejo import settings
 from cotejo.operators.extract import READABLE
+from cotejo.operators.hot_keys import find_hot_keys
 from cotejo.plans.layout import LINE_ID
 from cotejo.plans.lines import UNREADABLE, candidate_lines
 from cotejo.plans.verdicts import DUPLICATE_KEY, conclude, is_ok, with_own_failures
-from cotejo.sources.scratch import materialize, scratch_folder
+from cotejo.sources import files
+from cotejo.sources.scratch import ROW_ID, materialize, materialize_with_ids, scratch_folder
 from cotejo.sources.tables import scan_staged_lines
+from cotejo.sources.versions import current_version, new_version
+from cotejo.sources.workers import open_folder, qualified, ship_library
 
 REJECTION_SCHEMA = "load_id bigint, linea bigint, reasons string, valor string"
 
@@ -24,32 +34,60 @@ CSV_DIALECT = {
 
 
 def rejections(staged: DataFrame) -> DataFrame:
-    """The unreadable and the failing lines, with their reasons and their payloads as staged."""
+    """The unreadable and the failing lines, with their reasons and their payloads as staged.
+
+    Duplicates are counted on the keys alone, and only then do the failing lines fetch their payloads.
+    """
     checked = with_own_failures(candidate_lines(staged))
-    checked = materialize(checked.select(*DUPLICATE_KEY, "linea", "failed_rules", "valor", READABLE))
-    failing = conclude(checked.where(READABLE)).where(~is_ok())
-    return failing.select(*LINE_ID, F.col("failed_rules").alias("reasons"), "valor").unionByName(
-        checked.where(~F.col(READABLE)).select(*LINE_ID, F.lit(UNREADABLE).alias("reasons"), "valor")
-    )
+    checked = materialize_with_ids(checked.select(*DUPLICATE_KEY, "linea", "failed_rules", "valor", READABLE))
+    failing = conclude(checked.where(READABLE).drop("valor")).where(~is_ok())
+    reasons = materialize(failing.select(ROW_ID, F.col("failed_rules").alias("reasons")))
+    unreadable = checked.where(~F.col(READABLE)).withColumn("reasons", F.lit(UNREADABLE))
+    return checked.join(reasons, ROW_ID).unionByName(unreadable).select(*LINE_ID, "reasons", "valor")
 
 
 def write_rejection_files(rejected: DataFrame, folder: str) -> None:
-    """Write a new folder in which each load's lines lie together in one file, in line order.
+    """Write a new version of `folder` in which each load's lines lie together in one file, in line order.
 
-    A file has one writer, so the rejections of a load pass through one task. They are streamed
-    through a sort that spills, and never held in memory.
+    A hot load is sorted and formatted in ranges by many tasks. All that is left to one task is to copy their bytes.
     """
-    in_order = rejected.repartition("load_id").sortWithinPartitions("load_id", F.asc_nulls_last("linea"))
-    in_order.write.options(**CSV_DIALECT, maxRecordsPerFile=0).csv(folder)
+    spark, rejected = rejected.sparkSession, materialize(rejected)
+    order, dialect = ["load_id", F.asc_nulls_last("linea")], CSV_DIALECT | {"maxRecordsPerFile": 0}
+    hot = find_hot_keys(rejected, ["load_id"])
+    with new_version(spark, folder) as version:
+        ordinary = hot.without(rejected) if hot else rejected
+        ordinary.repartition("load_id").sortWithinPartitions(*order).write.options(**dialect).csv(version)
+        if hot:
+            parts, tasks = scratch_folder(spark), min(hot.total_slices, settings.shuffle_tasks(spark))
+            placed = hot.only(rejected).withColumns({"load": F.col("load_id"), "place": F.monotonically_increasing_id()})
+            ranges = placed.repartitionByRange(tasks, *order, "place").drop("place").sortWithinPartitions("load", *order)
+            ranges.write.options(**dialect | {"header": False}).partitionBy("load").csv(parts)
+            ship_library(spark)
+            loads, header = files.list_names(spark, parts), ",".join(rejected.columns) + CSV_DIALECT["lineSep"]
+            join = partial(_join_parts, qualified(spark, parts), qualified(spark, version), header)
+            spark.range(len(loads), numPartitions=len(loads)).foreach(lambda row: join(loads[row.id]))
+
+
+def _join_parts(parts: str, version: str, header: str, load: str) -> None:
+    """Parts are named by their task, and so by their range. The file gets its name only once it is whole."""
+    (source, parts), (target, version) = open_folder(parts), open_folder(version)
+    found = [part for part in source.get_file_info(fs.FileSelector(f"{parts}/{load}")) if part.extension == "csv"]
+    draft = f"{version}/_{uuid4().hex}"
+    with target.open_output_stream(draft) as whole:
+        whole.write(header.encode())
+        for part in sorted(found, key=lambda part: int(part.base_name.split("-")[1])):
+            with source.open_input_stream(part.path) as content:
+                shutil.copyfileobj(content, whole)
+    target.move(draft, f"{version}/{load.replace('=', '-')}.csv")
 
 
 def read_rejection_files(spark: SparkSession, folder: str) -> DataFrame:
     reader = spark.read.schema(REJECTION_SCHEMA).options(**CSV_DIALECT, multiLine=True, mode="FAILFAST")
-    return reader.csv(folder)
+    return reader.csv(current_version(spark, folder))
 
 
 def export_rejection_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the lines that senders must fix as CSV files in the new folder `out_dir`, and read them back.
+    """Write the lines that senders must fix as CSV files in a new folder under `out_dir`, and read them back.
 
     `reasons` lists the broken rules or says UNREADABLE, and `valor` is the payload exactly as staged.
     """

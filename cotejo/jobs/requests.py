@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cotejo.operators.joins import fan_out, lookup
 from cotejo.plans.amounts import DEFAULT_TOLERANCE, is_reconciled, with_flags
 from cotejo.plans.lines import readable, stored_candidates, unreadable
-from cotejo.plans.loads import load_ids, of_loads
+from cotejo.plans.loads import load_ids
 from cotejo.plans.members import Members
 from cotejo.plans.report import REPORT_COLUMNS, audited_rows
 from cotejo.plans.verdicts import is_ok
@@ -36,7 +36,7 @@ def serve_requests(requests: DataFrame, staged: DataFrame, members: Members, rep
     A load is audited once however many requests name it; only the four flags are set per request.
     """
     asked = request_parameters(requests)
-    candidates = stored_candidates(of_loads(staged, load_ids(asked)))
+    candidates = stored_candidates(staged, load_ids(asked))
     failed_loads = load_ids(unreadable(candidates)).withColumn("failed", F.lit(True))
     asked = materialize(lookup(asked, failed_loads, ["load_id"]).fillna({"failed": False}))
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StringType, StructField, StructType
 
 from cotejo.functions.caching import per_application
-from cotejo.functions.cells import NUMBER, clean, to_date, to_number
+from cotejo.functions.cells import clean, to_date, to_number
 from cotejo.functions.payloads import entries_of, needs_marks, parse_json_values, sole_object, without_marks
 from cotejo.operators.rules import all_of
 
@@ -69,23 +69,25 @@ def with_entries(rows: DataFrame, payload: str, name: str) -> DataFrame:
     return parsed.select(*rows.columns, once(F.struct(entries_of(sole_object(F.col(_PARSED), schema), marked)), [name]))
 
 
-def with_values(cells: DataFrame, fields: tuple[Field, ...]) -> DataFrame:
+def with_values(cells: DataFrame, fields: tuple[Field, ...], date_forms: Sequence[str] = ()) -> DataFrame:
     """Replace raw cells by cleaned, typed values, and add whether all numbers and dates were `readable`."""
-    cleaned, arrays, typed = _reading_steps(fields)
+    cleaned, arrays, typed = _reading_steps(fields, tuple(date_forms))
     replaced = {field.column for field in fields if field.kind in READERS}
     untouched = [name for name in cells.columns if name not in replaced]
     return cells.withColumns(cleaned).withColumns(arrays).select(*untouched, typed)
 
 
 @per_application
-def _reading_steps(fields: tuple[Field, ...]) -> tuple[dict[str, Column], dict[str, Column], Column]:
+def _reading_steps(
+    fields: tuple[Field, ...], date_forms: tuple[str, ...]
+) -> tuple[dict[str, Column], dict[str, Column], Column]:
     """The three projections of `with_values`.
 
     Each reader is mapped over an array of its cells. Written out per field, the generated method
     outgrows what the JVM will compile and runs much slower.
     """
     arrays, values = {}, {}
-    for kind, reader in READERS.items():
+    for kind, reader in (READERS | {Kind.DATE: lambda text: to_date(text, date_forms)}).items():
         if names := [field.column for field in fields if field.kind == kind]:
             arrays[f"_{kind}s"] = F.transform(F.array(names), reader)
             values |= {name: F.get(f"_{kind}s", index) for index, name in enumerate(names)}

@@ -95,12 +95,12 @@ def at_each_rate(lines: DataFrame, updates: DataFrame, like: DataFrame | None =
     return reconcile(rated.withColumn("weight", F.coalesce("update_count", F.lit(1))))
 
 
-def reconciled_matches(lines: DataFrame, updates: DataFrame) -> DataFrame:
+def reconciled_matches(lines: DataFrame, updates: DataFrame, tolerance: Decimal = DEFAULT_TOLERANCE) -> DataFrame:
     """One row per typed line and matching update, with declared amounts, recomputed amounts and flags."""
-    return reconcile(with_updates(lines.select(*LINE_ID, USER, *AMOUNT_INPUTS), updates.select(USER, RATE)))
+    return reconcile(with_updates(lines.select(*LINE_ID, USER, *AMOUNT_INPUTS), updates.select(USER, RATE)), tolerance)
 
 
-def amount_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def amount_reconciliation(spark: SparkSession, data_dir: str, tolerance: Decimal = DEFAULT_TOLERANCE) -> DataFrame:
     """Gross, discounted, tax and net recomputed per line and update, and whether the declared ones agree."""
-    rows = reconciled_matches(typed_lines(spark, data_dir), named_updates(spark, data_dir))
+    rows = reconciled_matches(typed_lines(spark, data_dir), named_updates(spark, data_dir), tolerance)
     return rows.select(*LINE_ID, USER, *RECONCILED_COLUMNS)

@@ -21,7 +21,7 @@ from cotejo.plans.layout import (
     USER,
     columns_of,
 )
-from cotejo.plans.loads import active_loads, of_loads
+from cotejo.plans.loads import active_loads, of_loads, read_loads
 from cotejo.sources.scratch import materialize, materialize_with_ids
 from cotejo.sources.tables import scan_load_catalog, scan_staged_lines
 
@@ -48,9 +48,12 @@ def candidate_cells(staged: DataFrame) -> DataFrame:
     return with_cells(in_force, "valor", ADJUSTMENT_FIELDS).where(is_data_row())
 
 
-def candidate_lines(staged: DataFrame) -> DataFrame:
-    """The candidates with their staged columns, their typed values and whether they are `readable`."""
-    return with_billing_month(with_values(candidate_cells(staged), ADJUSTMENT_FIELDS))
+def candidate_lines(staged: DataFrame, date_forms: Sequence[str] = ()) -> DataFrame:
+    """The candidates with their staged columns, their typed values and whether they are `readable`.
+
+    `date_forms` are read besides the year-first ones.
+    """
+    return with_billing_month(with_values(candidate_cells(staged), ADJUSTMENT_FIELDS, date_forms))
 
 
 def readable(candidates: DataFrame) -> DataFrame:
@@ -78,9 +81,13 @@ def without_read_payloads(candidates: DataFrame) -> DataFrame:
     return candidates.withColumn("valor", F.when(~F.col(READABLE), F.col("valor")))
 
 
-def stored_candidates(staged: DataFrame) -> DataFrame:
-    """The candidates as a scratch table, to be divided by `readable` and `unreadable`."""
-    return materialize(without_read_payloads(candidate_lines(staged)))
+def stored_candidates(staged: DataFrame, ids: DataFrame | None = None, date_forms: Sequence[str] = ()) -> DataFrame:
+    """The candidates, of all loads or of `ids`, as a scratch table to be divided by `readable` and `unreadable`."""
+
+    def parse(rows: DataFrame) -> DataFrame:
+        return without_read_payloads(candidate_lines(rows, date_forms))
+
+    return materialize(parse(staged) if ids is None else read_loads(staged, ids, parse))
 
 
 def find_unreadable_cells(staged: DataFrame) -> DataFrame:

@@ -1,11 +1,16 @@
 """What the load catalog says about loads. It may list a load twice, even with different statuses."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from cotejo import settings
 from cotejo.operators.joins import lookup
 from cotejo.plans.layout import ACTIVE, ROSTER_FILE_NAME
 
+ID_RANGES = 32
+
 
 def is_active() -> Column:
     """Unlike a line, a load without a status is not active."""
@@ -47,11 +52,29 @@ def middle_load_id(rows: DataFrame) -> int:
 
 
 def of_loads(rows: DataFrame, ids: DataFrame, like: DataFrame | None = None) -> DataFrame:
-    """The rows that belong to one of the distinct loads `ids`."""
-    return lookup(rows, ids, ["load_id"], "left_semi", like=like)
+    """The rows that belong to one of the distinct loads `ids`.
+
+    The optimizer would move a semi join below the parsing of `rows`, and so shuffle their payloads.
+    """
+    return lookup(rows, ids.select("load_id"), ["load_id"], "inner", like=like).select(rows.columns)
+
+
+def read_loads(staged: DataFrame, ids: DataFrame, parse: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """`parse` of the staged rows of the distinct loads `ids`. It must work row by row and keep `load_id`.
+
+    The ids reach the scan, which skips the files and pages of other loads. Many ids reach it as ranges, and the
+    loads in between are dropped after parsing, so that no payload is shuffled only to be thrown away.
+    """
+    most = settings.listed_loads(staged.sparkSession)
+    listed = [f"{row.load_id}L" for row in ids.where(F.isnotnull("load_id")).take(most + 1)]
+    if len(listed) <= most:
+        return parse(staged.where(f"load_id IN ({', '.join(listed)})" if listed else "false"))
+    near = staged.where(" OR ".join(f"load_id BETWEEN {low}L AND {high}L" for low, high in _id_ranges(ids)))
+    return of_loads(parse(near), ids, like=near)
 
 
-def staged_loads(staged: DataFrame, ids: DataFrame) -> DataFrame:
-    """The staged rows of some loads. Their id range is pushed to the scan, so recent loads skip old files."""
+def _id_ranges(ids: DataFrame) -> list[Row]:
+    """The lowest and highest id within each of `ID_RANGES` equal stretches of their span."""
     lowest, highest = id_range(ids)
-    return of_loads(staged.where(F.col("load_id").between(F.lit(lowest), F.lit(highest))), ids)
+    stretch = F.expr(f"load_id div {(highest - lowest) // ID_RANGES + 1}L").alias("stretch")
+    return sorted(ids.dropna().groupBy(stretch).agg(F.min("load_id"), F.max("load_id")).drop("stretch").collect())

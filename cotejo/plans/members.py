@@ -11,9 +11,9 @@ from cotejo.operators.joins import KeyJoins, fan_out, prefilter
 from cotejo.operators.rules import all_of
 from cotejo.plans.layout import LINE_ID, USER
 from cotejo.plans.lines import typed_lines
-from cotejo.plans.roster import ROSTER_DOCUMENT, newest_per_user, roster_lines
+from cotejo.plans.roster import ROSTER_DOCUMENT, newest_per_user, roster_lines, scan_roster_lines
 from cotejo.sources.scratch import materialize
-from cotejo.sources.tables import conform, scan_load_catalog, scan_staged_lines, scan_updates
+from cotejo.sources.tables import conform, scan_updates
 
 OWN_DOCUMENT = ("ben_tipo_id", "ben_id")
 UPDATE_DOCUMENT = ("ben_tipo_id_mv", "ben_id_mv")
@@ -63,8 +63,7 @@ class Members:
 
     @classmethod
     def scan(cls, spark: SparkSession, data_dir: str) -> Self:
-        tables = (scan(spark, data_dir) for scan in (scan_staged_lines, scan_load_catalog, scan_updates))
-        return cls.from_tables(*tables)
+        return cls(named_updates(spark, data_dir), scan_roster_lines(spark, data_dir))
 
     def roster(self) -> DataFrame:
         """The current roster document of each user."""

@@ -1,5 +1,6 @@
 """The audit report: every line with its verdict, its recomputed amounts and its member checks."""
 
+from collections.abc import Sequence
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -63,14 +64,18 @@ def in_report_order(rows: DataFrame, *leading: str) -> DataFrame:
 
 
 def audit_load(
-    staged: DataFrame, members: Members, load_id: int, tolerance: Decimal = DEFAULT_TOLERANCE
+    staged: DataFrame,
+    members: Members,
+    load_id: int,
+    tolerance: Decimal = DEFAULT_TOLERANCE,
+    date_forms: Sequence[str] = (),
 ) -> DataFrame:
     """The ordered report of one load. An unreadable number or date on one of its lines fails the call."""
     message = F.format_string("Line %s of load %s has an unreadable number or date", "linea", "load_id")
-    candidates = candidate_lines(staged.where(F.col("load_id") == load_id))
+    candidates = candidate_lines(staged.where(F.col("load_id") == load_id), date_forms)
     checked = candidates.where(F.when(F.col(READABLE), True).otherwise(F.raise_error(message)))
     lines = materialize_with_ids(checked.select(*LINE_COLUMNS))
-    return in_report_order(audited_rows(lines, members.billed_in(lines), Decimal(str(tolerance))))
+    return in_report_order(audited_rows(lines, members.billed_in(lines), tolerance))
 
 
 def number_report_rows(lines: DataFrame, updates: DataFrame) -> DataFrame:
@@ -86,15 +91,20 @@ def number_report_rows(lines: DataFrame, updates: DataFrame) -> DataFrame:
 
 
 def audit_report(
-    spark: SparkSession, data_dir: str, load_id: int = 1, tolerance: Decimal = DEFAULT_TOLERANCE
+    spark: SparkSession,
+    data_dir: str,
+    load_id: int = 1,
+    tolerance: Decimal = DEFAULT_TOLERANCE,
+    date_forms: Sequence[str] = (),
 ) -> DataFrame:
     """Audit one uploaded load: the ordered 43-column report with a verdict on every row.
 
     A line has one row per update of its user, or a single unmatched row, and failing lines are kept.
     Accepted rows come first. An unreadable line in the load fails the run; `unreadable_cells` finds them
-    all.
+    all. `date_forms`, such as day/month/year, are read besides the year-first ones.
     """
-    return audit_load(scan_staged_lines(spark, data_dir), Members.scan(spark, data_dir), load_id, tolerance)
+    staged, members = scan_staged_lines(spark, data_dir), Members.scan(spark, data_dir)
+    return audit_load(staged, members, load_id, tolerance, date_forms)
 
 
 def report_positions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cotejo import settings
 from cotejo.functions.cells import clean
 from cotejo.functions.payloads import may_have_key
 from cotejo.operators.extract import with_cells
 from cotejo.operators.groups import greatest_per_key
 from cotejo.plans.layout import LINE_ID, ROSTER_FIELDS, USER
-from cotejo.plans.loads import of_loads, roster_loads
-from cotejo.sources.tables import scan_load_catalog, scan_staged_lines
+from cotejo.plans.loads import read_loads, roster_loads
+from cotejo.sources.tables import read_location, scan_load_catalog, scan_staged_lines
 
 ROSTER_DOCUMENT = ("ben_tipo_id_base", "ben_id_base")
 ROSTER_COLUMNS = (USER, *ROSTER_DOCUMENT, *LINE_ID)
@@ -24,8 +25,8 @@ def roster_entries(staged: DataFrame) -> DataFrame:
 
 
 def roster_lines(staged: DataFrame, loads: DataFrame) -> DataFrame:
-    """The entries of active roster loads. Parsing comes first, so that no payload is ever shuffled."""
-    return of_loads(roster_entries(staged), roster_loads(loads), like=staged).select(*ROSTER_COLUMNS)
+    """The entries of active roster loads."""
+    return read_loads(staged, roster_loads(loads), roster_entries)
 
 
 def newest_per_user(entries: DataFrame) -> DataFrame:
@@ -34,6 +35,8 @@ def newest_per_user(entries: DataFrame) -> DataFrame:
 
 
 def scan_roster_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    if location := settings.table_location(spark, "roster"):
+        return read_location(spark, location).select(*ROSTER_COLUMNS)
     return roster_lines(scan_staged_lines(spark, data_dir), scan_load_catalog(spark, data_dir))
 
 

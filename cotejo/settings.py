@@ -5,6 +5,8 @@ from pyspark.sql import SparkSession
 HOT_KEY_ROWS = "spark.cotejo.hotKeyRows"
 TABLE_BUCKETS = "spark.cotejo.tableBuckets"
 FILE_ROWS = "spark.cotejo.fileRows"
+LISTED_LOADS = "spark.cotejo.listedLoads"
+TABLE_LOCATION = "spark.cotejo.table."
 
 
 def hot_key_rows(spark: SparkSession) -> int:
@@ -22,6 +24,16 @@ def file_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(FILE_ROWS, "250000"))
 
 
+def listed_loads(spark: SparkSession) -> int:
+    """How many load ids may be named one by one in a scan's filter. More are given as ranges and then joined."""
+    return int(spark.conf.get(LISTED_LOADS, "2000"))
+
+
+def table_location(spark: SparkSession, name: str) -> str | None:
+    """Where the input table `name` is, if not in the input folder."""
+    return spark.conf.get(TABLE_LOCATION + name, None)
+
+
 def shuffle_tasks(spark: SparkSession) -> int:
     """How many tasks a shuffle has, which is also the most slices worth cutting one key into."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -1,12 +1,16 @@
 """The input tables, each read with a stated schema from `<data_dir>/<name>.parquet`.
 
 A table may be one file or a folder of files, partitioned or not. The audit's inputs declare no
-keys: any column may be null and any row may repeat.
+keys: any column may be null and any row may repeat. The setting `spark.cotejo.table.<name>`
+puts another table in the place of one of them.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from cotejo import settings
+from cotejo.sources.stored import StoredTable, by_id_range
+
 SCHEMAS = {
     "load_fields": "load_id bigint, linea bigint, valor string, estado int",
     "loads": (
@@ -33,9 +37,19 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    if location := settings.table_location(spark, name):
+        return conform(read_location(spark, location), name)
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def read_location(spark: SparkSession, location: str) -> DataFrame:
+    """A table that one of the jobs keeps, plain Parquet or, if `location` has no slash, a table of the catalog."""
+    if "/" not in location:
+        return spark.table(location)
+    kept = StoredTable(spark, location, by_id_range("load_id"))
+    return kept.read() if kept.exists() else spark.read.parquet(location)
+
+
 def conform(rows: DataFrame, name: str) -> DataFrame:
     """Give an input table from elsewhere, such as a database, the stated types of the columns it has.
 

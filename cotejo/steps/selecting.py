@@ -6,7 +6,7 @@ from cotejo.jobs.requests import request_parameters
 from cotejo.operators.joins import fan_out
 from cotejo.plans.layout import STAGED_COLUMNS
 from cotejo.plans.lines import candidate_cells, is_in_force
-from cotejo.plans.loads import of_loads, roster_loads
+from cotejo.plans.loads import read_loads, roster_loads
 from cotejo.sources.tables import read_table, scan_load_catalog, scan_staged_lines
 
 
@@ -39,4 +39,4 @@ def filter_baseline_loads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def join_lines_to_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged rows of the active rosters, whatever their own status."""
-    return of_loads(scan_staged_lines(spark, data_dir), filter_baseline_loads(spark, data_dir))
+    return read_loads(scan_staged_lines(spark, data_dir), filter_baseline_loads(spark, data_dir), lambda rows: rows)

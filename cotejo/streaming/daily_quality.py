@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from cotejo.functions.money import total
 from cotejo.plans.layout import NO_OK, OK, VERDICT
 from cotejo.plans.lines import UNREADABLE, readable, stored_candidates, unreadable
-from cotejo.plans.loads import is_active, staged_loads
+from cotejo.plans.loads import is_active
 from cotejo.plans.verdicts import with_verdict
 from cotejo.sources.scratch import materialize
 from cotejo.sources.stored import Layout, StoredTable, by_id_range
@@ -20,7 +20,7 @@ _MEASURES = (*_COUNTS, "rejected_net")
 
 def load_totals(staged: DataFrame, ids: DataFrame) -> DataFrame:
     """Audit the loads `ids` and total each of them, with zeros for a load without lines."""
-    candidates = stored_candidates(staged_loads(staged, ids))
+    candidates = stored_candidates(staged, ids)
     outcomes = (
         with_verdict(readable(candidates))
         .select("load_id", VERDICT, "nov_valor_neto")

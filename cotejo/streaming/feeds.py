@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from cotejo import settings
 from cotejo.sources.files import locate
 from cotejo.sources.scratch import materialize, scratch_folder, scratch_scope
 from cotejo.sources.tables import SCHEMAS, read_table, table_path
@@ -44,7 +45,7 @@ def arrivals(spark: SparkSession, data_dir: str, table: str, out_dir: str | None
     """
     if out_dir is None:
         return replay(spark, data_dir, table), scratch_folder(spark)
-    return watch(spark, table_path(data_dir, table), table), out_dir
+    return watch(spark, settings.table_location(spark, table) or table_path(data_dir, table), table), out_dir
 
 
 def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:

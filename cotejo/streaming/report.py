@@ -1,12 +1,15 @@
 """The full audit report, kept current while staged lines arrive."""
 
+from collections.abc import Sequence
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from cotejo.jobs.backfill import AuditTables
 from cotejo.operators.joins import lookup, prefilter
-from cotejo.plans.amounts import as_reported
+from cotejo.plans.amounts import DEFAULT_TOLERANCE, as_reported
 from cotejo.plans.layout import NO_OK, VERDICT
 from cotejo.plans.lines import candidate_lines, readable, unreadable, without_read_payloads
 from cotejo.plans.members import Members
@@ -23,13 +26,21 @@ class LiveReport:
     the members as they were when the job started.
     """
 
-    def __init__(self, spark: SparkSession, out_dir: str, members: Members):
-        self.tables = AuditTables(spark, out_dir)
+    def __init__(
+        self,
+        spark: SparkSession,
+        out_dir: str,
+        members: Members,
+        tolerance: Decimal = DEFAULT_TOLERANCE,
+        date_forms: Sequence[str] = (),
+    ):
+        self.tables = AuditTables(spark, out_dir, tolerance, date_forms)
         self._out_dir = out_dir
         self._members = members.stored()
 
     def writer(self, staged: DataFrame) -> DataStreamWriter:
-        return for_each_batch(without_read_payloads(candidate_lines(staged)), self._apply, self._out_dir)
+        candidates = candidate_lines(staged, self.tables.date_forms)
+        return for_each_batch(without_read_payloads(candidates), self._apply, self._out_dir)
 
     def _apply(self, candidates: DataFrame, batch_id: int) -> None:
         report = self.tables.report
@@ -37,7 +48,7 @@ class LiveReport:
         if report.has_batch(batch_id):
             return
         lines = readable(candidates)
-        rows, outdated = audited_rows(lines, self._members).select(*REPORT_COLUMNS), []
+        rows, outdated = audited_rows(lines, self._members, self.tables.tolerance).select(*REPORT_COLUMNS), []
         if report.exists():
             grown = materialize(self._grown_groups(lines))
             outdated = report.files_holding(grown.select(*DUPLICATE_KEY))
@@ -62,9 +73,15 @@ def _recount(rows: DataFrame) -> DataFrame:
     return revised.select(*REPORT_COLUMNS)
 
 
-def stream_audit_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_audit_report(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    tolerance: Decimal = DEFAULT_TOLERANCE,
+    date_forms: Sequence[str] = (),
+) -> DataFrame:
     """Stream the staged lines into a live report, where a late duplicate revises earlier verdicts."""
     staged, out_dir = arrivals(spark, data_dir, "load_fields", out_dir)
-    live = LiveReport(spark, out_dir, Members.scan(spark, data_dir))
+    live = LiveReport(spark, out_dir, Members.scan(spark, data_dir), tolerance, date_forms)
     drain(live.writer(staged))
     return as_reported(live.tables.report.read())

@@ -36,6 +36,7 @@ def strained(spark: SparkSession) -> SparkSession:
     session.conf.set("spark.sql.files.openCostInBytes", 1024)
     session.conf.set(settings.HOT_KEY_ROWS, 10)
     session.conf.set(settings.TABLE_BUCKETS, 3)
+    session.conf.set(settings.LISTED_LOADS, 1)
     return session
 
 

@@ -6,6 +6,7 @@ import random
 from datetime import date
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from cotejo.functions.cells import clean, to_date, to_number
@@ -65,6 +66,14 @@ def test_other_texts_are_no_dates(spark):
     assert applied(spark, to_date, texts) == dict.fromkeys(texts)
 
 
+def test_further_date_forms_are_tried_in_order(spark):
+    cases = {"5/03/2024": date(2024, 3, 5), "3/31/2024": date(2024, 3, 31), "2024/3/5": date(2024, 3, 5)}
+    cases |= dict.fromkeys(["30/02/2024", "5/3/24", "5/3/0000", "5.3.2024", "5/3/2024 00:00:00", "5/3/2024\n"])
+    assert applied(spark, lambda text: to_date(text, ["day/month/year", "month/day/year"]), cases) == cases
+    with pytest.raises(ValueError, match="date form"):
+        to_date(F.lit(""), ["daymonthyear"])
+
+
 def test_cells_come_only_from_whole_json_objects(spark):
     cases = {
         ' {"a": " 1"}\n': " 1",

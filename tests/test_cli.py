@@ -1,6 +1,9 @@
+from datetime import date, datetime
+
 import pytest
 
 from cotejo.cli import commands, main
+from cotejo.plans.roster import ROSTER_COLUMNS
 from tests.builders import payload, tuples, write_tables
 
 
@@ -10,6 +13,17 @@ def test_a_command_takes_its_parameters_and_saves_its_result(spark, tmp_path):
     assert tuples(spark.read.parquet(f"{tmp_path}/report"), "load_id", "aud_arch_ok_12") == [(7, True)]
 
 
+def test_the_output_of_jobs_can_be_named_as_input(spark, tmp_path):
+    correction = (1, 1, 1, "U", payload(nov_fec_ini_periodo="5/3/2024"), 1, datetime(2024, 1, 1))
+    data_dir = write_tables(tmp_path / "in", load_fields=[(1, 1, payload(), 1)], line_corrections=[correction])
+    main(["merge_line_corrections", data_dir, "--out-dir", f"{tmp_path}/merged"])
+    spark.createDataFrame([("U1", "CC", "777", 9, 1)], list(ROSTER_COLUMNS)).write.parquet(f"{tmp_path}/roster")
+    tables = ["--table", "load_fields", f"{tmp_path}/merged/corrected_lines", "--table", "roster", f"{tmp_path}/roster"]
+    main(["audit_report", data_dir, *tables, "--date-forms", "day/month/year", "--save", f"{tmp_path}/report"])
+    report = spark.read.parquet(f"{tmp_path}/report")
+    assert tuples(report, "nov_fec_ini_periodo", "ben_id_cross") == [(date(2024, 3, 5), "777")]
+
+
 def test_a_job_must_be_told_where_to_keep_its_tables(capsys):
     with pytest.raises(SystemExit):
         main(["audit_all_loads", "anywhere"])

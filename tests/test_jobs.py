@@ -3,27 +3,29 @@
 import csv
 import json
 from collections import Counter
+from datetime import datetime
 from itertools import groupby
+from pathlib import Path
 from unittest.mock import patch
 
 import pytest
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from cotejo.jobs.backfill import AuditTables, audit_all_loads
-from cotejo.jobs.corrections import CorrectedStaging, reaudit_after_corrections
+from cotejo.jobs.corrections import CorrectedStaging, merge_line_corrections, reaudit_after_corrections
 from cotejo.jobs.current import current_adjustments, merge_loads
 from cotejo.jobs.ledger import ScheduledAudit
 from cotejo.jobs.publish import Publication, UnbalancedPublication
 from cotejo.jobs.rejections import export_rejection_files
 from cotejo.jobs.requests import audit_requested_loads, request_reports
-from cotejo.jobs.uploads import UploadStaging
+from cotejo.jobs.uploads import UploadStaging, stage_uploaded_files
 from cotejo.plans.amounts import as_reported
 from cotejo.plans.layout import STAGED_COLUMNS, VERDICT
 from cotejo.plans.loads import active_loads, of_loads
 from cotejo.plans.members import Members
 from cotejo.plans.report import audit_report
 from cotejo.sources.tables import read_table, scan_load_catalog, scan_staged_lines
+from cotejo.sources.versions import current_version
 from tests.builders import frame, payload, tuples, write_tables
 from tests.expected import Expected, assert_same_rows, bag
 from tests.stops import stopping_before_commit
@@ -119,15 +121,14 @@ def test_current_adjustments_do_not_depend_on_the_order_of_merges(spark, awkward
 def test_rejection_files_keep_loads_together_and_in_order(strained, awkward, tmp_path):
     export_rejection_files(strained, awkward.data_dir, f"{tmp_path}/out")
     runs = []
-    for path in tmp_path.glob("out/*.csv"):
+    for path in Path(current_version(strained, f"{tmp_path}/out")).glob("*.csv"):
         with path.open(encoding="utf-8", newline="") as file:
             for load, rows in groupby(csv.DictReader(file), key=lambda row: row["load_id"]):
                 numbers = [float(row["linea"] or "inf") for row in rows]
                 assert numbers == sorted(numbers)
                 runs.append(int(load))
     assert sorted(runs) == sorted({row["load_id"] for row in awkward.rows("export_rejection_files")})
-    with pytest.raises(AnalysisException, match="already exists"):
-        export_rejection_files(strained, awkward.data_dir, f"{tmp_path}/out")
+    assert list(tmp_path.glob("out/*/load-*.csv"))
 
 
 def test_rejection_files_lose_no_character(spark, tmp_path):
@@ -155,17 +156,34 @@ def test_corrections_can_be_merged_in_parts_out_of_order_and_twice(spark, awkwar
     feed = read_table(spark, awkward.data_dir, "line_corrections")
     newer = F.day("fecha_correccion") == 2
     staging = CorrectedStaging(spark, str(tmp_path))
-    staging.start_from(staged)
+    staging.take_in(staged)
     with stopping_before_commit(staging.lines):
         staging.merge(feed.where(newer))
     for part in (newer, ~newer):
         staging.merge(feed.where(part))
-    assert_same_rows(staging.lines.read(), awkward.table("merge_line_corrections"))
+    assert_same_rows(staging.read(), awkward.table("merge_line_corrections"))
     staging.merge(feed)
-    assert_same_rows(staging.lines.read(), awkward.table("merge_line_corrections"))
+    assert_same_rows(staging.read(), awkward.table("merge_line_corrections"))
     assert_same_rows(staging.set_aside.read(), feed.where("accion IS NULL OR accion = 'u'").distinct())
 
 
+def test_rows_staged_later_reach_the_corrected_table(spark, tmp_path):
+    feed = [(1, 1, 1, "U", "new", 1, datetime(2024, 1, 1)), (2, 3, 1, "D", None, None, datetime(2024, 1, 1))]
+    first = [(1, 1, "old", 1), (2, 1, "a", 1), (None, 1, "b", 1)]
+    later = [(1, 1, "old again", 1), (1, 2, "c", 1), (3, 1, "deleted", 1), (3, 2, "d", 1), (None, 1, "b", 1)]
+    for number, staged in enumerate([first, first + later]):
+        data_dir = write_tables(tmp_path / str(number), load_fields=staged, line_corrections=feed)
+        merged = merge_line_corrections(spark, data_dir, f"{tmp_path}/out")
+    assert tuples(merged, "valor", "correction_id") == [*((text, None) for text in "abbcd"), ("new", 1)]
+
+
+def test_a_header_cell_of_any_length_is_staged(spark, tmp_path):
+    name = "h" * 60_000
+    data_dir = write_tables(tmp_path, upload_lines=[(1, 1, f"a,{name}"), (1, 2, "1.0,2")])
+    expected = [(1, 1, "a", "a"), (1, 1, name, name), (1, 2, "a", "1.0"), (1, 2, name, "2")]
+    assert tuples(stage_uploaded_files(spark, data_dir)) == expected
+
+
 @pytest.mark.parametrize(("session", "tables"), [("spark", "sample"), ("strained", "awkward")])
 def test_reaudit_equals_two_full_audits(request, session, tables, tmp_path):
     spark, before = request.getfixturevalue(session), request.getfixturevalue(tables)

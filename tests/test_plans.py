@@ -1,12 +1,16 @@
 """Properties of the physical plans that decide the cost on large tables."""
 
+import re
+
 import pytest
 
+from cotejo import settings
 from cotejo.duplicates.keys import cross_load_duplicates, duplicate_groups
 from cotejo.finance.discrepancies import top_discrepancies
 from cotejo.members.conflicts import update_conflicts
 from cotejo.operators.joins import KeyJoins
 from cotejo.plans.lines import parse_lines, typed_lines, unreadable_cells
+from cotejo.plans.loads import active_loads, read_loads
 from cotejo.plans.roster import baseline_roster
 from cotejo.quality.drift import monthly_mix_drift
 from cotejo.quality.profile import field_profile
@@ -51,10 +55,24 @@ def test_the_roster_skips_other_loads_of_a_partitioned_table(spark, awkward, pla
     scan_staged_lines(spark, awkward.data_dir).write.parquet(f"{tmp_path}/load_fields.parquet", partitionBy="load_id")
     scan_load_catalog(spark, awkward.data_dir).write.parquet(f"{tmp_path}/loads.parquet")
     roster = baseline_roster(spark, str(tmp_path))
-    assert "dynamicpruning" in plan_of(roster)
+    assert re.search(r"PartitionFilters: \[load_id#\d+L IN", plan_of(roster))
     assert_same_rows(roster, awkward.table("baseline_roster"))
 
 
+def test_the_roster_loads_reach_the_scan(either, sample, plan_of):
+    assert re.search(r"PushedFilters: .*(In|GreaterThanOrEqual)\(load_id", plan_of(baseline_roster(either, sample.data_dir)))
+
+
+def test_no_payload_is_shuffled_to_choose_loads(spark, sample, plan_of):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set(settings.LISTED_LOADS, 1)
+    ids = active_loads(scan_load_catalog(session, sample.data_dir))
+    plan = plan_of(read_loads(scan_staged_lines(session, sample.data_dir), ids, parse_lines))
+    shuffled = re.findall(r"\) Exchange\nInput .*", plan)
+    assert any("nov_tipo" in columns for columns in shuffled) and not re.search(r"\bvalor#", "".join(shuffled))
+
+
 @pytest.mark.parametrize("query", [baseline_roster, top_discrepancies])
 def test_rank_limits_apply_before_the_shuffle(spark, sample, plan_of, query):
     lines = plan_of(query(spark, sample.data_dir), "simple").splitlines()
