@@ -1,20 +1,29 @@
 """Staging uploaded CSV text as the JSON lines that the audit reads."""
 
+from collections.abc import Sequence
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cotejo.functions.delimited import split_cells
+from cotejo.jobs.backfill import AuditTables
 from cotejo.operators.extract import with_entries
 from cotejo.operators.groups import first_per_key
 from cotejo.operators.joins import lookup
 from cotejo.plans.layout import ACTIVE, LINE_ID
 from cotejo.plans.loads import load_ids
+from cotejo.plans.members import Members
 from cotejo.sources.scratch import materialize, scratch_folder, scratch_scope
 from cotejo.sources.stored import StoredTable, by_id_range
 from cotejo.sources.tables import read_table
 
 BYTE_ORDER_MARK = "\ufeff"
 
+# Files straight from a spreadsheet have amounts rounded to whole units and dates written day first.
+SPREADSHEET_TOLERANCE = Decimal("0.50")
+SPREADSHEET_DATE_FORMS = ("day/month/year",)
+
 
 def _cells(text: Column) -> Column:
     return F.when(F.col("semicolons"), split_cells(text, ";")).otherwise(split_cells(text, ","))
@@ -71,3 +80,27 @@ def stage_uploaded_files(spark: SparkSession, data_dir: str, out_dir: str | None
     tables.stage(read_table(spark, data_dir, "upload_lines"))
     staged = with_entries(tables.staging.read(), "valor", "entries")
     return staged.select(*LINE_ID, F.inline("entries").alias("json_key", "json_value"))
+
+
+def audit_uploads(uploads: DataFrame, members: Members, staging: UploadStaging, tables: AuditTables) -> None:
+    """Stage whole files and audit them as read back from the staging table, replacing their loads throughout."""
+    staging.stage(uploads)
+    with scratch_scope(uploads.sparkSession):
+        tables.audit(staging.staging.read(), members, load_ids(uploads))
+
+
+def audit_uploaded_files(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    tolerance: Decimal = SPREADSHEET_TOLERANCE,
+    date_forms: Sequence[str] = SPREADSHEET_DATE_FORMS,
+) -> DataFrame:
+    """From raw CSV uploads to the stored audit report in one run, with the allowances that spreadsheets need.
+
+    Lines staged earlier only supply the roster. Bad CSV lines and unreadable ones each have their quarantine.
+    """
+    out_dir = out_dir or scratch_folder(spark)
+    uploads, tables = read_table(spark, data_dir, "upload_lines"), AuditTables(spark, out_dir, tolerance, date_forms)
+    audit_uploads(uploads, Members.scan(spark, data_dir), UploadStaging(spark, out_dir), tables)
+    return tables.report.read()

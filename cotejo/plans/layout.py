@@ -41,8 +41,8 @@ CHARGE, CREDIT, INCLUSION = "AJE_POS", "AJE_NEG", "AJE_INC"
 # The form of the two place codes: department and city within it.
 PLACE_FORMATS = {"ser_dpto": "[0-9]{2}", "ser_ciudad": "[0-9]{3}"}
 
-# The status of a line or load that is in force, and the two verdicts.
-ACTIVE = 1
+# The statuses of a line or load that is in force and of one taken back, and the two verdicts.
+ACTIVE, WITHDRAWN = 1, 0
 OK, NO_OK = "OK", "NO OK"
 
 USER = "cod_usuario"

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cotejo import settings
 from cotejo.operators.joins import lookup
-from cotejo.plans.layout import ACTIVE, ROSTER_FILE_NAME
+from cotejo.plans.layout import ACTIVE, ROSTER_FILE_NAME, WITHDRAWN
 
 ID_RANGES = 32
 
@@ -30,6 +30,11 @@ def active_loads(loads: DataFrame) -> DataFrame:
     return load_ids(loads.where(is_active()))
 
 
+def withdrawn_loads(loads: DataFrame) -> DataFrame:
+    """The loads that some catalog row calls withdrawn and none calls active."""
+    return load_ids(loads.where(F.col("estado") == WITHDRAWN)).subtract(active_loads(loads))
+
+
 def roster_loads(loads: DataFrame) -> DataFrame:
     """The loads that one catalog row calls both active and a roster."""
     return load_ids(loads.where(is_active() & is_roster_file()))
