@@ -8,11 +8,11 @@ catalog's own form, with the number of accepted lines that it would reject.
 import re
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from decimal import ROUND_FLOOR, Context, Decimal
+from decimal import ROUND_FLOOR, Context
 from itertools import chain, permutations
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from cotejo.functions.shapes import CHARACTER_CLASSES, text_shape
