@@ -19,9 +19,10 @@ from pyspark.sql import functions as F
 
 from cotejo.llm.arrays import GOLDEN, places, run_sums, runs, scramble, sorted_distinct, to_lists
 from cotejo.llm.tables import whole_row, whole_text, with_fields
-from cotejo.llm.tasks import Chunks, map_partitions, ship_library, stored, text_chunks
+from cotejo.llm.tasks import Chunks, map_partitions, stored, text_chunks
 from cotejo.llm.words import Words
 from cotejo.operators.joins import lookup
+from cotejo.sources.workers import ship_library
 
 # Stripped from both ends of a word to make it a term.
 PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~¡¿«»‘’“”„…–—"

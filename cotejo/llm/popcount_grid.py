@@ -22,8 +22,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cotejo.llm.arrays import changes
-from cotejo.llm.tasks import Chunks, ship_library, stored
+from cotejo.llm.tasks import Chunks, stored
 from cotejo.operators.joins import lookup
+from cotejo.sources.workers import ship_library
 
 _CELL = ["free_axes", "cell"]
 _TILE = [*_CELL, "low_slice", "high_slice"]

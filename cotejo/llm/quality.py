@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from cotejo.llm.arrays import from_binary, to_binary
 from cotejo.llm.network import Network
 from cotejo.llm.tables import bounded_sample, doc_id, whole_text
-from cotejo.llm.tasks import map_chunks, ship_library, stored, text_chunks
+from cotejo.llm.tasks import map_chunks, stored, text_chunks
 from cotejo.llm.word_vectors import WordVectors
 from cotejo.operators.groups import first_per_key
+from cotejo.sources.workers import ship_library
 
 # Losing a good document costs more than keeping a doubtful one.
 MIN_SCORE = 0.3

@@ -21,6 +21,22 @@ PACKING_TOKENIZER = "word_bpe_49k.json"
 TRAINING_MIX = Mix(weights=(3, 1, 2), volume=1.5, max_epochs=2)
 FOLDS = 5
 
+# What `nearest_embeddings` returns, in DuckDB's dialect and written for clarity rather than scale.
+NEAREST_EMBEDDINGS_SQL = """
+WITH vectors AS (
+    SELECT vec_id, [floor(256 * x::DOUBLE) FOR x IN embedding] AS components
+    FROM embeddings
+    WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+), scored AS (
+    SELECT q.vec_id AS query_id, v.vec_id, list_inner_product(q.components, v.components)::BIGINT AS score
+    FROM vectors q JOIN vectors v ON q.vec_id <> v.vec_id
+    WHERE q.vec_id % 50 = 0
+)
+SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INTEGER AS rank, vec_id, score
+FROM scored
+QUALIFY rank <= 5
+"""
+
 
 def hex_digits(value: Column) -> Column:
     """A long as 16 lower-case hexadecimal digits, unsigned."""

@@ -31,9 +31,10 @@ from cotejo.llm.blocks import Blocks
 from cotejo.llm.induced_sort import Suffixes, sort_suffixes
 from cotejo.llm.spill import PagedArray, Pages, PriorityQueue
 from cotejo.llm.tables import doc_id, whole_row, with_fields
-from cotejo.llm.tasks import Chunks, chunk_bytes, map_partitions, qualified, stored
+from cotejo.llm.tasks import Chunks, chunk_bytes, map_partitions, stored
 from cotejo.operators.joins import lookup
 from cotejo.sources.scratch import scratch_folder
+from cotejo.sources.workers import qualified
 
 SPANS = "array<struct<start: long, end: long>>"
 LAST_OWNER = 2**63 - 1

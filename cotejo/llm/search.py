@@ -12,7 +12,8 @@ from pyspark.sql.types import IntegralType
 
 from cotejo import settings
 from cotejo.llm.cover_tree import CoverTree, DualTreeSearch
-from cotejo.llm.tasks import ship_library, stored
+from cotejo.llm.tasks import stored
+from cotejo.sources.workers import ship_library
 
 QUERY_LEAF_SIZE = 32
 DATA_LEAF_SIZE = 128

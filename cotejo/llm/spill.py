@@ -14,7 +14,7 @@ from uuid import uuid4
 import numpy as np
 
 from cotejo.llm.arrays import runs
-from cotejo.llm.tasks import open_folder
+from cotejo.sources.workers import open_folder
 
 # Working on one queued record takes up to about this many bytes of temporary arrays.
 WORKING_BYTES = 2048

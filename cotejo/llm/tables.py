@@ -5,6 +5,9 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cotejo import settings
+from cotejo.sources.tables import read_location
+
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "labels": "doc_id bigint, quality int, toxic int",
@@ -14,6 +17,8 @@ SCHEMAS = {
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    if location := settings.table_location(spark, name):
+        return read_location(spark, location)
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 

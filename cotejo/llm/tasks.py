@@ -1,22 +1,15 @@
 """Running numpy kernels inside Spark tasks, over chunks of bounded size, and storing what they return."""
 
-import io
-import re
-import zipfile
 from collections.abc import Callable, Iterable, Iterator
-from pathlib import Path
-from uuid import uuid4
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-import cotejo
 from cotejo.llm.arrays import stretches
-from cotejo.sources.files import locate, publish_file
-from cotejo.sources.scratch import application_folder, materialize
+from cotejo.sources.scratch import materialize
+from cotejo.sources.workers import ship_library
 
 CHUNK_BYTES = "spark.cotejo.llm.chunkBytes"
 DEFAULT_CHUNK_BYTES = 4 << 20
@@ -24,8 +17,6 @@ SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 Chunks = Iterable[pa.RecordBatch]
 
-_applications_with_library: set[str] = set()
-
 
 def chunk_bytes(spark: SparkSession) -> int:
     """How much text a kernel takes at a time. Its working memory is some tens of times this."""
@@ -37,22 +28,6 @@ def text_chunks(texts: pa.Array) -> Iterator[pa.Array]:
     return (texts[first:end] for first, end in stretches(pc.binary_length(texts).to_numpy(), DEFAULT_CHUNK_BYTES))
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Send this library to the executors, once, so that they need not have it installed."""
-    context = spark.sparkContext
-    package = Path(cotejo.__file__).parent
-    if context.applicationId in _applications_with_library or not package.is_dir():
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for module in package.rglob("*.py"):
-            archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    folder, name = qualified(spark, application_folder(spark)), f"cotejo-{uuid4().hex}.zip"
-    publish_file(spark, folder, name, content.getvalue())
-    context.addPyFile(f"{folder}/{name}")
-    _applications_with_library.add(context.applicationId)
-
-
 def map_partitions(
     rows: DataFrame, kernel: Callable[[Chunks], Chunks], schema: StructType | str, by: str = "text"
 ) -> DataFrame:
@@ -84,16 +59,3 @@ def stored(rows: DataFrame) -> DataFrame:
         return materialize(rows, compression="zstd")
     finally:
         settings.set(SHUFFLE_CLEANUP, before)
-
-
-def qualified(spark: SparkSession, path: str) -> str:
-    """`path` with the scheme and authority that the session would give it, so that it means the same anywhere."""
-    file_system, located = locate(spark, path)
-    return file_system.makeQualified(located).toString()
-
-
-def open_folder(folder: str) -> tuple[fs.FileSystem, str]:
-    """The file system and path of a `qualified` folder, for code in a task, which has no session."""
-    if folder.startswith("file:"):
-        return fs.LocalFileSystem(), re.sub(r"^file:/+", "/", folder)
-    return fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", folder))

@@ -22,10 +22,11 @@ from pyspark.sql import functions as F
 from cotejo.llm.arrays import bounds, stretches, to_binary
 from cotejo.llm.pfor import BLOCK_IDS, decode_blocks, encode_blocks
 from cotejo.llm.tables import doc_id, whole_text
-from cotejo.llm.tasks import Chunks, map_partitions, open_folder, qualified, ship_library, stored
+from cotejo.llm.tasks import Chunks, map_partitions, stored
 from cotejo.llm.tokens import encoder_of, share_tokenizer
 from cotejo.operators.ordered import OrderedGroups
 from cotejo.sources.files import exists
+from cotejo.sources.workers import open_folder, qualified, ship_library
 
 MARK = b"PFORIDS1"
 BLOCK_START = np.dtype("<i8")
