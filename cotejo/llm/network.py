@@ -8,7 +8,9 @@ import numpy as np
 BATCH_ROWS = 128
 STEPS = 3000
 LEARNING_RATE = 0.01
-WEIGHT_DECAY = 1e-3
+WEIGHT_DECAY = 1e-4
+# The cost of an input weight's size, against the summed loss. With few labels it silences uninformative inputs.
+SPARSITY = 0.5
 # Adam's rates of forgetting, for the gradient and for its square.
 MOMENTUM, SQUARE_MOMENTUM = 0.9, 0.999
 # A feature far outside what training saw counts as this many standard deviations.
@@ -62,13 +64,13 @@ class Network:
         hidden = np.maximum(inputs @ first + first_bias, 0)
         return hidden, hidden @ second + second_bias
 
-    def _gradients(self, inputs: np.ndarray, labels: np.ndarray) -> list[np.ndarray]:
+    def _gradients(self, inputs: np.ndarray, labels: np.ndarray, sparsity: float) -> list[np.ndarray]:
         first, _, second, _ = self.weights
         hidden, logits = self._layers(inputs)
         errors = (_sigmoid(logits) - labels) / len(labels)
         hidden_errors = np.outer(errors, second) * (hidden > 0)
         return [
-            inputs.T @ hidden_errors + WEIGHT_DECAY * first,
+            inputs.T @ hidden_errors + WEIGHT_DECAY * first + sparsity * np.sign(first),
             hidden_errors.sum(axis=0),
             hidden.T @ errors + WEIGHT_DECAY * second,
             errors.sum(keepdims=True),
@@ -79,7 +81,7 @@ class Network:
         squares = [np.zeros_like(weight) for weight in self.weights]
         for step in range(1, STEPS + 1):
             batch = random.integers(len(labels), size=BATCH_ROWS)
-            gradients = self._gradients(inputs[batch], labels[batch])
+            gradients = self._gradients(inputs[batch], labels[batch], SPARSITY / len(labels))
             rate = LEARNING_RATE * (1 - step / STEPS) * (1 - SQUARE_MOMENTUM**step) ** 0.5 / (1 - MOMENTUM**step)
             for weight, gradient, mean, square in zip(self.weights, gradients, means, squares):
                 mean += (1 - MOMENTUM) * (gradient - mean)
