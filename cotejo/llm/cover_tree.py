@@ -110,7 +110,8 @@ class DualTreeSearch:
             opens = ~data.is_leaf[candidates] & (data.radii[candidates] > width)
             if not opens.any():
                 break
-            candidates = np.concatenate([candidates[~opens], *(data.nodes[node].children for node in candidates[opens])])
+            children = (data.nodes[node].children for node in candidates[opens])
+            candidates = np.concatenate([candidates[~opens], *children])
         return candidates
 
     def _scan(self, group: int, leaves: np.ndarray) -> None:

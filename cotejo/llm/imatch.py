@@ -39,7 +39,8 @@ def idf_lexicon(documents: DataFrame, min_idf: float = math.log(5), max_idf: flo
     many terms in the lexicon as distinct ones in the average text.
     """
     texts = documents.select(whole_text())
-    counts = map_partitions(texts, _count_terms, "term long, rows long").groupBy("term").agg(F.sum("rows").alias("rows"))
+    partial_counts = map_partitions(texts, _count_terms, "term long, rows long")
+    counts = partial_counts.groupBy("term").agg(F.sum("rows").alias("rows"))
     weighted = counts.select("term", F.log(F.lit(texts.count()) / F.col("rows")).alias("idf"))
     return stored(weighted.where(F.round("idf", 12).between(round(min_idf, 12), round(max_idf, 12))))
 
@@ -107,7 +108,8 @@ class IMatch:
 
 def likeness(left: Column, right: Column) -> Column:
     """The share of equal signatures, from 0 to 1, among the subsets in which either text has a term; 1 if none."""
-    agreements = F.array_compact(F.zip_with(left, right, lambda a, b: F.when((a != NO_TERMS) | (b != NO_TERMS), a == b)))
+    compared = F.zip_with(left, right, lambda a, b: F.when((a != NO_TERMS) | (b != NO_TERMS), a == b))
+    agreements = F.array_compact(compared)
     return F.coalesce(F.try_divide(F.size(F.array_remove(agreements, False)), F.size(agreements)), F.lit(1.0))
 
 

@@ -35,7 +35,8 @@ def encode_blocks(ids: np.ndarray, percentile: float = 90) -> tuple[np.ndarray,
     headers["exceptions"] = np.bincount(block, minlength=len(blocks))
     blocks &= masks
 
-    sizes = HEADER.itemsize + _packed_bytes(widths) + headers["exceptions"] * (1 + headers["high_bytes"].astype(np.int64))
+    list_sizes = headers["exceptions"] * (1 + headers["high_bytes"].astype(np.int64))
+    sizes = HEADER.itemsize + _packed_bytes(widths) + list_sizes
     starts, content = bounds(sizes)[:-1], np.empty(sizes.sum(), np.uint8)
     content[starts[:, None] + np.arange(HEADER.itemsize)] = headers.view(np.uint8).reshape(-1, HEADER.itemsize)
     for width in np.unique(widths[widths > 0]).tolist():

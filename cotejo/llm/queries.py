@@ -113,7 +113,7 @@ def packed_pieces(spark: SparkSession, data_dir: str, sequence_length: int = 409
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str, k: int = 5, query_step: int = 50) -> DataFrame:
-    """The best matches of the vectors whose id is a multiple of `query_step`, in whole 256ths so that ties are exact."""
+    """The best matches of the vectors whose id is a multiple of `query_step`, scored exactly in whole 256ths."""
     in_256ths = F.transform("embedding", lambda x: _floor(x.cast("double") * 256))
     vectors = read_corpus_table(spark, data_dir, "embeddings").withColumn("embedding", in_256ths)
     return top_matches(vectors.where(F.col("vec_id") % query_step == 0), vectors, k)

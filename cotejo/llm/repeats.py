@@ -26,7 +26,18 @@ from pyspark.sql.types import StructType
 
 from cotejo import settings
 from cotejo.llm.anchors import anchor_runs
-from cotejo.llm.arrays import bounds, changes, from_binary, owners, places, run_sums, runs, scramble, to_binary, to_lists
+from cotejo.llm.arrays import (
+    bounds,
+    changes,
+    from_binary,
+    owners,
+    places,
+    run_sums,
+    runs,
+    scramble,
+    to_binary,
+    to_lists,
+)
 from cotejo.llm.blocks import Blocks
 from cotejo.llm.induced_sort import Suffixes, sort_suffixes
 from cotejo.llm.spill import PagedArray, Pages, PriorityQueue
@@ -180,7 +191,8 @@ class _Search:
                 firsts, counts = runs(positions - np.arange(len(positions)))
                 pieces = shard.pieces_at(positions[firsts])
                 starts = positions[firsts] - pieces["start"]
-                yield pa.record_batch({"piece": pieces["piece"], "start": starts, "end": starts + counts + self.window - 1})
+                ends = starts + counts + self.window - 1
+                yield pa.record_batch({"piece": pieces["piece"], "start": starts, "end": ends})
 
 
 class _Shard:
@@ -246,7 +258,8 @@ class _Cut:
         chosen = np.flatnonzero(self.goes[breaks[:-1]])
         row = np.searchsorted(edges, breaks[chosen], "right") - 1
         ends = [breaks[chosen] - edges[row], breaks[chosen + 1] - edges[row]]
-        return to_lists(pa.StructArray.from_arrays(ends, ["start", "end"]), np.bincount(row, minlength=len(self.lengths)))
+        spans = pa.StructArray.from_arrays(ends, ["start", "end"])
+        return to_lists(spans, np.bincount(row, minlength=len(self.lengths)))
 
     def kept_lengths(self) -> np.ndarray:
         return self.lengths - run_sums(self.goes, self.lengths, np.int32)

@@ -53,8 +53,8 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._remembered: dict[bytes, bytes] = {}
-        added = (f"a{token.content} b {token.content}." for token in self._tokenizer.get_added_tokens_decoder().values())
-        trial = pa.array([TRIAL, *added])
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        trial = pa.array([TRIAL, *(f"a{token.content} b {token.content}." for token in added)])
         self.cuts_texts = np.array_equal(self._encode(_fragments(trial)[0])[0], self._encode(trial)[0])
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:

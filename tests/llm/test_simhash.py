@@ -53,7 +53,8 @@ def near_copies():
 
 def test_components_equal_brute_force(any_size):
     found = rows_of(simhash_components(frame(any_size, near_copies())))
-    assert Counter((doc_id, value % 2**64, first) for doc_id, value, first in found) == Counter(brute_force(near_copies()))
+    unsigned = [(doc_id, value % 2**64, first) for doc_id, value, first in found]
+    assert Counter(unsigned) == Counter(brute_force(near_copies()))
 
 
 @pytest.mark.parametrize(

@@ -17,7 +17,8 @@ from cotejo.llm.token_files import TokenFile, read_token_files, write_token_file
 from cotejo.llm.tokens import Encoder
 from tests.llm.corpora import frame, odd_documents, plain_ids, prose, rows_of, stored_documents, tokenizer_path
 
-TRICKY = [*" \n\t\r.,'sZ9éΣİ×\u0301\u00a0\u0085\u2003\x1c\x00日😀", "  ", "'ll", "word", "<|endoftext|>", "<|startoftext|>"]
+TRICKY = [*" \n\t\r.,'sZ9éΣİ×\u0301\u00a0\u0085\u2003\x1c\x00日😀", "  ", "'ll", "word"]
+TRICKY += ["<|endoftext|>", "<|startoftext|>"]
 
 
 @pytest.fixture(scope="module", params=[STORAGE_TOKENIZER, PACKING_TOKENIZER])

@@ -52,7 +52,8 @@ def test_features_worked_by_hand(spark):
 
 @pytest.fixture(scope="module")
 def trained(cramped):
-    examples = [*map(labelled_url, range(400)), labelled_url(1), (None, ALLOW), ("http://a.test/", None), ("x", "maybe")]
+    examples = [*map(labelled_url, range(400)), labelled_url(1)]
+    examples += [(None, ALLOW), ("http://a.test/", None), ("x", "maybe")]
     labelled = with_clashing_columns(cramped.createDataFrame(examples, LABELLED))
     return UrlFilter.train(labelled, max_labelled=300, trees=3)
 
