@@ -34,8 +34,8 @@ def commands_of(modules: Iterable[ModuleType]) -> Commands:
 def commands() -> Commands:
     """The commands of the audit."""
     packages = [import_module(f"cotejo.{name}") for name in COMMAND_PACKAGES]
-    found = (module for package in packages for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."))
-    return commands_of(import_module(module.name) for module in found)
+    listings = (pkgutil.iter_modules(package.__path__, f"{package.__name__}.") for package in packages)
+    return commands_of(import_module(module.name) for listing in listings for module in listing)
 
 
 def build_parser(offered: Commands) -> argparse.ArgumentParser:

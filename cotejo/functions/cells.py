@@ -75,4 +75,5 @@ def _date_pattern(form: str) -> str:
     pieces = re.split("(year|month|day)", form)
     if sorted(pieces[1::2]) != sorted(_DATE_PARTS) or not all(pieces[2:-1:2]):
         raise ValueError(f"A date form names day, month and year once each, with separators between; got {form!r}")
-    return "".join(f"(?<{piece}>{_DATE_PARTS[piece]})" if piece in _DATE_PARTS else re.escape(piece) for piece in pieces)
+    groups = {part: f"(?<{part}>{digits})" for part, digits in _DATE_PARTS.items()}
+    return "".join(groups.get(piece, re.escape(piece)) for piece in pieces)

@@ -51,21 +51,27 @@ def write_rejection_files(rejected: DataFrame, folder: str) -> None:
 
     A hot load is sorted and formatted in ranges by many tasks. All that is left to one task is to copy their bytes.
     """
-    spark, rejected = rejected.sparkSession, materialize(rejected)
-    order, dialect = ["load_id", F.asc_nulls_last("linea")], CSV_DIALECT | {"maxRecordsPerFile": 0}
+    rejected = materialize(rejected)
     hot = find_hot_keys(rejected, ["load_id"])
-    with new_version(spark, folder) as version:
-        ordinary = hot.without(rejected) if hot else rejected
-        ordinary.repartition("load_id").sortWithinPartitions(*order).write.options(**dialect).csv(version)
+    with new_version(rejected.sparkSession, folder) as version:
+        ordinary = (hot.without(rejected) if hot else rejected).repartition("load_id")
+        in_order = ordinary.sortWithinPartitions("load_id", F.asc_nulls_last("linea"))
+        in_order.write.options(**CSV_DIALECT, maxRecordsPerFile=0).csv(version)
         if hot:
-            parts, tasks = scratch_folder(spark), min(hot.total_slices, settings.shuffle_tasks(spark))
-            placed = hot.only(rejected).withColumns({"load": F.col("load_id"), "place": F.monotonically_increasing_id()})
-            ranges = placed.repartitionByRange(tasks, *order, "place").drop("place").sortWithinPartitions("load", *order)
-            ranges.write.options(**dialect | {"header": False}).partitionBy("load").csv(parts)
-            ship_library(spark)
-            loads, header = files.list_names(spark, parts), ",".join(rejected.columns) + CSV_DIALECT["lineSep"]
-            join = partial(_join_parts, qualified(spark, parts), qualified(spark, version), header)
-            spark.range(len(loads), numPartitions=len(loads)).foreach(lambda row: join(loads[row.id]))
+            _write_hot_loads(hot.only(rejected), hot.total_slices, version)
+
+
+def _write_hot_loads(rejected: DataFrame, slices: int, version: str) -> None:
+    spark, order = rejected.sparkSession, ["load", F.asc_nulls_last("linea")]
+    placed = rejected.withColumns({"load": F.col("load_id"), "place": F.monotonically_increasing_id()})
+    ranges = placed.repartitionByRange(min(slices, settings.shuffle_tasks(spark)), *order, "place").drop("place")
+    parts = scratch_folder(spark)
+    ranges.sortWithinPartitions(*order).write.options(**CSV_DIALECT | {"header": False}).partitionBy("load").csv(parts)
+
+    ship_library(spark)
+    loads, header = files.list_names(spark, parts), ",".join(rejected.columns) + CSV_DIALECT["lineSep"]
+    join = partial(_join_parts, qualified(spark, parts), qualified(spark, version), header)
+    spark.range(0, len(loads), numPartitions=len(loads)).foreach(lambda row: join(loads[row.id]))
 
 
 def _join_parts(parts: str, version: str, header: str, load: str) -> None:

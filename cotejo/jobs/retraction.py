@@ -35,9 +35,9 @@ class Retraction:
             withdrawn = materialize(of_loads(self.current.read(), withdrawn_loads(loads)))
             if self.changes.exists() and withdrawn.isEmpty():
                 return
-            keys = withdrawn.select(*BUSINESS_KEY)
+            keys, active = withdrawn.select(*BUSINESS_KEY), read_loads(staged, active_loads(loads), parse_lines)
             # A line's duplicates share its key, so the lines of these keys can be judged without the others.
-            rivals = lookup(read_loads(staged, active_loads(loads), parse_lines), keys, BUSINESS_KEY, "inner", store=True)
+            rivals = lookup(active, keys, BUSINESS_KEY, "inner", store=True)
             restored = materialize(greatest_per_key(accepted_lines(rivals, *LINE_COLUMNS), BUSINESS_KEY, ["load_id"]))
             self.changes.replace(load_ids(withdrawn).toDF("withdrawn_load_id"), _changes(withdrawn, restored))
             self.current.replace(keys, restored)

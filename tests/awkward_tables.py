@@ -10,7 +10,7 @@ from decimal import Decimal
 from pathlib import Path
 
 from cotejo.plans.layout import ADJUSTMENT_TYPES, HEADERS, ROSTER_FILE_NAME
-from tests.builders import ABSENT, payload, roster_payload, write_tables
+from tests.builders import ABSENT, VALID_CELLS, payload, roster_payload, write_tables
 
 ADJUSTMENT_LOADS = [1, 1, 1, 1, -4, 2, 3, 40_000, 40_001, 70_000, 70_001, 5_000_000_000]
 ROSTER_LOADS = list(range(100, 130))
@@ -135,6 +135,7 @@ def _uploads() -> list[tuple]:
         2: ['"only"', "one;cell", " ", '"two\nlines"', "a,b", '"a"b'],
         3: ['broken,"header', "1,2"],
         4: ["\ufeff", "x"],
+        5: [";".join(cells.values()) for cells in (HEADERS, VALID_CELLS, VALID_CELLS | {"nov_iva": "1,5"})],
         40_000: [",ñ", ",", "\\,é😀", "\ufeff,ñ"],
     }
     rows = [(load, number, text) for load, lines in files.items() for number, text in enumerate(lines, start=5)]

@@ -103,7 +103,7 @@ def test_unquoted_fractions_keep_their_digits(spark):
 
 def test_a_payload_cannot_forge_its_end_or_hide_behind_a_number(spark):
     texts = ['{"a": "1"},null] junk', '{"a": "1"},{"a": "end"}] junk', '{"a": 1.0},null]', '{"a": "1", 2.5: 1.5}']
-    texts += [f'{{"a": "1", "b": 0.5, "c": {number}}}' for number in ("01", "1.", ".5", "1e", "+1", "1.2.3", "--1", "1-2")]
+    texts += [f'{{"a": "1", "b": 0.5, "c": {number}}}' for number in "01 1. .5 1e +1 1.2.3 --1 1-2".split()]
     rows = frame(spark, "payload string", zip(texts)).repartition(2)
     assert dict(with_cells(rows, "payload", (Field("cell", "a"),)).collect()) == dict.fromkeys(texts)
     assert dict(with_entries(rows, "payload", "entries").collect()) == dict.fromkeys(texts)

@@ -2,8 +2,11 @@
 
 import csv
 import json
-from collections import Counter
+import re
+import shutil
+from collections import Counter, defaultdict
 from datetime import datetime
+from decimal import Decimal
 from itertools import groupby
 from pathlib import Path
 from unittest.mock import patch
@@ -18,15 +21,16 @@ from cotejo.jobs.ledger import ScheduledAudit
 from cotejo.jobs.publish import Publication, UnbalancedPublication
 from cotejo.jobs.rejections import export_rejection_files
 from cotejo.jobs.requests import audit_requested_loads, request_reports
-from cotejo.jobs.uploads import UploadStaging, stage_uploaded_files
+from cotejo.jobs.retraction import Retraction
+from cotejo.jobs.uploads import UploadStaging, audit_uploaded_files, stage_uploaded_files
 from cotejo.plans.amounts import as_reported
 from cotejo.plans.layout import STAGED_COLUMNS, VERDICT
-from cotejo.plans.loads import active_loads, of_loads
+from cotejo.plans.loads import active_loads, load_ids, of_loads
 from cotejo.plans.members import Members
 from cotejo.plans.report import audit_report
 from cotejo.sources.tables import read_table, scan_load_catalog, scan_staged_lines
 from cotejo.sources.versions import current_version
-from tests.builders import frame, payload, tuples, write_tables
+from tests.builders import frame, payload, roster_payload, tuples, write_tables
 from tests.expected import Expected, assert_same_rows, bag
 from tests.stops import stopping_before_commit
 
@@ -118,6 +122,31 @@ def test_current_adjustments_do_not_depend_on_the_order_of_merges(spark, awkward
     assert_same_rows(current.read(), awkward.table("upsert_current_adjustments"))
 
 
+def test_a_retraction_ends_as_if_the_loads_had_never_been_merged(spark, awkward, staged, tmp_path):
+    loads, retraction = scan_load_catalog(spark, awkward.data_dir), Retraction(spark, str(tmp_path))
+    merge_loads(retraction.current, staged, load_ids(loads.where("estado IN (0, 1)")))
+    with stopping_before_commit(retraction.current):
+        retraction.retract(staged, loads)
+    retraction.retract(staged, loads)
+    assert_same_rows(retraction.current.read(), awkward.table("upsert_current_adjustments"))
+    assert_same_rows(retraction.changes.read(), awkward.table("retract_withdrawn_loads"))
+
+
+def test_auditing_uploads_equals_staging_them_with_their_dates_turned(spark, sample, tmp_path):
+    lines = defaultdict(dict)
+    for cell in sample.rows("stage_uploaded_files"):
+        turned = re.sub(r"\A *([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) *\Z", r"\3/\2/\1", cell["json_value"])
+        is_date = cell["json_key"].startswith("Fecha")
+        lines[cell["load_id"], cell["linea"]][cell["json_key"]] = turned if is_date else cell["json_value"]
+    # The roster is staged again as a load of its own, whose id no upload has.
+    roster = [(-1, 1, roster_payload(*list(row.values())[:3]), 1) for row in sample.rows("baseline_roster")]
+    staged = [(*line, json.dumps(cells), 1) for line, cells in lines.items()]
+    data_dir = write_tables(tmp_path, load_fields=staged + roster, loads=[(-1, "initial_base.csv", 1)])
+    shutil.copyfile(f"{sample.data_dir}/affiliate_updates.parquet", tmp_path / "affiliate_updates.parquet")
+    report = audit_uploaded_files(spark, sample.data_dir, tolerance=Decimal("0.01"))
+    Expected(data_dir).check("stored_report", report.toArrow())
+
+
 def test_rejection_files_keep_loads_together_and_in_order(strained, awkward, tmp_path):
     export_rejection_files(strained, awkward.data_dir, f"{tmp_path}/out")
     runs = []

@@ -60,7 +60,8 @@ def test_the_roster_skips_other_loads_of_a_partitioned_table(spark, awkward, pla
 
 
 def test_the_roster_loads_reach_the_scan(either, sample, plan_of):
-    assert re.search(r"PushedFilters: .*(In|GreaterThanOrEqual)\(load_id", plan_of(baseline_roster(either, sample.data_dir)))
+    plan = plan_of(baseline_roster(either, sample.data_dir))
+    assert re.search(r"PushedFilters: .*(In|GreaterThanOrEqual)\(load_id", plan)
 
 
 def test_no_payload_is_shuffled_to_choose_loads(spark, sample, plan_of):
