@@ -300,7 +300,7 @@ def _keys(high: np.ndarray, low: np.ndarray) -> np.ndarray:
 def _order_by_inducers(kinds: np.ndarray, inducers: np.ndarray, popped: int) -> tuple[np.ndarray, np.ndarray]:
     """The order and ranks of a batch: by kind, then by the rank of the inducer. The first `popped` are in order.
 
-    Ties look twice as far along the chain of inducers in every round.
+    Ties look twice as far along the chain of inducers in every pass.
     """
     order, ranks = np.arange(len(kinds)), np.arange(len(kinds))
     if popped == len(kinds):
