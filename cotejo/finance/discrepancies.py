@@ -21,11 +21,10 @@ from cotejo.plans.amounts import (
     reconciled_matches,
 )
 from cotejo.plans.layout import LINE_ID, USER
-from cotejo.plans.lines import stored_lines, typed_lines
+from cotejo.plans.lines import typed_lines
 from cotejo.plans.members import named_updates
-from cotejo.plans.verdicts import is_ok, with_verdict
+from cotejo.plans.verdicts import checked_lines, conclude, is_ok
 from cotejo.sources.scratch import ROW_ID
-from cotejo.sources.tables import scan_staged_lines
 
 ROUNDING_TO_UNITS = Decimal("0.50")
 WORK_LIST_SIZE = 20
@@ -65,8 +64,9 @@ def largest_net_gaps(lines: DataFrame, updates: DataFrame, per_month: int = WORK
     Spark applies the rank limit before the shuffle, so each task sends only its own top rows.
     """
     by_gap = Window.partitionBy("anio", "mes").orderBy(F.desc("net_gap"), *map(F.asc_nulls_last, (*LINE_ID, USER)))
+    checked = checked_lines(lines, *LINE_ID, USER, *AMOUNT_INPUTS)
     return (
-        at_each_rate(with_verdict(lines).where(is_ok()), updates, like=lines)
+        at_each_rate(conclude(checked).where(is_ok()), updates, like=checked)
         .groupBy(ROW_ID, "anio", "mes", *LINE_ID, USER)
         .agg(F.min(NET.gap()).cast(TOTAL).alias("net_gap"))
         .where(F.col("net_gap") > DEFAULT_TOLERANCE)
@@ -115,8 +115,7 @@ def discrepancy_causes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_discrepancies(spark: SparkSession, data_dir: str, per_month: int = WORK_LIST_SIZE) -> DataFrame:
     """A work list per billing month: the accepted lines whose net is furthest from any recomputed net."""
-    lines = stored_lines(scan_staged_lines(spark, data_dir))
-    return largest_net_gaps(lines, named_updates(spark, data_dir), per_month)
+    return largest_net_gaps(typed_lines(spark, data_dir), named_updates(spark, data_dir), per_month)
 
 
 def tolerance_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,12 +7,11 @@ from cotejo.functions import money
 from cotejo.operators.joins import lookup
 from cotejo.plans.amounts import RATE
 from cotejo.plans.layout import USER
-from cotejo.plans.lines import stored_lines, typed_lines
+from cotejo.plans.lines import typed_lines
 from cotejo.plans.members import named_updates
-from cotejo.plans.verdicts import is_ok, judged_lines, with_verdict
+from cotejo.plans.verdicts import checked_lines, conclude, is_ok, judged_lines
 from cotejo.sources.scratch import scratch_folder
 from cotejo.sources.stored import Layout, StoredTable
-from cotejo.sources.tables import scan_staged_lines
 
 # A sketch of 2^14 registers takes at most 16 KiB and has a standard error of 0.8%.
 SKETCH_LOG_SIZE = 14
@@ -26,7 +25,7 @@ def _total_level(*finest_first: str) -> Column:
 
 
 def control_totals(lines: DataFrame, updates: DataFrame) -> DataFrame:
-    """Roll up stored lines, each counted once however many updates it matches.
+    """Roll up typed lines, each counted once however many updates it matches.
 
     A line's net moves one way with the rate, so its user's lowest and highest rate bound all its rows.
     """
@@ -44,8 +43,9 @@ def control_totals(lines: DataFrame, updates: DataFrame) -> DataFrame:
         "recomputed_net_high": money.total(F.greatest(*nets), money.TOTAL_IN_CENTS),
     }
     keys = ["anio", "mes", "nov_tipo"]
+    checked = checked_lines(lines, USER, "nov_dias_cobrados", "nov_valor_prima_dia", "nov_descuento", "nov_valor_neto")
     return (
-        lookup(with_verdict(lines), rate_range, [USER], like=lines)
+        lookup(conclude(checked), rate_range, [USER], like=checked)
         .withColumn("base", money.discounted_amount(gross, "nov_descuento"))
         .withColumns(nets)
         .groupBy(keys)
@@ -94,7 +94,7 @@ def billing_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     Updates can give a line several nets, so the recomputed total has a low and a high end. `total_level`
     tells subtotals from groups whose month or type is missing.
     """
-    return control_totals(stored_lines(scan_staged_lines(spark, data_dir)), named_updates(spark, data_dir))
+    return control_totals(typed_lines(spark, data_dir), named_updates(spark, data_dir))
 
 
 def approx_distinct_members(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

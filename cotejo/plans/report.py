@@ -12,7 +12,7 @@ from cotejo.operators.joins import lookup
 from cotejo.operators.ordered import OrderedGroups
 from cotejo.plans.amounts import DEFAULT_TOLERANCE, FLAG_COLUMNS, RECOMPUTED_COLUMNS, as_reported, reconcile
 from cotejo.plans.layout import FIELD_COLUMNS, LINE_COLUMNS, LINE_ID, USER, VERDICT
-from cotejo.plans.lines import candidate_lines, stored_lines
+from cotejo.plans.lines import candidate_lines, typed_lines
 from cotejo.plans.members import (
     IDENTITY_FLAG,
     MATCHED,
@@ -22,7 +22,7 @@ from cotejo.plans.members import (
     named_updates,
     with_members,
 )
-from cotejo.plans.verdicts import with_verdict
+from cotejo.plans.verdicts import checked_lines, conclude, with_verdict
 from cotejo.sources.scratch import ROW_ID, materialize, materialize_with_ids
 from cotejo.sources.tables import scan_staged_lines
 
@@ -81,7 +81,8 @@ def audit_load(
 def number_report_rows(lines: DataFrame, updates: DataFrame) -> DataFrame:
     """Positions in each load's report. Lines are ranked once, weighted by the report rows they will give."""
     counts = updates.groupBy(USER).agg(F.count("*").alias("update_count"))
-    counted = lookup(with_verdict(lines), counts, [USER], like=lines).withColumns(
+    checked = checked_lines(lines, "linea", USER)
+    counted = lookup(conclude(checked), counts, [USER], like=checked).withColumns(
         {MATCHED: F.isnotnull("update_count").cast("int"), "row_count": F.coalesce("update_count", F.lit(1))}
     )
     weighted = materialize(counted.select("load_id", *ORDER_COLUMNS, "row_count"))
@@ -112,5 +113,4 @@ def report_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Positions run from 1 within each load, without gaps.
     """
-    lines = stored_lines(scan_staged_lines(spark, data_dir))
-    return number_report_rows(lines, named_updates(spark, data_dir))
+    return number_report_rows(typed_lines(spark, data_dir), named_updates(spark, data_dir))

@@ -24,7 +24,7 @@ from cotejo.plans.layout import (
     VERDICT,
 )
 from cotejo.plans.lines import typed_lines
-from cotejo.sources.scratch import materialize
+from cotejo.sources.scratch import materialize_with_ids
 
 DUPLICATE_KEY = ("load_id", *BUSINESS_KEY)
 DUPLICATE_RULE = "R12"
@@ -85,11 +85,15 @@ def with_verdict(lines: DataFrame) -> DataFrame:
     return conclude(with_own_failures(lines))
 
 
+def checked_lines(lines: DataFrame, *columns: str) -> DataFrame:
+    """A scratch table with a `row_id`, some columns of typed lines and just what `conclude` needs besides."""
+    needed = dict.fromkeys([*columns, *DUPLICATE_KEY, "failed_rules"])
+    return materialize_with_ids(with_own_failures(lines).select(*needed))
+
+
 def judged_lines(lines: DataFrame, *columns: str) -> DataFrame:
     """Some columns of typed lines with their verdicts. Reads `lines` once and stores only what it needs."""
-    needed = dict.fromkeys([*columns, *DUPLICATE_KEY, "failed_rules"])
-    checked = materialize(with_own_failures(lines).select(*needed))
-    return conclude(checked).select(*columns, *VERDICT_COLUMNS)
+    return conclude(checked_lines(lines, *columns)).select(*columns, *VERDICT_COLUMNS)
 
 
 def accepted_lines(lines: DataFrame, *columns: str) -> DataFrame:

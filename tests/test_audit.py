@@ -76,8 +76,8 @@ CASES = {
     "net at the tolerance": Case([ALL_WELL], [{"nov_valor_neto": "1071.01"}]),
     "net past the tolerance": Case([flags(True, True, True, False)], [{"nov_valor_neto": "1071.011"}]),
     "nothing declared": Case([{VERDICT: OK, **flags(False, False, False, False)}], [UNDECLARED]),
-    "net too large to hold": Case(
-        [{"calc_nov_valor_neto": None, **flags(False, False, False, False)}],
+    "net of 25 digits": Case(
+        [{"calc_nov_valor_neto": Decimal("1189999999997619999999882.19"), **flags(False, False, False, False)}],
         [{"nov_dias_cobrados": "9" * 12, "nov_valor_prima_dia": "9" * 12}],
     ),
     "two updates": Case(

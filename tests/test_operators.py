@@ -83,7 +83,7 @@ def test_a_key_that_is_hot_on_both_sides_is_spread_even_from_one_partition(spark
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast_bytes)
     session.conf.set(settings.HOT_KEY_ROWS, 100)
-    rows, partners = (session.range(0, size, numPartitions=1).selectExpr("id * 0 AS key") for size in (1000, 50))
+    rows, partners = (session.range(0, size, numPartitions=1).selectExpr("id div 1000 AS key") for size in (1000, 50))
     assert max(bag(find_hot_keys(rows, ["key"]).split(rows, "slice")).values()) < 250
     pairs = fan_out(rows, partners, ["key"], "inner")
     assert pairs.count() == 50_000 and largest_task_share(pairs) < 0.3
