@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from cotejo.llm.arrays import owners, places, run_sums, runs, scramble
-from cotejo.llm.blocks import Blocks
+from cotejo.llm.blocks import Blocks, Tally
 from cotejo.llm.tables import doc_id, whole_text
 from cotejo.llm.words import Words
 
@@ -44,7 +44,7 @@ def backoff_scores(
         raise ValueError("order must be at least 1, and backoff above 0 and at most 1")
     blocks = Blocks(documents.select(doc_id(), whole_text()))
     counted = None if corpus is None else Blocks(corpus.select(whole_text()))
-    counts = [blocks.totals(partial(_count_ngrams, n), _add, np.int64, counted) for n in range(1, order + 1)]
+    counts = [blocks.totals(Tally(partial(_count_ngrams, n), _add, np.int64), counted) for n in range(1, order + 1)]
     return blocks.with_totals(counts, np.int64, partial(_score, backoff, corpus is None), SCORES)
 
 

@@ -9,10 +9,15 @@ So documents are stored in blocks of a few megabytes, and keys travel as arrays:
 
 A key leaves a block at most once, and blocks are cut by size alone. Neither a very common key nor a
 huge group of copies therefore makes a block or a bucket large.
+
+A large corpus has so many buckets that a block would have only a key or two for each. Its keys then
+go by way of relays, each of which aggregates one range of hashes over a group of blocks.
 """
 
 from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
 from functools import reduce
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -25,11 +30,26 @@ from cotejo.llm.arrays import from_binary, runs, to_binary
 from cotejo.llm.tasks import Chunks, chunk_bytes, map_chunks, map_partitions, stored
 
 BLOCKS_PER_BUCKET = 2
+# A block sends at most one row for so many bytes of its text, so that keys outweigh the rows they travel in.
+BYTES_PER_ROW = 512
+
+_SENT = "block long, bucket long, asks boolean, keys binary, values binary"
+_ANSWERS = "block long, bucket long, totals binary"
+
 
-# From a block's rows to its distinct keys, which are evenly spread 64-bit hashes, ascending, and a value for each.
-Keyed = Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]]
-# From values sorted by key, and the starts and lengths of the keys' runs, to one total per key.
-Combine = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
+@dataclass(frozen=True)
+class Tally:
+    """What is totalled over the corpus.
+
+    `keyed` takes a block's rows to its distinct keys, which are evenly spread 64-bit hashes, ascending, and a value
+    of `dtype` for each. `combine` takes values sorted by key, with the starts and lengths of the keys' runs, to one
+    value per key, and may be given its own results again. `finish` is applied to the final ones.
+    """
+
+    keyed: Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]]
+    combine: Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
+    dtype: type
+    finish: Callable[[np.ndarray], np.ndarray] = np.asarray
 
 
 class Blocks:
@@ -40,7 +60,7 @@ class Blocks:
         self._blocks = stored(packed.withColumn("block", F.monotonically_increasing_id()))
         self._size = self._blocks.agg(F.sum("size")).first()[0] or 0
 
-    def totals(self, keyed: Keyed, combine: Combine, dtype: type, corpus: "Blocks | None" = None) -> DataFrame:
+    def totals(self, tally: Tally, corpus: "Blocks | None" = None) -> DataFrame:
         """A stored table with the totals of every block's keys, to be passed to `with_totals`.
 
         If the totals are to come from another `corpus`, these blocks' own values count as zero.
@@ -48,22 +68,12 @@ class Blocks:
         spark = self._blocks.sparkSession
         size = self._size + (corpus._size if corpus else 0)
         buckets = max(spark.sparkContext.defaultParallelism, size // (BLOCKS_PER_BUCKET * chunk_bytes(spark)))
-        sent = self._scattered(keyed, dtype, buckets, counted=corpus is None)
+        is_direct = buckets <= chunk_bytes(spark) // BYTES_PER_ROW
+        ways = buckets if is_direct else isqrt(buckets) + 1
+        sent = self._scattered(tally, ways, asks=True, counted=corpus is None)
         if corpus:
-            unanswered = corpus._scattered(keyed, dtype, buckets, counted=True).drop("block")
-            sent = sent.unionByName(unanswered, allowMissingColumns=True)
-
-        def join_to_totals(bucket: pa.Table) -> pa.Table:
-            keys, lengths = from_binary(bucket["keys"], np.uint64)
-            values, _ = from_binary(bucket["values"], dtype)
-            order = np.argsort(keys)
-            starts, counts = runs(keys[order])
-            totals = np.empty_like(values)
-            totals[order] = np.repeat(combine(values[order], starts, counts), counts)
-            answers = bucket.select(["block", "bucket"]).append_column("totals", to_binary(totals, lengths))
-            return answers.drop_null()
-
-        return stored(sent.groupBy("bucket").applyInArrow(join_to_totals, "block long, bucket long, totals binary"))
+            sent = sent.union(corpus._scattered(tally, ways, asks=False, counted=True))
+        return stored(_answers(sent, tally) if is_direct else _relayed_answers(stored(sent), tally, ways))
 
     def with_totals(
         self,
@@ -93,23 +103,74 @@ class Blocks:
 
         return self._blocks.groupBy("block").cogroup(notes.groupBy("block")).applyInArrow(unpacked, schema)
 
-    def _scattered(self, keyed: Keyed, dtype: type, buckets: int, counted: bool) -> DataFrame:
+    def _scattered(self, tally: Tally, buckets: int, asks: bool, counted: bool) -> DataFrame:
         def scatter(chunks: Chunks) -> Iterator[pa.RecordBatch]:
             for chunk in chunks:
                 for block, content in zip(chunk["block"], chunk["content"]):
-                    keys, values = keyed(_unpack(content))
-                    bucket = ((keys >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
-                    starts, lengths = runs(bucket)
-                    yield pa.record_batch(
-                        {
-                            "block": pa.repeat(block, len(starts)),
-                            "bucket": bucket[starts],
-                            "keys": to_binary(keys, lengths),
-                            "values": to_binary(values.astype(dtype) * counted, lengths),
-                        }
-                    )
-
-        return map_partitions(self._blocks, scatter, "block long, bucket long, keys binary, values binary", "content")
+                    keys, values = tally.keyed(_unpack(content))
+                    yield _rows_to_buckets(block, asks, keys, values.astype(tally.dtype) * counted, buckets)
+
+        return map_partitions(self._blocks, scatter, _SENT, "content")
+
+
+class _Received:
+    """The rows that one bucket or relay got, and their distinct `keys`."""
+
+    def __init__(self, rows: pa.Table):
+        self._rows = rows
+        keys, self._lengths = from_binary(rows["keys"], np.uint64)
+        self._order = np.argsort(keys)
+        self._starts, self._counts = runs(keys[self._order])
+        self.keys = keys[self._order[self._starts]]
+
+    def combined(self, tally: Tally) -> np.ndarray:
+        values, _ = from_binary(self._rows["values"], tally.dtype)
+        return tally.combine(values[self._order], self._starts, self._counts)
+
+    def joined_to(self, totals: np.ndarray) -> pa.Table:
+        """The answers to the rows that ask for one, given the total of each distinct key."""
+        found = np.empty(len(self._order), totals.dtype)
+        found[self._order] = np.repeat(totals, self._counts)
+        answers = self._rows.select(["block", "bucket"]).append_column("totals", to_binary(found, self._lengths))
+        return answers.filter(self._rows["asks"])
+
+
+def _rows_to_buckets(block: pa.Scalar, asks: bool, keys: np.ndarray, values: np.ndarray, ways: int) -> pa.RecordBatch:
+    bucket = ((keys >> np.uint64(32)) * np.uint64(ways) >> np.uint64(32)).astype(np.int64)
+    starts, lengths = runs(bucket)
+    return pa.record_batch(
+        {
+            "block": pa.repeat(block, len(starts)),
+            "bucket": bucket[starts],
+            "asks": pa.repeat(asks, len(starts)),
+            "keys": to_binary(keys, lengths),
+            "values": to_binary(values, lengths),
+        }
+    )
+
+
+def _answers(sent: DataFrame, tally: Tally) -> DataFrame:
+    def join_to_totals(bucket: pa.Table) -> pa.Table:
+        received = _Received(bucket)
+        return received.joined_to(tally.finish(received.combined(tally)))
+
+    return sent.groupBy("bucket").applyInArrow(join_to_totals, _ANSWERS)
+
+
+def _relayed_answers(sent: DataFrame, tally: Tally, ways: int) -> DataFrame:
+    """Blocks fall into as many groups as they sent `ways`. Towards the buckets, a relay acts as one block."""
+
+    def forward(relay: pa.Table) -> pa.Table:
+        received = _Received(relay)
+        return pa.table(_rows_to_buckets(relay["relay"][0], True, received.keys, received.combined(tally), ways**2))
+
+    def hand_back(relay: pa.Table, answers: pa.Table) -> pa.Table:
+        return _Received(relay).joined_to(from_binary(answers.sort_by("bucket")["totals"], tally.dtype)[0])
+
+    group = F.pmod(F.xxhash64("block"), F.lit(ways))
+    relays = sent.withColumn("relay", group * ways + F.col("bucket")).groupBy("relay")
+    answered = _answers(relays.applyInArrow(forward, _SENT), tally)
+    return relays.cogroup(answered.groupBy("block")).applyInArrow(hand_back, _ANSWERS)
 
 
 def _pack(rows: pa.RecordBatch) -> pa.RecordBatch:

@@ -38,7 +38,7 @@ from cotejo.llm.arrays import (
     to_binary,
     to_lists,
 )
-from cotejo.llm.blocks import Blocks
+from cotejo.llm.blocks import Blocks, Tally
 from cotejo.llm.induced_sort import Suffixes, sort_suffixes
 from cotejo.llm.spill import PagedArray, Pages, PriorityQueue
 from cotejo.llm.tables import doc_id, whole_row, with_fields
@@ -112,7 +112,7 @@ class _Search:
 
     def repeated_spans(self, blocks: Blocks) -> DataFrame:
         """Spans (`block`, `start`, `end`) of the blocks' joined texts. They may overlap."""
-        homes = blocks.totals(self._offered_homes, _settle_homes, np.uint32)
+        homes = blocks.totals(Tally(self._offered_homes, _lowest_homes, np.uint32, _zero_unless_shared))
         schema = "block long, offset long, owner long, home long, text binary"
         pieces = stored(blocks.with_totals([homes], np.uint32, self._cut_pieces, schema))
         firsts = pieces.groupBy("text").agg(F.min("owner").alias("owner"), F.min("home").alias("home"))
@@ -230,10 +230,12 @@ class _Shard:
             yield positions[is_later]
 
 
-def _settle_homes(offers: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Each anchor's lowest home, or 0 if a single row has the anchor."""
-    lowest = np.minimum.reduceat(offers, starts)
-    return (lowest | 1) * ((counts > 1) | (lowest & 1 == 1))
+def _lowest_homes(offers: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    return np.minimum.reduceat(offers, starts) | (counts > 1)
+
+
+def _zero_unless_shared(homes: np.ndarray) -> np.ndarray:
+    return homes * (homes & 1)
 
 
 @dataclass(frozen=True)
