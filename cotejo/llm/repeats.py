@@ -17,6 +17,7 @@ Hashes only decide where text goes. What is removed is decided on the bytes, so
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -55,6 +56,9 @@ HOME_BYTES = 1 << 16
 # Pieces are also cut at one in so many anchors. Near copies then yield mostly equal pieces, which are sorted once.
 ANCHORS_PER_PIECE = 16
 MAX_PIECE_WINDOWS = 2048
+# An average shard is sorted within the default memory. One with a popular home may need its files.
+SHARDS_PER_CHUNK = 2
+TASKS_FACTOR = 4
 
 _PIECE = np.dtype([("piece", "i8"), ("owner", "i8"), ("start", "i8")])
 _POSITION = np.dtype([("key", "u8")])
@@ -141,12 +145,14 @@ class _Search:
         return self._sort_shards(lookup(pieces, crowded, ["home"], "left_anti")).unionByName(in_crowds)
 
     def _sort_shards(self, pieces: DataFrame) -> DataFrame:
+        """Sorting is costly for its size, so it gets more tasks than other shuffles. Beyond that, shards queue up."""
         spark = pieces.sparkSession
-        size = pieces.agg(F.sum(F.length("text"))).first()[0] or 0
-        cores = min(spark.sparkContext.defaultParallelism, settings.shuffle_tasks(spark))
-        shards = pieces.repartition(max(cores, 2 * size // chunk_bytes(spark)), "home").select("piece", "owner", "text")
-        sort_shard = partial(self._sort_shard, qualified(spark, scratch_folder(spark)))
-        found = map_partitions(shards, sort_shard, "piece long, start long, end long")
+        shards = (pieces.agg(F.sum(F.length("text"))).first()[0] or 0) * SHARDS_PER_CHUNK // chunk_bytes(spark) + 1
+        tasks = min(max(shards, spark.sparkContext.defaultParallelism), TASKS_FACTOR * settings.shuffle_tasks(spark))
+        turn = F.pmod(F.xxhash64("home"), F.lit(-(-shards // tasks))).alias("turn")
+        dealt = pieces.repartition(tasks, "home").select(turn, "piece", "owner", "text").sortWithinPartitions("turn")
+        sort_in_turn = partial(self._sort_in_turn, qualified(spark, scratch_folder(spark)))
+        found = map_partitions(dealt, sort_in_turn, "piece long, start long, end long")
         return stored(found.groupBy("piece").agg(F.collect_list(F.struct("start", "end")).alias("spans")))
 
     def _offered_homes(self, rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
@@ -171,16 +177,22 @@ class _Search:
         run, skipped = owners(parts), places(parts) * MAX_PIECE_WINDOWS
         offsets = starts[firsts[run]] + skipped
         sizes = np.minimum(windows[run] - skipped, MAX_PIECE_WINDOWS) + self.window - 1
+        joined = content.tobytes()
         return pa.record_batch(
             {
                 "block": rows["block"].take(row[firsts[run]]),
                 "offset": offsets,
                 "owner": rows["owner"].take(row[firsts[run]]),
                 "home": homes[firsts[run]].astype(np.int64),
-                "text": to_binary(content[np.repeat(offsets, sizes) + places(sizes)], sizes),
+                "text": pa.array([joined[at : at + size] for at, size in zip(offsets, sizes)], pa.binary()),
             }
         )
 
+    def _sort_in_turn(self, spill_folder: str, chunks: Chunks) -> Iterator[pa.RecordBatch]:
+        parts = (chunk.slice(*run) for chunk in chunks for run in zip(*runs(chunk["turn"].to_numpy())))
+        for _, shard in groupby(parts, lambda part: part["turn"][0].as_py()):
+            yield from self._sort_shard(spill_folder, shard)
+
     def _sort_shard(self, spill_folder: str, chunks: Chunks) -> Iterator[pa.RecordBatch]:
         with Pages(spill_folder, self.memory_bytes) as pages:
             shard, repeated = _Shard(pages), PriorityQueue(pages)
