@@ -64,10 +64,15 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         file_system.delete(located, True)
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None, **parquet_options: str) -> DataFrame:
-    """Compute `rows` now and return them as a table of `spark`, by default their own session."""
+def materialize(
+    rows: DataFrame, spark: SparkSession | None = None, folder: str | None = None, **parquet_options: str
+) -> DataFrame:
+    """Compute `rows` now and return them as a table of `spark`, by default their own session.
+
+    To let the table outlast a scope, pass a `scratch_folder` that was taken before it.
+    """
     spark = spark or rows.sparkSession
-    folder = scratch_folder(spark)
+    folder = folder or scratch_folder(spark)
     rows.write.options(**parquet_options).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
