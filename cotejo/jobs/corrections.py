@@ -77,7 +77,7 @@ class CorrectedStaging:
         """Apply a part of the feed, setting aside corrections whose action is unknown."""
         usable, unusable = corrections.where(is_usable()), corrections.where(~is_usable()).distinct()
         self.set_aside.replace(unusable.select("correction_id"), unusable)
-        self.winners.merge(usable, latest_corrections)
+        self.winners.merge(usable, LINE_ID, latest_corrections)
         corrected = usable.select(*LINE_ID).distinct()
         self.lines.replace(corrected, _new_rows(self.winners.read_matching(corrected)))
 

@@ -14,7 +14,7 @@ from cotejo.sources.tables import scan_load_catalog, scan_staged_lines
 
 
 def current_adjustments(spark: SparkSession, out_dir: str) -> StoredTable:
-    """The billing month is part of the key, so a merge rewrites only the months that it bills."""
+    """The billing month is part of the key, so a merge reads only the months that it bills."""
     return StoredTable(spark, f"{out_dir}/current_adjustments", by_month("anio", "mes", sort_by="tit_id"))
 
 
@@ -26,7 +26,7 @@ def merge_loads(current: StoredTable, staged: DataFrame, ids: DataFrame | None =
     with scratch_scope(staged.sparkSession):
         lines = parse_lines(staged) if ids is None else read_loads(staged, ids, parse_lines)
         accepted = materialize(accepted_lines(lines, *LINE_COLUMNS))
-        current.merge(accepted, lambda rows: greatest_per_key(rows, BUSINESS_KEY, ["load_id"]))
+        current.merge(accepted, BUSINESS_KEY, lambda rows: greatest_per_key(rows, BUSINESS_KEY, ["load_id"]))
 
 
 def upsert_current_adjustments(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

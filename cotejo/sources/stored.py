@@ -12,7 +12,7 @@ at a time.
 
 import json
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from copy import deepcopy
 from dataclasses import asdict, dataclass, field
 from uuid import uuid4
@@ -215,14 +215,18 @@ class StoredTable:
         self.commit(self.draft(rows), (), batch_id, outdated)
 
     def merge(
-        self, changes: DataFrame, reduce: Callable[[DataFrame], DataFrame], batch_id: int | None = None
+        self,
+        changes: DataFrame,
+        keys: Sequence[str],
+        reduce: Callable[[DataFrame], DataFrame],
+        batch_id: int | None = None,
     ) -> None:
-        """Rewrite the partitions that `changes` touch as `reduce` of their rows and the changes together."""
+        """Rewrite the files that hold the non-null `keys` of `changes` as `reduce` of their rows and the changes."""
         if self.has_batch(batch_id):
             return
-        touched = self.partitions_of(changes) if self.exists() else []
-        rows = changes.unionByName(self.read(touched)) if touched else changes
-        self.commit(self.draft(reduce(rows)), touched, batch_id)
+        outdated = self.files_holding(changes.select(*keys).distinct())
+        rows = changes.unionByName(self.read_files(outdated)) if outdated else changes
+        self.commit(self.draft(reduce(rows)), (), batch_id, outdated)
 
     def unused_files(self) -> list[str]:
         """The paths of replaced files and of abandoned drafts. Ask only while no job is writing."""

@@ -63,7 +63,7 @@ class DailyQuality:
         if self.loads.has_batch(batch_id):
             return
         changes = materialize(self._changes(entries.groupBy("load_id").agg(F.min("entry_day").alias("entry_day"))))
-        self.days.merge(changes.drop("load_id"), _sum_per_day, batch_id)
+        self.days.merge(changes.drop("load_id"), ["upload_day"], _sum_per_day, batch_id)
         placed = changes.where(F.col("load_count") > 0)
         self.loads.replace(placed.select("load_id"), placed, batch_id)
 

@@ -47,7 +47,7 @@ def test_a_replayed_batch_changes_nothing(table):
         return rows.groupBy("id").sum("amount").toDF("id", "amount")
 
     for writer in (table, StoredTable(table.spark, table.path, table.layout)):
-        writer.merge(frame(table.spark, SCHEMA, [(1, 5)]), add_up, batch_id=0)
+        writer.merge(frame(table.spark, SCHEMA, [(1, 5)]), ["id"], add_up, batch_id=0)
     assert tuples(table.read_where(id=1)) == [(1, 15)]
 
 
