@@ -2,8 +2,8 @@
 
 Each source gets a budget of words. It first gives as many complete epochs as fit. For the rest, each of its
 documents draws an exponential key, divided by its quality, and documents are taken in the order of their keys
-until the running sum of their sizes reaches the budget. All of it is built-in Spark expressions, and a source of
-any size is summed in ranges, by `OrderedGroups`.
+until the running sum of their sizes reaches the budget. All of it is built-in Spark expressions. One running sum
+goes through all sources in even ranges, so it does not matter how large any of them is, or how many there are.
 """
 
 from collections.abc import Mapping, Sequence
@@ -79,10 +79,11 @@ class Mix:
         return split.withColumns({"size": size, "key": -F.log("draw") / quality}).drop("words", "draw", "given")
 
     def _planned(self, measured: DataFrame) -> DataFrame:
-        ordered = OrderedGroups(measured, ["origin"], ["key", "doc_id"]).running_sum("reached", F.col("size"))
+        ordered = OrderedGroups(measured, [], [_by_source(), "key", "doc_id"]).running_sum("end", F.col("size"))
         budgeted = lookup(ordered.rows(), self._targets(measured), ["origin"], like=measured)
         epochs = F.floor(F.try_divide("target", "source_size"))
-        is_drawn = F.col("reached") - F.col("size") / 2 < F.col("target") - epochs * F.col("source_size")
+        reached = F.col("end") - (F.col("source_end") - F.col("source_size"))
+        is_drawn = reached - F.col("size") / 2 < F.col("target") - epochs * F.col("source_size")
         return budgeted.withColumn("copies", F.when(F.col("size") > 0, epochs + is_drawn.cast("long")).otherwise(0))
 
     def _targets(self, measured: DataFrame) -> DataFrame:
@@ -92,7 +93,8 @@ class Mix:
         a level that is never too high, and is right for one of them, so the true level is the highest of these.
         """
         sources = stored(measured.groupBy("origin").agg(F.sum("size").alias("source_size")))
-        weighted = stored(self._weighted(sources))
+        lined_up = OrderedGroups(sources, [], [_by_source()]).running_sum("source_end", F.col("source_size"))
+        weighted = stored(self._weighted(lined_up))
         words, all_weight = weighted.agg(F.sum("source_size"), F.sum("weight")).first()
         capacity, weight = F.col("source_size") * float(self.max_epochs), F.col("weight")
         filling = (
@@ -103,13 +105,19 @@ class Mix:
         budget_left = self.volume * (words or 0) - (F.col("capacity_so_far") - capacity)
         weight_left = F.greatest((all_weight or 0) - F.col("weight_so_far"), F.lit(0)) + weight
         level = filling.rows().agg(F.max(budget_left / weight_left)).first()[0] or 0.0
-        return weighted.select("origin", "source_size", F.least(weight * level, capacity).alias("target"))
+        target = F.least(weight * level, capacity)
+        return weighted.select("origin", "source_size", "source_end", target.alias("target"))
 
-    def _weighted(self, sources: DataFrame) -> DataFrame:
+    def _weighted(self, sources: OrderedGroups) -> DataFrame:
         if isinstance(self.weights, Mapping):
             listed = [((source,), float(weight)) for source, weight in self.weights.items()]
-            table = sources.sparkSession.createDataFrame(listed, "origin struct<source: string>, weight double")
-            return sources.join(table, "origin", "left").fillna({"weight": 0.0})
-        ranked = OrderedGroups(sources, [], [F.asc_nulls_last("origin.source")]).row_number("rank").rows()
+            rows = sources.rows()
+            table = rows.sparkSession.createDataFrame(listed, "origin struct<source: string>, weight double")
+            return rows.join(table, "origin", "left").fillna({"weight": 0.0})
+        ranked = sources.row_number("rank").rows()
         turn = ((F.col("rank") - 1) % len(self.weights)).cast("int")
         return ranked.withColumn("weight", F.lit([float(weight) for weight in self.weights])[turn])
+
+
+def _by_source() -> Column:
+    return F.asc_nulls_last("origin.source")
