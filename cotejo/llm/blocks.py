@@ -56,6 +56,7 @@ class Blocks:
     """Rows with a non-null `text`, stored in blocks. Being stored, a block is the same whenever it is read."""
 
     def __init__(self, rows: DataFrame):
+        self.spark = rows.sparkSession
         packed = map_chunks(rows, _pack, "size long, content binary")
         self._blocks = stored(packed.withColumn("block", F.monotonically_increasing_id()))
         self._size = self._blocks.agg(F.sum("size")).first()[0] or 0
@@ -65,10 +66,9 @@ class Blocks:
 
         If the totals are to come from another `corpus`, these blocks' own values count as zero.
         """
-        spark = self._blocks.sparkSession
-        size = self._size + (corpus._size if corpus else 0)
-        buckets = max(spark.sparkContext.defaultParallelism, size // (BLOCKS_PER_BUCKET * chunk_bytes(spark)))
-        is_direct = buckets <= chunk_bytes(spark) // BYTES_PER_ROW
+        size, block_bytes = self._size + (corpus._size if corpus else 0), chunk_bytes(self.spark)
+        buckets = max(self.spark.sparkContext.defaultParallelism, size // (BLOCKS_PER_BUCKET * block_bytes))
+        is_direct = buckets <= block_bytes // BYTES_PER_ROW
         ways = buckets if is_direct else isqrt(buckets) + 1
         sent = self._scattered(tally, ways, asks=True, counted=corpus is None)
         if corpus:

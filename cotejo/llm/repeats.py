@@ -45,7 +45,7 @@ from cotejo.llm.spill import PagedArray, Pages, PriorityQueue
 from cotejo.llm.tables import doc_id, whole_row, with_fields
 from cotejo.llm.tasks import Chunks, chunk_bytes, map_partitions, stored
 from cotejo.operators.joins import lookup
-from cotejo.sources.scratch import scratch_folder
+from cotejo.sources.scratch import scratch_folder, scratch_scope
 from cotejo.sources.workers import qualified
 
 SPANS = "array<struct<start: long, end: long>>"
@@ -116,6 +116,11 @@ class _Search:
 
     def repeated_spans(self, blocks: Blocks) -> DataFrame:
         """Spans (`block`, `start`, `end`) of the blocks' joined texts. They may overlap."""
+        folder = scratch_folder(blocks.spark)
+        with scratch_scope(blocks.spark):
+            return stored(self._spans_of_occurrences(blocks), folder)
+
+    def _spans_of_occurrences(self, blocks: Blocks) -> DataFrame:
         homes = blocks.totals(Tally(self._offered_homes, _lowest_homes, np.uint32, _zero_unless_shared))
         schema = "block long, offset long, owner long, home long, text binary"
         pieces = stored(blocks.with_totals([homes], np.uint32, self._cut_pieces, schema))
@@ -127,7 +132,7 @@ class _Search:
         whole = F.array(F.struct(F.lit(0), F.length("text"))).cast(SPANS)
         repeated = F.when(F.col("owner") > F.col("first_owner"), whole).otherwise(F.col("spans"))
         spans = occurrences.select("block", "offset", F.inline(repeated))
-        return stored(spans.select("block", *((F.col("offset") + F.col(end)).alias(end) for end in ("start", "end"))))
+        return spans.select("block", *((F.col("offset") + F.col(end)).alias(end) for end in ("start", "end")))
 
     def _spans_within(self, pieces: DataFrame) -> DataFrame:
         """The `spans` of each distinct `piece` that a piece with a smaller owner also holds.

@@ -43,13 +43,14 @@ def simhash_components(documents: DataFrame, shingle_words: int = 3, max_distanc
 def drop_near_duplicates(documents: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
     """One row, with all its columns, of each group that `simhash_components` finds.
 
-    It is the one with the smallest id, null last; among equal ids, that with the lowest hash of its text.
+    It is the one with the smallest id, null last; among equal ids, that with the lowest hash of its text. Of rows
+    that agree in both, any one stays. `documents` are read twice.
     """
-    rows = stored(documents.select(whole_row(), F.monotonically_increasing_id().alias("row_id")))
-    texts = rows.select("row_id", "row.doc_id", whole_text("row.text"), F.xxhash64("row.text").alias("text_hash"))
-    labelled = _labelled(_fingerprinted(texts, shingle_words), max_distance)
-    staying = first_per_key(labelled, ["label"], [F.asc_nulls_last("doc_id"), "text_hash", "row_id"])
-    return rows.join(staying, "row_id", "left_semi").select("row.*")
+    identity = F.struct(doc_id(), F.xxhash64("text").alias("text_hash")).alias("identity")
+    labelled = _labelled(_fingerprinted(documents.select(identity, whole_text()), shingle_words), max_distance)
+    staying = first_per_key(labelled, ["label"], [F.asc_nulls_last("identity.doc_id"), "identity.text_hash"])
+    once_each = first_per_key(documents.select(identity, whole_row()), ["identity"], ["identity"])
+    return once_each.join(staying, "identity", "left_semi").select("row.*")
 
 
 def _fingerprinted(rows: DataFrame, shingle_words: int) -> DataFrame:

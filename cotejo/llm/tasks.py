@@ -50,12 +50,12 @@ def map_chunks(
     return map_partitions(rows, lambda chunks: map(kernel, chunks), schema, by)
 
 
-def stored(rows: DataFrame) -> DataFrame:
+def stored(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Write `rows` to shared scratch space, tightly compressed, and release the shuffles that led to them."""
     settings = rows.sparkSession.conf
     before = settings.get(SHUFFLE_CLEANUP)
     settings.set(SHUFFLE_CLEANUP, "true")
     try:
-        return materialize(rows, compression="zstd")
+        return materialize(rows, folder=folder, compression="zstd")
     finally:
         settings.set(SHUFFLE_CLEANUP, before)
