@@ -24,7 +24,9 @@ _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
 _NEXT_NUMBER = rf'\G((?:{_STRING}|[^"0-9-]++)*+)({_NUMBER})(?!\s*+:)'
 _NEXT_LONG_KEY = rf'\G((?:"{_STRING_PART}{{0,{_LONG_KEY}}}+"|{_STRING}(?!\s*+:)|[^"]++)*+)({_STRING})'
-_MAY_BE_RESPELLED = r":\s*+(?:[\[{]|-0|-?[0-9]++[.eE]|-?[0-9]{19})"
+_ODD_VALUE = r"\s*+(?:[\[{]|-0|-?[0-9]++[.eE]|-?[0-9]{19})"
+# Skipping from colon to colon takes about half as long as searching for one with an odd value after it.
+_MAY_BE_RESPELLED = rf"\A(?:(?>[^:]*):(?!{_ODD_VALUE}))*+(?>[^:]*):"
 
 
 def may_have_key(payload: Column, key: str) -> Column:
