@@ -9,6 +9,7 @@ import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +26,8 @@ MIN_SLICES = 4
 
 _KEY = "_hot_key"
 _SLICES = "_slices"
+_ROWS = "_rows"
+_IS_TOTAL = "_is_total"
 
 
 @dataclass(frozen=True)
@@ -77,11 +80,15 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], weight: int = 1) -> HotK
     spark = rows.sparkSession
     limit, tasks = max(settings.hot_key_rows(spark) // weight, 1), settings.shuffle_tasks(spark)
     fraction = min(1.0, SAMPLED_PER_HOT_KEY / limit)
-    counts = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).count()
-    per_task = counts.agg(F.sum("count") / tasks).scalar()
-    excess = F.col("count") / F.greatest(F.lit(limit * fraction), per_task * TASK_SHARE / weight)
-    slices = F.least(F.ceil(MIN_SLICES * excess), F.lit(tasks)).cast("int")
-    found = counts.where(excess > 1).select(F.struct(*keys).alias(_KEY), slices.alias(_SLICES)).toArrow()
-    if found.num_rows == 0:
+    per_key_and_in_all = rows.select(*keys).sample(fraction, seed=0).groupingSets([list(keys), []], *keys)
+    counts = per_key_and_in_all.agg(F.count("*").alias(_ROWS), F.grouping_id().alias(_IS_TOTAL))
+    large = counts.where(F.col(_ROWS) > limit * fraction).orderBy(F.desc(_IS_TOTAL), F.desc(_ROWS))
+    # After the total come all keys that can be hot, since no more than these can each fill their share of a task.
+    found = large.limit(1 + int(tasks * weight / TASK_SHARE)).select(F.struct(*keys).alias(_KEY), _ROWS).toArrow()
+    sizes = found[_ROWS].to_numpy()
+    excess = sizes[1:] / np.maximum(limit * fraction, sizes[:1] / tasks * TASK_SHARE / weight)
+    if not (excess > 1).any():
         return None
-    return HotKeys(keys, spark.createDataFrame(found), sum(found[_SLICES].to_pylist()))
+    slices = np.minimum(np.ceil(MIN_SLICES * excess), tasks).astype(np.int32)
+    hot = found[1:].select([_KEY]).append_column(_SLICES, [slices]).filter(excess > 1)
+    return HotKeys(keys, spark.createDataFrame(hot), sum(hot[_SLICES].to_pylist()))
