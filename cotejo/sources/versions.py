@@ -18,6 +18,10 @@ def new_version(spark: SparkSession, folder: str) -> Iterator[str]:
     files.publish_text(spark, f"{folder}/versions", f"{max(map(int, published), default=0) + 1:012}", name)
 
 
+def has_version(spark: SparkSession, folder: str) -> bool:
+    return bool(files.list_names(spark, f"{folder}/versions"))
+
+
 def current_version(spark: SparkSession, folder: str) -> str:
     published = files.list_names(spark, f"{folder}/versions")
     if not published:
