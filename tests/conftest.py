@@ -12,9 +12,10 @@ from tests.expected import Expected
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
+    """A failed task is tried once more, as on a cluster."""
     session = (
         session_builder()
-        .master("local[*]")
+        .master("local[*, 2]")
         .config("spark.driver.memory", "8g")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
