@@ -16,6 +16,7 @@ from cotejo.llm.repeats import remove_repeats
 from cotejo.llm.simhash import drop_near_duplicates
 from cotejo.llm.tables import read_corpus_table
 from cotejo.sources.scratch import scratch_folder, scratch_scope
+from cotejo.sources.versions import current_version, has_version, new_version
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,12 +53,18 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`. Each result is written as Parquet, and a stage's other scratch tables go."""
+def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply the stages to `documents`. Each result is written as Parquet, and a stage's other scratch tables go.
+
+    With an `out_dir` the results are kept there, and a stopped run goes on after its last finished stage. Such a
+    folder therefore belongs to one state of the input: give changed tables a new one.
+    """
+    out_dir = out_dir or scratch_folder(spark)
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        folder = scratch_folder(spark)
-        with scratch_scope(spark):
-            stage(spark, docs, sf_dir).write.parquet(folder)
-        docs = spark.read.parquet(folder)
+    for name, stage in STAGES:
+        folder = f"{out_dir}/{name}"
+        if not has_version(spark, folder):
+            with new_version(spark, folder) as result, scratch_scope(spark):
+                stage(spark, docs, sf_dir).write.parquet(result)
+        docs = spark.read.parquet(current_version(spark, folder))
     return docs
