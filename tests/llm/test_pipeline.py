@@ -78,6 +78,23 @@ def test_running_the_pipeline_equals_its_stages_one_by_one(spark, data_dir, resu
     assert Counter(rows_of(corpus_pipeline.run(spark, data_dir))) == Counter(rows_of(results[-1]))
 
 
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, data_dir, tmp_path, monkeypatch):
+    started = []
+
+    def keeping(name, condition):
+        return name, lambda spark, docs, sf_dir: started.append(name) or docs.where(condition)
+
+    early = keeping("early", "doc_id BETWEEN 1 AND 6")
+    stopping = keeping("even", "if(doc_id < 5, true, raise_error('stop'))")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [early, stopping])
+    with pytest.raises(Exception, match="stop"):
+        corpus_pipeline.run(spark, data_dir, str(tmp_path))
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [early, keeping("even", "doc_id % 2 = 0")])
+    for _ in range(2):
+        assert sorted(rows_of(corpus_pipeline.run(spark, data_dir, str(tmp_path)), "doc_id")) == [(2,), (4,), (6,)]
+    assert started == ["early", "even", "even"]
+
+
 def test_empty_tables(spark, data_dir, tmp_path):
     for name in ("documents", "labels"):
         pq.write_table(pq.read_table(f"{data_dir}/{name}.parquet")[:0], tmp_path / f"{name}.parquet")
