@@ -4,18 +4,27 @@ The trees are built top-down (Beygelzimer, Kakade and Langford, 2006), and the w
 search of Curtin and Ram (2014). If all queries under a node lie within a of its centre q, and all vectors under
 another within b of its centre v, none of their products exceeds q.v + a|v| + b|q| + ab. The pair of nodes is
 dropped when that is below the worst k-th score that any of those queries has so far.
+
+In many dimensions a node can have thousands of children. Sibling query nodes therefore walk side by side, with a
+matrix that says which of their pairs with data nodes are still *live*, and are bounded by one matrix product.
 """
 
 from dataclasses import dataclass, field
 
 import numpy as np
 
+from cotejo.llm.arrays import bounds, owners, places
+
 # Covering radii shrink by this factor from level to level. The textbook 2 makes flat trees in many dimensions.
 BASE = 1.3
 # Bounds are computed in floating point, and widened by this share of their terms so that rounding loses nothing.
 SLACK = 1e-9
 # Leaves are scored in growing groups, the most promising first, and the others are pruned again after each.
 FIRST_SCAN_ROWS = 256
+# So many centres, query nodes or queries are handled at a time, which bounds the height of every matrix.
+AT_ONCE = 128
+# With a smaller share of live pairs, their products are computed one by one and not as a whole matrix.
+DENSE_SHARE = 1 / 8
 
 
 @dataclass
@@ -46,6 +55,13 @@ class CoverTree:
         self.radii = np.array([node.radius for node in self.nodes])
         self.sizes = np.array([len(node.members) for node in self.nodes])
         self.is_leaf = np.array([not node.children for node in self.nodes])
+        self._members = np.concatenate([node.members for node in self.nodes])
+        self._starts = bounds(self.sizes)
+
+    def members(self, nodes: np.ndarray) -> np.ndarray:
+        """The members of `nodes`, node after node."""
+        sizes = self.sizes[nodes]
+        return self._members[np.repeat(self._starts[nodes], sizes) + places(sizes)]
 
     def _add(self, centre: int, members: np.ndarray) -> int:
         offsets = self._points[members] - self._points[centre]
@@ -53,16 +69,33 @@ class CoverTree:
         return len(self.nodes) - 1
 
     def _cover(self, node: Node) -> list[tuple[int, np.ndarray]]:
-        """Make the farthest member a centre until all are covered. Each member goes to its nearest centre."""
+        """Make ever more of the farthest members centres until all are covered. Each member goes to its nearest."""
         offsets = (self._points[node.members] - self._points[node.centre]) / node.radius
         squares = np.einsum("ij,ij->i", offsets, offsets)
+        # The product of a row of each is the squared distance of two members.
+        left = np.column_stack([offsets, squares, np.ones(len(offsets))])
+        right = np.column_stack([-2 * offsets, np.ones(len(offsets)), squares])
         centres, nearest, distances = [node.centre], np.zeros(len(offsets), np.intp), squares.copy()
-        while distances[farthest := distances.argmax()] > BASE**-2:
-            to_new = squares + squares[farthest] - 2 * (offsets @ offsets[farthest])
-            nearest[to_new < distances] = len(centres)
-            np.minimum(distances, to_new, out=distances)
-            centres.append(node.members[farthest])
-        return [(centre, node.members[nearest == number]) for number, centre in enumerate(centres)]
+        while len(uncovered := np.flatnonzero(distances > BASE**-2)):
+            farthest = uncovered[np.argsort(-distances[uncovered], kind="stable")[: min(len(centres), AT_ONCE)]]
+            new = farthest[_separated(left[farthest] @ right[farthest].T > BASE**-2)]
+            to_new = left @ right[new].T
+            choice = to_new.argmin(axis=1)
+            to_choice = to_new[np.arange(len(choice)), choice]
+            nearest = np.where(to_choice < distances, len(centres) + choice, nearest)
+            np.minimum(distances, to_choice, out=distances)
+            centres.extend(node.members[new])
+        by_centre = node.members[np.argsort(nearest, kind="stable")]
+        return list(zip(centres, np.split(by_centre, np.cumsum(np.bincount(nearest))[:-1])))
+
+
+def _separated(apart: np.ndarray) -> np.ndarray:
+    """Which points are taken if each, in turn, is taken unless it is near one that was."""
+    taken = np.ones(len(apart), bool)
+    for point in range(len(apart)):
+        if taken[point]:
+            taken[point + 1 :] &= apart[point, point + 1 :]
+    return taken
 
 
 class DualTreeSearch:
@@ -79,60 +112,107 @@ class DualTreeSearch:
         self.scores = np.full((len(query_ids), k), self._nothing, kind)
         self.found = np.full((len(query_ids), k), -1)
         self.products = 0
-        pending = [(0, np.zeros(1, np.intp))]
+        # Sums of integers are exact in doubles, whose matrix product is far faster, while they stay below 2 ** 53.
+        reach = (queries.norms[0] + queries.radii[0]) * (data.norms[0] + data.radii[0])
+        self._fits_doubles = kind.kind == "i" and reach < 2.0**52
+        # The product of a row of each is the bound for a pair of nodes.
+        widened = (queries.norms + queries.radii) * (1 + SLACK)
+        self._query_terms = np.column_stack([queries.centres, widened, -queries.norms])
+        self._data_terms = np.column_stack([data.centres, data.norms + data.radii, data.norms])
+        self._walk()
+
+    def _walk(self) -> None:
+        root = np.zeros(1, np.intp)
+        pending = [(root, root)]
         while pending:
-            group, candidates = pending.pop()
-            candidates = self._descend(group, candidates)
-            if queries.is_leaf[group]:
-                self._scan(group, candidates)
-            pending += [(child, candidates) for child in queries.nodes[group].children]
-
-    def _promising(self, group: int, candidates: np.ndarray) -> np.ndarray:
-        """The data nodes that may still improve on a query of the node `group`, those with the best centres first."""
-        queries, data = self._queries, self._data
-        between_centres = data.centres[candidates] @ queries.centres[group]
-        reach = (queries.norms[group] + queries.radii[group]) * (data.norms[candidates] + data.radii[candidates])
-        upper = between_centres + reach * (1 + SLACK) - queries.norms[group] * data.norms[candidates]
-        kept = upper >= self.scores[queries.nodes[group].members, -1].min()
-        return candidates[kept][np.argsort(-between_centres[kept])]
-
-    def _descend(self, group: int, candidates: np.ndarray) -> np.ndarray:
-        """Open the data nodes that are wider than `group`, or all for a leaf of queries.
-
-        Whenever the best candidate is a leaf it is scored at once, which gives the group scores to prune by.
+            groups, candidates = pending.pop()
+            candidates, live = self._descend(groups, candidates)
+            is_leaf = self._queries.is_leaf[groups]
+            self._scan(groups[is_leaf], candidates, live[is_leaf])
+            for row in np.flatnonzero(~is_leaf & live.any(axis=1)):
+                children = np.array(self._queries.nodes[groups[row]].children)
+                pending += [(children[part], candidates[live[row]]) for part in _slices(len(children))]
+
+    def _promising(self, groups: np.ndarray, candidates: np.ndarray) -> np.ndarray:
+        """Per query node and data node, whether the bound reaches the worst k-th score among the queries."""
+        queries = self._queries
+        worst = np.minimum.reduceat(self.scores[queries.members(groups), -1], bounds(queries.sizes[groups])[:-1])
+        return self._query_terms[groups] @ self._data_terms[candidates].T >= worst.astype(np.float64)[:, None]
+
+    def _descend(self, groups: np.ndarray, candidates: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Open the data nodes that are wider than a group, or all for a leaf of queries, and say which pairs live.
+
+        Whenever a group's best candidate is a leaf it is scored at once, which gives the group scores to prune by.
         """
-        data = self._data
-        width = 0 if self._queries.is_leaf[group] else self._queries.radii[group]
-        while len(candidates := self._promising(group, candidates)):
-            if data.is_leaf[candidates[0]]:
-                self._score(group, candidates[:1])
-                candidates = self._promising(group, candidates[1:])
-            opens = ~data.is_leaf[candidates] & (data.radii[candidates] > width)
-            if not opens.any():
-                break
-            children = (data.nodes[node].children for node in candidates[opens])
-            candidates = np.concatenate([candidates[~opens], *children])
-        return candidates
-
-    def _scan(self, group: int, leaves: np.ndarray) -> None:
-        rows = FIRST_SCAN_ROWS
-        while len(leaves):
-            taken = np.searchsorted(np.cumsum(self._data.sizes[leaves]), rows) + 1
-            self._score(group, leaves[:taken])
-            leaves, rows = self._promising(group, leaves[taken:]), 4 * rows
-
-    def _score(self, group: int, leaves: np.ndarray) -> None:
-        asking = self._queries.nodes[group].members
-        offered = np.concatenate([self._data.nodes[leaf].members for leaf in leaves])
-        scores = np.einsum("ik,jk->ij", self._queries.vectors[asking], self._data.vectors[offered])
-        self.products += scores.size
-        is_other = self._query_ids[asking, None] != self._data_ids[offered]
-        rows, columns = np.nonzero((scores >= self.scores[asking, -1:]) & is_other)
-
+        queries, data = self._queries, self._data
+        widths = np.where(queries.is_leaf[groups], 0, queries.radii[groups])
+        live, rows = self._promising(groups, candidates), np.arange(len(groups))
+        while True:
+            best = np.where(live, queries.centres[groups] @ data.centres[candidates].T, -np.inf).argmax(axis=1)
+            first = live[rows, best] & data.is_leaf[candidates[best]]
+            leaves, choice = np.unique(candidates[best[first]], return_inverse=True)
+            self._score(groups[first], leaves, choice[:, None] == np.arange(len(leaves)))
+            live[rows[first], best[first]] = False
+
+            inner = np.flatnonzero(~data.is_leaf[candidates])
+            live[:, inner] &= self._promising(groups, candidates[inner])
+            opens = inner[(live[:, inner] & (data.radii[candidates[inner]] > widths[:, None])).any(axis=0)]
+            if not len(opens):
+                return candidates, live
+            stays = live.any(axis=0)
+            stays[opens] = False
+            families = [data.nodes[node].children for node in candidates[opens]]
+            children, parents = np.concatenate(families), np.repeat(opens, list(map(len, families)))
+            candidates = np.concatenate([candidates[stays], children])
+            live = np.hstack([live.compress(stays, 1), live.take(parents, 1) & self._promising(groups, children)])
+
+    def _scan(self, groups: np.ndarray, leaves: np.ndarray, live: np.ndarray) -> None:
+        waiting, rows = np.flatnonzero(live.any(axis=0)), FIRST_SCAN_ROWS
+        between_centres = self._queries.centres[groups] @ self._data.centres[leaves[waiting]].T
+        waiting = waiting[np.argsort(-between_centres.max(axis=0, initial=-np.inf))]
+        while len(waiting):
+            taken = np.searchsorted(np.cumsum(self._data.sizes[leaves[waiting]]), rows) + 1
+            turn, waiting, rows = waiting[:taken], waiting[taken:], 4 * rows
+            self._score(groups, leaves[turn], live.take(turn, 1) & self._promising(groups, leaves[turn]))
+
+    def _score(self, groups: np.ndarray, leaves: np.ndarray, live: np.ndarray) -> None:
+        """Score the members of the live pairs against each other."""
+        active = np.flatnonzero(live.any(axis=1))
+        members, group = self._queries.members(groups[active]), active[owners(self._queries.sizes[groups[active]])]
+        for part in _slices(len(members)):
+            asking, wanted = members[part], live[group[part]]
+            used = np.flatnonzero(wanted.any(axis=0))
+            offered = self._data.members(leaves[used])
+            wanted = wanted.take(np.repeat(used, self._data.sizes[leaves[used]]), 1)
+            scores = self._products(self._queries.vectors[asking], self._data.vectors[offered], wanted)
+            rows, columns = np.divmod(np.flatnonzero(wanted & (scores >= self.scores[asking, -1:])), len(offered))
+            is_other = self._query_ids[asking[rows]] != self._data_ids[offered[columns]]
+            rows, columns = rows[is_other], columns[is_other]
+            self._merge(asking, rows, offered[columns], scores[rows, columns])
+
+    def _products(self, left: np.ndarray, right: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+        """The product of each row of `left` with each of `right`, at least where it is `wanted`."""
+        if np.count_nonzero(wanted) < DENSE_SHARE * wanted.size:
+            scores = np.zeros(wanted.shape, left.dtype)
+            for row, columns in enumerate(wanted):
+                scores[row, columns] = np.einsum("k,jk->j", left[row], right[columns])
+            self.products += np.count_nonzero(wanted)
+            return scores
+        self.products += wanted.size
+        if self._fits_doubles:
+            return (left.astype(np.float64) @ right.astype(np.float64).T).astype(left.dtype)
+        return np.einsum("ik,jk->ij", left, right)
+
+    def _merge(self, asking: np.ndarray, rows: np.ndarray, found: np.ndarray, scores: np.ndarray) -> None:
+        """Keep the best of what the queries `asking` had, and of the vectors newly `found` for their `rows`."""
         k = self.scores.shape[1]
-        scores = np.concatenate([self.scores[asking].ravel(), scores[rows, columns]])
-        found = np.concatenate([self.found[asking].ravel(), offered[columns]])
+        scores = np.concatenate([self.scores[asking].ravel(), scores])
+        found = np.concatenate([self.found[asking].ravel(), found])
         rows = np.concatenate([np.repeat(np.arange(len(asking)), k), rows])
         order = np.lexsort([self._data_ids[found], -scores, rows])
         best = order[np.searchsorted(rows[order], np.arange(len(asking)))[:, None] + np.arange(k)]
         self.scores[asking], self.found[asking] = scores[best], found[best]
+
+
+def _slices(count: int) -> list[slice]:
+    return [slice(first, first + AT_ONCE) for first in range(0, count, AT_ONCE)]

@@ -34,8 +34,8 @@ def brute_force(queries, rows, k=5):
         yield from ((query_id, rank, i, -score) for rank, (score, i) in enumerate(scored[:k], 1))
 
 
-def test_the_tree_nests_covers_and_separates():
-    points = clustered(600)
+@pytest.mark.parametrize("points", [clustered(600), np.random.default_rng(2).integers(-50, 51, (400, 48))])
+def test_the_tree_nests_covers_and_separates(points):
     tree = CoverTree(points, leaf_size=4)
     for node in tree.nodes:
         assert np.linalg.norm(points[node.members] - points[node.centre], axis=1).max() == pytest.approx(node.radius)
@@ -47,11 +47,12 @@ def test_the_tree_nests_covers_and_separates():
             assert min(gaps) > node.radius / BASE
 
 
-@pytest.mark.parametrize("shape", ["clustered", "many ties", "all equal", "uneven norms"])
+@pytest.mark.parametrize("shape", ["clustered", "scattered", "many ties", "all equal", "uneven norms"])
 def test_the_walk_finds_what_a_full_product_does(shape):
     chance = np.random.default_rng(1)
     data = {
         "clustered": clustered(3000),
+        "scattered": chance.integers(-50, 51, (3000, 64)),
         "many ties": chance.integers(-1, 2, (3000, 3)),
         "all equal": np.full((3000, 4), -7),
         "uneven norms": chance.integers(-9, 10, (3000, 6)) * chance.integers(0, 10**7, (3000, 1)),
@@ -64,6 +65,14 @@ def test_the_walk_finds_what_a_full_product_does(shape):
     assert search.products <= 300 * 3000 * (0.25 if shape == "clustered" else 1)
 
 
+def test_equal_fractional_vectors_tie():
+    data = np.tile(clustered(200, dimensions=37) / 7, (8, 1))
+    ids = np.random.default_rng(3).permutation(len(data))
+    search = DualTreeSearch(CoverTree(data[:200], 2), ids[:200] + 10_000, CoverTree(data, 4), ids, k=5)
+    for found in search.found:
+        assert ids[found].tolist() == sorted(ids[found[0] % 200 :: 200])[:5]
+
+
 def test_blocks_ties_and_odd_rows(any_size):
     rows = list(enumerate(clustered(150).tolist())) + [(500 + copy, [200] * 12) for copy in range(60)]
     rows += [rows[0], (3, [1] * 12), (600, None), (601, [1, None]), (None, [900] * 12), (602, []), (603, [5000])]
