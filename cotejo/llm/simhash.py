@@ -46,11 +46,13 @@ def drop_near_duplicates(documents: DataFrame, shingle_words: int = 3, max_dista
     It is the one with the smallest id, null last; among equal ids, that with the lowest hash of its text. Of rows
     that agree in both, any one stays. `documents` are read twice.
     """
-    identity = F.struct(doc_id(), F.xxhash64("text").alias("text_hash")).alias("identity")
-    labelled = _labelled(_fingerprinted(documents.select(identity, whole_text()), shingle_words), max_distance)
-    staying = first_per_key(labelled, ["label"], [F.asc_nulls_last("identity.doc_id"), "identity.text_hash"])
-    once_each = first_per_key(documents.select(identity, whole_row()), ["identity"], ["identity"])
-    return once_each.join(staying, "identity", "left_semi").select("row.*")
+    identity = {"no_id": F.isnull(doc_id()), "id": F.coalesce(doc_id(), F.lit(0)), "text_hash": F.xxhash64("text")}
+    keys, columns = list(identity), [column.alias(name) for name, column in identity.items()]
+    labelled = _labelled(_fingerprinted(documents.select(*columns, whole_text()), shingle_words), max_distance)
+    staying = first_per_key(labelled, ["label"], keys).select(keys)
+    once_each = first_per_key(documents.select(*columns, whole_row()), keys, keys)
+    # An inner join on plain columns reuses the window's shuffle, so the texts travel once.
+    return once_each.join(staying, keys).select("row.*")
 
 
 def _fingerprinted(rows: DataFrame, shingle_words: int) -> DataFrame:

@@ -1,4 +1,5 @@
 import random
+import re
 from collections import Counter
 from itertools import combinations
 
@@ -79,6 +80,12 @@ def test_one_whole_row_of_each_group_stays(spark):
     assert Counter(row.doc_id for row in kept.collect()) == Counter([*expected, 9006, 9006, 9007, None])
 
 
+def test_dropping_copies_shuffles_the_texts_once(cramped, capsys):
+    drop_near_duplicates(frame(cramped, near_copies()[-20:], clashing=False)).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput .*", capsys.readouterr().out)
+    assert sum(bool(re.search(r"\b(row|text)#", columns)) for columns in shuffled) == 1
+
+
 def test_an_empty_table(spark):
     assert simhash_components(frame(spark, [])).count() == 0
 
