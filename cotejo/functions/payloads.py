@@ -1,21 +1,22 @@
 """Strict and exact parsing of JSON payloads.
 
-Spark's parser stops after the first value, takes unquoted fractions through a double and refuses very long
-keys. So a payload is parsed as the start of a list that ends in a mark, and the few payloads with such numbers
-or keys have them wrapped in marked strings first. Marks are drawn afresh for each run, so no payload has one.
+Spark's parser stops after the first value, reads on after some errors, takes unquoted fractions through a double
+and refuses very long keys. So a payload is parsed inside an envelope that ends in a mark and records any error, and
+the few payloads with such numbers or keys have them wrapped in marked strings first. Marks are drawn afresh for each
+run, so no payload has one.
 """
 
-import json
 from uuid import uuid4
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, MapType, StructType
+from pyspark.sql.types import DataType, MapType, StringType, StructType
 
 _NO_LIMITS = dict.fromkeys(["maxNumLen", "maxStringLen", "maxNestingDepth"], str(2**31 - 1))
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", **_NO_LIMITS}
 
 _END, _NUMBER_OPENS, _NUMBER_CLOSES, _MOVED_KEY, _MOVED_VALUE = (uuid4().hex for _ in range(5))
+_MALFORMED = "malformed"
 
 # Well below the parser's limit of 50,000 characters in a key.
 _LONG_KEY = 20_000
@@ -45,18 +46,28 @@ def needs_marks(payload: Column) -> Column:
     return (F.octet_length(payload) > _LONG_KEY) | payload.rlike(_MAY_BE_RESPELLED)
 
 
-def parse_json_values(payload: Column, marked: Column, schema: StructType | MapType) -> Column:
-    """The parsed payload followed by the end mark, for `sole_object`. `marked` is its `needs_marks`."""
+def parse_in_envelope(payload: Column, marked: Column, schema: StructType | MapType) -> Column:
+    """The parsed payload followed by the end mark, for `sole_object`. `marked` is its `needs_marks`.
+
+    The mark is the key of a null, because the parser spends time on every field of `schema` for each object it meets.
+    """
     wrapped = F.regexp_replace(payload, _NEXT_NUMBER, f'$1"{_NUMBER_OPENS}$2\\{_NUMBER_CLOSES}"')
     wrapped = F.regexp_replace(wrapped, _NEXT_LONG_KEY, f'$1"{_MOVED_KEY}":$2,"{_MOVED_VALUE}"')
-    ending = json.dumps({_end_key(schema): _END})
-    listed = F.concat(F.lit("["), F.when(marked, wrapped).otherwise(payload), F.lit(f",{ending}]"))
-    return F.from_json(listed, ArrayType(schema), _STRICT_JSON)
+    opening, ending = F.lit(f'{{"{_END}":{{"":'), F.lit(f',"{_END}":null}}}}')
+    return _parse_envelope(F.concat(opening, F.when(marked, wrapped).otherwise(payload), ending), schema)
+
 
+def _parse_envelope(enclosed: Column, schema: StructType | MapType) -> Column:
+    envelope = StructType().add(_END, MapType(StringType(), schema)).add(_MALFORMED, StringType())
+    return F.from_json(enclosed, envelope, _STRICT_JSON | {"columnNameOfCorruptRecord": _MALFORMED})
 
-def sole_object(values: Column, schema: StructType | MapType) -> Column:
-    """The payload's object from `parse_json_values`; null unless the payload was exactly one JSON object."""
-    return F.when((F.size(values) == 2) & (F.get(values, 1)[_end_key(schema)] == _END), F.get(values, 0))
+
+def sole_object(envelope: Column) -> Column:
+    """The payload's object from `parse_in_envelope`; null unless the payload was exactly one JSON object."""
+    content = envelope[_END]
+    # A sound value can be nested too deep to be written out as text, so an error must recur when no value is read.
+    is_sound = _parse_envelope(envelope[_MALFORMED], StructType().add(_END, StringType()))[_MALFORMED].isNull()
+    return F.when((F.size(content) == 2) & F.map_contains_key(content, _END) & is_sound, content[""])
 
 
 def entries_of(parsed: Column, marked: Column) -> Column:
@@ -77,7 +88,3 @@ def without_marks(parsed: Column, schema: DataType | str) -> Column:
     numbers = f"(?:{quote})?{_NUMBER_OPENS}|{_NUMBER_CLOSES}(?:{quote})?"
     keys = f"{quote}{_MOVED_KEY}{quote}:|,{quote}{_MOVED_VALUE}{quote}"
     return F.from_json(F.regexp_replace(F.to_json(parsed), f"{numbers}|{keys}", ""), schema, _STRICT_JSON)
-
-
-def _end_key(schema: StructType | MapType) -> str:
-    return min(schema.names, key=len) if isinstance(schema, StructType) else _END

@@ -10,7 +10,7 @@ from pyspark.sql.types import MapType, StringType, StructField, StructType
 
 from cotejo.functions.caching import per_application
 from cotejo.functions.cells import clean, to_date, to_number
-from cotejo.functions.payloads import entries_of, needs_marks, parse_json_values, sole_object, without_marks
+from cotejo.functions.payloads import entries_of, needs_marks, parse_in_envelope, sole_object, without_marks
 from cotejo.operators.rules import all_of
 
 READABLE = "readable"
@@ -48,25 +48,25 @@ def once(record: Column, names: Sequence[str]) -> Column:
 
 def with_cells(rows: DataFrame, payload: str, fields: tuple[Field, ...]) -> DataFrame:
     """Add each field's raw text. The last of a repeated key counts; what is no JSON object has only nulls."""
-    marked, values, record = _parsing_steps(payload, fields)
-    parsed = rows.withColumn(_MARKED, marked).withColumn(_PARSED, values).withColumn(_PARSED, record)
+    marked, envelope, record = _parsing_steps(payload, fields)
+    parsed = rows.withColumn(_MARKED, marked).withColumn(_PARSED, envelope).withColumn(_PARSED, record)
     return parsed.select(*rows.columns, once(F.col(_PARSED), [field.column for field in fields]))
 
 
 @per_application
 def _parsing_steps(payload: str, fields: tuple[Field, ...]) -> tuple[Column, Column, Column]:
     schema = StructType([StructField(field.key, StringType()) for field in fields])
-    marked, record = F.col(_MARKED), sole_object(F.col(_PARSED), schema)
+    marked, record = F.col(_MARKED), sole_object(F.col(_PARSED))
     exact = F.when(marked, without_marks(record, schema)).otherwise(record)
-    return needs_marks(F.col(payload)), parse_json_values(F.col(payload), marked, schema), exact
+    return needs_marks(F.col(payload)), parse_in_envelope(F.col(payload), marked, schema), exact
 
 
 def with_entries(rows: DataFrame, payload: str, name: str) -> DataFrame:
     """Add all top-level entries of the payload as (`key`, `value`) raw texts; null if it is no JSON object."""
     schema, marked = MapType(StringType(), StringType()), F.col(_MARKED)
     tested = rows.withColumn(_MARKED, needs_marks(F.col(payload)))
-    parsed = tested.withColumn(_PARSED, parse_json_values(F.col(payload), marked, schema))
-    return parsed.select(*rows.columns, once(F.struct(entries_of(sole_object(F.col(_PARSED), schema), marked)), [name]))
+    parsed = tested.withColumn(_PARSED, parse_in_envelope(F.col(payload), marked, schema))
+    return parsed.select(*rows.columns, once(F.struct(entries_of(sole_object(F.col(_PARSED)), marked)), [name]))
 
 
 def with_values(cells: DataFrame, fields: tuple[Field, ...], date_forms: Sequence[str] = ()) -> DataFrame:

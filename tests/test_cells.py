@@ -2,6 +2,7 @@
 
 import csv
 import io
+import json
 import random
 from datetime import date
 from decimal import Decimal
@@ -122,6 +123,35 @@ def test_values_and_keys_of_any_length_come_back_as_written(spark):
     assert dict(cells.collect()) == {text: entries[-1][1] for text, entries in cases.items()} | {deep: "x"}
 
 
+def test_a_cell_nested_too_deep_to_write_out_does_not_lose_its_line(spark):
+    rows = frame(spark, "payload string", [('{"a": ' + "[" * 1500 + "]" * 1500 + ', "b": "x"}',)]).repartition(2)
+    assert with_cells(rows, "payload", (Field("a", "a"), Field("b", "b"))).first()["b"] == "x"
+
+
+def test_damaged_payloads_are_read_as_a_strict_parser_reads_them(spark):
+    def strictly(text):
+        try:
+            record = json.loads(text, parse_float=str, parse_int=str)
+        except ValueError:
+            return None
+        return record.get("a") if isinstance(record, dict) else None
+
+    rng = random.Random(0)
+    sound = ['{"a": "1", "b": "x"}', '{"b":"y","a":1.50,"c":null}', '{"c": "1:2", "a" :\t-0, "b": [2, {"a": 3}]}']
+    texts = {'{"a": "1", "b": "cut\n}', '{"b": "cut\t, "a": "1"}', '{"a": "1", "b": "\\q}', '{"a": "1"}, "": null'}
+    for _ in range(5000):
+        text = rng.choice(sound)
+        for _ in range(rng.randrange(1, 3)):
+            at = rng.randrange(len(text) + 1)
+            text = text[:at] + rng.choice(["", *'{}[]":,\\ \n\t0.e-']) + text[at + rng.randrange(2) :]
+        texts.add(text)
+    expected = {text: strictly(text) for text in texts}
+    rows = frame(spark, "payload string", zip(texts)).repartition(2)
+    assert dict(with_cells(rows, "payload", (Field("a", "a"), Field("b", "b"))).drop("b").collect()) == expected
+    entries = with_entries(rows, "payload", "entries").collect()
+    assert {text: dict(pairs or []).get("a") for text, pairs in entries} == expected
+
+
 def test_key_prefilter_sees_through_escapes(spark):
     cases = {'{"CODIGO": 1}': True, '{"C\\u004FDIGO": 1}': True, '{"C\\u00f3digo": 1}': False}
     assert applied(spark, lambda text: may_have_key(text, "CODIGO"), cases) == cases
