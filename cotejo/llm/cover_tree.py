@@ -25,6 +25,8 @@ FIRST_SCAN_ROWS = 256
 AT_ONCE = 128
 # With a smaller share of live pairs, their products are computed one by one and not as a whole matrix.
 DENSE_SHARE = 1 / 8
+# Integer scores stop here. The long below the lowest stands for a rank that is not filled yet.
+LOWEST_SCORE, HIGHEST_SCORE = 2 - 2**63, 2**63 - 1
 
 
 @dataclass
@@ -108,13 +110,14 @@ class DualTreeSearch:
     def __init__(self, queries: CoverTree, query_ids: np.ndarray, data: CoverTree, data_ids: np.ndarray, k: int):
         self._queries, self._query_ids, self._data, self._data_ids = queries, query_ids, data, data_ids
         kind = data.vectors.dtype
-        self._nothing = -np.iinfo(kind).max if kind.kind == "i" else -np.inf
+        self._nothing = LOWEST_SCORE - 1 if kind.kind == "i" else -np.inf
         self.scores = np.full((len(query_ids), k), self._nothing, kind)
         self.found = np.full((len(query_ids), k), -1)
         self.products = 0
         # Sums of integers are exact in doubles, whose matrix product is far faster, while they stay below 2 ** 53.
         reach = (queries.norms[0] + queries.radii[0]) * (data.norms[0] + data.radii[0])
         self._fits_doubles = kind.kind == "i" and reach < 2.0**52
+        self._may_overflow = kind.kind == "i" and reach >= 2.0**62
         # The product of a row of each is the bound for a pair of nodes.
         widened = (queries.norms + queries.radii) * (1 + SLACK)
         self._query_terms = np.column_stack([queries.centres, widened, -queries.norms])
@@ -137,7 +140,8 @@ class DualTreeSearch:
         """Per query node and data node, whether the bound reaches the worst k-th score among the queries."""
         queries = self._queries
         worst = np.minimum.reduceat(self.scores[queries.members(groups), -1], bounds(queries.sizes[groups])[:-1])
-        return self._query_terms[groups] @ self._data_terms[candidates].T >= worst.astype(np.float64)[:, None]
+        needed = np.where(worst > self._nothing + 1, worst, -np.inf)
+        return self._query_terms[groups] @ self._data_terms[candidates].T >= needed[:, None]
 
     def _descend(self, groups: np.ndarray, candidates: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Open the data nodes that are wider than a group, or all for a leaf of queries, and say which pairs live.
@@ -184,7 +188,10 @@ class DualTreeSearch:
             used = np.flatnonzero(wanted.any(axis=0))
             offered = self._data.members(leaves[used])
             wanted = wanted.take(np.repeat(used, self._data.sizes[leaves[used]]), 1)
-            scores = self._products(self._queries.vectors[asking], self._data.vectors[offered], wanted)
+            left, right = self._queries.vectors[asking], self._data.vectors[offered]
+            scores = self._products(left, right, wanted)
+            if self._may_overflow:
+                _saturate(scores, left, right, wanted)
             rows, columns = np.divmod(np.flatnonzero(wanted & (scores >= self.scores[asking, -1:])), len(offered))
             is_other = self._query_ids[asking[rows]] != self._data_ids[offered[columns]]
             rows, columns = rows[is_other], columns[is_other]
@@ -214,5 +221,13 @@ class DualTreeSearch:
         self.scores[asking], self.found[asking] = scores[best], found[best]
 
 
+def _saturate(scores: np.ndarray, left: np.ndarray, right: np.ndarray, wanted: np.ndarray) -> None:
+    """Redo in unbounded integers the `wanted` products that may have wrapped around, and clip them to fit."""
+    at_risk = wanted & (np.abs(left.astype(np.float64)) @ np.abs(right.astype(np.float64)).T >= 2.0**62)
+    for row in np.flatnonzero(at_risk.any(axis=1)):
+        exact = right[at_risk[row]].astype(object) @ left[row].astype(object)
+        scores[row, at_risk[row]] = exact.clip(LOWEST_SCORE, HIGHEST_SCORE)
+
+
 def _slices(count: int) -> list[slice]:
     return [slice(first, first + AT_ONCE) for first in range(0, count, AT_ONCE)]

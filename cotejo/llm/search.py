@@ -28,8 +28,9 @@ def top_matches(queries: DataFrame, vectors: DataFrame, k: int = 5, block_rows:
 
     A query never finds its own id. A repeated query gets its list again, and a repeated vector takes a rank each
     time. A shorter vector counts as filled up with zeros. A row takes no part if its id or vector is null, if a
-    component is null or not finite, or if its product with itself would overflow the type of the scores. Other
-    columns are ignored, and an empty side gives an empty result.
+    component is null or not finite, or if its product with itself overflows a double, which no integers or
+    floats do. An integer product too large for a long counts as the highest or lowest score. Other columns are
+    ignored, and an empty side gives an empty result.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
@@ -57,7 +58,7 @@ def _in_blocks(rows: DataFrame, kind: str, block_rows: int, name: str) -> tuple[
     """The usable rows with a block that follows from their place in storage, so that equal vectors spread too."""
     typed = rows.select(F.col("vec_id").cast("long"), F.col("embedding").cast(f"array<{kind}>"))
     square = F.aggregate("embedding", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
-    usable = typed.where(F.col("vec_id").isNotNull() & (square < (9.2e18 if kind == "long" else 1e307)))
+    usable = typed.where(F.col("vec_id").isNotNull() & (square < 1e307))
     numbered = stored(usable.withColumn("row_id", F.monotonically_increasing_id()))
     blocks = max(-(-numbered.count() // block_rows), 1)
     return numbered.withColumn(name, F.pmod(F.xxhash64("row_id"), F.lit(blocks))), blocks

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from cotejo.llm.cover_tree import BASE, CoverTree, DualTreeSearch
+from cotejo.llm.cover_tree import BASE, HIGHEST_SCORE, LOWEST_SCORE, CoverTree, DualTreeSearch
 from cotejo.llm.queries import NEAREST_EMBEDDINGS_SQL, nearest_embeddings
 from cotejo.llm.search import top_matches
 from tests.llm.corpora import rows_of, with_clashing_columns
@@ -29,8 +29,11 @@ def brute_force(queries, rows, k=5):
         whole = [(i, v) for i, v in side if i is not None and v is not None and None not in v]
         return [(i, v) for i, v in whole if all(map(isfinite, v))]
 
+    def product(left, right):
+        return min(max(sum(a * b for a, b in zip(left, right)), LOWEST_SCORE), HIGHEST_SCORE)
+
     for query_id, query in usable(queries):
-        scored = sorted((-sum(a * b for a, b in zip(query, v)), i) for i, v in usable(rows) if i != query_id)
+        scored = sorted((-product(query, v), i) for i, v in usable(rows) if i != query_id)
         yield from ((query_id, rank, i, -score) for rank, (score, i) in enumerate(scored[:k], 1))
 
 
@@ -87,6 +90,14 @@ def test_fractions_and_fewer_candidates_than_asked_for(spark):
     assert sorted(rows_of(found)) == [(1, 1, 2, -1.875), (2, 1, 1, -1.875)]
 
 
+@pytest.mark.parametrize("k", [5, 400])
+def test_huge_vectors_take_part_and_score_exactly_while_a_long_holds_it(spark, k):
+    huge = [[10**11] * 12, [-(10**11)] * 12, [2**62, 1 - 2**62], [2**62, 2**62], [2**63 - 1] * 12, [-(2**63)] * 12]
+    rows = list(enumerate(huge + clustered(300).tolist()))
+    found = top_matches(vectors(spark, rows[:10]), vectors(spark, rows), k)
+    assert Counter(rows_of(found)) == Counter(brute_force(rows[:10], rows, k))
+
+
 def test_an_empty_side(spark):
     some, none = vectors(spark, [(1, [1])]), vectors(spark, [])
     assert top_matches(some, none).collect() == top_matches(none, some).collect() == []
