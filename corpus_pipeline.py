@@ -4,7 +4,8 @@ Junk goes first, so that a good document is never dropped as the copy of a bad o
 repeated passages, which leaves far less text to sort. Sources are mixed by what is left of them, and then packed.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of the input tables.
-All but the last return the columns of `documents`.
+All but the last return the columns of `documents`, and pass on further ones, whatever their names. Every stage reads
+long texts whole and gives an empty result for an empty table. No stage is steered by `lang` or `n_chars`.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,27 +21,47 @@ from cotejo.sources.versions import current_version, has_version, new_version
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Train the quality classifier on these documents and the `labels` table, and drop those that it rejects."""
+    """Train the quality classifier on these documents and the `labels` table, and drop those that it rejects.
+
+    A row is judged by its text alone, a null one as empty, so repeated rows stay or go together. A score exactly at
+    the threshold stays. Without labels all rows stay.
+    """
     return train_quality_classifier(docs, sf_dir).keep_good(docs)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group whose SimHashes are linked."""
+    """Keep the first document of each group whose SimHashes are linked.
+
+    The smallest id is first, null last, and equal ids go by the hash of their text; of repeated rows one stays. Null
+    and wordless texts are copies of each other.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every passage of 50 bytes or more that an earlier document has, and count the characters anew."""
+    """Cut out every passage of 50 bytes or more that an earlier document has, and count the characters anew.
+
+    A null id is later than all others, and rows with equal ids, repeated ones too, cut nothing from each other. A
+    document that loses its whole text goes, while one that came with a null or empty text stays.
+    """
     return remove_repeats(docs, min_length=50).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each document as often as the training mix asks: not at all, once or twice."""
+    """Take each document as often as the training mix asks: not at all, once or twice.
+
+    Copies keep their id, even a null one. A null source is a source of its own, and null and wordless texts are not
+    taken. Repeated rows each count; they tie in the draw, and a source's budget may end among them.
+    """
     return TRAINING_MIX.apply(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The pieces, with their token ids, that fill sequences of 4,096."""
+    """The pieces, with their token ids, that fill sequences of 4,096.
+
+    A null or empty text is just its end id, and repeated rows are each packed. Rows at one point of the curve go by
+    id, null first. Columns other than `doc_id` and `text` are ignored.
+    """
     return pack_along_curve(docs, PACKING_TOKENIZER, END_ID).withColumn("ids_crc32", F.crc32("ids"))
 
 
