@@ -17,6 +17,9 @@ from cotejo.quality.profile import field_profile
 from cotejo.sources.tables import scan_load_catalog, scan_staged_lines
 from tests.expected import assert_same_rows
 
+# How a plan shows the argument of the `from_json` that parses a payload.
+PAYLOAD_IN_ENVELOPE = r'concat\(\{"\w{32}":'
+
 
 @pytest.fixture
 def plan_of(capsys):
@@ -42,7 +45,7 @@ def plan_of(capsys):
 )
 def test_payloads_are_parsed_once_and_in_the_jvm(spark, sample, plan_of, query):
     plan = plan_of(query(spark, sample.data_dir))
-    assert plan.count("from_json(ArrayType") == 1
+    assert len(re.findall(PAYLOAD_IN_ENVELOPE, plan)) == 1
     assert not any(node in plan for node in ("Python", "CartesianProduct", "NestedLoop"))
 
 
