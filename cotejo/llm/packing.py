@@ -63,10 +63,12 @@ def assemble_sequences(pieces: DataFrame, pad_id: int, sequence_length: int = 40
 def _encode_and_locate(
     definition: Broadcast, end_id: int, dimensions: int, narrow: np.dtype, chunk: pa.RecordBatch
 ) -> pa.RecordBatch:
-    ids, lengths = encoder_of(definition.value).encode(chunk["text"], end_id)
+    texts = chunk["text"].dictionary_encode()
+    ids, lengths = encoder_of(definition.value).encode(texts.dictionary, end_id)
     keys = _curve_keys(ids.astype(np.intp), lengths, dimensions)
     packed = to_binary(ids.astype(narrow), lengths)
-    return pa.record_batch({"doc_id": chunk["doc_id"], "doc_tokens": lengths, "curve_key": keys, "ids": packed})
+    distinct = pa.record_batch({"doc_tokens": lengths, "curve_key": keys, "ids": packed})
+    return distinct.take(texts.indices).add_column(0, "doc_id", chunk["doc_id"])
 
 
 def _curve_keys(ids: np.ndarray, lengths: np.ndarray, dimensions: int) -> np.ndarray:

@@ -10,6 +10,8 @@ dealt out to shards in such a way that equal windows always meet:
    gets none: its windows cannot occur in another row, and need not be sorted.
 3. Consecutive windows of one home form a *piece*. Each distinct piece goes once to the shard of its home,
    in the name of its first document, and the shard's suffixes are sorted by external induced sorting.
+   With its copies gone, a piece often shares nothing with another document's. Longer anchors show that, and
+   spare it the sorting.
 
 Hashes only decide where text goes. What is removed is decided on the bytes, so the result is exact.
 """
@@ -17,7 +19,7 @@ Hashes only decide where text goes. What is removed is decided on the bytes, so
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial
-from itertools import groupby
+from itertools import chain, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +38,7 @@ from cotejo.llm.arrays import (
     run_sums,
     runs,
     scramble,
+    sorted_distinct,
     to_binary,
     to_lists,
 )
@@ -59,6 +62,8 @@ MAX_PIECE_WINDOWS = 2048
 # An average shard is sorted within the default memory. One with a popular home may need its files.
 SHARDS_PER_CHUNK = 2
 TASKS_FACTOR = 4
+# Comparing the anchors of a shard takes about this much memory for each.
+BYTES_PER_ANCHOR = 96
 
 _PIECE = np.dtype([("piece", "i8"), ("owner", "i8"), ("start", "i8")])
 _POSITION = np.dtype([("key", "u8")])
@@ -196,7 +201,25 @@ class _Search:
     def _sort_in_turn(self, spill_folder: str, chunks: Chunks) -> Iterator[pa.RecordBatch]:
         parts = (chunk.slice(*run) for chunk in chunks for run in zip(*runs(chunk["turn"].to_numpy())))
         for _, shard in groupby(parts, lambda part: part["turn"][0].as_py()):
-            yield from self._sort_shard(spill_folder, shard)
+            yield from self._sort_shard(spill_folder, self._contested(shard))
+
+    def _contested(self, shard: Iterator[pa.RecordBatch]) -> Chunks:
+        """The pieces that may share a window with one of another owner. A shard too large to hold is left whole."""
+        anchor = max(1, self.window * 4 // 5)
+        windows_per_anchor = (self.window - anchor + 2) // 2
+        held, room = [], self.memory_bytes // BYTES_PER_ANCHOR * windows_per_anchor
+        for chunk in shard:
+            held.append(chunk)
+            if (room := room - chunk["text"].nbytes) < 0:
+                return chain(held, shard)
+        pieces = pa.Table.from_batches(held)
+        row, _, _, keys = anchor_runs(*from_binary(pieces["text"]), self.window, anchor)
+        order = np.argsort(keys)
+        firsts, counts = runs(keys[order])
+        owner = pieces["owner"].to_numpy()[row[order]]
+        is_shared = np.minimum.reduceat(owner, firsts) != np.maximum.reduceat(owner, firsts)
+        chosen = sorted_distinct(row[order[np.repeat(is_shared, counts)]])
+        return filter(len, pieces.take(chosen).to_batches())
 
     def _sort_shard(self, spill_folder: str, chunks: Chunks) -> Iterator[pa.RecordBatch]:
         with Pages(spill_folder, self.memory_bytes) as pages:

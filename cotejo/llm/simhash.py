@@ -6,9 +6,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
-from xxhash import xxh64_intdigest
 
 from cotejo.llm.arrays import bounds, from_binary, owners, places, run_sums
+from cotejo.llm.hashing import span_hashes
 from cotejo.llm.popcount_grid import spanning_links
 from cotejo.llm.tables import doc_id, whole_row, whole_text
 from cotejo.llm.tasks import map_chunks, stored
@@ -17,7 +17,7 @@ from cotejo.operators.groups import first_per_key
 from cotejo.operators.joins import lookup
 
 SEED = 42
-# Shingles hashed and tallied at a time. The tally takes 2 KB for each text among them.
+# Shingles tallied at a time. The tally takes 2 KB for each text among them.
 SHINGLES_AT_ONCE = 1 << 14
 
 _BITS_OF_BYTE = (np.arange(256)[:, None] >> np.arange(8) & 1).astype(np.float32)
@@ -88,14 +88,12 @@ def _shingles(texts: pa.Array, shingle_words: int) -> tuple[bytes, np.ndarray, n
 
 def _simhashes(texts: pa.Array, shingle_words: int) -> pa.Array:
     joined, starts, ends, counts = _shingles(texts, shingle_words)
-    owner = owners(counts)
+    owner, hashes = owners(counts), span_hashes(joined, starts, ends, SEED)
     votes = np.zeros((len(texts), 8, 8))
     for first in range(0, len(starts), SHINGLES_AT_ONCE):
         part = slice(first, first + SHINGLES_AT_ONCE)
-        spans = zip(starts[part].tolist(), ends[part].tolist())
-        hashes = np.array([xxh64_intdigest(joined[start:end], SEED) for start, end in spans], "<u8")
         voters, voter = np.unique(owner[part], return_inverse=True)
-        for place, byte in enumerate(hashes.view(np.uint8).reshape(-1, 8).T):
+        for place, byte in enumerate(hashes[part].view(np.uint8).reshape(-1, 8).T):
             tally = np.bincount(voter * 256 + byte, minlength=len(voters) * 256)
             votes[voters, place] += tally.reshape(-1, 256).astype(np.float32) @ _BITS_OF_BYTE
     bits = 2 * votes.reshape(-1, 64) > counts[:, None]

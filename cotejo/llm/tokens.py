@@ -6,25 +6,34 @@ encoded once and remembered. A tokenizer that fails a trial of this gets whole t
 """
 
 import os
-from array import array
+from collections.abc import Callable
 from functools import lru_cache
-from itertools import islice
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from cotejo.llm.arrays import bounds, from_binary, run_sums, to_binary
+from cotejo.llm.arrays import bounds, from_binary, run_sums, scramble, to_binary
 from cotejo.sources.files import read_text
 
 TOKENIZER_DIR = "TOKENIZER_DIR"
 
-# What a worker remembers takes about 100 MB at most.
-MAX_REMEMBERED = 600_000
-MAX_REMEMBERED_BYTES = 40
-FRAGMENTS_AT_ONCE = 4096
+# What a worker remembers takes 80 MB at most, or 120 MB if ids need more than 16 bits.
+MAX_REMEMBERED = 1_250_000
+MAX_REMEMBERED_BYTES = 31
+MAX_REMEMBERED_IDS = 15
+# Few enough for the library's bulky encodings to stay in the processor's cache.
+FRAGMENTS_AT_ONCE = 256
+
+# The library spends as much on each text as on a word, so new fragments are given to it joined by a separator.
+# These are the ones that `_fragments` would cut from it on both sides.
+SEPARATOR = " |"
+JOINABLE = r"(?s)^[ \n].*[!-~]$"
 
 TRIAL = "It's a trial,  isn't it?\n\n Yes... e.g., 3.5 of\tthe naïve ΟΔΟΣ café  au lait. \nA,b.c 日本語 'd \r\n"
 
@@ -42,6 +51,8 @@ def highest_id(definition: str) -> int:
 @lru_cache(maxsize=1)
 def encoder_of(definition: str) -> "Encoder":
     """The worker's encoder, which it keeps from task to task along with what it remembers."""
+    # Spark already runs a task per core. Left alone, the library would start a thread per core in each of them.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return Encoder(definition)
 
 
@@ -52,10 +63,13 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._remembered: dict[bytes, bytes] = {}
+        self._memory = _Memory(np.min_scalar_type(max(self._tokenizer.get_vocab().values())))
+        self._separator_ids = []
         added = self._tokenizer.get_added_tokens_decoder().values()
         trial = pa.array([TRIAL, *(f"a{token.content} b {token.content}." for token in added)])
         self.cuts_texts = np.array_equal(self._encode(_fragments(trial)[0])[0], self._encode(trial)[0])
+        if self.cuts_texts:
+            self._separator_ids = self._tokenizer.encode(SEPARATOR, add_special_tokens=False).ids
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all `texts`, each followed by `end_id`, and how many each has."""
@@ -69,21 +83,76 @@ class Encoder:
 
     def _encode(self, fragments: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         coded = fragments.cast(pa.large_binary()).dictionary_encode()
-        spellings = coded.dictionary.to_numpy(zero_copy_only=False)
-        ids = list(map(self._remembered.get, spellings))
-        unknown = [code for code, known in enumerate(ids) if known is None]
-        for first in range(0, len(unknown), FRAGMENTS_AT_ONCE):
-            codes = unknown[first : first + FRAGMENTS_AT_ONCE]
-            new = spellings[codes]
-            encodings = self._tokenizer.encode_batch_fast([*map(bytes.decode, new)], add_special_tokens=False)
-            for code, spelling, encoding in zip(codes, new, encodings):
-                ids[code] = array("I", encoding.ids).tobytes()
-                if len(spelling) <= MAX_REMEMBERED_BYTES:
-                    self._remembered[spelling] = ids[code]
-        # The fragments that turned up last are, on the whole, the rarest.
-        for spelling in list(islice(reversed(self._remembered), max(len(self._remembered) - MAX_REMEMBERED, 0))):
-            del self._remembered[spelling]
-        return from_binary(pa.array(ids, pa.large_binary()).take(coded.indices), np.uint32)
+        is_known, known_ids = self._memory.recall(coded.dictionary)
+        unknown = np.flatnonzero(~is_known)
+        joins = pc.match_substring_regex(coded.dictionary.take(unknown), JOINABLE).to_numpy(zero_copy_only=False)
+        codes, cells = [np.flatnonzero(is_known), unknown[joins], unknown[~joins]], [known_ids]
+        for chosen, tokenize in zip(codes[1:], (self._together, self._one_by_one)):
+            if len(chosen):
+                cells.append(self._learn(coded.dictionary.take(chosen), tokenize))
+        by_code = pa.concat_arrays(cells).cast(pa.large_binary()).take(np.argsort(np.concatenate(codes), kind="stable"))
+        return from_binary(by_code.take(coded.indices), np.uint32)
+
+    def _learn(self, fragments: pa.Array, tokenize: Callable[[list[str]], tuple[np.ndarray, np.ndarray]]) -> pa.Array:
+        spellings = fragments.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
+        batches = (spellings[at : at + FRAGMENTS_AT_ONCE] for at in range(0, len(spellings), FRAGMENTS_AT_ONCE))
+        ids, lengths = map(np.concatenate, zip(*map(tokenize, batches)))
+        self._memory.remember(fragments, ids, lengths)
+        return to_binary(ids, lengths)
+
+    def _together(self, spellings: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The separator's id shows where each fragment ends, unless one of them holds it too."""
+        if len(self._separator_ids) == 1:
+            ids, _ = self._one_by_one([SEPARATOR.join(spellings) + SEPARATOR])
+            ends = np.flatnonzero(ids == self._separator_ids[0])
+            if len(ends) == len(spellings):
+                return np.delete(ids, ends), np.diff(ends, prepend=-1) - 1
+        return self._one_by_one(spellings)
+
+    def _one_by_one(self, spellings: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        found = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(spellings, add_special_tokens=False)]
+        return np.fromiter(chain.from_iterable(found), np.uint32), np.fromiter(map(len, found), np.int64)
+
+
+class _Memory:
+    """The ids of short fragments, in a table of fixed size.
+
+    A hash gives each fragment one slot, where it displaces what was there, so the table follows the corpus as its
+    vocabulary changes. A slot holds the whole spelling and answers for no other.
+    """
+
+    def __init__(self, id_type: np.dtype):
+        self._spellings = np.zeros((MAX_REMEMBERED, (1 + MAX_REMEMBERED_BYTES) // 8), np.uint64)
+        self._ids = np.zeros((MAX_REMEMBERED, 1 + MAX_REMEMBERED_IDS), id_type)
+
+    def recall(self, fragments: pa.Array) -> tuple[np.ndarray, pa.Array]:
+        """Which fragments are known, and for each of those a cell of its 32-bit ids."""
+        spellings, slots = self._locate(fragments)
+        is_known = (self._spellings.take(slots, axis=0) == spellings).all(axis=1)
+        rows = self._ids.take(slots[is_known], axis=0)
+        ids = rows[:, 1:][np.arange(MAX_REMEMBERED_IDS, dtype=rows.dtype) < rows[:, :1]]
+        return is_known, to_binary(ids.astype(np.uint32), rows[:, 0])
+
+    def remember(self, fragments: pa.Array, ids: np.ndarray, lengths: np.ndarray) -> None:
+        spellings, slots = self._locate(fragments)
+        short = np.flatnonzero((from_binary(fragments)[1] <= MAX_REMEMBERED_BYTES) & (lengths <= MAX_REMEMBERED_IDS))
+        slots, firsts = np.unique(slots[short], return_index=True)
+        self._spellings[slots] = spellings[short[firsts]]
+        self._ids[slots] = _counted_rows(ids, lengths, MAX_REMEMBERED_IDS)[short[firsts]]
+
+    def _locate(self, fragments: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        spellings = _counted_rows(*from_binary(fragments), MAX_REMEMBERED_BYTES).view(np.uint64)
+        hashes = np.zeros(len(spellings), np.uint64)
+        for part in spellings.T:
+            hashes = scramble(hashes ^ part)
+        return spellings, (hashes % len(self._spellings)).astype(np.intp)
+
+
+def _counted_rows(values: np.ndarray, lengths: np.ndarray, width: int) -> np.ndarray:
+    """Per run, its length and then its values, padded to `width` with zeros. Any longer one has length `width` + 1."""
+    rows = sliding_window_view(np.pad(values, (1, width)), 1 + width)[bounds(lengths)[:-1]]
+    rows[:, 0] = np.minimum(lengths, 1 + width)
+    return rows * (np.arange(1 + width, dtype=rows.dtype) <= rows[:, :1])
 
 
 def _fragments(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:

@@ -2,11 +2,12 @@ import re
 from collections import Counter
 from hashlib import sha256
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from cotejo.llm.queries import repeated_passages
-from cotejo.llm.repeats import find_repeats, remove_repeats
+from cotejo.llm.repeats import _Search, find_repeats, remove_repeats
 from tests.llm.corpora import CLASHING, frame, odd_documents, prose, rows_of, stored_documents
 
 
@@ -83,3 +84,12 @@ def test_the_command_equals_brute_force(spark, data_root):
         (doc_id, size, size - len(kept), len(spans), sha256(kept).hexdigest())
         for doc_id, size, spans, kept in sorted(brute_force(stored_documents(data_dir)))
     ]
+
+
+@pytest.mark.parametrize(("memory_bytes", "sorted_owners"), [(1 << 20, [1, 2]), (2000, [1, 2, 3, 3, 4])])
+def test_pieces_that_no_other_document_shares_are_not_sorted(memory_bytes, sorted_owners):
+    passage, own = prose(1, 30).encode()[:50], prose(2, 30).encode()
+    texts = [b"(" + passage, passage + b")", own, own + b"!", prose(3, 30).encode()]
+    pieces = pa.table({"owner": [1, 2, 3, 3, 4], "text": texts})
+    contested = _Search.for_windows(50, memory_bytes)._contested(iter(pieces.to_batches(2)))
+    assert pa.Table.from_batches(contested)["owner"].to_pylist() == sorted_owners

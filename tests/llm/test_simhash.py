@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 from xxhash import xxh64_intdigest
 
+from cotejo.llm.hashing import span_hashes
 from cotejo.llm.popcount_grid import spanning_links
 from cotejo.llm.queries import near_duplicate_groups
 from cotejo.llm.simhash import drop_near_duplicates, simhash_components
@@ -93,3 +94,11 @@ def test_an_empty_table(spark):
 def test_the_command_equals_brute_force(spark, corpus_dir):
     expected = [(doc_id, f"{value:016x}", first) for doc_id, value, first in brute_force(stored_documents(corpus_dir))]
     assert sorted(rows_of(near_duplicate_groups(spark, corpus_dir))) == sorted(expected)
+
+
+@pytest.mark.parametrize("size", [0, 1, 7, 70])
+def test_spans_of_every_size_hash_as_the_library_does(size):
+    content = random.Random(size).randbytes(size)
+    starts, ends = np.triu_indices(size + 1)
+    expected = [xxh64_intdigest(content[start:end], 42) for start, end in zip(starts, ends)]
+    assert span_hashes(content, starts, ends, 42).tolist() == expected

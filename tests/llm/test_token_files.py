@@ -1,6 +1,8 @@
+import os
 from collections import Counter
 from itertools import accumulate
 from pathlib import Path
+from unittest.mock import Mock, patch
 from zlib import crc32
 
 import numpy as np
@@ -14,7 +16,7 @@ from cotejo.llm.arrays import bounds
 from cotejo.llm.pfor import decode_blocks, encode_blocks
 from cotejo.llm.queries import PACKING_TOKENIZER, STORAGE_TOKENIZER, tokenized_corpus
 from cotejo.llm.token_files import TokenFile, read_token_files, write_token_files
-from cotejo.llm.tokens import Encoder
+from cotejo.llm.tokens import Encoder, encoder_of
 from tests.llm.corpora import frame, odd_documents, plain_ids, prose, rows_of, stored_documents, tokenizer_path
 
 TRICKY = [*" \n\t\r.,'sZ9éΣİ×\u0301\u00a0\u0085\u2003\x1c\x00日😀", "  ", "'ll", "word"]
@@ -35,6 +37,34 @@ def test_encoding_by_fragments_equals_encoding_whole_texts(named_encoder, texts)
     assert [part.tolist() for part in np.split(ids, bounds(lengths)[1:-1])] == [plain_ids(name, text) for text in texts]
 
 
+def test_a_full_memory_still_learns_new_words_and_mixes_none_up():
+    with patch("cotejo.llm.tokens.MAX_REMEMBERED", 500):
+        encoder = Encoder(Path(tokenizer_path(PACKING_TOKENIZER)).read_text())
+        library = encoder._tokenizer = Mock(wraps=encoder._tokenizer)
+        alike = [stem * size + end for stem in "a7" for size in range(1, 40) for end in ("", "\x00", "b")]
+        many = " ".join([*alike, *(f"w{number}" for number in range(3000))])
+        for text in (many, many, " later words", " later words"):
+            library.reset_mock()
+            assert encoder.encode(pa.array([text]), 2)[0].tolist() == plain_ids(PACKING_TOKENIZER, text)
+    library.encode_batch_fast.assert_not_called()
+
+
+@pytest.mark.parametrize("text", [" quite\nnovel  wordings's 12 é!", " with | the |x separator ||"])
+def test_new_fragments_are_encoded_as_one_text(named_encoder, text):
+    name, encoder = named_encoder
+    with patch.object(encoder, "_tokenizer", Mock(wraps=encoder._tokenizer)) as library:
+        assert encoder.encode(pa.array([text]), 2)[0].tolist() == plain_ids(name, text)
+    assert len(library.encode_batch_fast.call_args_list[0].args[0]) == 1
+
+
+def test_a_worker_tokenizes_on_its_own_core():
+    definition = Path(tokenizer_path(PACKING_TOKENIZER)).read_text()
+    with patch.dict(os.environ):
+        os.environ.pop("TOKENIZERS_PARALLELISM", None)
+        encoder_of.__wrapped__(definition)
+        assert os.environ["TOKENIZERS_PARALLELISM"] == "false"
+
+
 def test_a_tokenizer_that_minds_where_a_text_starts_gets_whole_texts():
     tokenizer = Tokenizer.from_file(tokenizer_path(STORAGE_TOKENIZER))
     tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=True)
