@@ -6,8 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cotejo.operators.hot_keys import find_hot_keys
+from cotejo.operators.joins import fits_broadcast, sieve
 
 _GROUP = "_group"
+_HASH = "_hash"
 _RANK = "_rank"
 _BLOCK = "_block"
 _BLOCK_SIZE = 65_536
@@ -18,7 +20,17 @@ def with_group_size(rows: DataFrame, keys: Sequence[str], name: str) -> DataFram
 
     Ordinary groups are counted by a window, in one shuffle. Hot groups are counted by aggregation
     and their rows stay where they are; their totals are as few as the hot keys and are broadcast.
+    A large table first counts the hashes of its keys, so that rows alone in their group stay put too.
     """
+    if fits_broadcast(rows):
+        return _counted(rows, keys, name)
+    hashed = rows.withColumn(_HASH, F.xxhash64(*keys))
+    repeated = hashed.groupBy(_HASH).count().where(F.col("count") > 1)
+    doubtful, alone = (part.drop(_HASH) for part in sieve(hashed, repeated, [_HASH]))
+    return _counted(doubtful, keys, name).unionByName(alone.withColumn(name, F.lit(1).cast("long")))
+
+
+def _counted(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     size = F.count("*").over(Window.partitionBy(*keys))
     hot = find_hot_keys(rows, keys)
     if hot is None:

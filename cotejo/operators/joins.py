@@ -6,9 +6,10 @@ join whose other side comes straight from an aggregation, nor the right side of
 """
 
 from collections.abc import Sequence
+from functools import reduce
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cotejo import settings
@@ -18,6 +19,12 @@ from cotejo.sources.scratch import materialize
 # Partners multiply the rows they meet, so their keys count as hot at a fraction of the usual size.
 PARTNER_WEIGHT = 15
 
+# A sieve has at most this many 64-bit words. With four million keys it lets about one row in thirty through in vain.
+SIEVE_WORDS = 1 << 19
+SIEVE_BITS_PER_KEY = 4
+
+_WORD = "_word"
+_BITS = "_bits"
 _ROW_SLICE = "_row_slice"
 _PARTNER_SLICE = "_partner_slice"
 _MATCHED = "_matched"
@@ -105,3 +112,19 @@ def prefilter(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFra
     """Drop what `rows` cannot match from `table` before it is shuffled, if the keys of `rows` are few."""
     wanted = rows.select(*keys).distinct()
     return table.join(F.broadcast(wanted), list(keys), "left_semi") if fits_broadcast(wanted) else table
+
+
+def sieve(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Part stored `rows`, without shuffling them, into those that may match `table` and those that cannot.
+
+    The table's keys are broadcast as a Bloom filter of bounded size. More keys only make the first part larger.
+    """
+    hashed = F.xxhash64(*keys)
+    word = F.shiftrightunsigned(hashed, 32) % SIEVE_WORDS
+    places = (F.shiftright(hashed, 6 * number).bitwiseAND(63).cast("int") for number in range(SIEVE_BITS_PER_KEY))
+    bits = reduce(Column.bitwiseOR, (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places))
+    # Equal values hash alike only if they are of one type.
+    wanted = table.select([F.col(key).try_cast(rows.schema[key].dataType).alias(key) for key in keys])
+    words = F.broadcast(materialize(wanted.groupBy(word.alias(_WORD)).agg(F.bit_or(bits).alias(_BITS))))
+    passes = (word == F.col(_WORD)) & (bits.bitwiseAND(F.col(_BITS)) == bits)
+    return rows.join(words, passes, "left_semi"), rows.join(words, passes, "left_anti")

@@ -1,5 +1,8 @@
 """The library's own Spark settings, read from the session so that a cluster can tune them."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 HOT_KEY_ROWS = "spark.cotejo.hotKeyRows"
@@ -7,6 +10,7 @@ TABLE_BUCKETS = "spark.cotejo.tableBuckets"
 FILE_ROWS = "spark.cotejo.fileRows"
 LISTED_LOADS = "spark.cotejo.listedLoads"
 TABLE_LOCATION = "spark.cotejo.table."
+SCAN_BYTES = "spark.sql.files.maxPartitionBytes"
 
 
 def hot_key_rows(spark: SparkSession) -> int:
@@ -37,3 +41,14 @@ def table_location(spark: SparkSession, name: str) -> str | None:
 def shuffle_tasks(spark: SparkSession) -> int:
     """How many tasks a shuffle has, which is also the most slices worth cutting one key into."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+@contextmanager
+def scan_limit(spark: SparkSession, most_bytes: int) -> Iterator[None]:
+    """Within the block a task reads at most `most_bytes` of files, or less if the session says so."""
+    before = spark.conf.get(SCAN_BYTES)
+    spark.conf.set(SCAN_BYTES, min(most_bytes, spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()))
+    try:
+        yield
+    finally:
+        spark.conf.set(SCAN_BYTES, before)

@@ -13,6 +13,7 @@ at a time.
 import json
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import nullcontext
 from copy import deepcopy
 from dataclasses import asdict, dataclass, field
 from uuid import uuid4
@@ -39,6 +40,9 @@ _FILE = "_file"
 # stream leaves no trail of small files and yet seldom rewrites a large one.
 MAX_APPENDS = 64
 
+# Rows that are rewritten without a shuffle are sorted by the task that reads them. So much sorts in memory.
+REWRITE_BYTES = 16 << 20
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -151,16 +155,23 @@ class StoredTable:
         """The partitions that `rows` belong in; the layout bounds their number."""
         return [str(row[0]) for row in rows.select(self._partition()).distinct().collect()]
 
-    def draft(self, rows: DataFrame) -> Draft:
-        """Write rows without showing them to readers, so that they can be checked first."""
+    def draft(self, rows: DataFrame, kept: DataFrame | None = None) -> Draft:
+        """Write rows without showing them to readers, so that they can be checked first.
+
+        `kept` are further rows, straight from the table's own files. Being laid out already, they are not shuffled.
+        """
         based_on, write_id = self._latest(), uuid4().hex
         folder = f"{self.path}/data/{write_id}"
         writers = max(MIN_WRITERS, 2 * settings.shuffle_tasks(self.spark) // based_on.buckets)
         writer = F.pmod(F.hash(self.layout.sort_by), F.lit(writers))
         placed = rows.withColumns({PARTITION: self._partition(), _WRITER: writer})
         placed = placed.hint("rebalance", PARTITION, _WRITER).drop(_WRITER)
+        if kept is not None:
+            placed = placed.unionByName(kept.withColumn(PARTITION, self._partition()))
         ordered = placed.sortWithinPartitions(PARTITION, self.layout.sort_by)
-        ordered.write.option("maxRecordsPerFile", settings.file_rows(self.spark)).parquet(folder, partitionBy=PARTITION)
+        bounded = ordered.write.option("maxRecordsPerFile", settings.file_rows(self.spark))
+        with nullcontext() if kept is None else settings.scan_limit(self.spark, REWRITE_BYTES):
+            bounded.parquet(folder, partitionBy=PARTITION, compression="zstd")
         names = [name.removeprefix(f"{PARTITION}=") for name in files.list_names(self.spark, folder)]
         written = self._scan(rows.schema, [_folder(write_id, name) for name in names])
         return Draft(based_on, write_id, names, written)

@@ -30,7 +30,7 @@ def replay(spark: SparkSession, data_dir: str, table: str, batches: int = REPLAY
     batch_rows = max(1, rows.count() // batches)
     file_rows = min(batch_rows, max(MIN_ROWS_PER_FILE, batch_rows // spark.sparkContext.defaultParallelism))
     landing = scratch_folder(spark)
-    rows.write.option("maxRecordsPerFile", file_rows).parquet(landing)
+    rows.write.option("maxRecordsPerFile", file_rows).parquet(landing, compression="zstd")
     files = len(spark.read.schema(rows.schema).parquet(landing).inputFiles())
     # An even share of the files, but few enough to leave some for the last batch.
     files_per_batch = max(1, min(ceil(files / batches), (files - 1) // max(1, batches - 1)))
@@ -68,7 +68,7 @@ def for_each_batch(stream: DataFrame, apply: Callable[[DataFrame, int], None], o
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         with scratch_scope(spark):
-            apply(materialize(batch, spark), batch_id)
+            apply(materialize(batch, spark, compression="zstd"), batch_id)
 
     return stream.writeStream.foreachBatch(handle).option("checkpointLocation", f"{out_dir}/checkpoint")
 

@@ -4,6 +4,7 @@ import random
 from collections import Counter
 from fractions import Fraction
 from itertools import accumulate, combinations, product
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from cotejo.operators.components import connected_components, link_edges
 from cotejo.operators.edits import one_edit_pairs
 from cotejo.operators.groups import explode_range, with_group_size
 from cotejo.operators.hot_keys import find_hot_keys
-from cotejo.operators.joins import fan_out, fits_broadcast, lookup
+from cotejo.operators.joins import fan_out, fits_broadcast, lookup, sieve
 from cotejo.operators.ordered import OrderedGroups
 from cotejo.operators.quantiles import histogram, quantiles
 from cotejo.operators.similar_sets import similar_sets
@@ -195,3 +196,24 @@ def test_similar_sets(request, rng, session, threshold):
     items = [(number, item) for number, members in enumerate(sets) for item in members]
     rows = frame(request.getfixturevalue(session), "set_id bigint, item int", items + items[::5])
     assert bag(similar_sets(rows, threshold, min_size=5)) == expected
+
+
+def still_in_their_file(rows) -> int:
+    """A row no longer knows its file once it has been shuffled."""
+    return sum(count for (name,), count in bag(rows.rdd.toDF(rows.schema).select(F.input_file_name())).items() if name)
+
+
+@pytest.mark.parametrize(("words", "passing"), [(1 << 19, 300), (1, 1000)])
+def test_a_sieve_loses_no_row_and_no_match_however_full(spark, words, passing):
+    rows = frame(spark, "key long", [(n,) for n in [*range(999), None]])
+    with patch("cotejo.operators.joins.SIEVE_WORDS", words):
+        doubtful, clear = sieve(rows, frame(spark, "key int", [(n,) for n in range(300)]), ["key"])
+    assert bag(doubtful) + bag(clear) == bag(rows)
+    assert doubtful.count() == passing and clear.where("key < 300").isEmpty()
+
+
+def test_rows_alone_in_their_group_are_not_shuffled(strained):
+    rows = materialize_with_ids(frame(strained, "key int", [(n,) for n in [*range(200), 0, None, None]]))
+    sized = with_group_size(rows, ["key"], "size")
+    assert tuples(sized.where("size != 1"), "key", "size") == [(None, 2), (None, 2), (0, 2), (0, 2)]
+    assert still_in_their_file(sized) == 199

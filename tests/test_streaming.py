@@ -115,6 +115,25 @@ def test_a_small_batch_writes_no_more_than_its_own_rows(spark, landing, out_dir,
     assert written[1] - written[0] == 10
 
 
+def test_a_late_duplicate_does_not_shuffle_the_rows_stored_beside_it(spark, landing, out_dir):
+    empty = (frame(spark, name, []) for name in ("load_fields", "loads", "affiliate_updates"))
+    live = LiveReport(spark, out_dir, Members.from_tables(*empty))
+    report, dealt = live.tables.report, []
+    write = report.draft
+
+    def counting(rows, *kept):
+        dealt.append(rows.count())
+        return write(rows, *kept)
+
+    report.draft = counting
+    rows = [(1, n, payload(tit_id=str(n % 300)), 1) for n in range(301)]
+    for number, batch in enumerate([rows[:300], rows[300:]]):
+        pq.write_table(arrow_table("load_fields", batch), landing / f"{number}.parquet")
+        drain(live.writer(watch(spark, str(landing), "load_fields")))
+    assert dealt == [300, 2]
+    assert tuples(report.read(), "linea", "cnt_duplicados") == [(n, 1 if n % 300 else 2) for n in range(301)]
+
+
 def test_a_late_earlier_entry_moves_its_load_and_empties_the_day(spark, landing, out_dir):
     quality = DailyQuality(spark, out_dir, frame(spark, "load_fields", [(1, 1, payload(nov_tipo="?"), 1)]))
     for day in (20, 10):
