@@ -128,3 +128,11 @@ def sieve(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> tuple[DataF
     words = F.broadcast(materialize(wanted.groupBy(word.alias(_WORD)).agg(F.bit_or(bits).alias(_BITS))))
     passes = (word == F.col(_WORD)) & (bits.bitwiseAND(F.col(_BITS)) == bits)
     return rows.join(words, passes, "left_semi"), rows.join(words, passes, "left_anti")
+
+
+def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The stored `rows` that agree with none of the distinct `keys`. Rows that cannot agree are never shuffled."""
+    if fits_broadcast(keys):
+        return lookup(rows, keys, keys.columns, "left_anti")
+    doubtful, clear = sieve(rows, keys, keys.columns)
+    return lookup(doubtful, keys, keys.columns, "left_anti").unionByName(clear)

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cotejo import settings
-from cotejo.operators.joins import lookup
+from cotejo.operators.joins import lookup, without_keys
 from cotejo.operators.rules import all_of
 from cotejo.sources import files
 
@@ -222,7 +222,7 @@ class StoredTable:
         if self.has_batch(batch_id):
             return
         if outdated := self.files_holding(keys):
-            rows = rows.unionByName(lookup(self.read_files(outdated), keys, keys.columns, "left_anti"))
+            rows = rows.unionByName(without_keys(self.read_files(outdated), keys))
         self.commit(self.draft(rows), (), batch_id, outdated)
 
     def merge(

@@ -11,6 +11,7 @@ from itertools import groupby
 from pathlib import Path
 from unittest.mock import patch
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -206,6 +207,16 @@ def test_rows_staged_later_reach_the_corrected_table(spark, tmp_path):
     assert tuples(merged, "valor", "correction_id") == [*((text, None) for text in "abbcd"), ("new", 1)]
 
 
+def test_a_first_merge_writes_each_line_once(either, tmp_path):
+    day = datetime(2024, 1, 1)
+    staged = [(n % 10, n, "old", 1) for n in range(200)]
+    feed = [(1, 1, 1, "U", "new", 1, day), (2, 2, 2, "D", None, None, day), (3, 77, 1, "U", "added", 1, day)]
+    data_dir = write_tables(tmp_path, load_fields=staged, line_corrections=[*feed, (4, 1, None, "U", "no", 1, day)])
+    merged = merge_line_corrections(either, data_dir, f"{tmp_path}/out")
+    assert Counter(tuples(merged, "valor")) == {("old",): 198, ("new",): 1, ("added",): 1}
+    assert sum(pq.read_metadata(path).num_rows for path in (tmp_path / "out/corrected_lines").rglob("*.parquet")) == 200
+
+
 def test_a_header_cell_of_any_length_is_staged(spark, tmp_path):
     name = "h" * 60_000
     data_dir = write_tables(tmp_path, upload_lines=[(1, 1, f"a,{name}"), (1, 2, "1.0,2")])

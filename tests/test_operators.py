@@ -15,7 +15,7 @@ from cotejo.operators.components import connected_components, link_edges
 from cotejo.operators.edits import one_edit_pairs
 from cotejo.operators.groups import explode_range, with_group_size
 from cotejo.operators.hot_keys import find_hot_keys
-from cotejo.operators.joins import fan_out, fits_broadcast, lookup, sieve
+from cotejo.operators.joins import fan_out, fits_broadcast, lookup, sieve, without_keys
 from cotejo.operators.ordered import OrderedGroups
 from cotejo.operators.quantiles import histogram, quantiles
 from cotejo.operators.similar_sets import similar_sets
@@ -217,3 +217,10 @@ def test_rows_alone_in_their_group_are_not_shuffled(strained):
     sized = with_group_size(rows, ["key"], "size")
     assert tuples(sized.where("size != 1"), "key", "size") == [(None, 2), (None, 2), (0, 2), (0, 2)]
     assert still_in_their_file(sized) == 199
+
+
+def test_rows_that_no_key_names_are_not_shuffled(strained):
+    rows = materialize_with_ids(frame(strained, "key int", [(n,) for n in [*range(200), 0, None]]))
+    left = without_keys(rows, frame(strained, "key int", [(0,), (1,), (500,)]))
+    assert tuples(left, "key") == [(n,) for n in [None, *range(2, 200)]]
+    assert still_in_their_file(left) == 199
