Stop stream_audit_report from rescanning rows in each batch

Symptom: Each batch of stream_audit_report read the stored report's keys twice, to count late duplicates and then to find their files, and read all its parsed lines to quarantine a few.
Evidence: On 1.09 million staged rows it read 19,870,785 rows; the second key scan made up 1.79 million of them and the quarantine scans 0.65 million.
Fix: One aggregation now gives each key its new count and its files, and only keys seen in two files are searched for further. A batch keeps its unreadable lines in files of their own.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2032 -> 2056 s, shuffle 4.27 -> 4.27 GB, spill 0.00 -> 0.00 GB, read 6.41 -> 6.37 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 319 -> 319 MB; at 6 GB of input CPU 11197 -> 7704 s, shuffle 26.17 -> 26.20 GB, spill 0.00 -> 0.00 GB, read 36.79 -> 35.98 GB, longest task 88 -> 54 s, peak JVM execution memory of a task 772 -> 503 MB; with hot keys, at 1 GB of input CPU 2154 -> 1974 s, shuffle 4.22 -> 4.22 GB, spill 0.00 -> 0.00 GB, read 6.67 -> 6.41 GB, longest task 20 -> 16 s, peak JVM execution memory of a task 319 -> 285 MB.

@@ -11,6 +11,7 @@ FILE_ROWS = "spark.cotejo.fileRows"
 LISTED_LOADS = "spark.cotejo.listedLoads"
 TABLE_LOCATION = "spark.cotejo.table."
 SCAN_BYTES = "spark.sql.files.maxPartitionBytes"
+OPEN_WRITERS = "spark.sql.maxConcurrentOutputFileWriters"
 
 
 def hot_key_rows(spark: SparkSession) -> int:
@@ -52,3 +53,15 @@ def scan_limit(spark: SparkSession, most_bytes: int) -> Iterator[None]:
         yield
     finally:
         spark.conf.set(SCAN_BYTES, before)
+
+
+@contextmanager
+def unsorted_writes(spark: SparkSession, partitions: int) -> Iterator[None]:
+    """Within the block a task writes up to so many partitions side by side, instead of first sorting its rows."""
+    before = spark.conf.get(OPEN_WRITERS)
+    # Spark turns to sorting as soon as the limit is reached.
+    spark.conf.set(OPEN_WRITERS, partitions + 1)
+    try:
+        yield
+    finally:
+        spark.conf.set(OPEN_WRITERS, before)

@@ -14,6 +14,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cotejo import settings
 from cotejo.sources.files import locate
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
@@ -65,14 +66,23 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 
 def materialize(
-    rows: DataFrame, spark: SparkSession | None = None, folder: str | None = None, **parquet_options: str
+    rows: DataFrame,
+    spark: SparkSession | None = None,
+    folder: str | None = None,
+    split_by: str | None = None,
+    **parquet_options: str,
 ) -> DataFrame:
     """Compute `rows` now and return them as a table of `spark`, by default their own session.
 
-    To let the table outlast a scope, pass a `scratch_folder` that was taken before it.
+    To let the table outlast a scope, pass a `scratch_folder` that was taken before it. `split_by` names a
+    boolean column whose two sides get their own files, so that a filter on it reads only one of them.
     """
     spark = spark or rows.sparkSession
     folder = folder or scratch_folder(spark)
+    if split_by:
+        with settings.unsorted_writes(rows.sparkSession, partitions=2):
+            rows.write.options(**parquet_options).parquet(folder, partitionBy=split_by)
+        return spark.read.schema(rows.schema).parquet(folder).select(rows.columns)
     rows.write.options(**parquet_options).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 

@@ -17,6 +17,7 @@ from contextlib import nullcontext
 from copy import deepcopy
 from dataclasses import asdict, dataclass, field
 from uuid import uuid4
+from zlib import crc32
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -96,6 +97,16 @@ def _commit_name(number: int) -> str:
     return f"{number:012}.json"
 
 
+def _files_behind(stored: DataFrame) -> set[str]:
+    return {"/".join(path.split("/")[-3:]) for path in stored.inputFiles()}
+
+
+def files_with_ids(stored: DataFrame, ids: DataFrame) -> list[str]:
+    """Those of the files that `stored` is read from whose `StoredTable.file_id` is in the one column of `ids`."""
+    wanted = {row[0] for row in ids.distinct().collect()}
+    return sorted(name for name in _files_behind(stored) if crc32(name.partition("=")[2].encode()) in wanted)
+
+
 class StoredTable:
     """A table at `path`. Passing a stream's `batch_id` to a change makes a replay of it do nothing."""
 
@@ -126,11 +137,23 @@ class StoredTable:
     def read_files(self, names: Iterable[str]) -> DataFrame:
         return self._scan(StructType.fromJson(self._latest().schema), names)
 
-    def files_holding(self, keys: DataFrame) -> list[str]:
-        """The files with a row that agrees with one of the distinct `keys`. Only the key columns are read."""
-        if not self.exists() or not (stored := self.read_around(keys)).inputFiles():
+    def file_id(self) -> Column:
+        """A checksum of the partition and file that a row is read from, much lighter to aggregate than their names.
+
+        Two files can share one, so it may only serve to choose files of which too many do no harm.
+        """
+        return F.crc32(F.concat_ws("/", self._partition(), "_metadata.file_name"))
+
+    def files_holding(self, keys: DataFrame, besides: Sequence[str] = ()) -> list[str]:
+        """The files with a row that agrees with one of the distinct `keys`. Only the key columns are read.
+
+        The files `besides` are neither read nor listed.
+        """
+        if not self.exists() or _files_behind(stored := self.read_around(keys)).issubset(besides):
             return []
         located = stored.select(*keys.columns, F.substring_index("_metadata.file_path", "/", -3).alias(_FILE))
+        if besides:
+            located = located.where(~F.col(_FILE).isin(*besides))
         return [row[0] for row in lookup(located, keys, keys.columns, "left_semi").select(_FILE).distinct().collect()]
 
     def read_where(self, **values: object) -> DataFrame:

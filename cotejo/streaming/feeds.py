@@ -58,8 +58,10 @@ def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     return thinned.drop("origin").dropDuplicates(list(keys))
 
 
-def for_each_batch(stream: DataFrame, apply: Callable[[DataFrame, int], None], out_dir: str) -> DataStreamWriter:
-    """A writer that hands each batch to `apply` as a stored table, with its id.
+def for_each_batch(
+    stream: DataFrame, apply: Callable[[DataFrame, int], None], out_dir: str, split_by: str | None = None
+) -> DataStreamWriter:
+    """A writer that hands each batch to `apply` as a stored table, with its id. `split_by` is that of `materialize`.
 
     The checkpoint lies beside the job's tables, since batch ids only mean something to both together.
     The batch is read back in the caller's session, where adaptive execution is on.
@@ -68,7 +70,7 @@ def for_each_batch(stream: DataFrame, apply: Callable[[DataFrame, int], None], o
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         with scratch_scope(spark):
-            apply(materialize(batch, spark, compression="zstd"), batch_id)
+            apply(materialize(batch, spark, split_by=split_by, compression="zstd"), batch_id)
 
     return stream.writeStream.foreachBatch(handle).option("checkpointLocation", f"{out_dir}/checkpoint")
 

@@ -123,6 +123,15 @@ def test_a_scope_releases_only_its_own_scratch_tables(spark):
     assert outer.count() == 3
 
 
+@pytest.mark.parametrize("rows", [[], [(True, 1)], [(None, 1), (False, None), (True, 2), (True, 2)]])
+def test_a_split_scratch_table_has_the_same_rows_and_columns(spark, rows):
+    session = spark.newSession()
+    table = frame(session, "flag boolean, id bigint", rows)
+    stored = materialize(table, split_by="flag")
+    assert (stored.dtypes, tuples(stored)) == (table.dtypes, rows)
+    assert session.conf.get(settings.OPEN_WRITERS) == "0"
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     assert shared_folder(SimpleNamespace(conf={CHECKPOINT_DIR: "hdfs:///x/"}, sparkContext=context)) == "hdfs:///x"
