Parse and judge each line once in retract_withdrawn_loads

Symptom: Right after storing the current adjustments, retract_withdrawn_loads parsed all active loads again to find the lines to restore. It also recomputed its lists of loads and searched a table of unique keys for hot ones.
Evidence: On 1.09 million staged rows two stages each parsed every payload, taking 39 and 40 task seconds, and 74 MB of the second one's output were shuffled to keep 1,367 lines.
Fix: The retraction picks its lines from those that the merge has just accepted, load lists are stored once, and the stored adjustments are no longer sampled. A run on an existing table still parses the active loads once.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1103 -> 880 s, shuffle 1.82 -> 1.82 GB, spill 0.00 -> 0.00 GB, read 3.60 -> 3.28 GB, longest task 29 -> 32 s, peak JVM execution memory of a task 185 -> 185 MB; at 6 GB of input CPU 5553 -> 3860 s, shuffle 21.57 -> 11.69 GB, spill 0.00 -> 0.00 GB, read 26.95 -> 20.99 GB, longest task 46 -> 57 s, peak JVM execution memory of a task 539 -> 638 MB; with hot keys, at 1 GB of input CPU 1316 -> 997 s, shuffle 2.79 -> 2.18 GB, spill 0.00 -> 0.00 GB, read 4.74 -> 3.91 GB, longest task 32 -> 34 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -18,15 +18,19 @@ def current_adjustments(spark: SparkSession, out_dir: str) -> StoredTable:
     return StoredTable(spark, f"{out_dir}/current_adjustments", by_month("anio", "mes", sort_by="tit_id"))
 
 
-def merge_loads(current: StoredTable, staged: DataFrame, ids: DataFrame | None = None) -> None:
+def merge_loads(
+    current: StoredTable, staged: DataFrame, ids: DataFrame | None = None, keep_in: str | None = None
+) -> DataFrame | None:
     """Validate the whole loads in `staged`, or those of them in `ids`, and merge their accepted lines.
 
     The highest load wins each key, so loads may be merged in any order and any number of times.
+    Given a scratch folder to `keep_in`, all accepted lines are returned, the superseded ones too.
     """
     with scratch_scope(staged.sparkSession):
-        lines = parse_lines(staged) if ids is None else read_loads(staged, ids, parse_lines)
-        accepted = materialize(accepted_lines(lines, *LINE_COLUMNS))
+        lines = parse_lines(staged) if ids is None else read_loads(staged, materialize(ids), parse_lines)
+        accepted = materialize(accepted_lines(lines, *LINE_COLUMNS), folder=keep_in)
         current.merge(accepted, BUSINESS_KEY, lambda rows: greatest_per_key(rows, BUSINESS_KEY, ["load_id"]))
+    return accepted if keep_in else None
 
 
 def upsert_current_adjustments(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

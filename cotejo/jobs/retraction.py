@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cotejo.functions.money import TOTAL, or_zero
 from cotejo.jobs.current import current_adjustments, merge_loads
 from cotejo.operators.groups import greatest_per_key
-from cotejo.operators.joins import lookup
+from cotejo.operators.joins import lookup, sieve
 from cotejo.plans.layout import BUSINESS_KEY, LINE_COLUMNS, LINE_ID
 from cotejo.plans.lines import parse_lines
 from cotejo.plans.loads import active_loads, load_ids, of_loads, read_loads, withdrawn_loads
@@ -29,18 +29,34 @@ class Retraction:
         self.current = current_adjustments(spark, out_dir)
         self.changes = StoredTable(spark, f"{out_dir}/retractions", by_id_range("withdrawn_load_id"))
 
-    def retract(self, staged: DataFrame, loads: DataFrame) -> None:
-        """Give each key that a withdrawn load holds back to its newest accepted line in an active load, if any."""
+    def retract(self, staged: DataFrame, loads: DataFrame, accepted: DataFrame | None = None) -> None:
+        """Give each key that a withdrawn load holds back to its newest accepted line in an active load, if any.
+
+        `accepted` is a stored table of the accepted lines of at least the active loads. With it `staged` is not read.
+        """
         with scratch_scope(staged.sparkSession):
-            withdrawn = materialize(of_loads(self.current.read(), withdrawn_loads(loads)))
+            withdrawn = materialize(of_loads(self.current.read(), materialize(withdrawn_loads(loads))))
             if self.changes.exists() and withdrawn.isEmpty():
                 return
-            keys, active = withdrawn.select(*BUSINESS_KEY), read_loads(staged, active_loads(loads), parse_lines)
-            # A line's duplicates share its key, so the lines of these keys can be judged without the others.
-            rivals = lookup(active, keys, BUSINESS_KEY, "inner", store=True)
-            restored = materialize(greatest_per_key(accepted_lines(rivals, *LINE_COLUMNS), BUSINESS_KEY, ["load_id"]))
+            keys, active = withdrawn.select(*BUSINESS_KEY), active_loads(loads)
+            rivals = _judge_rivals(staged, active, keys) if accepted is None else _pick_rivals(accepted, active, keys)
+            restored = materialize(greatest_per_key(rivals, BUSINESS_KEY, ["load_id"]))
             self.changes.replace(load_ids(withdrawn).toDF("withdrawn_load_id"), _changes(withdrawn, restored))
-            self.current.replace(keys, restored)
+            # The table has one row per key, so there is no hot key to search it for.
+            self.current.replace(keys, restored, like=keys)
+
+
+def _judge_rivals(staged: DataFrame, ids: DataFrame, keys: DataFrame) -> DataFrame:
+    """The accepted lines that the loads `ids` have for `keys`."""
+    # A line's duplicates share its key, so the lines of these keys can be judged without the others.
+    rivals = lookup(read_loads(staged, ids, parse_lines), keys, BUSINESS_KEY, "inner", store=True)
+    return accepted_lines(rivals, *LINE_COLUMNS)
+
+
+def _pick_rivals(accepted: DataFrame, ids: DataFrame, keys: DataFrame) -> DataFrame:
+    """Like `_judge_rivals`, from lines that are judged already. Those that cannot have one of the keys stay put."""
+    likely = materialize(sieve(accepted, keys, BUSINESS_KEY)[0])
+    return lookup(of_loads(likely, ids), keys, BUSINESS_KEY, "inner", like=likely)
 
 
 def _changes(withdrawn: DataFrame, restored: DataFrame) -> DataFrame:
@@ -63,7 +79,10 @@ def retract_withdrawn_loads(spark: SparkSession, data_dir: str, out_dir: str | N
     """
     retraction = Retraction(spark, out_dir or scratch_folder(spark))
     staged, loads = scan_staged_lines(spark, data_dir), scan_load_catalog(spark, data_dir)
-    if not retraction.current.exists():
-        merge_loads(retraction.current, staged, active_loads(loads).union(withdrawn_loads(loads)))
-    retraction.retract(staged, loads)
+    with scratch_scope(spark):
+        accepted = None
+        if not retraction.current.exists():
+            ids = active_loads(loads).union(withdrawn_loads(loads))
+            accepted = merge_loads(retraction.current, staged, ids, keep_in=scratch_folder(spark))
+        retraction.retract(staged, loads, accepted)
     return retraction.changes.read()

@@ -130,9 +130,12 @@ def sieve(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> tuple[DataF
     return rows.join(words, passes, "left_semi"), rows.join(words, passes, "left_anti")
 
 
-def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The stored `rows` that agree with none of the distinct `keys`. Rows that cannot agree are never shuffled."""
+def without_keys(rows: DataFrame, keys: DataFrame, like: DataFrame | None = None) -> DataFrame:
+    """The stored `rows` that agree with none of the distinct `keys`. Rows that cannot agree are never shuffled.
+
+    `like` is that of `KeyJoins`.
+    """
     if fits_broadcast(keys):
         return lookup(rows, keys, keys.columns, "left_anti")
     doubtful, clear = sieve(rows, keys, keys.columns)
-    return lookup(doubtful, keys, keys.columns, "left_anti").unionByName(clear)
+    return lookup(doubtful, keys, keys.columns, "left_anti", like=like).unionByName(clear)

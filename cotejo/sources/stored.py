@@ -144,17 +144,18 @@ class StoredTable:
         """
         return F.crc32(F.concat_ws("/", self._partition(), "_metadata.file_name"))
 
-    def files_holding(self, keys: DataFrame, besides: Sequence[str] = ()) -> list[str]:
+    def files_holding(self, keys: DataFrame, besides: Sequence[str] = (), like: DataFrame | None = None) -> list[str]:
         """The files with a row that agrees with one of the distinct `keys`. Only the key columns are read.
 
-        The files `besides` are neither read nor listed.
+        The files `besides` are neither read nor listed. `like` is as in `replace`.
         """
         if not self.exists() or _files_behind(stored := self.read_around(keys)).issubset(besides):
             return []
         located = stored.select(*keys.columns, F.substring_index("_metadata.file_path", "/", -3).alias(_FILE))
         if besides:
             located = located.where(~F.col(_FILE).isin(*besides))
-        return [row[0] for row in lookup(located, keys, keys.columns, "left_semi").select(_FILE).distinct().collect()]
+        holding = lookup(located, keys, keys.columns, "left_semi", like=like)
+        return [row[0] for row in holding.select(_FILE).distinct().collect()]
 
     def read_where(self, **values: object) -> DataFrame:
         """The rows with given values in the layout's columns, such as one load or one month."""
@@ -237,15 +238,18 @@ class StoredTable:
         if not self.has_batch(batch_id):
             self.commit(self.draft(rows), (), batch_id)
 
-    def replace(self, keys: DataFrame, rows: DataFrame, batch_id: int | None = None) -> None:
+    def replace(
+        self, keys: DataFrame, rows: DataFrame, batch_id: int | None = None, like: DataFrame | None = None
+    ) -> None:
         """Put `rows` in place of all rows that agree with one of the distinct `keys`.
 
-        Only the files that hold one of the keys are rewritten.
+        Only the files that hold one of the keys are rewritten. A smaller table that is `like` this one in its hot keys
+        is sampled in its place.
         """
         if self.has_batch(batch_id):
             return
-        if outdated := self.files_holding(keys):
-            rows = rows.unionByName(without_keys(self.read_files(outdated), keys))
+        if outdated := self.files_holding(keys, like=like):
+            rows = rows.unionByName(without_keys(self.read_files(outdated), keys, like))
         self.commit(self.draft(rows), (), batch_id, outdated)
 
     def merge(
