@@ -10,7 +10,7 @@ from cotejo.plans.lines import readable, stored_candidates, unreadable
 from cotejo.plans.loads import load_ids
 from cotejo.plans.members import Members
 from cotejo.plans.report import REPORT_COLUMNS, audited_rows
-from cotejo.sources.scratch import scratch_folder
+from cotejo.sources.scratch import materialize, scratch_folder
 from cotejo.sources.stored import StoredTable, by_id_range
 from cotejo.sources.tables import scan_staged_lines
 
@@ -32,7 +32,9 @@ class AuditTables:
     def audit(self, staged: DataFrame, members: Members, ids: DataFrame | None = None) -> None:
         """Audit the whole loads in `staged`, or those of them in `ids`, replacing what is stored for them."""
         candidates = stored_candidates(staged, ids, self.date_forms)
-        ids = load_ids(staged) if ids is None else ids
+        if ids is None:
+            # Replacing stored loads reads their ids several times, while a first run never does.
+            ids = materialize(load_ids(staged)) if self.report.exists() else load_ids(staged)
         self.report.replace(ids, audited_rows(readable(candidates), members, self.tolerance).select(*REPORT_COLUMNS))
         self.quarantine.replace(ids, unreadable(candidates))
 

@@ -84,12 +84,15 @@ def without_read_payloads(candidates: DataFrame) -> DataFrame:
 
 
 def stored_candidates(staged: DataFrame, ids: DataFrame | None = None, date_forms: Sequence[str] = ()) -> DataFrame:
-    """The candidates, of all loads or of `ids`, as a scratch table to be divided by `readable` and `unreadable`."""
+    """The candidates, of all loads or of `ids`, as a scratch table to be divided by `readable` and `unreadable`.
+
+    The two kinds lie in different files, so neither is read to find the other.
+    """
 
     def parse(rows: DataFrame) -> DataFrame:
         return without_read_payloads(candidate_lines(rows, date_forms))
 
-    return materialize(parse(staged) if ids is None else read_loads(staged, ids, parse))
+    return materialize(parse(staged) if ids is None else read_loads(staged, ids, parse), split_by=READABLE)
 
 
 def find_unreadable_cells(staged: DataFrame) -> DataFrame:
